@@ -1,0 +1,41 @@
+"""Reads just enough stored history to compute the lags of arriving days."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallycast.runtime import materialize
+from tallycast.series import SHELTER_SERIES, SeriesSpec
+from tallycast.sources.keyed_table import KeyedTable
+
+START = "start"
+
+# How far before the typical start the recent slice begins.
+_MARGIN_DAYS = 45
+
+
+def history_from(
+    observations: KeyedTable, starts: DataFrame, spec: SeriesSpec = SHELTER_SERIES
+) -> DataFrame:
+    """For each series in ``starts``: its rows from ``START`` on, and at least the lags' reach before.
+
+    Lags count rows, so the rows needed can lie any distance back. For most series they are in the
+    newest partitions. Only the series that those leave short get their older rows too, and as that
+    list is materialized, Spark can filter the old partitions by broadcast instead of shuffling them.
+    """
+    keys = list(spec.keys)
+    typical_start = starts.agg(F.percentile_approx(START, 0.5)).first()[0]
+    if typical_start is None:
+        return observations.read().limit(0)
+    horizon = date.fromordinal(max(typical_start.toordinal() - _MARGIN_DAYS, 1))
+    recent = observations.read(since=horizon).join(starts, keys)
+    supplied = (
+        recent.where(F.col(spec.day) < F.col(START))
+        .groupBy(*keys)
+        .count()
+        .where(F.col("count") >= spec.depth)
+    )
+    short = materialize(starts.select(*keys).join(supplied, keys, "left_anti"))
+    older = observations.read(before=horizon).join(short, keys, "left_semi")
+    return recent.drop(START).unionByName(older)
