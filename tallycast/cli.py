@@ -22,7 +22,7 @@ from tallycast.sources.feed import read_answers
 from tallycast.sources.forecasts import FORECAST_SCHEMA, read_forecasts
 from tallycast.sources.logs import PREDICTION_LOG_SCHEMA, REPORT_SCHEMA
 from tallycast.sources.store import Store
-from tallycast.streaming import feed, forecasts, predictions, reports
+from tallycast.streaming import feed, forecasts, matching, predictions, reports
 from tallycast.streaming.runner import await_all, read_files
 
 log = logging.getLogger(__name__)
@@ -210,16 +210,16 @@ def _stream_forecasts(spark: SparkSession, args: Namespace) -> None:
 
 @_command("stream-monitors", "--store", "--reports", "--prediction-log", *_STREAM_OPTIONS)
 def _stream_monitors(spark: SparkSession, args: Namespace) -> None:
-    """Keep current reports, arrivals, headlines, weekly errors and matched actuals up to date."""
+    """Keep current reports, spells, headlines, weekly errors and matched actuals up to date."""
     store = Store(spark, args.store)
     reported = read_files(spark, args.reports, REPORT_SCHEMA, args.files_per_batch)
     predicted = read_files(spark, args.prediction_log, PREDICTION_LOG_SCHEMA, args.files_per_batch)
     await_all(
         reports.follow_current_reports(store, reported, args.interval),
-        reports.follow_arrivals(store, reported, args.interval),
+        reports.follow_spells(store, reported, args.interval),
         predictions.follow_headlines(store, predicted, args.interval),
         predictions.follow_weekly_errors(store, predicted, args.interval),
-        predictions.follow_matches(store, predicted, reported, args.interval),
+        matching.follow_matches(store, predicted, reported, args.interval),
     )
 
 

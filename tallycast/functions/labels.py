@@ -17,6 +17,15 @@ def normalize_header(header: str) -> str:
     return "_".join(header.lower().split(" "))
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier.
+
+    Helpers that touch every column of a wide table write SQL text, because each ``Column`` call is
+    several round trips to the JVM and those add up in every micro-batch.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sanitize_label(label: Column | str) -> Column:
     """The column name that a label would get: ``Natl. Wage-Rate`` gives ``natl_wage_rate``."""
     return F.regexp_replace(F.lower(label), _SEPARATORS, "_")

@@ -5,15 +5,15 @@ is why an incrementally kept table equals a rebuilt one.
 """
 
 from collections.abc import Callable, Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.columns import CITY, COUNTS, DAY, JOIN_YEAR
 from tallycast.functions.dates import calendar_fields
+from tallycast.functions.labels import quoted
 from tallycast.operators.lookup import lookup
+from tallycast.operators.schema import pick
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
 LagRule = Callable[[SeriesSpec], dict[str, Column]]
@@ -49,12 +49,12 @@ def with_inputs(
 ) -> DataFrame:
     """Appends the model inputs to every observation, with nulls where one is unknown."""
     derived = observations.withColumns(lags(spec) | calendar_fields(spec.day))
-    return join_yearly(derived, indicators, spec).select(*observations.columns, *spec.inputs)
+    return pick(join_yearly(derived, indicators, spec), [*observations.columns, *spec.inputs])
 
 
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the columns is null."""
-    return reduce(and_, map(F.isnotnull, names))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def is_complete(spec: SeriesSpec = SHELTER_SERIES) -> Column:

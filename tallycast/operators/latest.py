@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.labels import quoted
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keeps, whole and with its nulls, the row of each key that is greatest in ``order``.
@@ -14,14 +16,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     A lone ordering column must not be null. With several, null comes before every value.
     """
-    values = [name for name in rows.columns if name not in key]
+    values = [quoted(name) for name in rows.columns if name not in key]
     if not values:
         return rows.distinct()
-    grouped = rows.groupBy(*key)
+    rank = ", ".join(map(quoted, order))
     if len(order) == 1:
         # One aggregate per column keeps the buffer flat, so Spark can hash instead of sort.
-        newest = grouped.agg(*(F.max_by(name, order[0]).alias(name) for name in values))
+        fields = ", ".join(f"max_by({value}, {rank}) AS {value}" for value in values)
+        newest = f"struct({fields})"
     else:
-        row = F.max_by(F.struct(*values), F.struct(*order))
-        newest = grouped.agg(row.alias("_row")).select(*key, "_row.*")
-    return newest.select(*rows.columns)
+        newest = f"max_by(struct({', '.join(values)}), struct({rank}))"
+    columns = [quoted(name) if name in key else f"_row.{quoted(name)}" for name in rows.columns]
+    return rows.groupBy(*key).agg(F.expr(f"{newest} AS _row")).selectExpr(*columns)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.operators.schema import pick
+
 SALTS = 16
 
 
@@ -21,4 +23,4 @@ def lookup(
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     added = [name for name in dimension.columns if name not in on]
-    return salted.join(copies, [*on, "_salt"], "left").select(*facts.columns, *added)
+    return pick(salted.join(copies, [*on, "_salt"], "left"), [*facts.columns, *added])

@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.errors import SchemaError
+from tallycast.functions.labels import quoted
 
 # The types that a column of each type may be widened to.
 _WIDENINGS = {
@@ -28,6 +28,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
         raise SchemaError(f"{what} repeats the columns {repeated}")
 
 
+def pick(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Selects columns by their literal names, dots and spaces included."""
+    return rows.selectExpr(*map(quoted, names))
+
+
 def drop_known(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drops columns. Unlike ``DataFrame.drop``, it does not pass over a misspelt name."""
     require_columns(rows, names, "The table")
@@ -44,9 +49,9 @@ def conform(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     for field in schema:
         found, wanted = types[field.name], field.dataType.simpleString()
         if found == wanted:
-            columns.append(field.name)
+            columns.append(quoted(field.name))
         elif found == "void" or wanted in _WIDENINGS.get(found, ()):
-            columns.append(F.col(field.name).cast(wanted))
+            columns.append(f"CAST({quoted(field.name)} AS {wanted})")
         else:
             raise SchemaError(f"{what} has {field.name} as {found}, which does not fit {wanted}")
-    return rows.select(*columns)
+    return rows.selectExpr(*columns)

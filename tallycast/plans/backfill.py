@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import CITY, JOIN_YEAR, REQUESTED_LABELS, SCORE, SHELTER_DAY
+from tallycast.columns import CITY, FEED_POSITION, JOIN_YEAR, REQUESTED_LABELS, SCORE, SHELTER_DAY
 from tallycast.errors import DataQualityError
 from tallycast.operators.features import LagRule, build_features, row_lags
 from tallycast.operators.indicators import without_empty_columns, yearly_means
@@ -95,7 +95,7 @@ def run_backfill(store: Store, census_csv: str, forecast_csv: str, strict: bool
 
 
 def _from_no_fetch(observations: DataFrame) -> DataFrame:
-    return observations.withColumns({"fetch_id": F.lit(None), "record_no": F.lit(None)})
+    return observations.withColumns(dict.fromkeys(FEED_POSITION, F.lit(None)))
 
 
 def load_observations(store: Store, observations: DataFrame) -> KeyedTable:
@@ -134,8 +134,9 @@ def store_predictions(store: Store, predictions: DataFrame) -> KeyedTable:
 
 def import_history(store: Store, observations: DataFrame, forecasts: DataFrame) -> None:
     """Sets up what the daily jobs start from: observations, the indicator cache and features."""
-    run_concurrently(
+    table, indicators = run_concurrently(
         store.spark,
         lambda: store_observations(store, observations),
-        lambda: store_features(store, observations, cache_indicators(store, forecasts)),
+        lambda: cache_indicators(store, forecasts),
     )
+    store_features(store, table.read().drop(*FEED_POSITION), indicators)

@@ -73,7 +73,7 @@ def apply_corrections(store: Store, days: DataFrame) -> DataFrame:
     """
     features = store.table(FEATURES.name)
     revision = Revision(store, days)
-    before = features.read().join(revision.rows, list(SHELTER_DAY), "left_semi")
+    before = features.read_days_of(revision.rows).join(revision.rows, list(SHELTER_DAY), "left_semi")
     compared = (CITY, *COUNTS, *SHELTER_SERIES.lag_names)
     changes = compare(before, revision.features(), SHELTER_DAY, compared)
     changes = materialize(changes.where(F.col(CHANGE) != UNCHANGED))

@@ -28,7 +28,7 @@ def history_from(
     typical_start = starts.agg(F.percentile_approx(START, 0.5)).first()[0]
     if typical_start is None:
         return observations.read().limit(0)
-    horizon = date.fromordinal(max(typical_start.toordinal() - _MARGIN_DAYS, 1))
+    horizon = date.fromordinal(max(typical_start.toordinal() - _MARGIN_DAYS, _MARGIN_DAYS))
     recent = observations.read(since=horizon).join(starts, keys)
     supplied = (
         recent.where(F.col(spec.day) < F.col(START))

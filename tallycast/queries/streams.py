@@ -10,7 +10,8 @@ from tallycast.series import LAG_1, LAG_7
 from tallycast.sources.catalog import FEATURES, PREDICTIONS
 from tallycast.sources.landing import land_deliveries
 from tallycast.sources.store import Store
-from tallycast.streaming import feed, forecasts, predictions, reports
+from tallycast.streaming import feed, forecasts, matching, predictions, reports
+from tallycast.streaming.ledger import BATCH
 from tallycast.streaming.runner import read_files
 
 DELIVERIES = 3
@@ -61,8 +62,8 @@ def stream_census_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shelter's spells of reporting with no silence of more than 48 hours."""
     store, stream = Store.temporary(spark), _replay(Dataset(spark, data_dir).reports())
-    reports.follow_arrivals(store, stream).awaitTermination()
-    return reports.reporting_spells(store.table(reports.ARRIVALS.name).read())
+    reports.follow_spells(store, stream).awaitTermination()
+    return store.table(reports.SPELLS.name).read().drop(BATCH)
 
 
 def stream_indicator_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +84,13 @@ def stream_accuracy_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's errors over a sliding week of written predictions."""
     store, stream = Store.temporary(spark), _replay(Dataset(spark, data_dir).prediction_log())
     predictions.follow_weekly_errors(store, stream).awaitTermination()
-    return store.table(predictions.WEEKLY_ERRORS.name).read()
+    weeks = store.table(predictions.WEEKLY_ERRORS.name).read()
+    return weeks.select(*predictions.WEEKLY_ERRORS.key, *predictions.WINDOW_FIGURES)
 
 
 def stream_match_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction paired with the reports on its day that arrived within a week of it."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
     streams = _replay(data.prediction_log()), _replay(data.reports())
-    predictions.follow_matches(store, *streams).awaitTermination()
-    return store.table(predictions.MATCHES.name).read()
+    matching.follow_matches(store, *streams).awaitTermination()
+    return store.table(matching.MATCHES.name).read()

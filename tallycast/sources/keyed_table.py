@@ -6,7 +6,7 @@ late corrections touch every month of a huge table.
 """
 
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,18 @@ from pyspark.sql.types import StructType
 from tallycast.errors import NotFoundError, SchemaError
 from tallycast.operators.latest import latest_per_key
 from tallycast.operators.schema import conform
+from tallycast.runtime import small_frame
 from tallycast.sources.files import Folder
 
 _DEFINITION = "_table.json"
 _BASE = "base"
 _MONTH = "_month"
-_WRITE = "_write"
+_ORDER = "_order"
 _DELETED = "_deleted"
 
+# A first and a last day, both included.
+_Span = tuple[date, date]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -76,17 +80,21 @@ class KeyedTable:
         return cls(folder, spec)
 
     def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
-        """The rows with an event time in ``[since, before)``. Later writes do not alter the result."""
-        if (since or before) and not self.spec.event_time:
-            raise SchemaError(f"Table {self.spec.name} has no event time to read by")
-        writes = self._live_writes()
-        if not writes:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.folder.spark.range(0).select(*nulls).limit(0)
-        rows = self._slice(self._scan_base(writes[0]), since, before).select(*self.schema.names)
-        if len(writes) > 1:
-            rows = self._reconcile(rows, self._slice(self._scan_batches(writes[1:]), since, before))
-        return rows
+        """The rows with an event time in ``[since, before)``, unaffected by later writes."""
+        if since is None and before is None:
+            return self._read(None)
+        return self._read([(since or date.min, before - timedelta(days=1) if before else date.max)])
+
+    def read_days_of(self, rows: DataFrame, reconcile: bool = True) -> DataFrame:
+        """At least the rows whose event time occurs in ``rows``, from just the months it does.
+
+        A table whose rows never change can skip the ``reconcile`` step, if repeats do no harm.
+        """
+        if not self._live_writes():
+            return self._read(None)
+        day = self.spec.event_time
+        months = rows.groupBy(F.trunc(day, "month")).agg(F.min(day), F.max(day)).collect()
+        return self._read([(first, last) for month, first, last in months if month], reconcile)
 
     def replace(self, rows: DataFrame) -> None:
         """Makes ``rows``, which must have distinct keys, the whole content of the table."""
@@ -96,29 +104,29 @@ class KeyedTable:
                 # Rebalancing splits a large month over many tasks and gives a small one one file.
                 by_month = rows.withColumn(_MONTH, F.trunc(self.spec.event_time, "month"))
                 arranged = by_month.hint("rebalance", _MONTH)
-                arranged = arranged.sortWithinPartitions(_MONTH, *self.spec.key)
+                arranged = arranged.sortWithinPartitions(_MONTH, self.spec.event_time)
                 arranged.write.partitionBy(_MONTH).parquet(target.path)
             else:
                 rows.write.parquet(target.path)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
-        """Adds or replaces ``rows`` by key and removes the keys in ``deleted``, in one step.
+        """Removes the keys in ``deleted`` and then adds or replaces ``rows`` by key, in one step.
 
         Returns the upserted rows as written, so that callers need not compute them again.
         """
         batch = self._conform(rows).withColumn(_DELETED, F.lit(False))
         writes = self._live_writes()
         if not writes:
-            self.replace(self._newest(batch.withColumn(_WRITE, F.lit(0))))
+            self.replace(self._newest(batch.withColumn(_ORDER, F.lit(0))))
             return self.read()
         if deleted is not None:
             batch = batch.unionByName(self._deletions(deleted), allowMissingColumns=True)
         with self.folder.new_write("batch") as target:
-            numbered = batch.withColumn(_WRITE, F.lit(target.write_number))
-            numbered.write.parquet(target.path)
+            deletions_first = F.expr(f"{2 * target.write_number} - int({_DELETED})")
+            batch.withColumn(_ORDER, deletions_first).write.parquet(target.path)
         if len(writes) >= self.spec.compact_after:
             self.compact()
-        return self._scan_batches([target]).where(~F.col(_DELETED)).select(*self.schema.names)
+        return _not_deleted(self._scan_batches([target]))
 
     def compact(self) -> None:
         """Folds the batches into a new base, after which a read is a plain scan again."""
@@ -151,32 +159,47 @@ class KeyedTable:
         return self._listed_bases[base.path]
 
     def _scan_batches(self, batches: list[Folder]) -> DataFrame:
-        columns = f"{self.spec.columns}, {_DELETED} boolean, {_WRITE} int"
+        columns = f"{self.spec.columns}, {_DELETED} boolean, {_ORDER} int"
         return self.folder.spark.read.schema(columns).parquet(*(batch.path for batch in batches))
 
-    def _slice(self, rows: DataFrame, since: date | None, before: date | None) -> DataFrame:
-        """Spark cannot infer partitions from the event time, so the months are bounded as well."""
-        partitioned = _MONTH in rows.columns
-        if since:
-            rows = rows.where(F.col(self.spec.event_time) >= since)
-            rows = rows.where(F.col(_MONTH) >= since.replace(day=1)) if partitioned else rows
-        if before:
-            rows = rows.where(F.col(self.spec.event_time) < before)
-            rows = rows.where(F.col(_MONTH) < before) if partitioned else rows
-        return rows
+    def _read(self, spans: list[_Span] | None, reconcile: bool = True) -> DataFrame:
+        if spans and not self.spec.event_time:
+            raise SchemaError(f"Table {self.spec.name} has no event time to read by")
+        writes = self._live_writes()
+        if not writes:
+            return small_frame(self.folder.spark, [], self.spec.columns)
+        rows = self._scan_base(writes[0])
+        wanted = "true" if spans is None else _within(self.spec.event_time, spans)
+        if spans:
+            # Spark cannot tell the partitions from the event time, so they are named as well.
+            months = [(first.replace(day=1), last) for first, last in spans]
+            rows = rows.where(_within(_MONTH, months))
+        rows = rows.where(wanted).drop(_MONTH)
+        if len(writes) == 1:
+            return rows
+        batches = self._scan_batches(writes[1:]).where(wanted)
+        return self._reconcile(rows, batches) if reconcile else rows.union(_not_deleted(batches))
 
     def _reconcile(self, base: DataFrame, batches: DataFrame) -> DataFrame:
         if self.spec.sequence:
-            contenders = base.withColumns({_DELETED: F.lit(False), _WRITE: F.lit(0)})
+            contenders = base.withColumns({_DELETED: F.lit(False), _ORDER: F.lit(0)})
             return self._newest(contenders.unionByName(batches))
         changed_keys = batches.select(*self.spec.key)
         untouched = base.join(changed_keys, list(self.spec.key), "left_anti")
         return self._newest(batches).unionByName(untouched)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        order = [self.spec.sequence, _WRITE] if self.spec.sequence else [_WRITE]
-        newest = latest_per_key(versions, self.spec.key, order)
-        return newest.where(~F.col(_DELETED)).select(*self.schema.names)
+        order = [self.spec.sequence, _ORDER] if self.spec.sequence else [_ORDER]
+        return _not_deleted(latest_per_key(versions, self.spec.key, order))
+
+
+def _not_deleted(versions: DataFrame) -> DataFrame:
+    return versions.where(f"NOT {_DELETED}").drop(_DELETED, _ORDER)
+
+
+def _within(column: str, spans: list[_Span]) -> str:
+    ranges = (f"{column} BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in spans)
+    return " OR ".join(ranges) or "false"
 
 
 def _last_base(writes: list[Folder]) -> int:

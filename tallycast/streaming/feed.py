@@ -32,7 +32,7 @@ def follow_feed(
     features = store.table(FEATURES.name)
     predictions = store.ensure_table(PREDICTIONS) if model else None
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         revision = Revision(store, ingest_answers(store, batch))
         if revision.rows.isEmpty():
             return

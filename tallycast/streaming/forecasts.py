@@ -29,7 +29,7 @@ def follow_forecasts(
     """
     means = store.ensure_table(INDICATOR_MEANS)
 
-    def publish(changed: DataFrame) -> None:
+    def publish(changed: DataFrame, _batch_id: int) -> None:
         means.upsert(changed)
         store.write_indicator_cache(means.read())
 

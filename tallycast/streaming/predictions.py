@@ -1,17 +1,17 @@
 """Jobs that watch the stream of written predictions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.columns import CHILDREN, DAY, PREDICTED, SHELTER, SHELTER_DAY
 from tallycast.functions.dates import format_day, format_seconds
-from tallycast.functions.metrics import error_measures
-from tallycast.operators.features import all_present
 from tallycast.operators.latest import latest_per_key
 from tallycast.reports.accuracy import ERROR, with_errors
+from tallycast.sources.catalog import typed
 from tallycast.sources.keyed_table import TableSpec
 from tallycast.sources.store import Store
+from tallycast.streaming.ledger import BATCH, admit, ledger_spec
 from tallycast.streaming.runner import start
 
 HEADLINES = TableSpec(
@@ -24,28 +24,30 @@ HEADLINES = TableSpec(
     key=(SHELTER,),
 )
 
+WINDOW_DAYS = 7
+WINDOW_FIGURES = ("n", "bias", "mae", "rmse")
+_SUMS = ("error_sum", "absolute_sum", "squared_sum")
+
 WEEKLY_ERRORS = TableSpec(
     name="weekly_errors",
     description="Each model run's errors on the predictions written in a sliding week.",
-    columns="run_id bigint, window_start date, n bigint, bias double, mae double, rmse double",
-    key=("run_id", "window_start"),
-)
-
-MATCHES = TableSpec(
-    name="matched_actuals",
-    description="Each prediction with every report on its day that arrived within a week of it.",
     columns=(
-        f"prediction_id bigint, report_id bigint, {SHELTER} bigint, {DAY} date, "
-        f"predicted bigint, actual bigint, {ERROR} bigint"
+        "run_id bigint, window_start date, n bigint, bias double, mae double, rmse double, "
+        f"{typed(_SUMS, 'double')}, {BATCH} bigint"
     ),
-    key=("prediction_id", "report_id"),
+    key=("run_id", "window_start"),
+)
+_ERROR_LEDGER = ledger_spec(
+    "weekly_errors_ledger",
+    f"prediction_id bigint, run_id bigint, {ERROR} bigint, written_on date",
+    event_id="prediction_id",
+    day="written_on",
 )
-
-_WEEK_DAYS = 7
 
 
 def follow_headlines(store: Store, log: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keeps ``HEADLINES``. The state is one row per shelter, which an older day never replaces."""
+    table = store.ensure_table(HEADLINES)
     writes = log.select(*SHELTER_DAY, "prediction_id", PREDICTED, CHILDREN, "written_at")
     headlines = latest_per_key(writes, [SHELTER], [DAY, "prediction_id"]).select(
         SHELTER,
@@ -54,49 +56,51 @@ def follow_headlines(store: Store, log: DataFrame, interval: str | None = None)
         F.col(CHILDREN).alias("actual_children"),
         format_seconds(F.col("written_at")).alias("last_updated"),
     )
-    return start(store, HEADLINES.name, headlines, store.ensure_table(HEADLINES).upsert, interval)
 
+    def apply(changed: DataFrame, _batch_id: int) -> None:
+        table.upsert(changed)
 
-def follow_weekly_errors(store: Store, log: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keeps ``WEEKLY_ERRORS``, with a window starting every midnight. A redelivery counts once."""
-    measures = ("n", "bias", "mae", "rmse")
-    weeks = (
-        with_errors(log.where(F.isnotnull("run_id")))
-        .select("prediction_id", "run_id", "written_at", ERROR)
-        .dropDuplicates(["prediction_id"])
-        .groupBy("run_id", F.window("written_at", f"{_WEEK_DAYS} days", "1 day"))
-        .agg(*error_measures(F.col(ERROR), *measures))
-        .select("run_id", F.col("window.start").cast("date").alias("window_start"), *measures)
-    )
-    return start(store, WEEKLY_ERRORS.name, weeks, store.ensure_table(WEEKLY_ERRORS).upsert, interval)
+    return start(store, HEADLINES.name, headlines, apply, interval)
 
 
-def _fortnight(moment: Column) -> Column:
-    return F.floor(F.unix_date(moment.cast("date")) / (2 * _WEEK_DAYS))
+def follow_weekly_errors(store: Store, log: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keeps ``WEEKLY_ERRORS``, with a window starting every midnight. No window is ever closed.
 
+    A batch's new predictions are added to the stored sums. Windows carry the batch that last wrote
+    them, which keeps a replay from adding twice.
+    """
+    table, ledger = store.ensure_table(WEEKLY_ERRORS), store.ensure_table(_ERROR_LEDGER)
+    key = list(WEEKLY_ERRORS.key)
 
-def follow_matches(
-    store: Store, log: DataFrame, reports: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    week = F.make_dt_interval(F.lit(_WEEK_DAYS))
-    earliest, latest = F.col("written_at") - week, F.col("written_at") + week
-    predicted = (
-        log.where(F.isnotnull(PREDICTED))
-        .select("prediction_id", *SHELTER_DAY, F.col(PREDICTED).alias("predicted"), "written_at")
-        .dropDuplicates(["prediction_id"])
-        .withColumn("fortnight", F.explode(F.array(_fortnight(earliest), _fortnight(latest))))
-    )
-    reported = (
-        reports.where(all_present((*SHELTER_DAY, CHILDREN)))
-        .select("report_id", *SHELTER_DAY, F.col(CHILDREN).alias("actual"), "received_at")
-        .dropDuplicates(["report_id"])
-        .withColumn("fortnight", _fortnight(F.col("received_at")))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        added = _window_sums(admit(ledger, batch, batch_id)).alias("added")
+        sums = (
+            (F.col(f"added.{name}") + F.zeroifnull(f"stored.{name}")).alias(name)
+            for name in ("n", *_SUMS)
+        )
+        totals = (
+            added.join(table.read().alias("stored"), key, "left")
+            .where(~F.col(BATCH).eqNullSafe(batch_id))
+            .select(*key, *sums, F.lit(batch_id).alias(BATCH))
+        )
+        error, absolute, squared = (F.col(name) / F.col("n") for name in _SUMS)
+        table.upsert(totals.withColumns({"bias": error, "mae": absolute, "rmse": F.sqrt(squared)}))
+
+    events = with_errors(log.where(F.isnotnull("run_id"))).select(
+        "prediction_id", "run_id", ERROR, F.col("written_at").cast("date").alias("written_on")
     )
-    table = store.ensure_table(MATCHES)
-    matches = (
-        predicted.join(reported, [*SHELTER_DAY, "fortnight"])
-        .where(F.col("received_at").between(earliest, latest))
-        .withColumn(ERROR, F.col("predicted") - F.col("actual"))
-        .select(*table.schema.names)
+    return start(store, WEEKLY_ERRORS.name, events, apply, interval)
+
+
+def _window_sums(errors: DataFrame) -> DataFrame:
+    """Sums by day first, so that days and not predictions are copied into the sliding windows."""
+    error = F.col(ERROR).cast("double")
+    terms = dict(zip(("n", *_SUMS), (F.lit(1), error, F.abs(error), error * error), strict=True))
+    starts = F.sequence(F.date_sub("written_on", WINDOW_DAYS - 1), "written_on")
+    return (
+        errors.groupBy("run_id", "written_on")
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        .withColumn("window_start", F.explode(starts))
+        .groupBy(*WEEKLY_ERRORS.key)
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
-    return start(store, MATCHES.name, matches, table.upsert, interval, output_mode="append")

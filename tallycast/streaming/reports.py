@@ -1,15 +1,19 @@
 """Jobs on the stream of census reports."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.columns import DAY, SHELTER, SHELTER_DAY
 from tallycast.operators.latest import latest_per_key
+from tallycast.runtime import materialize
 from tallycast.sources.catalog import OBSERVATION_DDL
 from tallycast.sources.keyed_table import TableSpec
 from tallycast.sources.logs import has_shelter_day
 from tallycast.sources.store import Store
+from tallycast.streaming.ledger import BATCH, admit, ledger_spec
 from tallycast.streaming.runner import start
 
 REPORT_SOURCE = "census_reports"
@@ -23,17 +27,24 @@ CURRENT_REPORTS = TableSpec(
     sequence="report_id",
 )
 
-ARRIVALS = TableSpec(
-    name="report_arrivals",
-    description="The reports received from each shelter on each calendar day.",
+SPELLS = TableSpec(
+    name="reporting_spells",
+    description="Each shelter's unbroken spells of reporting, those still open included.",
     columns=(
-        f"{SHELTER} bigint, received_on date, first_received timestamp_ntz, "
-        "last_received timestamp_ntz, n_reports bigint, latest_day date"
+        f"{SHELTER} bigint, first_received timestamp_ntz, last_received timestamp_ntz, "
+        f"n_reports bigint, latest_day date, {BATCH} bigint"
     ),
-    key=(SHELTER, "received_on"),
-    event_time="received_on",
+    key=(SHELTER, "first_received"),
+)
+_SPELL_LEDGER = ledger_spec(
+    "reporting_spells_ledger",
+    f"report_id bigint, {SHELTER} bigint, {DAY} date, received_at timestamp_ntz, received_on date",
+    event_id="report_id",
+    day="received_on",
 )
 
+MAX_SILENCE = timedelta(hours=48)
+
 
 def follow_current_reports(
     store: Store, reports: DataFrame, interval: str | None = None
@@ -44,7 +55,7 @@ def follow_current_reports(
     """
     table = store.ensure_table(CURRENT_REPORTS)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         store.quarantine(REPORT_SOURCE, batch.where(~has_shelter_day()))
         placed = batch.where(has_shelter_day()).select(*table.schema.names)
         table.upsert(latest_per_key(placed, SHELTER_DAY, ["report_id"]))
@@ -52,33 +63,46 @@ def follow_current_reports(
     return start(store, CURRENT_REPORTS.name, reports, apply, interval)
 
 
-def follow_arrivals(store: Store, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keeps ``ARRIVALS``, from which ``reporting_spells`` are read. A redelivery counts once."""
-    arrivals = (
-        reports.where(F.isnotnull(SHELTER))
-        .select("report_id", SHELTER, DAY, "received_at")
-        .dropDuplicates(["report_id"])
-        .groupBy(SHELTER, F.col("received_at").cast("date").alias("received_on"))
-        .agg(
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-            F.count("*").alias("n_reports"),
-            F.max(DAY).alias("latest_day"),
-        )
+def follow_spells(store: Store, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keeps ``SPELLS``: runs of a shelter's reports with no more than ``MAX_SILENCE`` between them.
+
+    A batch's new reports are merged with their shelters' stored spells, so a late one can extend a
+    spell or join two. Spells carry the batch that last wrote them, which keeps a replay from
+    counting its reports twice.
+    """
+    table, ledger = store.ensure_table(SPELLS), store.ensure_table(_SPELL_LEDGER)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        stored = table.read()
+        applied = stored.where(F.col(BATCH) == batch_id)
+        arrivals = _daily_arrivals(admit(ledger, batch, batch_id)).join(applied, SHELTER, "left_anti")
+        reopened = materialize(stored.join(arrivals.select(SHELTER).distinct(), SHELTER, "left_semi"))
+        spells = _merge_spells(arrivals.unionByName(reopened.drop(BATCH)))
+        table.upsert(spells.withColumn(BATCH, F.lit(batch_id)), deleted=reopened)
+
+    events = reports.where(F.isnotnull(SHELTER)).select(
+        "report_id", *SHELTER_DAY, "received_at", F.col("received_at").cast("date").alias("received_on")
     )
-    return start(store, ARRIVALS.name, arrivals, store.ensure_table(ARRIVALS).upsert, interval)
+    return start(store, SPELLS.name, events, apply, interval)
 
 
-def reporting_spells(arrivals: DataFrame, max_silence_days: int = 2) -> DataFrame:
-    """Joins the rows of ``ARRIVALS`` into spells in which a shelter was never silent for longer.
+def _daily_arrivals(reports: DataFrame) -> DataFrame:
+    """No spell can end within a calendar day, so one row a day stands for any number of reports."""
+    days = reports.groupBy(SHELTER, "received_on").agg(
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.count("*").alias("n_reports"),
+        F.max(DAY).alias("latest_day"),
+    )
+    return days.drop("received_on")
 
-    No spell can end within a calendar day, so a shelter's days stand in for all its reports. A
-    late report that bridges two spells needs no retraction, as it would with session windows.
-    """
-    in_order = Window.partitionBy(SHELTER).orderBy("received_on")
-    deadline = F.lag("last_received").over(in_order) + F.make_dt_interval(F.lit(max_silence_days))
+
+def _merge_spells(pieces: DataFrame) -> DataFrame:
+    """Joins the pieces of each shelter that overlap or lie within ``MAX_SILENCE`` of each other."""
+    in_order = Window.partitionBy(SHELTER).orderBy("first_received")
+    last_heard = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        arrivals.withColumn("after_silence", F.col("first_received") > deadline)
+        pieces.withColumn("after_silence", F.col("first_received") > last_heard + F.lit(MAX_SILENCE))
         .withColumn("spell", F.count_if("after_silence").over(in_order))
         .groupBy(SHELTER, "spell")
         .agg(

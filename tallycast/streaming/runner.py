@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.sources.store import Store
 
-# No row is ever too late for these jobs, so state is not evicted and must live on disk, not heap.
+# Streaming aggregates keep a row per shelter or city. Those grow with the data, so not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,21 +53,16 @@ def start(
     store: Store,
     job: str,
     stream: DataFrame,
-    write_batch: Callable[[DataFrame], object],
+    write_batch: Callable[[DataFrame, int], None],
     interval: str | None = None,
-    output_mode: str = "update",
 ) -> StreamingQuery:
     """Starts or resumes the named job.
 
     With an ``interval`` such as ``5 minutes`` it keeps running. Without one it works through what
     has arrived so far and then stops.
     """
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        write_batch(batch)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     with _default_settings(stream.sparkSession, _STATE_ON_DISK):
         return writer.start(checkpointLocation=store.stream_checkpoint(job))
 
