@@ -55,4 +55,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def assert_matches_sql(frame: DataFrame, data_dir, name: str) -> None:
     columns, expected = run_sql(data_dir, reference_sql(name))
     assert frame.columns == columns, f"{frame.columns} != {columns}"
-    assert_same_rows(rows_of(frame), expected)
+    try:
+        assert_same_rows(rows_of(frame), expected)
+    except AssertionError as error:
+        raise AssertionError(f"{name} in {Path(data_dir).name}: {error}") from None
