@@ -134,8 +134,9 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 @_command("catch-up", "--store", "--answers")
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """After an outage, add all days since each shelter was last stored."""
-    stored = daily.catch_up(Store(spark, args.store), read_answers(spark, args.answers))
-    log.info("Stored %d feature rows", stored.count())
+    store = Store(spark, args.store)
+    days = daily.ingest_answers(store, read_answers(spark, args.answers))
+    log.info("Stored %d feature rows", daily.catch_up(store, days).count())
 
 
 @_command("correct", "--store", "--answers")

@@ -123,7 +123,6 @@ def missed_days(observations: KeyedTable, days: DataFrame) -> tuple[DataFrame, D
     return history, days.join(last_stored, SHELTER, "left").where(is_new).drop("last_stored")
 
 
-def catch_up(store: Store, answers: DataFrame) -> DataFrame:
-    """Adds every day after each shelter's last stored one; returns the feature rows it stored."""
-    days = ingest_answers(store, answers)
+def catch_up(store: Store, days: DataFrame) -> DataFrame:
+    """Adds the feed days after each shelter's last stored one; returns their feature rows."""
     return _append_days(store, *missed_days(store.table(OBSERVATIONS.name), days))

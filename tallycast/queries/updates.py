@@ -21,6 +21,12 @@ def _with_action(changes: DataFrame) -> DataFrame:
     return changes.replace(actions, subset=[CHANGE]).withColumnRenamed(CHANGE, "action")
 
 
+def _history_and_feed_days(data: Dataset) -> list:
+    return run_concurrently(
+        data.spark, data.store_with_history, lambda: materialize(data.feed_days())
+    )
+
+
 def freshness_guard(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For every shelter, whether the daily run loads or skips it and how far behind it is."""
     data = Dataset(spark, data_dir)
@@ -36,16 +42,12 @@ def daily_update(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def catch_up_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows stored for all the days since each shelter's last observation."""
-    data = Dataset(spark, data_dir)
-    return daily.catch_up(data.store_with_history(), data.answers())
+    return daily.catch_up(*_history_and_feed_days(Dataset(spark, data_dir)))
 
 
 def recompute_corrected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the feed's days cause in the stored feature table."""
-    data = Dataset(spark, data_dir)
-    store, days = run_concurrently(
-        spark, data.store_with_history, lambda: materialize(data.feed_days())
-    )
+    store, days = _history_and_feed_days(Dataset(spark, data_dir))
     return _with_action(corrections.apply_corrections(store, days))
 
 

@@ -56,3 +56,19 @@ def data(spark, awkward_dir) -> Dataset:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def cluster_sized_plans(spark):
+    """Makes Spark plan small tables as it would large ones: no broadcasts, many partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
