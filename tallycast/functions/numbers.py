@@ -45,8 +45,8 @@ def round_to_count(score: Column | str) -> Column:
     return F.rint(score).cast("bigint")
 
 
-def array_median(values: Column) -> Column:
-    """The median of a short, non-empty array of numbers."""
-    ordered, size = F.sort_array(values), F.size(values)
+def sorted_median(ordered: Column | str) -> Column:
+    """The median of a sorted, non-empty array of numbers."""
+    size = F.size(ordered)
     lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
     return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2

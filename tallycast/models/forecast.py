@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycast.columns import SCORE
 from tallycast.models.boosting import BoostedModel
-from tallycast.operators.features import all_present, with_inputs
+from tallycast.operators.features import all_present, inputs_where
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
 STEP = "step"
@@ -29,8 +29,7 @@ def future_inputs(
         spec.day, F.date_add(spec.day, F.col(STEP))
     )
     return (
-        with_inputs(extended, indicators, spec)
-        .where(F.col(STEP) > 0)
+        inputs_where(F.col(STEP) > 0, extended, indicators, spec)
         .withColumn("_unbroken", F.min(all_present(spec.inputs)).over(spec.in_day_order()))
         .where("_unbroken")
         .select(*spec.keys, STEP, spec.day, *spec.inputs)
@@ -66,8 +65,8 @@ def forecast(
         }
         # A series with fewer steps repeats its last one; the surplus is sliced off below.
         current = F.element_at("_steps", F.least(F.lit(step), n_steps))
-        rows = series.withColumn("_current", current).select("*", "_current.*").withColumns(fed_back)
+        rows = series.withColumn("_current", current).select("*", "_current.*")
         result = F.struct(*step_columns, SCORE).alias(f"_step_{step}")
-        series = model.score(rows).select(*series.columns, result)
+        series = model.score(rows.withColumns(fed_back)).select(*series.columns, result)
     results = F.array(*(f"_step_{step}" for step in range(1, horizon + 1)))
     return series.select(*spec.keys, F.inline(F.slice(results, 1, n_steps)))

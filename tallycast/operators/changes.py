@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.operators.features import with_inputs
+from tallycast.operators.features import inputs_where
 from tallycast.operators.latest import latest_per_key
 from tallycast.series import SeriesSpec
 
@@ -36,6 +36,17 @@ def compare(
     return new.join(old, list(key), "full").select(*after.columns, change.alias(CHANGE))
 
 
+def batch_changes(
+    before: DataFrame, batch: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """The key of every row in ``batch``, and how upserting it changes the table ``before``.
+
+    The table is first cut down to the batch's keys, which takes no shuffle if the batch is small.
+    """
+    replaced = before.join(batch.select(*key), list(key), "left_semi")
+    return compare(replaced, batch, key, compared).select(*key, CHANGE)
+
+
 def affected_rows(
     history: DataFrame,
     arrivals: DataFrame,
@@ -58,5 +69,4 @@ def affected_rows(
         both = both.repartition(*spec.keys)
     merged = latest_per_key(both, spec.row_key, [*recency, WAS_STORED])
     within_reach = spec.in_day_order().rowsBetween(-spec.depth, 0)
-    flagged = merged.withColumn("_affected", ~F.min(WAS_STORED).over(within_reach))
-    return with_inputs(flagged, indicators, spec).where("_affected").drop("_affected")
+    return inputs_where(~F.min(WAS_STORED).over(within_reach), merged, indicators, spec)

@@ -47,9 +47,23 @@ def with_inputs(
     spec: SeriesSpec = SHELTER_SERIES,
     lags: LagRule = row_lags,
 ) -> DataFrame:
-    """Appends the model inputs to every observation, with nulls where one is unknown."""
-    derived = observations.withColumns(lags(spec) | calendar_fields(spec.day))
-    return pick(join_yearly(derived, indicators, spec), [*observations.columns, *spec.inputs])
+    """Appends the model inputs to every observation, with nulls where one is unknown.
+
+    The join comes first, while rows are still narrow. The lags then leave the rows partitioned
+    and sorted by series, so that a split or a summary per series needs no further shuffle.
+    """
+    joined = join_yearly(observations, indicators, spec)
+    derived = joined.withColumns(lags(spec) | calendar_fields(spec.day))
+    return pick(derived, [*observations.columns, *spec.inputs])
+
+
+def inputs_where(
+    wanted: Column, observations: DataFrame, indicators: DataFrame, spec: SeriesSpec
+) -> DataFrame:
+    """``with_inputs`` for the ``wanted`` rows only. The others feed lags but are never joined."""
+    derived = row_lags(spec) | calendar_fields(spec.day) | {"_wanted": wanted}
+    chosen = observations.withColumns(derived).where("_wanted")
+    return pick(join_yearly(chosen, indicators, spec), [*observations.columns, *spec.inputs])
 
 
 def all_present(names: Iterable[str]) -> Column:
@@ -82,7 +96,7 @@ def inputs_of_new_days(
     days = history.withColumn("_is_new", F.lit(False)).unionByName(
         new_days.withColumn("_is_new", F.lit(True))
     )
-    return with_inputs(days, indicators, spec).where("_is_new").drop("_is_new")
+    return inputs_where(F.col("_is_new"), days, indicators, spec).drop("_is_new")
 
 
 def city_totals(observations: DataFrame) -> DataFrame:

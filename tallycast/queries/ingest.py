@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.columns import CITY, COUNTS, DAY, JOIN_YEAR, OBSERVATION_COLUMNS, SHELTER_DAY
-from tallycast.operators.changes import CHANGE, compare
+from tallycast.operators.changes import CHANGE, UNCHANGED, batch_changes
 from tallycast.plans import backfill
 from tallycast.plans.daily import FEED_SOURCE, RunBounds
 from tallycast.queries.dataset import RUN_DATE, Dataset
 from tallycast.reports.forecast_quality import value_statuses
-from tallycast.runtime import materialize
+from tallycast.runtime import materialize, run_concurrently
 from tallycast.sources import feed
 from tallycast.sources.catalog import FEATURES, OBSERVATIONS
 from tallycast.sources.export import faulty_cells
@@ -92,8 +92,12 @@ def scan_table_since(spark: SparkSession, data_dir: str, since: date = _LOOKBACK
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations after the feed's days are merged in, and how each row changed."""
     data = Dataset(spark, data_dir)
-    table = backfill.store_observations(Store.temporary(spark), data.observations())
-    before = table.read()
-    table.upsert(data.feed_days())
-    changes = compare(before, table.read(), SHELTER_DAY, (CITY, *COUNTS))
-    return changes.select(*OBSERVATION_COLUMNS, CHANGE)
+    table, days = run_concurrently(
+        spark,
+        lambda: backfill.store_observations(Store.temporary(spark), data.observations()),
+        lambda: materialize(data.feed_days()),
+    )
+    changes = materialize(batch_changes(table.read(), days, SHELTER_DAY, (CITY, *COUNTS)))
+    table.upsert(days)
+    merged = table.read().select(*OBSERVATION_COLUMNS)
+    return merged.join(changes, list(SHELTER_DAY), "left").fillna({CHANGE: UNCHANGED})

@@ -1,13 +1,14 @@
 """Checks on the census data: holes, revisions, outliers and disagreement between sources."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.columns import CHILDREN, COUNTS, DAY, SHELTER, SHELTER_DAY
 from tallycast.functions.metrics import class_counts
-from tallycast.functions.numbers import array_median
+from tallycast.functions.numbers import sorted_median
 from tallycast.operators.changes import CHANGE, DELETED, INSERTED, UNCHANGED, UPDATED, compare
 from tallycast.operators.ordering import BLOCK, range_blocks
+from tallycast.runtime import materialize
 from tallycast.series import SHELTER_SERIES
 from tallycast.sources.feed import LOADED, OUTCOMES
 from tallycast.sources.logs import has_shelter_day
@@ -40,31 +41,24 @@ def gaps(reports: DataFrame, feed_records: DataFrame) -> DataFrame:
     )
 
 
-def revisions(reports: DataFrame) -> DataFrame:
+def revisions(reports: DataFrame, max_reports_per_task: int = 200_000) -> DataFrame:
     """The days that were reported more than once, and how often their counts changed.
 
-    One day can have any number of reports. They are therefore summarized in evenly sized blocks
-    first, and the summaries of a day that spans several blocks are then joined end to end.
+    One day can have any number of reports, so they are counted first. An ordinary day is walked
+    through in one piece. A crowded one is summarized in evenly sized blocks, which are then joined
+    end to end.
     """
-    distinct = (
-        reports.where(has_shelter_day())
-        .select(*SHELTER_DAY, "report_id", *COUNTS, "received_at")
-        .distinct()
-    )
-    single_reports = range_blocks(distinct, [*SHELTER_DAY, "report_id"]).select(
-        *SHELTER_DAY,
-        BLOCK,
-        "report_id",
-        F.lit(1).alias("n_reports"),
-        F.lit(0).alias("n_changes"),
-        F.struct(*COUNTS).alias("first"),
-        F.struct(*COUNTS).alias("final"),
-        F.col("received_at").alias("first_received"),
-        F.col("received_at").alias("last_received"),
-    )
-    days = _join_stretches(_join_stretches(single_reports, *SHELTER_DAY, BLOCK), *SHELTER_DAY)
+    key = list(SHELTER_DAY)
+    placed = reports.where(has_shelter_day()).select(*key, "report_id", *COUNTS, "received_at")
+    crowded = materialize(placed.groupBy(*key).count().where(F.col("count") > max_reports_per_task))
+    ordinary = placed.join(crowded, key, "left_anti").repartition(*key).distinct()
+    days = _join_stretches(_single_stretches(ordinary), *key)
+    if not crowded.isEmpty():
+        many = placed.join(crowded, key, "left_semi").distinct()
+        blocks = _single_stretches(range_blocks(many, [*key, "report_id"]))
+        days = days.unionByName(_join_stretches(_join_stretches(blocks, *key, BLOCK), *key))
     return days.where(F.col("n_reports") > 1).select(
-        *SHELTER_DAY,
+        *key,
         "n_reports",
         "n_changes",
         F.col(f"first.{CHILDREN}").alias("first_children"),
@@ -74,6 +68,15 @@ def revisions(reports: DataFrame) -> DataFrame:
     )
 
 
+def _single_stretches(reports: DataFrame) -> DataFrame:
+    """Describes each report as a stretch of one."""
+    return reports.withColumns(
+        {"n_reports": F.lit(1), "n_changes": F.lit(0)}
+        | dict.fromkeys(("first", "final"), F.struct(*COUNTS))
+        | dict.fromkeys(("first_received", "last_received"), F.col("received_at"))
+    )
+
+
 def _join_stretches(stretches: DataFrame, *key: str) -> DataFrame:
     """Merges summaries of consecutive stretches of reports, counting a change at each seam."""
     before = F.lag("final").over(Window.partitionBy(*key).orderBy("report_id"))
@@ -92,6 +95,11 @@ def _join_stretches(stretches: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def _sorted_once(values: Column) -> Column:
+    """The sorted array. A one-row generator keeps Spark from copying the sort into each filter."""
+    return F.explode(F.array(F.sort_array(values)))
+
+
 def outliers(
     observations: DataFrame, reach_days: int = 7, min_values: int = 5, tolerance: float = 6.0
 ) -> DataFrame:
@@ -101,14 +109,17 @@ def outliers(
     """
     around = SHELTER_SERIES.days_between(-reach_days, reach_days)
     median = F.col("local_median")
-    distances = F.transform("nearby", lambda count: F.abs(count - median))
+    distances = F.transform("ordered", lambda count: F.abs(count - median))
     limit = tolerance * F.greatest("deviation", F.lit(1.0))
     return (
         observations.where(F.isnotnull(CHILDREN))
         .withColumn("nearby", F.collect_list(CHILDREN).over(around))
-        .withColumn("local_median", array_median(F.col("nearby")))
-        .where((F.size("nearby") >= min_values) & (F.abs(F.col(CHILDREN) - median) > tolerance))
-        .withColumn("deviation", array_median(distances))
+        .where(F.size("nearby") >= min_values)
+        .withColumn("ordered", _sorted_once(F.col("nearby")))
+        .withColumn("local_median", sorted_median("ordered"))
+        .where(F.abs(F.col(CHILDREN) - median) > tolerance)
+        .withColumn("distances", _sorted_once(distances))
+        .withColumn("deviation", sorted_median("distances"))
         .where(F.abs(F.col(CHILDREN) - median) > limit)
         .select(*SHELTER_DAY, CHILDREN, "local_median", "deviation")
     )

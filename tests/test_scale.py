@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallycast.functions.dates import wall_time
 from tallycast.operators.lookup import lookup
 from tallycast.queries.catalog import QUERIES
+from tallycast.reports.census_quality import revisions
 from tallycast.runtime import checkpoint
 from tallycast.streaming.matching import match
 from tests.compare import assert_matches_sql
@@ -95,3 +96,12 @@ class TestWithoutBroadcasts:
         )
         assert len(pairs.toArrow()) == 50_000
         assert "skew=true" in plan_of(pairs)
+
+    def test_splitting_the_features_takes_no_further_shuffle(self, spark, small_dir, plan_of):
+        plans = (plan_of(QUERIES[n](spark, small_dir)) for n in ("build_features", "split_ordered"))
+        assert len({plan.count("Exchange") for plan in plans}) == 1
+
+    @pytest.mark.parametrize("max_reports_per_task", [0, 3])
+    def test_crowded_days_are_summarized_in_blocks(self, data, max_reports_per_task):
+        found = revisions(data.reports(), max_reports_per_task)
+        assert_matches_sql(found, data.data_dir, "census_revisions")
