@@ -1,7 +1,7 @@
 """The command line: one subcommand for each job that a scheduler would run."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -18,6 +18,7 @@ from tallycast.queries.dataset import Dataset
 from tallycast.reports import dashboard
 from tallycast.runtime import build_session
 from tallycast.sources.catalog import FEATURES, OBSERVATIONS, PREDICTIONS
+from tallycast.sources.export import Site
 from tallycast.sources.feed import read_answers
 from tallycast.sources.forecasts import FORECAST_SCHEMA, read_forecasts
 from tallycast.sources.logs import PREDICTION_LOG_SCHEMA, REPORT_SCHEMA
@@ -40,6 +41,17 @@ _OPTIONS = {
     "--prediction-log": {"required": True, "help": "folder in which predictions land as Parquet"},
     "--output": {"help": "new folder for the result; without it the first rows are printed"},
     "--strict": {"action": "store_true", "help": "fail on faulty input instead of skipping it"},
+    "--indicator": {
+        "action": "append",
+        "metavar": "LABEL",
+        "help": "an indicator for a new store to use in place of the standard ones; repeatable",
+    },
+    "--site": {
+        "nargs": 2,
+        "type": int,
+        "metavar": ("SHELTER_ID", "CITY_ID"),
+        "help": "the downloads have no id columns and hold only this series",
+    },
     "--features-only": {"action": "store_true", "help": "do not score the new rows"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "loads the day before"},
     "--released-on": {"required": True, "type": date.fromisoformat},
@@ -53,7 +65,7 @@ _OPTIONS = {
     "--interval": {"help": "such as '5 minutes'; without it the job stops once it has caught up"},
     "--files-per-batch": {"type": int},
     "table": {"help": "name of a stored table"},
-    "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of the queries listed below"},
 }
 _MODEL_OPTIONS = ("--feature-version", "--trees", "--depth")
 _STREAM_OPTIONS = ("--interval", "--files-per-batch")
@@ -80,10 +92,19 @@ def _live_model(store: Store, args: Namespace) -> BoostedModel | None:
     return None if args.features_only else ModelRegistry(store).load()
 
 
-@_command("backfill", "--store", "--census-csv", "--forecast-csv", "--strict")
+@_command(
+    "backfill", "--store", "--census-csv", "--forecast-csv", "--strict", "--indicator", "--site"
+)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the two CSV downloads into the observation and feature tables."""
-    backfill.run_backfill(Store(spark, args.store), args.census_csv, args.forecast_csv, args.strict)
+    backfill.run_backfill(
+        Store(spark, args.store),
+        args.census_csv,
+        args.forecast_csv,
+        strict=args.strict,
+        labels=args.indicator,
+        site=Site(*args.site) if args.site else None,
+    )
 
 
 @_command("import-archive", "--store", "--data-dir")
@@ -176,7 +197,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast the days after each shelter's last observation."""
     store = Store(spark, args.store)
     observations, model = store.table(OBSERVATIONS.name).read(), ModelRegistry(store).load()
-    _emit(forecast(observations, store.indicators(), model, args.days), args.output)
+    _emit(forecast(observations, store.indicators(), model, args.days, store.series()), args.output)
 
 
 @_command("dashboard", "--store", "--output")
@@ -238,11 +259,21 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _emit(QUERIES[args.query](spark, args.data_dir), args.output)
 
 
+def _query_list() -> str:
+    return "queries:" + "".join(f"\n  {name}\n      {job.__doc__}" for name, job in QUERIES.items())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallycast", description="Shelter census forecasting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=_query_list() if "query" in options else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])

@@ -69,7 +69,7 @@ class BoostedModel:
         return self.score(rows).agg(*error_measures(error, "n", "mse", "rmse", "mae")).first()
 
     def staged_losses(self, rows: DataFrame, loss: str) -> list[float]:
-        """The mean ``squared`` or ``absolute`` error after each tree, from one pass over the rows."""
+        """The mean ``squared`` or ``absolute`` error after each tree, all from one pass."""
         return list(self.estimator.evaluateEachIteration(_with_vector(rows, self.inputs), loss))
 
     def importances(self) -> list[tuple[str, float]]:

@@ -19,8 +19,7 @@ from tallycast.series import SHELTER_SERIES, SeriesSpec
 
 
 def _train_and_test(features: DataFrame, spec: SeriesSpec) -> tuple[DataFrame, DataFrame]:
-    needed = features.select(*spec.row_key, spec.target, *spec.inputs)
-    rows = materialize(split_latest(needed, spec))
+    rows = materialize(split_latest(features.select(*spec.model_columns), spec))
     return rows.where(is_train()), rows.where(is_test())
 
 
@@ -108,8 +107,8 @@ def walk_forward(
     spec: SeriesSpec = SHELTER_SERIES,
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Replays monthly retraining: scores the month from each start with a fit on all days before."""
-    rows = materialize(features.select(*spec.row_key, spec.target, *spec.inputs))
+    """Replays monthly retraining: scores each start's month with a fit on all days before it."""
+    rows = materialize(features.select(*spec.model_columns))
     day = F.col(spec.day)
 
     def fold(start: date) -> DataFrame:

@@ -19,7 +19,7 @@ TOP_INPUTS = 5
 
 
 def ranked_importances(spark: SparkSession, model: BoostedModel) -> DataFrame:
-    """Every input with its share of the fitted gain, its rank, and whether it is in the top five."""
+    """Every input with its share of the fitted gain, its rank, and a mark on the top five."""
     rows = [
         (name, share, rank, rank <= TOP_INPUTS)
         for rank, (name, share) in enumerate(model.importances(), start=1)
@@ -28,7 +28,7 @@ def ranked_importances(spark: SparkSession, model: BoostedModel) -> DataFrame:
 
 
 def tree_summaries(spark: SparkSession, model: BoostedModel) -> DataFrame:
-    """For every tree, its number of splits, the input it tests first and the range of its leaves."""
+    """Every tree's number of splits, the input it tests first and the range of its leaves."""
     trees = model.to_trees(spark)
     rows = []
     for number, (feature, threshold, value) in enumerate(zip(*trees, strict=True), start=1):

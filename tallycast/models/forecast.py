@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.columns import SCORE
+from tallycast.functions.metrics import error_measures
 from tallycast.models.boosting import BoostedModel
 from tallycast.operators.features import all_present, inputs_where
+from tallycast.runtime import materialize
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
 STEP = "step"
@@ -70,3 +72,37 @@ def forecast(
         series = model.score(rows.withColumns(fed_back)).select(*series.columns, result)
     results = F.array(*(f"_step_{step}" for step in range(1, horizon + 1)))
     return series.select(*spec.keys, F.inline(F.slice(results, 1, n_steps)))
+
+
+def errors_by_step(
+    observations: DataFrame,
+    indicators: DataFrame,
+    model: BoostedModel,
+    horizon: int,
+    spec: SeriesSpec = SHELTER_SERIES,
+) -> DataFrame:
+    """Hides the last ``horizon`` days of each series, forecasts them, and measures every step.
+
+    Hold-out errors use observed lags, and so say nothing of how errors build up once scores are
+    fed back. ``naive_mae`` is the error of repeating the last count that was not hidden.
+    """
+    newest_first = Window.partitionBy(*spec.keys).orderBy(F.desc(spec.day))
+    days_to_end = F.datediff(F.first(spec.day).over(newest_first), spec.day)
+    ranked = observations.withColumns(
+        {"_age": F.row_number().over(newest_first), "_hidden": days_to_end < horizon}
+    )
+    tail = materialize(ranked.where(F.col("_age") <= horizon + max(spec.depth, 1)).drop("_age"))
+    known = tail.where(~F.col("_hidden"))
+    naive = known.groupBy(*spec.keys).agg(F.max_by(spec.target, spec.day).alias("naive"))
+    actual = F.col(spec.target)
+    return (
+        forecast(known, indicators, model, horizon, spec)
+        .join(tail.select(*spec.row_key, spec.target), list(spec.row_key))
+        .join(naive, list(spec.keys))
+        .where(all_present((spec.target, "naive")))
+        .groupBy(STEP)
+        .agg(
+            *error_measures(F.col(SCORE) - actual, "n", "bias", "mae", "rmse"),
+            F.avg(F.abs(F.col("naive") - actual)).alias("naive_mae"),
+        )
+    )

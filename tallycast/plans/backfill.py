@@ -2,19 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import CITY, FEED_POSITION, JOIN_YEAR, REQUESTED_LABELS, SCORE, SHELTER_DAY
+from tallycast.columns import CITY, FEED_POSITION, FORECAST_LABEL, JOIN_YEAR, SCORE, SHELTER_DAY
 from tallycast.errors import DataQualityError
+from tallycast.functions.labels import column_names
 from tallycast.operators.features import LagRule, build_features, row_lags
 from tallycast.operators.indicators import without_empty_columns, yearly_means
 from tallycast.runtime import materialize, run_concurrently
-from tallycast.sources.catalog import FEATURES, OBSERVATIONS, PREDICTIONS
-from tallycast.sources.export import export_observations, read_export, rejected_lines
-from tallycast.sources.forecasts import JUNK, read_forecasts, rejected_forecasts, usable_forecasts
+from tallycast.series import IndicatorChoice
+from tallycast.sources import export, forecasts
+from tallycast.sources.catalog import OBSERVATIONS, PREDICTIONS, feature_table
+from tallycast.sources.export import Site
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.store import Store
 
@@ -30,61 +31,100 @@ def _refuse(faults: DataFrame, what: str) -> None:
         raise DataQualityError(f"Found {what}, for example {example.asDict(recursive=True)}")
 
 
-def check_export(store: Store, lines: DataFrame, strict: bool = False) -> None:
-    """Quarantines the download's faulty lines. With ``strict``, any of them stops the job."""
-    rejected = rejected_lines(lines)
+def check_export(store: Store, parsed: DataFrame, strict: bool = False) -> None:
+    """Quarantines the faulty ones among parsed lines. With ``strict``, any stops the job."""
+    rejected = export.rejected_lines(parsed)
     store.quarantine(EXPORT_SOURCE, rejected)
     if strict:
         _refuse(rejected, "faulty lines in the census download")
 
 
 def check_forecasts(
-    store: Store, raw: DataFrame, labels: Sequence[str] = REQUESTED_LABELS, strict: bool = False
+    store: Store, raw: DataFrame, labels: Sequence[str] | None = None, strict: bool = False
 ) -> None:
-    """Quarantines junk and keyless forecasts. With ``strict``, any junk stops the job."""
-    rejected = rejected_forecasts(raw, labels)
+    """Quarantines junk and keyless forecasts. With ``strict``, any junk stops the job.
+
+    Only ``labels`` are checked, by default those that the store requests.
+    """
+    rejected = forecasts.rejected_forecasts(raw, labels or store.indicator_choice().requested)
     store.quarantine(FORECAST_SOURCE, rejected)
     if strict:
-        _refuse(rejected.where(F.col("status") == JUNK), "junk among the requested forecasts")
+        junk = rejected.where(F.col("status") == forecasts.JUNK)
+        _refuse(junk, "junk among the requested forecasts")
 
 
-def cache_indicators(
-    store: Store, raw: DataFrame, labels: Sequence[str] = REQUESTED_LABELS
-) -> DataFrame:
-    """Replaces the cache with the yearly means of ``raw``; returns the model's indicators from it."""
-    means = materialize(yearly_means(usable_forecasts(raw), labels).drop("n_forecasts"))
-    store.write_indicator_cache(without_empty_columns(means, keep=(CITY, JOIN_YEAR)))
+def choose_indicators(store: Store, raw: DataFrame, labels: Sequence[str]) -> None:
+    """Makes those of ``labels`` that have a value in ``raw`` the indicators of a new store.
+
+    A label without values is left out, since its empty column would make every row incomplete.
+    """
+    requested = tuple(column_names(labels))
+    usable = forecasts.usable_forecasts(forecasts.requested_forecasts(raw, requested))
+    found = {label for (label,) in usable.select(FORECAST_LABEL).distinct().collect()}
+    if not found:
+        raise DataQualityError(f"The forecasts have no value for any of {requested}")
+    if unused := [label for label in requested if label not in found]:
+        log.warning("Leaving out indicators that have no values: %s", unused)
+    store.choose_indicators(IndicatorChoice(requested, used=tuple(sorted(found))))
+
+
+def cache_indicators(store: Store, raw: DataFrame) -> DataFrame:
+    """Replaces the cache with the yearly means of ``raw``; returns the model's indicators."""
+    means = yearly_means(forecasts.usable_forecasts(raw), store.indicator_choice().requested)
+    wide = materialize(means.drop("n_forecasts"))
+    store.write_indicator_cache(without_empty_columns(wide, keep=(CITY, JOIN_YEAR)))
     return store.indicators()
 
 
-def prepare_observations(store: Store, census_csv: str, strict: bool = False) -> DataFrame:
-    """Reads and checks the census download; returns one typed row per shelter and day."""
-    lines = read_export(store.spark, census_csv)
-    check_export(store, lines, strict)
-    return export_observations(lines)
+def prepare_observations(store: Store, lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Parses the census download once and checks it; returns one typed row per shelter and day."""
+    parsed = materialize(export.parse_lines(lines))
+    check_export(store, parsed, strict)
+    return export.export_observations(parsed)
 
 
-def prepare_indicators(store: Store, forecast_csv: str, strict: bool = False) -> DataFrame:
-    """Reads and checks the forecast download, and caches its yearly means."""
-    raw = read_forecasts(store.spark, forecast_csv)
+def prepare_indicators(store: Store, raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Checks the forecast download and caches its yearly means, which it returns."""
     check_forecasts(store, raw, strict=strict)
     return cache_indicators(store, raw)
 
 
-def run_backfill(store: Store, census_csv: str, forecast_csv: str, strict: bool = False) -> DataFrame:
-    """Loads both downloads by key into the observation and feature tables, creating them if need be.
+def run_backfill(
+    store: Store,
+    census_csv: str,
+    forecast_csv: str,
+    *,
+    strict: bool = False,
+    labels: Sequence[str] | None = None,
+    site: Site | None = None,
+) -> DataFrame:
+    """Loads both downloads by key into the observation and feature tables, which it may create.
 
     Lags come from the download alone, and stored rows under other keys stay as they are. Both
     files are checked before either table is written. Returns the feature rows that were loaded.
+
+    Args:
+        strict: Fail on faulty input instead of only setting it aside.
+        labels: The indicators of a new store, if they are not the standard ones.
+        site: The ids of the only series, if the downloads have no id columns.
     """
+    spark = store.spark
+    lines = export.read_export(spark, census_csv, site)
+    raw = forecasts.read_forecasts(spark, forecast_csv, site.city_id if site else None)
+    if labels:
+        choose_indicators(store, raw, labels)
     observations, indicators = run_concurrently(
-        store.spark,
-        lambda: materialize(prepare_observations(store, census_csv, strict)),
-        lambda: prepare_indicators(store, forecast_csv, strict),
+        spark,
+        lambda: prepare_observations(store, lines, strict),
+        lambda: prepare_indicators(store, raw, strict),
+    )
+    spec = store.series()
+    features = store.ensure_table(feature_table(spec))
+    loaded, _ = run_concurrently(
+        spark,
+        lambda: features.load(build_features(observations, indicators, spec)),
+        lambda: load_observations(store, observations),
     )
-    features = store.ensure_table(FEATURES)
-    loaded = features.upsert(build_features(observations, indicators))
-    load_observations(store, observations)
     log.info(
         "Loaded %d feature rows with the schema\n%sThe first rows are\n%s",
         loaded.count(),
@@ -99,9 +139,9 @@ def _from_no_fetch(observations: DataFrame) -> DataFrame:
 
 
 def load_observations(store: Store, observations: DataFrame) -> KeyedTable:
-    """Merges ``observations`` by key into their table, which is created if it is absent."""
+    """Merges ``observations``, one row per shelter and day, into their table by key."""
     table = store.ensure_table(OBSERVATIONS)
-    table.upsert(_from_no_fetch(observations))
+    table.load(_from_no_fetch(observations))
     return table
 
 
@@ -120,23 +160,24 @@ def store_features(
     lags: LagRule = row_lags,
 ) -> KeyedTable:
     """Builds one version of the feature table from scratch. Other versions are left alone."""
-    table = store.ensure_table(replace(FEATURES, version=version))
-    table.replace(build_features(observations, indicators, lags=lags))
+    spec = store.series()
+    table = store.ensure_table(feature_table(spec, version))
+    table.replace(build_features(observations, indicators, spec, lags))
     return table
 
 
 def store_predictions(store: Store, predictions: DataFrame) -> KeyedTable:
-    """Makes ``predictions`` of earlier models, one per shelter and day, the content of their table."""
+    """Makes earlier models' ``predictions``, one per shelter and day, the content of the table."""
     table = store.ensure_table(PREDICTIONS)
     table.replace(predictions.withColumn(SCORE, F.lit(None)))
     return table
 
 
-def import_history(store: Store, observations: DataFrame, forecasts: DataFrame) -> None:
+def import_history(store: Store, observations: DataFrame, raw_forecasts: DataFrame) -> None:
     """Sets up what the daily jobs start from: observations, the indicator cache and features."""
     table, indicators = run_concurrently(
         store.spark,
         lambda: store_observations(store, observations),
-        lambda: cache_indicators(store, forecasts),
+        lambda: cache_indicators(store, raw_forecasts),
     )
     store_features(store, table.read().drop(*FEED_POSITION), indicators)

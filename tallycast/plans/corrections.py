@@ -46,20 +46,22 @@ class Revision:
     """
 
     def __init__(self, store: Store, days: DataFrame):
+        spec = store.series()
         self._observations = store.table(OBSERVATIONS.name)
+        self.is_complete = is_complete(spec)
         first_days = days.groupBy(SHELTER).agg(F.min(DAY).alias(START))
         history = history_from(self._observations, first_days)
         self.rows = materialize(
-            affected_rows(history, days, store.indicators(), SHELTER_SERIES, FEED_POSITION)
+            affected_rows(history, days, store.indicators(), spec, FEED_POSITION)
         )
 
     def features(self) -> DataFrame:
         """The affected rows that are complete, in the columns of the feature table."""
-        return self.rows.where(is_complete()).drop(*FEED_POSITION, WAS_STORED)
+        return self.rows.where(self.is_complete).drop(*FEED_POSITION, WAS_STORED)
 
     def incomplete(self) -> DataFrame:
         """The affected rows that the feature table must not hold."""
-        return self.rows.where(~is_complete())
+        return self.rows.where(~self.is_complete)
 
     def store_observations(self) -> None:
         arrivals = self.rows.where(~F.col(WAS_STORED))
@@ -73,7 +75,8 @@ def apply_corrections(store: Store, days: DataFrame) -> DataFrame:
     """
     features = store.table(FEATURES.name)
     revision = Revision(store, days)
-    before = features.read_days_of(revision.rows).join(revision.rows, list(SHELTER_DAY), "left_semi")
+    same_days = features.read_days_of(revision.rows)
+    before = same_days.join(revision.rows, list(SHELTER_DAY), "left_semi")
     compared = (CITY, *COUNTS, *SHELTER_SERIES.lag_names)
     changes = compare(before, revision.features(), SHELTER_DAY, compared)
     changes = materialize(changes.where(F.col(CHANGE) != UNCHANGED))
@@ -92,8 +95,10 @@ def refresh_indicators(store: Store, forecasts: DataFrame, released_on: date) ->
     """
     city_year = [CITY, JOIN_YEAR]
     features, observations = store.table(FEATURES.name), store.table(OBSERVATIONS.name)
-    touched = yearly_means(usable_forecasts(forecasts.where(F.col(PUBLISHED) >= released_on)))
-    indicators = materialize(cache_indicators(store, forecasts).join(touched, city_year, "left_semi"))
+    release = usable_forecasts(forecasts.where(F.col(PUBLISHED) >= released_on))
+    touched = yearly_means(release, store.indicator_choice().used)
+    refreshed = cache_indicators(store, forecasts)
+    indicators = materialize(refreshed.join(touched, city_year, "left_semi"))
     first_days = (
         observations.read()
         .groupBy(SHELTER, CITY, F.year(DAY).alias(JOIN_YEAR))
@@ -105,7 +110,7 @@ def refresh_indicators(store: Store, forecasts: DataFrame, released_on: date) ->
     history = history_from(observations, materialize(first_days)).drop(*FEED_POSITION)
     before = features.read().select(*SHELTER_DAY, F.lit(UPDATED).alias(CHANGE))
     # Days of untouched years find no indicators here, and so drop out after feeding the lags.
-    rewritten = features.upsert(build_features(history, indicators))
+    rewritten = features.upsert(build_features(history, indicators, store.series()))
     return (
         rewritten.select(*SHELTER_DAY, CITY, *INDICATORS)
         .join(before, list(SHELTER_DAY), "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallycast.columns import DAY, FEED_POSITION, SHELTER, SHELTER_DAY
 from tallycast.operators.features import inputs_of_new_days, is_complete
 from tallycast.plans.lookback import START, history_from
-from tallycast.runtime import materialize
+from tallycast.runtime import materialize, run_concurrently
 from tallycast.sources.catalog import FEATURES, OBSERVATIONS
 from tallycast.sources.feed import feed_days, feed_faults, parse_answers
 from tallycast.sources.keyed_table import KeyedTable
@@ -78,19 +78,23 @@ def freshness(stored_days: DataFrame, shelters: DataFrame, run_date: date) -> Da
 
 
 def ingest_answers(store: Store, answers: DataFrame) -> DataFrame:
-    """Parses answers once, quarantines the faulty ones and returns the newest record of each day."""
+    """Parses answers once, quarantines the faulty ones and returns each day's newest record."""
     parsed = materialize(parse_answers(answers))
-    store.quarantine(FEED_SOURCE, feed_faults(parsed))
-    return feed_days(parsed)
+    days, _ = run_concurrently(
+        store.spark,
+        lambda: materialize(feed_days(parsed)),
+        lambda: store.quarantine(FEED_SOURCE, feed_faults(parsed)),
+    )
+    return days
 
 
 def _append_days(store: Store, history: DataFrame, new_days: DataFrame) -> DataFrame:
     """Stores days that follow all of their shelter's history; returns their feature rows."""
-    features = store.table(FEATURES.name)
+    features, spec = store.table(FEATURES.name), store.series()
     new_days = materialize(new_days)
     if new_days.isEmpty():
         return features.read().limit(0)
-    rows = inputs_of_new_days(history, new_days, store.indicators()).where(is_complete())
+    rows = inputs_of_new_days(history, new_days, store.indicators(), spec).where(is_complete(spec))
     stored = features.upsert(rows.drop(*FEED_POSITION))
     store.table(OBSERVATIONS.name).upsert(new_days)
     return stored

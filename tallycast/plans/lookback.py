@@ -18,11 +18,11 @@ _MARGIN_DAYS = 45
 def history_from(
     observations: KeyedTable, starts: DataFrame, spec: SeriesSpec = SHELTER_SERIES
 ) -> DataFrame:
-    """For each series in ``starts``: its rows from ``START`` on, and at least the lags' reach before.
+    """For each series in ``starts``: its rows from ``START`` on, and enough before for lags.
 
     Lags count rows, so the rows needed can lie any distance back. For most series they are in the
     newest partitions. Only the series that those leave short get their older rows too, and as that
-    list is materialized, Spark can filter the old partitions by broadcast instead of shuffling them.
+    list is materialized, Spark can filter the old partitions by broadcast while it is small.
     """
     keys = list(spec.keys)
     typical_start = starts.agg(F.percentile_approx(START, 0.5)).first()[0]

@@ -20,7 +20,9 @@ def predict(features: DataFrame, model: BoostedModel) -> DataFrame:
     return model.score(features).select(*SHELTER_DAY, CITY, predicted, CHILDREN, SCORE)
 
 
-def _predict_all_but(store: Store, features: DataFrame, done: DataFrame, model: BoostedModel) -> None:
+def _predict_all_but(
+    store: Store, features: DataFrame, done: DataFrame, model: BoostedModel
+) -> None:
     pending = materialize(predict(features.join(done, list(SHELTER_DAY), "left_anti"), model))
     if not pending.isEmpty():
         store.ensure_table(PREDICTIONS).upsert(pending)
@@ -31,7 +33,9 @@ def predict_missing(store: Store, features: DataFrame, model: BoostedModel) -> N
     _predict_all_but(store, features, store.ensure_table(PREDICTIONS).read(), model)
 
 
-def run_daily_job(store: Store, answers: DataFrame, run_date: date, model: BoostedModel) -> DataFrame:
+def run_daily_job(
+    store: Store, answers: DataFrame, run_date: date, model: BoostedModel
+) -> DataFrame:
     """Stores yesterday's features and then their predictions, which it returns as read back.
 
     What to score is decided from the stored tables and not from what this run added, so a run that

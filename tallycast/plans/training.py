@@ -8,17 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallycast.columns import CHILDREN, DAY, SHELTER, SHELTER_DAY
+from tallycast.columns import DAY, SHELTER
 from tallycast.models.boosting import DEFAULT_SETTINGS, BoostedModel, BoostingSettings, fit
 from tallycast.models.explain import TOP_INPUTS
 from tallycast.models.registry import ModelRegistry, input_example
 from tallycast.operators.splits import is_test, is_train, split_latest
 from tallycast.runtime import materialize, run_concurrently, small_frame
-from tallycast.series import SHELTER_SERIES
+from tallycast.series import SHELTER_SERIES, SeriesSpec
 
 log = logging.getLogger(__name__)
 
-_MODEL_COLUMNS = (*SHELTER_DAY, CHILDREN, *SHELTER_SERIES.inputs)
 _CONTEST_SCHEMA = (
     "model_version int, trained_before date, train_rows bigint, test_rows bigint, "
     "rmse double, mae double, live boolean"
@@ -47,9 +46,9 @@ def _publish(
     registry.register(version, description, errors.rmse, errors.mae, example)
 
 
-def training_rows(features: DataFrame) -> DataFrame:
-    """The keys, label and inputs of every feature row, with each shelter's latest fifth held out."""
-    return materialize(split_latest(features.select(*_MODEL_COLUMNS)))
+def training_rows(features: DataFrame, spec: SeriesSpec = SHELTER_SERIES) -> DataFrame:
+    """The key, label and inputs of every feature row, with each series' latest fifth held out."""
+    return materialize(split_latest(features.select(*spec.model_columns), spec))
 
 
 def register_model(
@@ -76,8 +75,9 @@ def train_model(
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> Training:
     """The training job: fits one model on all shelters' earlier days and registers it."""
-    rows = training_rows(features)
-    return register_model(fit(rows.where(is_train()), settings=settings), rows, registry, version)
+    spec = registry.store.series()
+    rows = training_rows(features, spec)
+    return register_model(fit(rows.where(is_train()), spec, settings), rows, registry, version)
 
 
 def retrain_and_promote(
@@ -92,14 +92,14 @@ def retrain_and_promote(
     competes as it was saved. On equal RMSE the older version wins, and losers stay loadable.
     Returns one row per contender, or none if any would lack rows to train or be judged on.
     """
-    spark = features.sparkSession
-    rows = materialize(features.select(*_MODEL_COLUMNS))
+    spark, spec = features.sparkSession, registry.store.series()
+    rows = materialize(features.select(*spec.model_columns))
     test = rows.where(F.col(DAY) >= max(trained_before.values()))
     train = {version: rows.where(F.col(DAY) < day) for version, day in trained_before.items()}
     if any(side.isEmpty() for side in (test, *train.values())):
         return small_frame(spark, [], _CONTEST_SCHEMA)
 
-    fits = (partial(fit, side, settings=settings) for side in train.values())
+    fits = (partial(fit, side, spec, settings) for side in train.values())
     models = dict(zip(train, run_concurrently(spark, *fits), strict=True))
     incumbent = registry.live_version()
     if incumbent not in models and registry.has(incumbent):

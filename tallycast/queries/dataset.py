@@ -15,9 +15,9 @@ from tallycast.plans.backfill import import_history
 from tallycast.plans.training import train_model
 from tallycast.runtime import checkpoint_folder
 from tallycast.sources import feed, landing, logs
-from tallycast.sources.export import read_export
+from tallycast.sources.export import export_observations, parse_lines, read_export
 from tallycast.sources.files import Folder
-from tallycast.sources.forecasts import FORECAST_SCHEMA, usable_forecasts
+from tallycast.sources.forecasts import FORECAST_SCHEMA, read_forecasts, usable_forecasts
 from tallycast.sources.store import Store
 
 # The day on which the archive ends, and so the default date of the daily run.
@@ -69,6 +69,10 @@ class Dataset:
         """The census download after a trip through CSV files."""
         return read_export(self.spark, landing.land_export(self.export()))
 
+    def landed_forecasts(self) -> DataFrame:
+        """The forecasts after a trip through CSV files."""
+        return read_forecasts(self.spark, landing.land_forecasts(self.forecasts()))
+
     def landed_answers(self) -> DataFrame:
         """The service's answers after a trip through JSON files."""
         return feed.read_answers(self.spark, landing.land_answers(self.answers()))
@@ -76,6 +80,9 @@ class Dataset:
     def observations(self) -> DataFrame:
         return logs.current_observations(self.reports())
 
+    def exported_days(self) -> DataFrame:
+        return export_observations(parse_lines(self.export()))
+
     def feed_days(self) -> DataFrame:
         return feed.feed_days(feed.parse_answers(self.answers()))
 

@@ -27,12 +27,15 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).features()
 
 
-def features_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOMENT) -> DataFrame:
+def features_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = AUDIT_MOMENT
+) -> DataFrame:
     """The feature table as it could have been built from what was known at a past moment."""
     data = Dataset(spark, data_dir)
     reports = data.reports().where(F.col("received_at") < wall_time(moment))
     forecasts = usable_forecasts(data.forecasts().where(F.col(PUBLISHED) < moment.date()))
-    return features.build_features(current_observations(reports), indicators.yearly_means(forecasts))
+    yearly = indicators.yearly_means(forecasts)
+    return features.build_features(current_observations(reports), yearly)
 
 
 def city_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def point_in_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_feature_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a second version of the feature table, with lags by calendar day, differs from the first."""
+    """How a second feature table version, with lags by calendar day, differs from the first."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
     sources = (store, data.observations(), data.indicators())
     run_concurrently(
@@ -80,7 +83,7 @@ def _labelled(rows: DataFrame) -> DataFrame:
 
 
 def split_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label and model inputs of every feature row, with each shelter's latest fifth held out."""
+    """The label and inputs of every feature row, with each shelter's latest fifth held out."""
     rows = splits.split_latest(Dataset(spark, data_dir).features())
     return _labelled(rows).select(*SHELTER_DAY, SPLIT, "label", *SHELTER_SERIES.inputs)
 

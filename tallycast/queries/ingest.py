@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.columns import CITY, COUNTS, DAY, JOIN_YEAR, OBSERVATION_COLUMNS, SHELTER_DAY
-from tallycast.operators.changes import CHANGE, UNCHANGED, batch_changes
+from tallycast.operators.changes import CHANGE, INSERTED, UNCHANGED, batch_changes
 from tallycast.plans import backfill
 from tallycast.plans.daily import FEED_SOURCE, RunBounds
 from tallycast.queries.dataset import RUN_DATE, Dataset
@@ -14,7 +14,7 @@ from tallycast.reports.forecast_quality import value_statuses
 from tallycast.runtime import materialize, run_concurrently
 from tallycast.sources import feed
 from tallycast.sources.catalog import FEATURES, OBSERVATIONS
-from tallycast.sources.export import faulty_cells
+from tallycast.sources.export import faulty_cells, parse_lines
 from tallycast.sources.landing import land_export, land_forecasts
 from tallycast.sources.store import Store
 
@@ -23,15 +23,15 @@ _LOOKBACK_START = RunBounds(RUN_DATE).history_from
 
 def prepare_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census download, read from CSV, as one typed row per shelter and day with a year key."""
-    census_csv = land_export(Dataset(spark, data_dir).export())
-    observations = backfill.prepare_observations(Store.temporary(spark), census_csv)
+    lines = Dataset(spark, data_dir).landed_export()
+    observations = backfill.prepare_observations(Store.temporary(spark), lines)
     return observations.withColumn(JOIN_YEAR, F.year(DAY))
 
 
 def prepare_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast download, read from CSV, as cached mean indicators per city and year."""
-    forecast_csv = land_forecasts(Dataset(spark, data_dir).forecasts())
-    return backfill.prepare_indicators(Store.temporary(spark), forecast_csv)
+    raw = Dataset(spark, data_dir).landed_forecasts()
+    return backfill.prepare_indicators(Store.temporary(spark), raw)
 
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_census_export(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every cell of the census download that gets its line rejected, with the reason."""
     store = Store.temporary(spark)
-    backfill.check_export(store, Dataset(spark, data_dir).export(), strict)
+    backfill.check_export(store, parse_lines(Dataset(spark, data_dir).export()), strict)
     return faulty_cells(store.quarantined(backfill.EXPORT_SOURCE))
 
 
@@ -55,33 +55,38 @@ def validate_forecast_values(spark: SparkSession, data_dir: str, strict: bool =
     return value_statuses(forecasts)
 
 
-def _backfill(data: Dataset, store: Store) -> DataFrame:
-    return backfill.run_backfill(store, land_export(data.export()), land_forecasts(data.forecasts()))
+def _land_downloads(data: Dataset) -> list[str]:
+    return run_concurrently(
+        data.spark, lambda: land_export(data.export()), lambda: land_forecasts(data.forecasts())
+    )
 
 
 def backfill_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after a backfill from the two CSV downloads into an empty store."""
     store = Store.temporary(spark)
-    _backfill(Dataset(spark, data_dir), store)
+    backfill.run_backfill(store, *_land_downloads(Dataset(spark, data_dir)))
     return store.table(FEATURES.name, FEATURES.version).read()
 
 
 def backfill_into_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after a backfill on top of the stored history, with each row's origin."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
-    before = backfill.store_features(store, data.observations(), data.indicators()).read()
-    key = list(SHELTER_DAY)
-    origins = (
-        _backfill(data, store)
-        .select(*key)
-        .join(before.select(*key, F.lit("replaced").alias("origin")), key, "left")
-        .fillna({"origin": "added"})
+    before, downloads = run_concurrently(
+        spark,
+        lambda: backfill.store_features(store, data.observations(), data.indicators()).read(),
+        lambda: _land_downloads(data),
     )
+    loaded = backfill.run_backfill(store, *downloads)
+    changes = materialize(batch_changes(before, loaded, SHELTER_DAY, compared=SHELTER_DAY))
+    origin = F.when(F.isnull(CHANGE), "kept").when(F.col(CHANGE) == INSERTED, "added")
     after = store.table(FEATURES.name, FEATURES.version).read()
-    return after.join(origins, key, "left").fillna({"origin": "kept"})
+    marked = after.join(changes, list(SHELTER_DAY), "left")
+    return marked.select(*after.columns, origin.otherwise("replaced").alias("origin"))
 
 
-def scan_table_since(spark: SparkSession, data_dir: str, since: date = _LOOKBACK_START) -> DataFrame:
+def scan_table_since(
+    spark: SparkSession, data_dir: str, since: date = _LOOKBACK_START
+) -> DataFrame:
     """The stored observations from a given day on, read from just the partitions that hold them."""
     store = Store.temporary(spark)
     backfill.store_observations(store, Dataset(spark, data_dir).observations())

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.queries.dataset import Dataset
 from tallycast.reports import census_quality, coverage, forecast_quality
-from tallycast.sources.export import export_observations
 from tallycast.sources.feed import loaded_records, parse_answers
 
 
@@ -27,7 +26,7 @@ def census_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_export_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shelter, where the bulk download and the stored history agree and differ."""
     data = Dataset(spark, data_dir)
-    return census_quality.reconcile(export_observations(data.export()), data.observations())
+    return census_quality.reconcile(data.exported_days(), data.observations())
 
 
 def feed_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def sanitize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_forecast_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range behind each mean forecast, and how it moved from the first release to the latest."""
+    """The range behind each mean forecast, and how it moved from first release to latest."""
     return forecast_quality.forecast_spread(Dataset(spark, data_dir).forecasts())
 
 

@@ -39,10 +39,9 @@ from tallycast.queries.dataset import RUN_DATE, Dataset
 from tallycast.reports import accuracy, dashboard
 from tallycast.series import SHELTER_SERIES
 from tallycast.sources.catalog import FEATURES
-from tallycast.sources.export import EXPORT_COLUMNS, LINE, export_observations
+from tallycast.sources.export import EXPORT_COLUMNS, LINE
 from tallycast.sources.feed import loaded_records, parse_answers
-from tallycast.sources.forecasts import read_forecasts, requested_forecasts, usable_forecasts
-from tallycast.sources.landing import land_forecasts
+from tallycast.sources.forecasts import requested_forecasts, usable_forecasts
 from tallycast.sources.store import Store
 
 # The census download
@@ -78,7 +77,7 @@ def cast_doubles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new observations table after the download has been loaded into it by key."""
-    observations = export_observations(Dataset(spark, data_dir).export())
+    observations = Dataset(spark, data_dir).exported_days()
     table = backfill.load_observations(Store.temporary(spark), observations)
     return table.read().select(*OBSERVATION_COLUMNS)
 
@@ -88,7 +87,7 @@ def backfill_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast download read from CSV, with its upper-case headers turned into column names."""
-    return read_forecasts(spark, land_forecasts(Dataset(spark, data_dir).forecasts()))
+    return Dataset(spark, data_dir).landed_forecasts()
 
 
 def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +257,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_gbt(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The trees that training fitted and saved: what each splits on first and how much it can add."""
+    """The fitted and saved trees: what each splits on first and how much it can add."""
     return tree_summaries(spark, Dataset(spark, data_dir).saved_model(settings))
 
 

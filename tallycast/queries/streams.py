@@ -28,7 +28,7 @@ def _replay_answers(data: Dataset) -> DataFrame:
 
 
 def stream_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table after all service answers, late and corrected ones too, have streamed in."""
+    """The feature table after all answers, late and corrected ones too, have streamed in."""
     data = Dataset(spark, data_dir)
     store, answers = run_concurrently(spark, data.store_with_history, lambda: _replay_answers(data))
     feed.follow_feed(store, answers).awaitTermination()
@@ -70,7 +70,7 @@ def stream_indicator_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly indicator means, kept from a stream of all published forecasts."""
     store, stream = Store.temporary(spark), _replay(Dataset(spark, data_dir).forecasts())
     forecasts.follow_forecasts(store, stream).awaitTermination()
-    return store.table(forecasts.INDICATOR_MEANS.name).read()
+    return store.table(forecasts.INDICATOR_MEANS).read()
 
 
 def stream_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

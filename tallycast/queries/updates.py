@@ -54,7 +54,7 @@ def recompute_corrected_features(spark: SparkSession, data_dir: str) -> DataFram
 def refresh_indicator_features(
     spark: SparkSession, data_dir: str, released_on: date = RELEASE_DATE
 ) -> DataFrame:
-    """The stored feature rows that a new release of forecasts rewrites, with their new indicators."""
+    """The stored feature rows that a new forecast release rewrites, with their new indicators."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
     earlier = data.forecasts().where(F.isnull(PUBLISHED) | (F.col(PUBLISHED) < released_on))
     import_history(store, data.observations(), earlier)

@@ -1,6 +1,6 @@
 """How well stored predictions have done. An error is the predicted count minus the actual one.
 
-``predictions`` always holds one row per shelter and day, and ``by_run`` one per run, shelter and day.
+``predictions`` holds one row per shelter and day, and ``by_run`` one per run, shelter and day.
 """
 
 from fractions import Fraction
@@ -110,12 +110,12 @@ def intervals(predictions: DataFrame, coverage: Fraction = Fraction(9, 10)) -> D
     sorts only its distinct misses and not its predictions.
     """
     group = [CITY, "month_start"]
-    next_month = F.add_months(F.trunc(DAY, "month"), 1)
+    month = F.trunc(DAY, "month")
     city_month = Window.partitionBy(*group)
     wide_enough = F.col("up_to") * coverage.denominator >= F.col("n_past") * coverage.numerator
     widths = (
         _city_errors(predictions)
-        .groupBy(CITY, next_month.alias("month_start"), F.abs(ERROR).alias("miss"))
+        .groupBy(CITY, F.add_months(month, 1).alias("month_start"), F.abs(ERROR).alias("miss"))
         .count()
         .withColumn("up_to", F.sum("count").over(city_month.orderBy("miss")))
         .withColumn("n_past", F.sum("count").over(city_month))
@@ -123,7 +123,7 @@ def intervals(predictions: DataFrame, coverage: Fraction = Fraction(9, 10)) -> D
         .groupBy(*group, "n_past")
         .agg(F.min("miss").alias("half_width"))
     )
-    made = predictions.where(F.isnotnull(PREDICTED)).withColumn("month_start", F.trunc(DAY, "month"))
+    made = predictions.where(F.isnotnull(PREDICTED)).withColumn("month_start", month)
     lower, upper = F.col(PREDICTED) - F.col("half_width"), F.col(PREDICTED) + F.col("half_width")
     return lookup(made, widths, group, SHELTER_DAY).select(
         *SHELTER_DAY,

@@ -40,8 +40,8 @@ def row_losses(reports: DataFrame, indicators: DataFrame) -> DataFrame:
         .groupBy(SHELTER)
         .agg(F.count("*").alias("observations"), *class_counts(F.col("fate"), *reasons))
     )
-    received = reports.dropna(subset=[SHELTER]).groupBy(SHELTER).agg(F.count("*").alias("report_rows"))
-    return received.join(fates, SHELTER, "left").fillna(0)
+    received = reports.groupBy(SHELTER).agg(F.count("*").alias("report_rows"))
+    return received.where(F.isnotnull(SHELTER)).join(fates, SHELTER, "left").fillna(0)
 
 
 def missing_indicators(observations: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +19,9 @@ from tallycast.sources.files import Folder
 
 MAX_CONCURRENT_ACTIONS = 4
 
+_SCRATCH = f"scratch-{uuid.uuid4().hex}"
+_scoped_scratch: ContextVar[Folder | None] = ContextVar("scoped_scratch", default=None)
+
 
 def build_session(app_name: str = "tallycast") -> SparkSession:
     """Starts the session of a command-line job; the master and sizing come from spark-submit."""
@@ -45,9 +50,20 @@ def checkpoint_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in a new shared folder, which is removed when the application ends."""
-    folder = checkpoint_folder(spark).temporary_child(f"scratch-{uuid.uuid4().hex}")
-    return folder.child("data").path
+    """An unused shared path that lasts until the ``scratch_scope``, or the application, ends."""
+    folder = _scoped_scratch.get() or checkpoint_folder(spark).temporary_child(_SCRATCH)
+    return folder.child(uuid.uuid4().hex).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Frees the scratch space used inside the block, which a job that never ends has to do."""
+    with checkpoint_folder(spark).transient_child() as folder:
+        token = _scoped_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -76,7 +92,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Runs independent actions side by side, so that each fills the gaps between the other's jobs."""
+    """Runs independent actions side by side, so each fills the gaps between the others' jobs."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -5,8 +5,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallycast.columns import CHILDREN, CITY, COVARIATES, DAY, INDICATORS, SHELTER
+from tallycast.columns import (
+    CHILDREN,
+    CITY,
+    COVARIATES,
+    DAY,
+    INDICATORS,
+    MODEL_LABELS,
+    REQUESTED_LABELS,
+    SHELTER,
+)
 from tallycast.functions.dates import CALENDAR_FIELDS
+from tallycast.functions.labels import column_names
 
 
 @dataclass(frozen=True)
@@ -59,6 +69,11 @@ class SeriesSpec:
         """The model inputs, in the order in which models take them."""
         return (*self.indicators, *CALENDAR_FIELDS, *self.lag_names)
 
+    @property
+    def model_columns(self) -> tuple[str, ...]:
+        """All that fitting and evaluating a model needs of a feature row."""
+        return (*self.row_key, self.target, *self.inputs)
+
     @property
     def depth(self) -> int:
         """How many earlier rows a row needs, and how many later rows it can influence."""
@@ -69,7 +84,8 @@ class SeriesSpec:
 
     def days_between(self, first: int, last: int) -> WindowSpec:
         """The rows of a series that are dated ``first`` to ``last`` days after the current one."""
-        return Window.partitionBy(*self.keys).orderBy(F.unix_date(self.day)).rangeBetween(first, last)
+        by_day_number = Window.partitionBy(*self.keys).orderBy(F.unix_date(self.day))
+        return by_day_number.rangeBetween(first, last)
 
 
 LAG_1 = "children_lag_1"
@@ -88,3 +104,15 @@ SHELTER_SERIES = SeriesSpec(
     indicators=INDICATORS,
 )
 CITY_SERIES = replace(SHELTER_SERIES, keys=(CITY,))
+
+
+@dataclass(frozen=True)
+class IndicatorChoice:
+    """The labels that are ``requested`` from the forecasts, and those ``used`` as inputs."""
+
+    requested: tuple[str, ...] = REQUESTED_LABELS
+    used: tuple[str, ...] = MODEL_LABELS
+
+    def series(self) -> SeriesSpec:
+        """The shelter series with these indicators."""
+        return replace(SHELTER_SERIES, indicators=tuple(column_names(self.used).values()))

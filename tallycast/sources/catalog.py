@@ -2,15 +2,16 @@
 
 from collections.abc import Iterable
 
-from tallycast.columns import CHILDREN, CITY, COUNTS, DAY, INDICATORS, PREDICTED, SCORE, SHELTER
+from tallycast.columns import CHILDREN, CITY, COUNTS, DAY, PREDICTED, SCORE, SHELTER
 from tallycast.functions.dates import CALENDAR_FIELDS
-from tallycast.series import SHELTER_SERIES
+from tallycast.functions.labels import quoted
+from tallycast.series import SHELTER_SERIES, SeriesSpec
 from tallycast.sources.keyed_table import TableSpec
 
 
 def typed(names: Iterable[str], data_type: str) -> str:
     """DDL for several columns of one type."""
-    return ", ".join(f"{name} {data_type}" for name in names)
+    return ", ".join(f"{quoted(name)} {data_type}" for name in names)
 
 
 OBSERVATION_DDL = f"{SHELTER} bigint, {DAY} date, {CITY} bigint, {typed(COUNTS, 'bigint')}"
@@ -23,16 +24,23 @@ OBSERVATIONS = TableSpec(
     event_time=DAY,
 )
 
-FEATURES = TableSpec(
-    name="features",
-    description="Complete shelter days with their indicators, calendar fields and lags.",
-    columns=(
-        f"{OBSERVATION_DDL}, {typed(INDICATORS, 'double')}, {typed(CALENDAR_FIELDS, 'int')}, "
-        f"{typed(SHELTER_SERIES.lag_names, 'double')}"
-    ),
-    key=(SHELTER, DAY),
-    event_time=DAY,
-)
+
+def feature_table(spec: SeriesSpec, version: int = 1) -> TableSpec:
+    """The feature table of shelter series with the indicators and lags of ``spec``."""
+    return TableSpec(
+        name="features",
+        description="Complete shelter days with their indicators, calendar fields and lags.",
+        columns=(
+            f"{OBSERVATION_DDL}, {typed(spec.indicators, 'double')}, "
+            f"{typed(CALENDAR_FIELDS, 'int')}, {typed(spec.lag_names, 'double')}"
+        ),
+        key=(SHELTER, DAY),
+        event_time=DAY,
+        version=version,
+    )
+
+
+FEATURES = feature_table(SHELTER_SERIES)
 
 PREDICTIONS = TableSpec(
     name="predictions",

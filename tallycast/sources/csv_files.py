@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.errors import SourceError
@@ -22,14 +22,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    fallbacks: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Reads ``columns``, a mapping of normalized header to type, wherever they stand in the files.
 
     Cells that are empty or not of their type become null. All files must have the same header.
+    A column that the header lacks takes its value from ``fallbacks``.
 
     Raises:
         SourceError: The path is missing or cannot be read as CSV.
-        SchemaError: A wanted column is not in the header.
+        SchemaError: A wanted column is not in the header and has no fallback.
     """
     try:
         cells = spark.read.csv(
@@ -38,5 +44,7 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     except (PySparkException, Py4JJavaError) as error:
         raise SourceError(f"Cannot read CSV from {path}: {error}") from error
     cells = cells.toDF(*map(normalize_header, cells.columns))
+    absent = {name: value for name, value in (fallbacks or {}).items() if name not in cells.columns}
+    cells = cells.withColumns(absent)
     require_columns(cells, columns, f"The CSV at {path}")
     return cells.select(*(F.col(name).try_cast(to).alias(name) for name, to in columns.items()))

@@ -1,6 +1,8 @@
 """The bulk census download: CSV lines whose date and counts are loosely formatted text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.columns import CITY, COUNTS, DAY, OBSERVATION_COLUMNS, SHELTER, SHELTER_DAY
@@ -16,36 +18,50 @@ EXPORT_COLUMNS = {
 }
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The cells that the jobs use, with the date and the counts still as text."""
-    return read_csv(spark, path, EXPORT_COLUMNS)
+class Site(NamedTuple):
+    """The ids under which to store a download that holds a single series and names none."""
 
+    shelter_id: int
+    city_id: int
 
-def _problems() -> dict[str, Column]:
-    """What is wrong with the cell of each checked column; null where nothing is."""
-    no_date = F.coalesce(F.trim(DAY), F.lit("")) == ""
-    return {
-        SHELTER: F.when(F.isnull(SHELTER), "missing"),
-        DAY: F.when(no_date, "missing").when(parse_day(DAY).isNull(), "bad_date"),
-        **{count: F.when(is_junk(count), "bad_number") for count in COUNTS},
+
+def read_export(spark: SparkSession, path: str, site: Site | None = None) -> DataFrame:
+    """The cells that the jobs use, with the date and the counts still as text.
+
+    The download of one ``site`` needs no id columns. Its lines are numbered in file order.
+    """
+    ids = site and {
+        LINE: F.monotonically_increasing_id(),
+        SHELTER: F.lit(site.shelter_id),
+        CITY: F.lit(site.city_id),
     }
+    return read_csv(spark, path, EXPORT_COLUMNS, ids)
 
 
-def export_observations(lines: DataFrame) -> DataFrame:
-    """One typed row per shelter and day, from the last line for it that has no faulty cell."""
-    typed = lines.where(F.coalesce(*_problems().values()).isNull()).select(
-        LINE,
-        SHELTER,
-        parse_day(DAY).alias(DAY),
-        CITY,
-        *(parse_count(count).alias(count) for count in COUNTS),
-    )
-    return latest_per_key(typed, SHELTER_DAY, [LINE]).select(*OBSERVATION_COLUMNS)
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with a typed date and counts. Only a faulty line keeps its text, in ``raw``."""
+    values = {DAY: parse_day(DAY), **{count: parse_count(count) for count in COUNTS}}
+    typed = lines.withColumns({"raw": F.struct(*EXPORT_COLUMNS), **values})
+    has_junk = F.greatest(*(F.isnull(count) & is_junk(f"raw.{count}") for count in COUNTS))
+    judged = typed.withColumn("is_faulty", F.isnull(SHELTER) | F.isnull(DAY) | has_junk)
+    raw = F.when(F.col("is_faulty"), F.col("raw")).alias("raw")
+    return judged.select(LINE, *OBSERVATION_COLUMNS, "is_faulty", raw)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, each with the list of its faulty cells in ``faults``."""
-    problems = _problems()
+def export_observations(parsed: DataFrame) -> DataFrame:
+    """One row per shelter and day of ``parse_lines``, from its last line without a faulty cell."""
+    accepted = parsed.where(~F.col("is_faulty")).select(LINE, *OBSERVATION_COLUMNS)
+    return latest_per_key(accepted, SHELTER_DAY, [LINE]).drop(LINE)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The faulty lines of ``parse_lines`` as written, each with the list of its ``faults``."""
+    no_date = F.coalesce(F.trim(DAY), F.lit("")) == ""
+    problems = {
+        SHELTER: F.when(F.isnull(SHELTER), "missing"),
+        DAY: F.when(no_date, "missing").when(parse_day(DAY).isNull(), "bad_date"),
+        **{count: F.when(is_junk(count), "bad_number") for count in COUNTS},
+    }
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -55,8 +71,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         for name, problem in problems.items()
     ]
     faults = F.filter(F.array(*cells), lambda cell: cell["problem"].isNotNull())
-    faulty = lines.where(F.coalesce(*problems.values()).isNotNull())
-    return faulty.select(*EXPORT_COLUMNS, faults.alias("faults"))
+    return parsed.where("is_faulty").select("raw.*").withColumn("faults", faults)
 
 
 def faulty_cells(rejected: DataFrame) -> DataFrame:

@@ -88,8 +88,9 @@ def parse_answers(answers: DataFrame) -> DataFrame:
         .when(F.isnull("records"), MALFORMED)
         .when(F.size("records") == 0, NO_RECORDS)
     )
+    delivered = F.when(has_sender & succeeded, F.col("payload"))
     records = (
-        answers.withColumn("parsed", _parse_payload(F.when(has_sender & succeeded, F.col("payload"))))
+        answers.withColumn("parsed", _parse_payload(delivered))
         .withColumn("records", _records(F.col("parsed")))
         .select("*", fetch_outcome.alias("fetch_outcome"))
         .select("*", F.posexplode_outer("records").alias("index", "record"))

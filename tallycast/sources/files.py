@@ -40,6 +40,16 @@ class Folder:
             self._fs.deleteOnExit(path)
         return self.child(name)
 
+    @contextmanager
+    def transient_child(self) -> Iterator["Folder"]:
+        """Makes a subfolder with a new random name, and removes it when the block ends."""
+        name = f"transient-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._hadoop_path(name))
+        try:
+            yield self.child(name)
+        finally:
+            self._fs.delete(self._hadoop_path(name), True)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
@@ -51,11 +61,13 @@ class Folder:
     def count_matches(self, pattern: str) -> int:
         return len(self._fs.globStatus(self._hadoop_path(pattern)) or [])
 
+    def size(self) -> int:
+        """The bytes of all files at and below this path."""
+        return self._fs.getContentSummary(self._hadoop_path()).getLength()
+
     def stamp(self) -> tuple[int, int]:
-        """The total size and the modification time, which tell one state of a path from another."""
-        path = self._hadoop_path()
-        size = self._fs.getContentSummary(path).getLength()
-        return size, self._fs.getFileStatus(path).getModificationTime()
+        """The size and the modification time, which tell one state of a path from another."""
+        return self.size(), self._fs.getFileStatus(self._hadoop_path()).getModificationTime()
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._hadoop_path(name))

@@ -28,9 +28,13 @@ FORECAST_SCHEMA = ", ".join(map(" ".join, FORECAST_COLUMNS.items()))
 NO_KEY, EMPTY, JUNK, OK = STATUSES = ("no_key", "empty", "junk", "ok")
 
 
-def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
-    """The cells that the jobs use, with the value still as text."""
-    return read_csv(spark, path, FORECAST_COLUMNS)
+def read_forecasts(spark: SparkSession, path: str, city_id: int | None = None) -> DataFrame:
+    """The cells that the jobs use, with the value still as text.
+
+    With a ``city_id``, the download is that city's own and need not name a city or release dates.
+    """
+    own = None if city_id is None else {CITY: F.lit(city_id), PUBLISHED: F.lit(None)}
+    return read_csv(spark, path, FORECAST_COLUMNS, own)
 
 
 def usable_forecasts(raw: DataFrame) -> DataFrame:

@@ -20,10 +20,15 @@ from tallycast.sources.files import Folder
 
 _DEFINITION = "_table.json"
 _BASE = "base"
+_BATCH = "batch"
+_MERGED = "merged"
 _MONTH = "_month"
 _ORDER = "_order"
 _DELETED = "_deleted"
 
+# The base is rewritten only once the batches have grown to this share of its size.
+_REWRITE_SHARE = 0.1
+
 # A first and a last day, both included.
 _Span = tuple[date, date]
 
@@ -38,7 +43,7 @@ class TableSpec:
         event_time: A date column of the key by which the table is partitioned and sliced.
         sequence: A non-null column whose greatest value wins a key. Without one, the last write
             wins.
-        compact_after: How many batches may pile up before they are folded into a new base.
+        compact_after: How many batches may pile up before they are folded together.
     """
 
     name: str
@@ -109,6 +114,13 @@ class KeyedTable:
             else:
                 rows.write.parquet(target.path)
 
+    def load(self, rows: DataFrame) -> DataFrame:
+        """Like ``upsert``, for rows with distinct keys: a first load need not look for repeats."""
+        if self._live_writes():
+            return self.upsert(rows)
+        self.replace(rows)
+        return self.read()
+
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
         """Removes the keys in ``deleted`` and then adds or replaces ``rows`` by key, in one step.
 
@@ -121,11 +133,11 @@ class KeyedTable:
             return self.read()
         if deleted is not None:
             batch = batch.unionByName(self._deletions(deleted), allowMissingColumns=True)
-        with self.folder.new_write("batch") as target:
+        with self.folder.new_write(_BATCH) as target:
             deletions_first = F.expr(f"{2 * target.write_number} - int({_DELETED})")
             batch.withColumn(_ORDER, deletions_first).write.parquet(target.path)
         if len(writes) >= self.spec.compact_after:
-            self.compact()
+            self._fold(writes[0], [*writes[1:], target])
         return _not_deleted(self._scan_batches([target]))
 
     def compact(self) -> None:
@@ -136,11 +148,19 @@ class KeyedTable:
     def superseded_paths(self) -> list[str]:
         """Folders that new reads no longer use. They are left to the store's retention policy."""
         writes = self.folder.finished_writes()
-        return [write.path for write in writes[: _last_base(writes)]]
+        live = _live(writes)
+        return [write.path for write in writes if write not in live]
 
     def _live_writes(self) -> list[Folder]:
-        writes = self.folder.finished_writes()
-        return writes[_last_base(writes) :]
+        return _live(self.folder.finished_writes())
+
+    def _fold(self, base: Folder, batches: list[Folder]) -> None:
+        """Merges the batches into one, so that a trickle of changes never rewrites a huge base."""
+        if sum(batch.size() for batch in batches) >= _REWRITE_SHARE * base.size():
+            self.compact()
+            return
+        with self.folder.new_write(_MERGED) as target:
+            self._last_versions(self._scan_batches(batches)).write.parquet(target.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, f"The batch for table {self.spec.name}")
@@ -188,9 +208,12 @@ class KeyedTable:
         untouched = base.join(changed_keys, list(self.spec.key), "left_anti")
         return self._newest(batches).unionByName(untouched)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _last_versions(self, versions: DataFrame) -> DataFrame:
         order = [self.spec.sequence, _ORDER] if self.spec.sequence else [_ORDER]
-        return _not_deleted(latest_per_key(versions, self.spec.key, order))
+        return latest_per_key(versions, self.spec.key, order)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return _not_deleted(self._last_versions(versions))
 
 
 def _not_deleted(versions: DataFrame) -> DataFrame:
@@ -202,5 +225,12 @@ def _within(column: str, spans: list[_Span]) -> str:
     return " OR ".join(ranges) or "false"
 
 
-def _last_base(writes: list[Folder]) -> int:
-    return max((i for i, write in enumerate(writes) if write.name.endswith(_BASE)), default=0)
+def _from_last(kind: str, writes: list[Folder]) -> list[Folder]:
+    start = max((i for i, write in enumerate(writes) if write.name.endswith(kind)), default=0)
+    return writes[start:]
+
+
+def _live(writes: list[Folder]) -> list[Folder]:
+    """The newest base, followed by the batches that are not yet folded into anything."""
+    since_base = _from_last(_BASE, writes)
+    return since_base[:1] + _from_last(_MERGED, since_base[1:])

@@ -15,10 +15,16 @@ def _title(name: str) -> str:
     return " ".join(word if word in _MINOR_WORDS else word.title() for word in name.split("_"))
 
 
+def _for_every_core(rows: DataFrame) -> DataFrame:
+    """Spreads out a table of few files, since the text files are parsed one per task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def land_export(export: DataFrame) -> str:
     """Lands the census download as CSV with headers like ``Date of Census``; returns the path."""
     path = scratch_path(export.sparkSession)
-    write_csv(export.toDF(*map(_title, export.columns)), path)
+    write_csv(_for_every_core(export).toDF(*map(_title, export.columns)), path)
     return path
 
 
@@ -32,7 +38,7 @@ def land_forecasts(forecasts: DataFrame) -> str:
 def land_answers(answers: DataFrame) -> str:
     """Lands the service's answers as JSON lines; returns the path."""
     path = scratch_path(answers.sparkSession)
-    answers.write.json(path)
+    _for_every_core(answers).write.json(path)
     return path
 
 

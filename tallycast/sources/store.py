@@ -1,16 +1,21 @@
 """The folder in which the jobs keep tables, the indicator cache, quarantined rows and models."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.columns import CITY, INDICATORS, JOIN_YEAR
-from tallycast.errors import NotFoundError
+from tallycast.columns import CITY, JOIN_YEAR
+from tallycast.errors import NotFoundError, SchemaError
 from tallycast.runtime import scratch_path
+from tallycast.series import IndicatorChoice, SeriesSpec
+from tallycast.sources.catalog import FEATURES
 from tallycast.sources.csv_files import write_csv
 from tallycast.sources.files import Folder
 from tallycast.sources.keyed_table import KeyedTable, TableSpec
 
 _CACHE_SCHEMA = "_schema.json"
+_INDICATOR_CHOICE = "indicators.json"
 _FINGERPRINT = "fingerprint"
 
 
@@ -55,6 +60,25 @@ class Store:
     def quarantined(self, source: str) -> DataFrame:
         return self.table(f"quarantine_{source}").read().drop(_FINGERPRINT)
 
+    def indicator_choice(self) -> IndicatorChoice:
+        """The labels that every job on this store works with; by default the standard ones."""
+        if not self.root.has(_INDICATOR_CHOICE):
+            return IndicatorChoice()
+        saved = self.root.read_json(_INDICATOR_CHOICE)
+        return IndicatorChoice(tuple(saved["requested"]), tuple(saved["used"]))
+
+    def choose_indicators(self, choice: IndicatorChoice) -> None:
+        """Sets the store's labels. They decide the feature columns, so they cannot change later."""
+        current = self.indicator_choice()
+        if not (self.root.has(_INDICATOR_CHOICE) or self.root.child("tables").has(FEATURES.name)):
+            self.root.write_json(_INDICATOR_CHOICE, asdict(choice))
+        elif choice.series() != current.series():
+            raise SchemaError(f"The store uses the indicators {current.used}, not {choice.used}")
+
+    def series(self) -> SeriesSpec:
+        """The column roles in this store's tables."""
+        return self.indicator_choice().series()
+
     def write_indicator_cache(self, wide: DataFrame) -> None:
         """Replaces the cache, a headed CSV that people can open too. Readers switch in one step."""
         with self._cache.new_write("csv") as target:
@@ -71,10 +95,10 @@ class Store:
 
     def indicators(self) -> DataFrame:
         """The model's indicators, for each cached city and year that has any of them."""
-        cache = self.read_indicator_cache()
-        absent = {name: F.lit(None).cast("double") for name in INDICATORS if name not in cache.columns}
-        wide = cache.withColumns(absent).select(CITY, JOIN_YEAR, *INDICATORS)
-        return wide.dropna(how="all", subset=list(INDICATORS))
+        cache, names = self.read_indicator_cache(), list(self.series().indicators)
+        absent = {name: F.lit(None).cast("double") for name in names if name not in cache.columns}
+        wide = cache.withColumns(absent).select(CITY, JOIN_YEAR, *names)
+        return wide.dropna(how="all", subset=names)
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a streaming job records its progress, next to the tables that it writes."""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.models.boosting import BoostedModel
-from tallycast.operators.features import is_complete
 from tallycast.plans.corrections import Revision
 from tallycast.plans.daily import ingest_answers
 from tallycast.plans.scoring import predict
@@ -39,8 +38,8 @@ def follow_feed(
         features.upsert(revision.features(), deleted=revision.incomplete())
         if model:
             fed = revision.rows.where(F.isnotnull("fetch_id"))
-            scored = predict(fed.where(is_complete()), model)
-            predictions.upsert(scored, deleted=fed.where(~is_complete()))
+            scored = predict(fed.where(revision.is_complete), model)
+            predictions.upsert(scored, deleted=fed.where(~revision.is_complete))
         revision.store_observations()
 
     return start(store, "feed", answers, apply, interval)

@@ -1,9 +1,11 @@
 """Keeps the indicator cache current as economic forecasts are published."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallycast.columns import CITY, INDICATORS, JOIN_YEAR
+from tallycast.columns import CITY, JOIN_YEAR
 from tallycast.operators.indicators import yearly_means
 from tallycast.sources.catalog import typed
 from tallycast.sources.forecasts import usable_forecasts
@@ -11,12 +13,17 @@ from tallycast.sources.keyed_table import TableSpec
 from tallycast.sources.store import Store
 from tallycast.streaming.runner import start
 
-INDICATOR_MEANS = TableSpec(
-    name="indicator_means",
-    description="The mean of all forecasts streamed so far, per city, year and indicator.",
-    columns=f"{CITY} bigint, {JOIN_YEAR} int, {typed(INDICATORS, 'double')}, n_forecasts bigint",
-    key=(CITY, JOIN_YEAR),
-)
+INDICATOR_MEANS = "indicator_means"
+
+
+def _means_table(indicators: Sequence[str]) -> TableSpec:
+    means = typed(indicators, "double")
+    return TableSpec(
+        name=INDICATOR_MEANS,
+        description="The mean of all forecasts streamed so far, per city, year and indicator.",
+        columns=f"{CITY} bigint, {JOIN_YEAR} int, {means}, n_forecasts bigint",
+        key=(CITY, JOIN_YEAR),
+    )
 
 
 def follow_forecasts(
@@ -27,10 +34,11 @@ def follow_forecasts(
     The state is a sum and a count per city, year and indicator. The cache then reflects this stream
     alone, so its source has to hold the earlier forecasts too.
     """
-    means = store.ensure_table(INDICATOR_MEANS)
+    means = store.ensure_table(_means_table(store.series().indicators))
+    running = yearly_means(usable_forecasts(forecasts), store.indicator_choice().used)
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
         means.upsert(changed)
         store.write_indicator_cache(means.read())
 
-    return start(store, means.spec.name, yearly_means(usable_forecasts(forecasts)), publish, interval)
+    return start(store, INDICATOR_MEANS, running, publish, interval)

@@ -27,7 +27,8 @@ MATCHES = TableSpec(
 )
 _PREDICTION_LEDGER = ledger_spec(
     "matched_predictions_ledger",
-    f"prediction_id bigint, {SHELTER} bigint, {DAY} date, predicted bigint, written_at timestamp_ntz",
+    f"prediction_id bigint, {SHELTER} bigint, {DAY} date, predicted bigint, "
+    "written_at timestamp_ntz",
     event_id="prediction_id",
     day=DAY,
 )

@@ -63,7 +63,9 @@ def follow_headlines(store: Store, log: DataFrame, interval: str | None = None)
     return start(store, HEADLINES.name, headlines, apply, interval)
 
 
-def follow_weekly_errors(store: Store, log: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_weekly_errors(
+    store: Store, log: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keeps ``WEEKLY_ERRORS``, with a window starting every midnight. No window is ever closed.
 
     A batch's new predictions are added to the stored sums. Windows carry the batch that last wrote

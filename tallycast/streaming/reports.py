@@ -75,13 +75,16 @@ def follow_spells(store: Store, reports: DataFrame, interval: str | None = None)
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = table.read()
         applied = stored.where(F.col(BATCH) == batch_id)
-        arrivals = _daily_arrivals(admit(ledger, batch, batch_id)).join(applied, SHELTER, "left_anti")
-        reopened = materialize(stored.join(arrivals.select(SHELTER).distinct(), SHELTER, "left_semi"))
+        fresh = admit(ledger, batch, batch_id)
+        arrivals = _daily_arrivals(fresh).join(applied, SHELTER, "left_anti")
+        touched = arrivals.select(SHELTER).distinct()
+        reopened = materialize(stored.join(touched, SHELTER, "left_semi"))
         spells = _merge_spells(arrivals.unionByName(reopened.drop(BATCH)))
         table.upsert(spells.withColumn(BATCH, F.lit(batch_id)), deleted=reopened)
 
+    received_on = F.col("received_at").cast("date").alias("received_on")
     events = reports.where(F.isnotnull(SHELTER)).select(
-        "report_id", *SHELTER_DAY, "received_at", F.col("received_at").cast("date").alias("received_on")
+        "report_id", *SHELTER_DAY, "received_at", received_on
     )
     return start(store, SPELLS.name, events, apply, interval)
 
@@ -101,8 +104,9 @@ def _merge_spells(pieces: DataFrame) -> DataFrame:
     """Joins the pieces of each shelter that overlap or lie within ``MAX_SILENCE`` of each other."""
     in_order = Window.partitionBy(SHELTER).orderBy("first_received")
     last_heard = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_silence = F.col("first_received") > last_heard + F.lit(MAX_SILENCE)
     return (
-        pieces.withColumn("after_silence", F.col("first_received") > last_heard + F.lit(MAX_SILENCE))
+        pieces.withColumn("after_silence", after_silence)
         .withColumn("spell", F.count_if("after_silence").over(in_order))
         .groupBy(SHELTER, "spell")
         .agg(

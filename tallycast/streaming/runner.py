@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycast.runtime import scratch_scope
 from tallycast.sources.store import Store
 
 # Streaming aggregates keep a row per shelter or city. Those grow with the data, so not on the heap.
@@ -61,8 +62,13 @@ def start(
     With an ``interval`` such as ``5 minutes`` it keeps running. Without one it works through what
     has arrived so far and then stops.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy).trigger(**trigger)
     with _default_settings(stream.sparkSession, _STATE_ON_DISK):
         return writer.start(checkpointLocation=store.stream_checkpoint(job))
 

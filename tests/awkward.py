@@ -87,7 +87,8 @@ _CONSTANT_SHELTER, _FLAWLESS_SHELTER = 5, 7
 _NUMBERS = ["1,204", '"1,204"', " 12 ", "12.7", "-0.5", "007", "", " ", '" "', None]
 _JUNK = ["n/a", "1d", "1e3", "NaN", "１２", "12\n", "\t12", "+5", ".5", "5.", "1 2", "1" * 16]
 _BAD_DAYS = [None, "", " ", "2/30/2025", "7/4/25", "2025-3-7", "2025-03-07T01:00:00.000", "soon"]
-_BAD_PAYLOADS = [None, "", "[]", "[{}]", "[null]", "[1]", "[{},[]]", "{}", "[{}] x", "<p>", '[{"a":']
+_USELESS_ARRAYS = ["[]", "[{}]", "[null]", "[1]", "[{},[]]"]
+_BAD_PAYLOADS = [None, "", *_USELESS_ARRAYS, "{}", "[{}] x", "<p>", '[{"a":']
 
 
 def _sometimes(rng: random.Random, value, others=(None,), chance=0.02):

@@ -119,6 +119,7 @@ def test_only_rows_without_a_prediction_are_scored(data, store):
     assert_same_rows(rows_of(table.read().where(F.isnull(SCORE))), old)
     added = table.read().where(F.isnotnull(SCORE))
     old_keys = {row[:2] for row in old}
-    unscored = [row for row in rows_of(features.select(*SHELTER_DAY, CHILDREN)) if row[:2] not in old_keys]
+    labelled = rows_of(features.select(*SHELTER_DAY, CHILDREN))
+    unscored = [row for row in labelled if row[:2] not in old_keys]
     assert_same_rows(rows_of(added.select(*SHELTER_DAY, CHILDREN)), unscored)
     assert all(row[PREDICTED] == round(row[SCORE]) for row in added.collect())

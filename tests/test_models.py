@@ -1,6 +1,6 @@
 """Training, scoring and forecasting: exact where rows are fixed, by properties where scores are."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
 from inspect import signature
@@ -65,7 +65,8 @@ def scores(model, matrix) -> dict[tuple, float]:
 
 def rmse_and_mae(rows: list[dict], scores: dict) -> tuple:
     errors = [scores[key_of(row)] - row["label"] for row in rows]
-    return pytest.approx(fmean(e * e for e in errors) ** 0.5), pytest.approx(fmean(map(abs, errors)))
+    rmse, mae = fmean(e * e for e in errors) ** 0.5, fmean(map(abs, errors))
+    return pytest.approx(rmse), pytest.approx(mae)
 
 
 def test_the_default_model_beats_the_training_mean_threefold(spark, data_root):
@@ -76,7 +77,8 @@ def test_the_default_model_beats_the_training_mean_threefold(spark, data_root):
     for name in ("train_and_evaluate", "train_per_city"):
         scored = QUERIES[name](spark, data_dir).collect()
         assert fmean(abs(row.predicted - row.actual) for row in scored) < mean_mae / 3
-    shares = {row.feature: row.importance for row in QUERIES["feature_importance"](spark, data_dir).collect()}
+    importances = QUERIES["feature_importance"](spark, data_dir).collect()
+    shares = {row.feature: row.importance for row in importances}
     assert sum(shares[name] for name in SHELTER_SERIES.lag_names) > 0.5
     assert QUERIES["train_gbt"](spark, data_dir).count() == 150
 
@@ -93,7 +95,8 @@ def test_held_out_labels_do_not_influence_the_fit(store, features, scores):
     spoilt = F.when(is_test(), 9999).otherwise(F.col(CHILDREN))
     rows = split_latest(features).withColumn(CHILDREN, spoilt).repartition(5)
     refit = training.train_model(rows, ModelRegistry(store), settings=FEW_TREES).model
-    assert {key_of(row): row.score for row in refit.score(features).collect()} == pytest.approx(scores)
+    rescored = refit.score(features).collect()
+    assert {key_of(row): row.score for row in rescored} == pytest.approx(scores)
 
 
 def test_a_loaded_model_scores_like_the_fitted_one(run, scores):
@@ -122,7 +125,8 @@ def test_registering_replaces_the_entry_of_that_name_and_version(run, matrix, sc
 
 
 def test_importances_are_shares_ranked_with_ties_by_name(run):
-    rows = sorted(run("feature_importance").collect(), key=lambda row: (-row.importance, row.feature))
+    rows = run("feature_importance").collect()
+    rows.sort(key=lambda row: (-row.importance, row.feature))
     assert {row.feature for row in rows} == set(INPUTS)
     assert sum(row.importance for row in rows) == pytest.approx(1)
     assert [(row.rank, row.top_five) for row in rows] == [(n, n <= 5) for n in range(1, 15)]
@@ -133,7 +137,8 @@ def test_explanations_add_up_to_the_score_and_skip_unused_inputs(run, model, sco
     assert {key_of(row): row.score for row in rows} == pytest.approx(scores)
     unused = [f"from_{name}" for name, share in model.importances() if share == 0]
     for row in rows:
-        assert row.baseline + row.economy + row.season + row.recent_counts == pytest.approx(row.score)
+        total = row.baseline + row.economy + row.season + row.recent_counts
+        assert total == pytest.approx(row.score)
         assert not any(row[name] for name in unused)
 
 
@@ -180,13 +185,15 @@ def test_each_fold_scores_its_month_from_the_days_before(run, features, scores):
     assert_same_rows([row[:4] for row in rows_of(result)], expected)
     in_december = F.col(DAY) >= FOLD_STARTS[-1]
     own_fit = fit(features.where(~in_december), settings=FEW_TREES).score(features, "predicted")
-    scored = (rows.where(in_december).select(*SHELTER_DAY, "predicted") for rows in (result, own_fit))
+    columns = (*SHELTER_DAY, "predicted")
+    scored = (rows.where(in_december).select(*columns) for rows in (result, own_fit))
     assert_same_rows(*map(rows_of, scored))
 
 
 def test_the_better_version_goes_live_and_the_other_stays_loadable(store, features, scores):
     registry = ModelRegistry(store)
-    old, new = sorted(training.retrain_and_promote(features, registry, TRAINED_BEFORE, FEW_TREES).collect())
+    contest = training.retrain_and_promote(features, registry, TRAINED_BEFORE, FEW_TREES)
+    old, new = sorted(contest.collect())
     for row in (old, new):
         assert row.train_rows == sum(day < row.trained_before for _, day in scores)
         assert row.test_rows == sum(day >= new.trained_before for _, day in scores)
@@ -222,7 +229,8 @@ def test_a_city_too_large_for_a_task_is_fitted_and_scored_in_parts(features):
     assert scored.count() == features.count()
     large = features.where(in_large_city)
     expected = fit(large, settings=FEW_TREES).score(large)
-    assert_same_rows(rows_of(scored.where(in_large_city).drop("city_train_rows")), rows_of(expected))
+    found = scored.where(in_large_city).drop("city_train_rows")
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
 def forecast_by_hand(model, history: list[dict], indicators: dict) -> list[tuple]:
@@ -239,13 +247,38 @@ def forecast_by_hand(model, history: list[dict], indicators: dict) -> list[tuple
     return steps
 
 
-def test_forecasts_equal_a_day_by_day_loop(run, data, model):
-    indicators = {
+@pytest.fixture(scope="module")
+def indicators(data) -> dict[tuple, list]:
+    return {
         (row[CITY], row["join_year"]): [row[name] for name in INDICATORS]
         for row in expected_records(data.data_dir, "prepare_indicators")
     }
+
+
+@pytest.fixture(scope="module")
+def histories(data) -> list[list[dict]]:
     days = sorted(expected_records(data.data_dir, "observations"), key=key_of)
-    histories = [list(rows) for _, rows in groupby(days, itemgetter(SHELTER))]
+    return [list(rows) for _, rows in groupby(days, itemgetter(SHELTER))]
+
+
+def test_errors_by_step_equal_forecasting_each_last_week_by_hand(run, model, histories, indicators):
+    misses = defaultdict(list)
+    for history in histories:
+        known = [row for row in history if (history[-1][DAY] - row[DAY]).days >= 7]
+        actual = {row[DAY]: row[CHILDREN] for row in history}
+        for _, step, day, *_, score in forecast_by_hand(model, known, indicators) if known else []:
+            if actual.get(day) is not None:
+                misses[step].append((score - actual[day], known[-1][CHILDREN] - actual[day]))
+    expected = []
+    for step, pairs in misses.items():
+        errors, naive = zip(*pairs, strict=True)
+        mae, rmse = fmean(map(abs, errors)), fmean(e * e for e in errors) ** 0.5
+        expected.append((step, len(errors), fmean(errors), mae, rmse, fmean(map(abs, naive))))
+    assert len(expected) == 7
+    assert_same_rows(rows_of(run("forecast_horizon_errors")), expected)
+
+
+def test_forecasts_equal_a_day_by_day_loop(run, model, histories, indicators):
     week = [step for history in histories for step in forecast_by_hand(model, history, indicators)]
     assert len(set(Counter(step[0] for step in week).values())) > 1
     assert_same_rows(rows_of(run("forecast_week_ahead")), week)
@@ -273,7 +306,8 @@ def test_stored_predictions_are_new_where_the_log_had_none(run, data, scores):
     logged = set(map(key_of, expected_records(data.data_dir, "current_predictions")))
     expected = [(*key, None, False) for key in logged]
     expected += [(*key, score, True) for key, score in scores.items() if key not in logged]
-    assert_same_rows(rows_of(run("predict_and_store").select(*SHELTER_DAY, "score", "is_new")), expected)
+    stored = run("predict_and_store").select(*SHELTER_DAY, "score", "is_new")
+    assert_same_rows(rows_of(stored), expected)
 
 
 @pytest.mark.parametrize(

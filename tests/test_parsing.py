@@ -59,7 +59,11 @@ def test_instants_are_converted_to_utc(spark):
 
 
 def test_labels_become_the_same_names_in_spark_and_python(spark):
-    cases = {"U.S. Non-Farm  Jobs.": "u_s_non_farm_jobs_", "Ä\xa0_-B": "ä\xa0_b", "ΟΔΟΣ İ": "οδος_i̇"}
+    cases = {
+        "U.S. Non-Farm  Jobs.": "u_s_non_farm_jobs_",
+        "Ä\xa0_-B": "ä\xa0_b",
+        "ΟΔΟΣ İ": "οδος_i̇",
+    }
     assert_maps(spark, labels.sanitize_label, cases)
     assert labels.column_names(cases) == cases
     assert labels.normalize_header("A  B-c") == "a__b-c"
@@ -78,7 +82,8 @@ def test_colliding_labels_are_refused():
 
 def test_csv_cells_survive_a_round_trip_and_are_found_by_header(spark, tmp_path):
     cells = ['"1,234.5"', " padded ", "two\nlines", "back\\", '\\"', "床", "#hash", None]
-    rows = small_frame(spark, [(cell, "x", n) for n, cell in enumerate(cells)], "a string, b string, c int")
+    lines = [(cell, "x", n) for n, cell in enumerate(cells)]
+    rows = small_frame(spark, lines, "a string, b string, c int")
     write_csv(rows.toDF("Some Text", "Ignored", "LINE ID"), str(tmp_path / "csv"))
     found = read_csv(spark, tmp_path / "csv", {"line_id": "int", "some_text": "string"})
     assert_same_rows(rows_of(found), list(enumerate(cells)))

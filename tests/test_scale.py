@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.columns import SHELTER_DAY
 from tallycast.functions.dates import wall_time
 from tallycast.operators.lookup import lookup
 from tallycast.queries.catalog import QUERIES
@@ -91,8 +92,8 @@ class TestWithoutBroadcasts:
         reports = spark.range(50_000).select(*columns)
         predictions = spark.range(1).select(*columns)
         pairs = match(
-            predictions.toDF("prediction_id", "shelter_id", "date_of_census", "predicted", "written_at"),
-            reports.toDF("report_id", "shelter_id", "date_of_census", "actual", "received_at"),
+            predictions.toDF("prediction_id", *SHELTER_DAY, "predicted", "written_at"),
+            reports.toDF("report_id", *SHELTER_DAY, "actual", "received_at"),
         )
         assert len(pairs.toArrow()) == 50_000
         assert "skew=true" in plan_of(pairs)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallycast.columns import INDICATORS, MODEL_LABELS
 from tallycast.errors import NotFoundError, SchemaError
@@ -77,6 +78,19 @@ def test_compaction_keeps_the_rows_and_removes_no_file(store, batch):
     assert [Path(path).is_dir() for path in table.superseded_paths()] == [True, True]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_base(spark, store, batch):
+    table = store.ensure_table(replace(SPEC, compact_after=2))
+    noise = F.xxhash64("id").alias("n")
+    table.replace(spark.range(50_000).select("id", F.lit(JANUARY).alias("day"), noise))
+    (base,) = table.folder.finished_writes()
+    table.upsert(batch((1, JANUARY, 1), (2, JANUARY, 2)), deleted=batch((0, JANUARY, None)))
+    table.upsert(batch((1, JANUARY, None)), deleted=batch((2, JANUARY, None), (3, JANUARY, None)))
+    table.upsert(batch((3, JANUARY, 3)))
+    assert len(table.superseded_paths()) == 4 and base.path not in table.superseded_paths()
+    assert_same_rows(rows_of(table.read().where("id < 4")), [(1, JANUARY, None), (3, JANUARY, 3)])
+    assert table.read().count() == 50_000 - 2
+
+
 def test_a_slice_opens_only_the_months_it_needs(store, batch):
     table = store.ensure_table(SPEC)
     table.replace(batch(*((1, day, 1) for day in DAYS)))
@@ -107,7 +121,8 @@ def test_a_batch_that_does_not_fit_is_refused(spark, store, columns):
 
 def test_unknown_names_and_versions_fail_clearly(store):
     store.ensure_table(SPEC)
-    for missing in (lambda: store.table("other"), lambda: store.table("counts", 2), store.indicators):
+    reads = (lambda: store.table("other"), lambda: store.table("counts", 2), store.indicators)
+    for missing in reads:
         with pytest.raises(NotFoundError):
             missing()
 
@@ -121,6 +136,7 @@ def test_quarantining_again_adds_no_copies(store, batch):
 
 def test_the_cache_is_replaced_and_has_no_column_for_a_label_without_values(spark, store):
     for city, label in enumerate(MODEL_LABELS[:2]):
-        cache_indicators(store, small_frame(spark, [(city, 2025, label, "0.1", None)], FORECAST_SCHEMA))
+        forecast = (city, 2025, label, "0.1", None)
+        cache_indicators(store, small_frame(spark, [forecast], FORECAST_SCHEMA))
     assert store.read_indicator_cache().columns == ["city_id", "join_year", INDICATORS[1]]
     assert rows_of(store.indicators()) == [(1, 2025, None, 0.1, None, None)]

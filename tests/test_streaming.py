@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,13 @@ import pytest
 from tallycast.columns import SHELTER_DAY
 from tallycast.plans.daily import FEED_SOURCE
 from tallycast.plans.scoring import predict
+from tallycast.runtime import materialize, run_concurrently
 from tallycast.sources.feed import ANSWER_SCHEMA, feed_faults, parse_answers
 from tallycast.sources.forecasts import FORECAST_SCHEMA
 from tallycast.sources.logs import PREDICTION_LOG_SCHEMA, REPORT_SCHEMA, has_shelter_day
 from tallycast.streaming import feed, forecasts, matching, predictions, reports
 from tallycast.streaming.ledger import BATCH
-from tallycast.streaming.runner import await_all, read_files
+from tallycast.streaming.runner import await_all, read_files, start
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.helpers import FEW_TREES, stopped_after_the_batch, stopped_while_writing
@@ -94,10 +96,10 @@ def test_spells(data, store, source):
 
 
 def test_a_late_report_exactly_48_hours_from_two_spells_joins_them(store, source):
-    arrivals, start = source("census_reports"), datetime(2025, 3, 8, 12)
+    arrivals, first = source("census_reports"), datetime(2025, 3, 8, 12)
 
     def spells_after(*seconds: int) -> list[tuple]:
-        times = {n: start + timedelta(seconds=n) for n in seconds}
+        times = {n: first + timedelta(seconds=n) for n in seconds}
         arrivals.land([(n, 1, 1, date(2025, 3, 1), *[0] * 5, time) for n, time in times.items()])
         await_all(reports.follow_spells(store, arrivals.stream))
         spells = store.table(reports.SPELLS.name).read().orderBy("first_received")
@@ -133,3 +135,15 @@ def test_matched_actuals(data, store, source):
     run_with_stops(store, matching.follow_matches, sources, ["matched_reports_ledger"])
     matches = store.table(matching.MATCHES.name).read()
     assert_matches_sql(matches, data.data_dir, "stream_match_actuals")
+
+
+def test_a_batch_frees_its_own_scratch_files_and_no_others(spark, store, source):
+    arrivals, earlier, made = source("economic_forecasts"), materialize(spark.range(3)), []
+    arrivals.land_half(0)
+
+    def write_batch(batch, _batch_id: int) -> None:
+        made.extend(*run_concurrently(spark, lambda: materialize(batch).inputFiles()))
+
+    await_all(start(store, "scratch", arrivals.stream, write_batch))
+    assert made and not any(Path(urlparse(file).path).exists() for file in made)
+    assert earlier.count() == 3
