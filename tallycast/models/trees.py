@@ -76,6 +76,36 @@ def _bin_edges(column: np.ndarray, max_bins: int) -> np.ndarray:
     return edges[np.unique(np.searchsorted(np.cumsum(counts), quantiles))]
 
 
+class _Histograms:
+    """The bins of all inputs side by side, so that one ``bincount`` serves a whole tree level."""
+
+    def __init__(self, inputs: np.ndarray, max_bins: int):
+        edges = [_bin_edges(column, max_bins) for column in inputs.T]
+        sizes = [len(edge) for edge in edges]
+        self._edge = np.concatenate(edges)
+        self._input = np.repeat(np.arange(len(sizes)), sizes)
+        self._first_bins = np.cumsum(sizes) - sizes
+        self._bins = np.stack(list(map(np.searchsorted, edges, inputs.T)))
+        self._bins += self._first_bins[:, None]
+
+    def best_splits(
+        self, node: np.ndarray, node_sizes: np.ndarray, centred: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best input and threshold, given residuals that sum to zero in every node."""
+        width, n_bins = len(node_sizes), len(self._edge)
+        cells = (self._bins + node * n_bins).ravel()
+        weights = np.tile(centred, len(self._bins))
+        sums = np.bincount(cells, weights, width * n_bins).reshape(width, n_bins)
+        counts = np.bincount(cells, None, width * n_bins).reshape(width, n_bins)
+        # The running sum is back at zero after each input; the running count has to be set back.
+        counts[:, self._first_bins[1:]] -= node_sizes[:, None]
+        n_left = counts.cumsum(1)
+        balance = n_left * (node_sizes[:, None] - n_left)
+        best = (sums.cumsum(1) ** 2 / np.maximum(balance, 1)).argmax(1)
+        has_two_sides = balance[np.arange(width), best] > 0
+        return self._input[best], np.where(has_two_sides, self._edge[best], np.inf)
+
+
 def grow(
     inputs: np.ndarray,
     label: np.ndarray,
@@ -85,41 +115,20 @@ def grow(
     max_bins: int,
 ) -> Trees:
     """Least-squares gradient boosting (Friedman, 2001), with splits chosen from histograms."""
-    n_rows, n_inputs = inputs.shape
-    edges = [_bin_edges(column, max_bins) for column in inputs.T]
-    sizes = [len(edge) for edge in edges]
-    # The bins of all inputs lie side by side, so one bincount fills a level's histograms.
-    edge_of_bin, input_of_bin = np.concatenate(edges), np.repeat(np.arange(n_inputs), sizes)
-    bins = np.column_stack([np.searchsorted(e, column) for e, column in zip(edges, inputs.T)])
-    bins += np.cumsum(sizes) - sizes
-
-    def sides(cells, width, weights=None):
-        """Per node and bin, the totals at or below the bin's edge and above it."""
-        running = np.bincount(cells, weights, width * len(edge_of_bin)).reshape(width, -1).cumsum(1)
-        total = running[:, sizes[0] - 1, None]
-        left = running - total * input_of_bin
-        return left, total - left
-
-    trees = Trees.unsplit(n_trees, max_depth)
+    histograms, trees = _Histograms(inputs, max_bins), Trees.unsplit(n_trees, max_depth)
     residual = label - label.mean()
     for tree in range(n_trees):
-        weights = np.repeat(residual, n_inputs)
-        node = np.zeros(n_rows, np.intp)
-        visited = [node]
-        for level in range(max_depth):
-            width = 2**level
-            cells = (bins + ((node - width + 1) * len(edge_of_bin))[:, None]).ravel()
-            (n_left, n_right), (left, right) = sides(cells, width), sides(cells, width, weights)
-            pairs = n_left * n_right
-            gain = (left * n_right - right * n_left) ** 2 / np.where(pairs > 0, pairs, np.inf)
-            best, nodes = gain.argmax(1), slice(width - 1, 2 * width - 1)
-            trees.feature[tree, nodes] = input_of_bin[best]
-            trees.threshold[tree, nodes] = np.where(gain.max(1) > 0, edge_of_bin[best], np.inf)
-            node = trees.descend(tree, inputs, node)
-            visited.append(node)
-        visits, n_nodes = np.concatenate(visited), trees.value.shape[1]
-        sums = np.bincount(visits, np.tile(residual, len(visited)), n_nodes)
-        trees.value[tree] = learning_rate * sums / np.bincount(visits, minlength=n_nodes).clip(1)
+        node = np.zeros(len(label), np.intp)
+        for depth in range(max_depth + 1):
+            level = slice(2**depth - 1, 2 ** (depth + 1) - 1)
+            in_level = node - level.start
+            sizes = np.bincount(in_level, minlength=2**depth)
+            means = np.bincount(in_level, residual, 2**depth) / np.maximum(sizes, 1)
+            trees.value[tree, level] = learning_rate * means
+            if depth < max_depth:
+                split = histograms.best_splits(in_level, sizes, residual - means[in_level])
+                trees.feature[tree, level], trees.threshold[tree, level] = split
+                node = trees.descend(tree, inputs, node)
         residual = residual - trees.value[tree][node]
     trees.value[0] += label.mean()
     return trees

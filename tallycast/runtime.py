@@ -19,20 +19,22 @@ from tallycast.sources.files import Folder
 
 MAX_CONCURRENT_ACTIONS = 4
 
+# Settings that suit the jobs. None of them affects a result.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _SCRATCH = f"scratch-{uuid.uuid4().hex}"
 _scoped_scratch: ContextVar[Folder | None] = ContextVar("scoped_scratch", default=None)
 
 
 def build_session(app_name: str = "tallycast") -> SparkSession:
     """Starts the session of a command-line job; the master and sizing come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def checkpoint_folder(spark: SparkSession) -> Folder:

@@ -7,19 +7,25 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallycast.queries.dataset import Dataset
+from tallycast.runtime import SESSION_SETTINGS
 from tallycast.sources.store import Store
 from tests import awkward
 
+# On tables this small, the optimizing compiler costs more than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a zone with daylight saving time, since no result may depend on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
