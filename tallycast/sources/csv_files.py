@@ -14,11 +14,14 @@ from tallycast.operators.schema import require_columns
 # A file whose cells may span lines cannot be split between tasks, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
 
+# Left unset, the last option is NUL, which the parser would then drop from quoted cells.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Writes the rows, with their cells untrimmed, to a folder that does not exist yet."""
     rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
     )
 
 
@@ -38,9 +41,7 @@ def read_csv(
         SchemaError: A wanted column is not in the header and has no fallback.
     """
     try:
-        cells = spark.read.csv(
-            str(path), header=True, escape='"', multiLine=True, enforceSchema=False
-        )
+        cells = spark.read.csv(str(path), multiLine=True, enforceSchema=False, **_DIALECT)
     except (PySparkException, Py4JJavaError) as error:
         raise SourceError(f"Cannot read CSV from {path}: {error}") from error
     cells = cells.toDF(*map(normalize_header, cells.columns))

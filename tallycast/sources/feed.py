@@ -21,8 +21,8 @@ ANSWER_SCHEMA = (
     f"fetch_id bigint, {SHELTER} bigint, {CITY} bigint, requested_date date, "
     "fetched_at timestamp_ntz, http_status int, payload string"
 )
-_BROKEN_LINE = "_corrupt_record"
-LANDED_ANSWER_SCHEMA = f"{ANSWER_SCHEMA}, {_BROKEN_LINE} string"
+_BROKEN_JSON = "_corrupt_record"
+LANDED_ANSWER_SCHEMA = f"{ANSWER_SCHEMA}, {_BROKEN_JSON} string"
 
 # What became of a request or of one of its records, from worst to best.
 FAILED, MALFORMED, NO_RECORDS, REJECTED, LOADED = OUTCOMES = (
@@ -49,31 +49,39 @@ def read_answers(spark: SparkSession, path: str) -> DataFrame:
 
 def keep_broken_lines(landed: DataFrame) -> DataFrame:
     """Turns a damaged line into an answer without a sender, so that it ends up in quarantine."""
-    intact = F.isnull(_BROKEN_LINE)
+    intact = F.isnull(_BROKEN_JSON)
     return landed.withColumns(
         {
             SHELTER: F.when(intact, F.col(SHELTER)),
-            "payload": F.coalesce(_BROKEN_LINE, "payload"),
+            "payload": F.coalesce(_BROKEN_JSON, "payload"),
         }
-    ).drop(_BROKEN_LINE)
+    ).drop(_BROKEN_JSON)
+
+
+def _end_mark(payload: Column) -> Column:
+    """Text that the payload cannot imitate, as it would have to contain its own hash."""
+    return F.xxhash64(payload).cast("string")
 
 
 def _parse_payload(payload: Column) -> Column:
-    """Parses ``[<payload>,null]``, from which ``_records`` takes the records.
+    """Parses ``{"parts":[<payload>,[<record with the end mark>]]}`` for ``_records``.
 
-    ``from_json`` alone would accept a lone object, ignore text after the array, and respell
-    numbers (``1e3`` as ``1000.0``). The outer array exposes the first two; quoting stops the last.
+    ``from_json`` alone would accept a lone object, ignore text after the array, pass over some
+    syntax errors, and respell numbers (``1e3`` as ``1000.0``). The wrapping exposes the first
+    three, and quoting the numbers stops the last.
     """
     quoted = F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
-    wrapped = F.concat(F.lit("["), quoted, F.lit(",null]"))
-    return F.from_json(wrapped, f"array<array<{_RECORD}>>", _STRICT_JSON)
+    closing = (F.lit(f',[{{"{DAY}":"'), _end_mark(payload), F.lit('"}]]}'))
+    wrapped = F.concat(F.lit('{"parts":['), quoted, *closing)
+    schema = f"parts array<array<{_RECORD}>>, {_BROKEN_JSON} string"
+    return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
-def _records(parsed: Column) -> Column:
+def _records(parsed: Column, payload: Column) -> Column:
     """The records of a payload that is exactly one array of objects; otherwise null."""
-    records = F.get(parsed, 0)
-    is_alone = (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
-    return F.when(is_alone & ~F.exists(records, F.isnull), records)
+    records, following = F.get(parsed["parts"], 0), F.get(parsed["parts"], 1)
+    is_intact = parsed[_BROKEN_JSON].isNull() & (F.get(following, 0)[DAY] == _end_mark(payload))
+    return F.when(is_intact & ~F.exists(records, F.isnull), records)
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     delivered = F.when(has_sender & succeeded, F.col("payload"))
     records = (
         answers.withColumn("parsed", _parse_payload(delivered))
-        .withColumn("records", _records(F.col("parsed")))
+        .withColumn("records", _records(F.col("parsed"), F.col("payload")))
         .select("*", fetch_outcome.alias("fetch_outcome"))
         .select("*", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("census_time", parse_instant(F.col(f"record.{DAY}")))

@@ -81,7 +81,7 @@ def test_colliding_labels_are_refused():
 
 
 def test_csv_cells_survive_a_round_trip_and_are_found_by_header(spark, tmp_path):
-    cells = ['"1,234.5"', " padded ", "two\nlines", "back\\", '\\"', "床", "#hash", None]
+    cells = ['"1,234.5"', " padded ", "two\nlines", "back\\", '\\"', "床", "#hash", '7"\0', None]
     lines = [(cell, "x", n) for n, cell in enumerate(cells)]
     rows = small_frame(spark, lines, "a string, b string, c int")
     write_csv(rows.toDF("Some Text", "Ignored", "LINE ID"), str(tmp_path / "csv"))
@@ -107,6 +107,7 @@ def _record(*children: str) -> str:
 
 def test_payloads_are_read_as_strict_json(spark):
     malformed, rejected = [(None, feed.MALFORMED, None)], [(1, feed.REJECTED, None)]
+    unclosed = '"18\n'
     cases = {
         f"[{_record('12345678.5')}]": [(1, feed.LOADED, 12345678)],
         f"[{_record('1e3')}]": rejected,
@@ -123,6 +124,9 @@ def test_payloads_are_read_as_strict_json(spark):
         f"[{_record('1')},]": malformed,
         f"[{_record('1')}]]": malformed,
         f"[{_record('1')}],[]": malformed,
+        f"[{_record('1')}],null]": malformed,
+        f"[{_record(unclosed, '2')}]": malformed,
+        f"[{_record('1')}],[{_record('1')}]]": malformed,
         f"[{_record('1')}, null]": malformed,
         f"[{_record('1')}]".replace('"', "'"): malformed,
     }
