@@ -8,10 +8,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.columns import SHELTER
-from tallycast.errors import TallycastError
+from tallycast.errors import SchemaError, TallycastError
 from tallycast.models.boosting import DEFAULT_SETTINGS, BoostedModel, BoostingSettings
 from tallycast.models.forecast import forecast
 from tallycast.models.registry import ModelRegistry
+from tallycast.operators.features import calendar_lags, row_lags
 from tallycast.plans import backfill, corrections, daily, scoring, training
 from tallycast.queries.catalog import QUERIES
 from tallycast.queries.dataset import Dataset
@@ -53,6 +54,7 @@ _OPTIONS = {
         "help": "the downloads have no id columns and hold only this series",
     },
     "--features-only": {"action": "store_true", "help": "do not score the new rows"},
+    "--calendar-lags": {"action": "store_true", "help": "count lags in days, not in observations"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "loads the day before"},
     "--released-on": {"required": True, "type": date.fromisoformat},
     "--trained-before": {"required": True, "type": date.fromisoformat},
@@ -168,15 +170,26 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     log.info("Changed %d feature rows", corrections.apply_corrections(store, days).count())
 
 
-@_command("refresh-indicators", "--store", "--forecast-csv", "--released-on", "--strict")
+@_command("refresh-indicators", "--store", "--forecast-csv", "--released-on", "--strict", "--site")
 def _refresh_indicators(spark: SparkSession, args: Namespace) -> None:
     """After a forecast release, refresh the cache and the feature rows that it touches."""
-    store, raw = Store(spark, args.store), read_forecasts(spark, args.forecast_csv)
+    city_id = Site(*args.site).city_id if args.site else None
+    store, raw = Store(spark, args.store), read_forecasts(spark, args.forecast_csv, city_id)
     backfill.check_forecasts(store, raw, strict=args.strict)
     rewritten = corrections.refresh_indicators(store, raw, args.released_on)
     log.info("Rewrote %d feature rows", rewritten.count())
 
 
+@_command("rebuild-features", "--store", "--feature-version", "--calendar-lags")
+def _rebuild_features(spark: SparkSession, args: Namespace) -> None:
+    """Build a version of the feature table afresh from the stored observations."""
+    if args.calendar_lags and args.feature_version == FEATURES.version:
+        raise SchemaError("The daily jobs add row lags to this feature version; choose another")
+    lags = calendar_lags if args.calendar_lags else row_lags
+    table = backfill.rebuild_features(Store(spark, args.store), args.feature_version, lags)
+    log.info("Stored %d feature rows", table.read().count())
+
+
 @_command("predict", "--store")
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score every stored feature row that has no prediction yet."""

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.operators.features import inputs_where
-from tallycast.operators.latest import latest_per_key
 from tallycast.series import SeriesSpec
 
 WAS_STORED = "was_stored"
@@ -64,9 +63,11 @@ def affected_rows(
     both = history.withColumn(WAS_STORED, F.lit(True)).unionByName(
         arrivals.withColumn(WAS_STORED, F.lit(False))
     )
-    if spec.keys:
-        # With at most two rows per day, one shuffle can serve both the merge and the lags.
-        both = both.repartition(*spec.keys)
-    merged = latest_per_key(both, spec.row_key, [*recency, WAS_STORED])
-    within_reach = spec.in_day_order().rowsBetween(-spec.depth, 0)
-    return inputs_where(~F.min(WAS_STORED).over(within_reach), merged, indicators, spec)
+    # With at most two rows per day, one shuffle and one sort serve both the merge and the lags.
+    day, in_order = F.col(spec.day), spec.in_day_order()
+    newest_last = Window.partitionBy(*spec.keys).orderBy(day, *recency, WAS_STORED)
+    ranked = both.withColumn("_replaced", F.lead(day).over(newest_last).eqNullSafe(day))
+    merged = ranked.where(~F.col("_replaced")).drop("_replaced")
+    last_arrival = F.max(F.when(~F.col(WAS_STORED), day)).over(in_order)
+    lags_reach = F.coalesce(F.lag(day, spec.depth).over(in_order), last_arrival)
+    return inputs_where(last_arrival >= lags_reach, merged, indicators, spec)

@@ -166,6 +166,12 @@ def store_features(
     return table
 
 
+def rebuild_features(store: Store, version: int = 1, lags: LagRule = row_lags) -> KeyedTable:
+    """``store_features`` from the store's own observations and indicator cache."""
+    observations = store.table(OBSERVATIONS.name).read().drop(*FEED_POSITION)
+    return store_features(store, observations, store.indicators(), version, lags)
+
+
 def store_predictions(store: Store, predictions: DataFrame) -> KeyedTable:
     """Makes earlier models' ``predictions``, one per shelter and day, the content of the table."""
     table = store.ensure_table(PREDICTIONS)
@@ -175,9 +181,9 @@ def store_predictions(store: Store, predictions: DataFrame) -> KeyedTable:
 
 def import_history(store: Store, observations: DataFrame, raw_forecasts: DataFrame) -> None:
     """Sets up what the daily jobs start from: observations, the indicator cache and features."""
-    table, indicators = run_concurrently(
+    run_concurrently(
         store.spark,
         lambda: store_observations(store, observations),
         lambda: cache_indicators(store, raw_forecasts),
     )
-    store_features(store, table.read().drop(*FEED_POSITION), indicators)
+    rebuild_features(store)

@@ -11,7 +11,6 @@ from tallycast.columns import (
     COUNTS,
     DAY,
     FEED_POSITION,
-    INDICATORS,
     JOIN_YEAR,
     PUBLISHED,
     SHELTER,
@@ -32,7 +31,6 @@ from tallycast.operators.indicators import yearly_means
 from tallycast.plans.backfill import cache_indicators
 from tallycast.plans.lookback import START, history_from
 from tallycast.runtime import materialize
-from tallycast.series import SHELTER_SERIES
 from tallycast.sources.catalog import FEATURES, OBSERVATIONS, PREDICTIONS
 from tallycast.sources.forecasts import usable_forecasts
 from tallycast.sources.store import Store
@@ -77,7 +75,7 @@ def apply_corrections(store: Store, days: DataFrame) -> DataFrame:
     revision = Revision(store, days)
     same_days = features.read_days_of(revision.rows)
     before = same_days.join(revision.rows, list(SHELTER_DAY), "left_semi")
-    compared = (CITY, *COUNTS, *SHELTER_SERIES.lag_names)
+    compared = (CITY, *COUNTS, *store.series().lag_names)
     changes = compare(before, revision.features(), SHELTER_DAY, compared)
     changes = materialize(changes.where(F.col(CHANGE) != UNCHANGED))
     if not revision.rows.isEmpty():
@@ -93,7 +91,7 @@ def refresh_indicators(store: Store, forecasts: DataFrame, released_on: date) ->
     A city and year is touched by a usable forecast published on or after ``released_on``. Returns
     the rewritten rows' indicators, and in ``change`` whether the row is new to the table.
     """
-    city_year = [CITY, JOIN_YEAR]
+    city_year, spec = [CITY, JOIN_YEAR], store.series()
     features, observations = store.table(FEATURES.name), store.table(OBSERVATIONS.name)
     release = usable_forecasts(forecasts.where(F.col(PUBLISHED) >= released_on))
     touched = yearly_means(release, store.indicator_choice().used)
@@ -110,9 +108,9 @@ def refresh_indicators(store: Store, forecasts: DataFrame, released_on: date) ->
     history = history_from(observations, materialize(first_days)).drop(*FEED_POSITION)
     before = features.read().select(*SHELTER_DAY, F.lit(UPDATED).alias(CHANGE))
     # Days of untouched years find no indicators here, and so drop out after feeding the lags.
-    rewritten = features.upsert(build_features(history, indicators, store.series()))
+    rewritten = features.upsert(build_features(history, indicators, spec))
     return (
-        rewritten.select(*SHELTER_DAY, CITY, *INDICATORS)
+        rewritten.select(*SHELTER_DAY, CITY, *spec.indicators)
         .join(before, list(SHELTER_DAY), "left")
         .fillna({CHANGE: INSERTED})
     )

@@ -37,5 +37,5 @@ def history_from(
         .where(F.col("count") >= spec.depth)
     )
     short = materialize(starts.select(*keys).join(supplied, keys, "left_anti"))
-    older = observations.read(before=horizon).join(short, keys, "left_semi")
+    older = observations.read(before=horizon, among=short)
     return recent.drop(START).unionByName(older)

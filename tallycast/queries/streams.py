@@ -8,7 +8,7 @@ from tallycast.queries.dataset import Dataset
 from tallycast.runtime import run_concurrently
 from tallycast.series import LAG_1, LAG_7
 from tallycast.sources.catalog import FEATURES, PREDICTIONS
-from tallycast.sources.landing import land_deliveries
+from tallycast.sources.landing import land_deliveries, land_in_arrival_order
 from tallycast.sources.store import Store
 from tallycast.streaming import feed, forecasts, matching, predictions, reports
 from tallycast.streaming.ledger import BATCH
@@ -22,6 +22,12 @@ def _replay(rows: DataFrame) -> DataFrame:
     return read_files(rows.sparkSession, path, rows.schema.toDDL(), files_per_batch)
 
 
+def _replay_in_order(rows: DataFrame, arrived_at: str) -> DataFrame:
+    """For jobs that look up the days of each batch, which live traffic keeps close together."""
+    path, files_per_batch = land_in_arrival_order(rows, arrived_at, DELIVERIES)
+    return read_files(rows.sparkSession, path, rows.schema.toDDL(), files_per_batch)
+
+
 def _replay_answers(data: Dataset) -> DataFrame:
     path, files_per_batch = land_deliveries(data.answers(), "json", DELIVERIES)
     return feed.stream_answers(data.spark, path, files_per_batch)
@@ -61,7 +67,8 @@ def stream_census_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reporting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shelter's spells of reporting with no silence of more than 48 hours."""
-    store, stream = Store.temporary(spark), _replay(Dataset(spark, data_dir).reports())
+    data, store = Dataset(spark, data_dir), Store.temporary(spark)
+    stream = _replay_in_order(data.reports(), "received_at")
     reports.follow_spells(store, stream).awaitTermination()
     return store.table(reports.SPELLS.name).read().drop(BATCH)
 
@@ -82,7 +89,8 @@ def stream_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_accuracy_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's errors over a sliding week of written predictions."""
-    store, stream = Store.temporary(spark), _replay(Dataset(spark, data_dir).prediction_log())
+    data, store = Dataset(spark, data_dir), Store.temporary(spark)
+    stream = _replay_in_order(data.prediction_log(), "written_at")
     predictions.follow_weekly_errors(store, stream).awaitTermination()
     weeks = store.table(predictions.WEEKLY_ERRORS.name).read()
     return weeks.select(*predictions.WEEKLY_ERRORS.key, *predictions.WINDOW_FIGURES)
@@ -91,6 +99,10 @@ def stream_accuracy_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction paired with the reports on its day that arrived within a week of it."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
-    streams = _replay(data.prediction_log()), _replay(data.reports())
+    streams = run_concurrently(
+        spark,
+        lambda: _replay_in_order(data.prediction_log(), "written_at"),
+        lambda: _replay_in_order(data.reports(), "received_at"),
+    )
     matching.follow_matches(store, *streams).awaitTermination()
     return store.table(matching.MATCHES.name).read()

@@ -41,22 +41,26 @@ def gaps(reports: DataFrame, feed_records: DataFrame) -> DataFrame:
     )
 
 
-def revisions(reports: DataFrame, max_reports_per_task: int = 200_000) -> DataFrame:
+def revisions(
+    reports: DataFrame, max_reports_per_task: int = 200_000, max_broadcast_days: int = 500_000
+) -> DataFrame:
     """The days that were reported more than once, and how often their counts changed.
 
     One day can have any number of reports, so they are counted first. An ordinary day is walked
-    through in one piece. A crowded one is summarized in evenly sized blocks, which are then joined
-    end to end.
+    through in one piece, and a crowded one in blocks. If the crowded days are too many to
+    broadcast, every day is treated as crowded.
     """
     key = list(SHELTER_DAY)
     placed = reports.where(has_shelter_day()).select(*key, "report_id", *COUNTS, "received_at")
     crowded = materialize(placed.groupBy(*key).count().where(F.col("count") > max_reports_per_task))
-    ordinary = placed.join(crowded, key, "left_anti").repartition(*key).distinct()
-    days = _join_stretches(_single_stretches(ordinary), *key)
-    if not crowded.isEmpty():
-        many = placed.join(crowded, key, "left_semi").distinct()
-        blocks = _single_stretches(range_blocks(many, [*key, "report_id"]))
-        days = days.unionByName(_join_stretches(_join_stretches(blocks, *key, BLOCK), *key))
+    n_crowded = crowded.count()
+    if n_crowded == 0:
+        days = _summarize_whole(placed)
+    elif n_crowded > max_broadcast_days:
+        days = _summarize_in_blocks(placed)
+    else:
+        few, many = (placed.join(F.broadcast(crowded), key, how) for how in ("anti", "semi"))
+        days = _summarize_whole(few).unionByName(_summarize_in_blocks(many))
     return days.where(F.col("n_reports") > 1).select(
         *key,
         "n_reports",
@@ -68,6 +72,18 @@ def revisions(reports: DataFrame, max_reports_per_task: int = 200_000) -> DataFr
     )
 
 
+def _summarize_whole(reports: DataFrame) -> DataFrame:
+    """One shuffle, which takes all the reports of a day to the same task."""
+    distinct = reports.repartition(*SHELTER_DAY).distinct()
+    return _join_stretches(_single_stretches(distinct), *SHELTER_DAY)
+
+
+def _summarize_in_blocks(reports: DataFrame) -> DataFrame:
+    """Summarizes evenly sized blocks of reports, and then joins each day's blocks end to end."""
+    blocks = _single_stretches(range_blocks(reports.distinct(), [*SHELTER_DAY, "report_id"]))
+    return _join_stretches(_join_stretches(blocks, *SHELTER_DAY, BLOCK), *SHELTER_DAY)
+
+
 def _single_stretches(reports: DataFrame) -> DataFrame:
     """Describes each report as a stretch of one."""
     return reports.withColumns(

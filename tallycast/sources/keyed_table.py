@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallycast.errors import NotFoundError, SchemaError
 from tallycast.operators.latest import latest_per_key
-from tallycast.operators.schema import conform
+from tallycast.operators.schema import conform, pick
 from tallycast.runtime import small_frame
 from tallycast.sources.files import Folder
 
@@ -84,11 +84,16 @@ class KeyedTable:
         folder.write_json(_DEFINITION, asdict(spec))
         return cls(folder, spec)
 
-    def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
-        """The rows with an event time in ``[since, before)``, unaffected by later writes."""
-        if since is None and before is None:
-            return self._read(None)
-        return self._read([(since or date.min, before - timedelta(days=1) if before else date.max)])
+    def read(
+        self, since: date | None = None, before: date | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows with an event time in ``[since, before)``, unaffected by later writes.
+
+        ``among`` holds the wanted values of some of the key columns. Unlike a join with the result,
+        it takes effect before base and batches are reconciled, so other rows are spared that step.
+        """
+        span = (since or date.min, before - timedelta(days=1) if before else date.max)
+        return self._read([span] if since or before else None, among)
 
     def read_days_of(self, rows: DataFrame, reconcile: bool = True) -> DataFrame:
         """At least the rows whose event time occurs in ``rows``, from just the months it does.
@@ -99,7 +104,8 @@ class KeyedTable:
             return self._read(None)
         day = self.spec.event_time
         months = rows.groupBy(F.trunc(day, "month")).agg(F.min(day), F.max(day)).collect()
-        return self._read([(first, last) for month, first, last in months if month], reconcile)
+        spans = [(first, last) for month, first, last in months if month]
+        return self._read(spans, reconcile=reconcile)
 
     def replace(self, rows: DataFrame) -> None:
         """Makes ``rows``, which must have distinct keys, the whole content of the table."""
@@ -182,22 +188,31 @@ class KeyedTable:
         columns = f"{self.spec.columns}, {_DELETED} boolean, {_ORDER} int"
         return self.folder.spark.read.schema(columns).parquet(*(batch.path for batch in batches))
 
-    def _read(self, spans: list[_Span] | None, reconcile: bool = True) -> DataFrame:
+    def _read(
+        self, spans: list[_Span] | None, among: DataFrame | None = None, reconcile: bool = True
+    ) -> DataFrame:
         if spans and not self.spec.event_time:
             raise SchemaError(f"Table {self.spec.name} has no event time to read by")
         writes = self._live_writes()
         if not writes:
             return small_frame(self.folder.spark, [], self.spec.columns)
+
+        def wanted(scanned: DataFrame) -> DataFrame:
+            if spans is not None:
+                scanned = scanned.where(_within(self.spec.event_time, spans))
+            if among is None:
+                return scanned
+            return pick(scanned.join(among, among.columns, "left_semi"), scanned.columns)
+
         rows = self._scan_base(writes[0])
-        wanted = "true" if spans is None else _within(self.spec.event_time, spans)
         if spans:
             # Spark cannot tell the partitions from the event time, so they are named as well.
             months = [(first.replace(day=1), last) for first, last in spans]
             rows = rows.where(_within(_MONTH, months))
-        rows = rows.where(wanted).drop(_MONTH)
+        rows = wanted(rows.drop(_MONTH))
         if len(writes) == 1:
             return rows
-        batches = self._scan_batches(writes[1:]).where(wanted)
+        batches = wanted(self._scan_batches(writes[1:]))
         return self._reconcile(rows, batches) if reconcile else rows.union(_not_deleted(batches))
 
     def _reconcile(self, base: DataFrame, batches: DataFrame) -> DataFrame:

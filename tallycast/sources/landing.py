@@ -1,5 +1,7 @@
 """Writes archived tables, unchanged, to scratch files in the formats that the jobs ingest."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from tallycast.sources.files import Folder
 # Words that stay in lower case in the headers of the census download.
 _MINOR_WORDS = {"in", "of", "with"}
 
+# Deliveries may differ in size by about one part in this many.
+_CUT_ACCURACY = 100
+
 
 def _title(name: str) -> str:
     return " ".join(word if word in _MINOR_WORDS else word.title() for word in name.split("_"))
@@ -48,9 +53,23 @@ def land_deliveries(rows: DataFrame, file_format: str, deliveries: int) -> tuple
     Returns the path, and the number of files per micro-batch that makes a stream read them in as
     many batches as there are deliveries.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = scratch_path(rows.sparkSession)
     delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.save(path, file_format, partitionBy="delivery")
-    files = Folder(spark, path).count_matches("*/part-*")
-    return path, max(1, -(-files // deliveries))
+    return path, _files_per_delivery(Folder(rows.sparkSession, path), deliveries)
+
+
+def land_in_arrival_order(rows: DataFrame, arrived_at: str, deliveries: int) -> tuple[str, int]:
+    """Like ``land_deliveries`` for Parquet, but with the earlier arrivals in the earlier files."""
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession))
+    day = F.zeroifnull(F.unix_date(F.col(arrived_at).cast("date")))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.agg(F.percentile_approx(day, shares, _CUT_ACCURACY)).first()[0] or []
+    delivery = sum(((day > cut).cast("int") for cut in cuts), F.lit(0))
+    for number in range(deliveries):
+        rows.where(delivery == number).write.parquet(folder.child(str(number)).path)
+    return folder.path, _files_per_delivery(folder, deliveries)
+
+
+def _files_per_delivery(folder: Folder, deliveries: int) -> int:
+    return max(1, ceil(folder.count_matches("*/part-*") / deliveries))

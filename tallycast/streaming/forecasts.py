@@ -38,7 +38,7 @@ def follow_forecasts(
     running = yearly_means(usable_forecasts(forecasts), store.indicator_choice().used)
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
-        means.upsert(changed)
+        means.load(changed)
         store.write_indicator_cache(means.read())
 
     return start(store, INDICATOR_MEANS, running, publish, interval)

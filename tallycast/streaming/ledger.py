@@ -29,4 +29,4 @@ def admit(ledger: KeyedTable, events: DataFrame, batch_id: int) -> DataFrame:
     key = list(ledger.spec.key)
     known = ledger.read_days_of(events, reconcile=False).where(F.col(BATCH) < batch_id)
     fresh = events.dropDuplicates(key).join(known, key, "left_anti")
-    return ledger.upsert(fresh.withColumn(BATCH, F.lit(batch_id))).drop(BATCH)
+    return ledger.load(fresh.withColumn(BATCH, F.lit(batch_id))).drop(BATCH)

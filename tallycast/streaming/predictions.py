@@ -58,7 +58,7 @@ def follow_headlines(store: Store, log: DataFrame, interval: str | None = None)
     )
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed)
+        table.load(changed)
 
     return start(store, HEADLINES.name, headlines, apply, interval)
 
@@ -86,7 +86,7 @@ def follow_weekly_errors(
             .select(*key, *sums, F.lit(batch_id).alias(BATCH))
         )
         error, absolute, squared = (F.col(name) / F.col("n") for name in _SUMS)
-        table.upsert(totals.withColumns({"bias": error, "mae": absolute, "rmse": F.sqrt(squared)}))
+        table.load(totals.withColumns({"bias": error, "mae": absolute, "rmse": F.sqrt(squared)}))
 
     events = with_errors(log.where(F.isnotnull("run_id"))).select(
         "prediction_id", "run_id", ERROR, F.col("written_at").cast("date").alias("written_on")

@@ -58,7 +58,7 @@ def follow_current_reports(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         store.quarantine(REPORT_SOURCE, batch.where(~has_shelter_day()))
         placed = batch.where(has_shelter_day()).select(*table.schema.names)
-        table.upsert(latest_per_key(placed, SHELTER_DAY, ["report_id"]))
+        table.load(latest_per_key(placed, SHELTER_DAY, ["report_id"]))
 
     return start(store, CURRENT_REPORTS.name, reports, apply, interval)
 

@@ -29,6 +29,7 @@ def test_backfill_train_update_and_report(spark, data, store, command, tmp_path)
         ("correct", "--answers", answers),
         ("refresh-indicators", "--forecast-csv", forecast_csv, "--released-on", "2025-10-01"),
         ("compact", "features"),
+        ("rebuild-features", "--feature-version", 2, "--calendar-lags"),
         ("predict",),
         ("restate",),
         ("forecast", "--days", 9, "--output", tmp_path / "forecast"),
@@ -37,6 +38,7 @@ def test_backfill_train_update_and_report(spark, data, store, command, tmp_path)
         assert command(*step) == 0, step
     features, predictions = (store.table(name).read() for name in ("features", "predictions"))
     assert features.join(predictions, list(SHELTER_DAY), "left_anti").isEmpty()
+    assert 0 < store.table("features", 2).read().count() < features.count()
     chart = spark.read.parquet(str(tmp_path / "dashboard" / "comparison_series"))
     assert chart.count() == 2 * predictions.count() > 0
     steps = spark.read.parquet(str(tmp_path / "forecast")).select("step").distinct()
@@ -61,4 +63,6 @@ def test_a_named_query_is_written_out(spark, awkward_dir, tmp_path):
 def test_an_expected_failure_is_a_message_and_an_exit_status(store, command, caplog):
     assert command("train") == 1
     assert "There is no table" in caplog.text
+    assert command("rebuild-features", "--calendar-lags") == 1
+    assert "choose another" in caplog.text
     assert not Path(store.root.path).exists()

@@ -102,7 +102,8 @@ class TestWithoutBroadcasts:
         plans = (plan_of(QUERIES[n](spark, small_dir)) for n in ("build_features", "split_ordered"))
         assert len({plan.count("Exchange") for plan in plans}) == 1
 
-    @pytest.mark.parametrize("max_reports_per_task", [0, 3])
-    def test_crowded_days_are_summarized_in_blocks(self, data, max_reports_per_task):
-        found = revisions(data.reports(), max_reports_per_task)
+    @pytest.mark.parametrize(("per_task", "broadcast_days"), [(0, 10_000), (3, 10_000), (3, 1)])
+    def test_crowded_days_are_summarized_in_blocks(self, data, plan_of, per_task, broadcast_days):
+        found = revisions(data.reports(), per_task, broadcast_days)
+        assert ("Broadcast" in plan_of(found)) == (broadcast_days > 1)
         assert_matches_sql(found, data.data_dir, "census_revisions")

@@ -79,6 +79,20 @@ def test_every_job_uses_the_indicators_chosen_by_the_backfill(spark, store, down
     assert store.table("predictions").read().count() == 2
 
 
+def test_a_release_refreshes_the_chosen_indicators(spark, store, downloads, tmp_path):
+    run_backfill(store, *downloads, labels=LABELS, site=SITE)
+    release = tmp_path / "release.csv"
+    release.write_text(
+        "REFERENCE YEAR,ECONOMIC INDICATOR,FORECAST VALUE,PUBLISHED ON\n"
+        "2025,Town Rent (Mean),900,\n"
+        "2025,Fuel Price,2,2025-04-01\n"
+    )
+    options = ("--forecast-csv", release, "--released-on", "2025-04-01", "--site", *SITE)
+    assert main(["refresh-indicators", "--store", store.root.path, *map(str, options)], spark) == 0
+    indicators = store.table("features").read().select(*store.series().indicators)
+    assert rows_of(indicators) == [(2.0, 900.0)] * (DOWNLOADED_DAYS - 7)
+
+
 def test_id_columns_are_required_unless_a_site_is_named(store, downloads):
     with pytest.raises(SchemaError, match="shelter_id"):
         run_backfill(store, *downloads, labels=LABELS)

@@ -101,6 +101,16 @@ def test_a_slice_opens_only_the_months_it_needs(store, batch):
     assert rows_of(table.read_days_of(batch())) == []
 
 
+def test_a_read_among_some_keys_sees_their_updates_and_deletions(store, batch):
+    table = store.ensure_table(SPEC)
+    table.replace(batch(*((series, day, 1) for series in (1, 2) for day in DAYS)))
+    table.upsert(batch((1, MARCH, 2), (2, MARCH, 2)), deleted=batch((1, JANUARY, None)))
+    wanted = batch((1, JANUARY, None))
+    first_series = table.read(among=wanted.select("id"))
+    assert_same_rows(rows_of(first_series), [(1, FEBRUARY, 1), (1, MARCH, 2)])
+    assert rows_of(table.read(before=MARCH, among=wanted.select("day"))) == [(2, JANUARY, 1)]
+
+
 def test_batches_are_matched_by_name_and_widened(spark, store):
     table = store.ensure_table(SPEC)
     table.upsert(small_frame(spark, [(7, JANUARY, 1)], "n int, day date, id int"))
