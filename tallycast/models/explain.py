@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallycast.columns import SCORE
 from tallycast.functions.dates import CALENDAR_FIELDS
 from tallycast.models.boosting import BoostedModel
-from tallycast.models.trees import Trees, input_matrix
+from tallycast.models.trees import input_matrix
 from tallycast.operators.schema import require_columns
 from tallycast.runtime import small_frame
 from tallycast.series import SHELTER_SERIES, SeriesSpec
