@@ -85,22 +85,32 @@ class Outline:
     elements: dict[int, Element] = field(default_factory=dict)
     blocks: list[Block] = field(default_factory=list)
 
-    def prose_within(self, blocks: list[Block]) -> Counter:
-        """The prose of the given blocks at and below each element, by token."""
-        totals = Counter()
-        for block in blocks:
-            totals[block.element.token] += block.prose
+    def totals(self, own: Counter) -> Counter:
+        """Adds up an amount, given for each element by token, over all at and below each."""
+        totals = own.copy()
         for element in reversed(self.elements.values()):
-            if element.parent:
+            if element.parent and element.token in totals:
                 totals[element.parent.token] += totals[element.token]
         return totals
 
+    def titled(self, blocks: list[Block]) -> Counter:
+        """The elements that hold one of these blocks as a top heading."""
+        return self.totals(prose_by_element([b for b in blocks if b.element.tag == "h1"]))
+
     @property
     def content(self) -> list[Block]:
         """The blocks that the markup does not declare to be furniture."""
         return [block for block in self.blocks if not block.element.furniture]
 
 
+def prose_by_element(blocks: list[Block]) -> Counter:
+    """The prose that stands directly in each element, by token."""
+    prose = Counter()
+    for block in blocks:
+        prose[block.element.token] += block.prose
+    return prose
+
+
 def parse(source: str) -> Outline:
     """Reads any text as HTML. Stray end tags are ignored, and whatever is left open is closed."""
     reader, position = _Reader(), 0
@@ -215,8 +225,7 @@ def _spread_furniture(outline: Outline) -> None:
 
     A wrapper around the title and most of the prose is no furniture, whatever it is called.
     """
-    prose = outline.prose_within(outline.blocks)
-    titles = outline.prose_within([block for block in outline.blocks if block.element.tag == "h1"])
+    prose, titles = outline.totals(prose_by_element(outline.blocks)), outline.titled(outline.blocks)
     for token, element in outline.elements.items():
         if titles[token] and 2 * prose[token] > prose[0] and element.tag in {*LAYOUT_TAGS, "form"}:
             element.furniture = False

@@ -59,7 +59,7 @@ def deduce_templates(pages: DataFrame, evidence: Evidence = DEFAULT_EVIDENCE) ->
 
     Returns ``host``, ``vector`` (a hash of the occurrence vector), ``support`` (pages), ``tokens``
     in page order, ``parent`` (the class that it nests in) and ``slots``: the mean characters of
-    prose below each of its elements. Copies of a page count once; pages without a host, not at all.
+    prose in each of its elements. Copies of a page count once; pages without a host, not at all.
     """
 
     def build() -> DataFrame:
@@ -97,7 +97,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
     def tokens_of(source: str) -> tuple[list, list]:
         page = outline.parse(source)
-        prose = page.prose_within(page.content)
+        prose = outline.prose_by_element(page.content)
         return page.tokens, [(token, n, prose[token]) for token, n in Counter(page.tokens).items()]
 
     def tokenize(sources: pa.Array) -> pa.Array:
@@ -244,7 +244,7 @@ def _main_text(source: str, template: _Template) -> str:
 
 
 def _usually_filled(page: Outline, template: _Template) -> bool:
-    prose = page.prose_within(page.content)
+    prose = outline.prose_by_element(page.content)
     return any(template.usual_prose.get(token, 0) > prose[token] for token in page.elements)
 
 
@@ -259,14 +259,17 @@ def _article(page: Outline, filling: list[Block], template: _Template) -> Elemen
     An element weighs what fills it on this page plus what usually fills it on the host, so a short
     article is still found beside a long advert.
     """
-    filled, total = page.prose_within(filling), page.prose_within(page.content)
+    filled, total = map(outline.prose_by_element, (filling, page.content))
+    expected = Counter()
+    for token in page.elements:
+        boilerplate = total[token] - filled[token]
+        usual = template.usual_prose.get(token, total[token]) - boilerplate
+        expected[token] = filled[token] + _HOST_WEIGHT * max(usual, 0)
+    weights, titled = page.totals(expected), page.titled(filling)
 
     def weight(element: Element) -> float:
-        boilerplate = total[element.token] - filled[element.token]
-        usual = template.usual_prose.get(element.token, total[element.token]) - boilerplate
-        return filled[element.token] + _HOST_WEIGHT * max(usual, 0)
+        return weights[element.token]
 
-    titled = page.prose_within([block for block in filling if block.element.tag == "h1"])
     current, *others = page.elements.values()
     for tag in ("main", "article"):
         declared = [
