@@ -55,7 +55,8 @@ def encode(
     texts = documents.select(DOC_ID, row_key().alias("key"), _words().alias("words"))
 
     rare = stage(
-        texts.select("key", F.posexplode_outer("words").alias("position", "word"))
+        _exploded(texts, F.col("key"), "words", "word")
+        .withColumnRenamed("row", "key")
         .join(frequent, "word", "anti")
         .join(table, "word")
         .groupBy("key")
@@ -111,15 +112,20 @@ def _frequent_words(table: DataFrame, limit: int) -> DataFrame:
     return short.select("word", "ids")
 
 
-def _one_row_each(rows: DataFrame, carried: Column, items: str, item: str) -> DataFrame:
-    """Explodes a list by position. Only position 0, which an empty list has too, has ``row``."""
-    exploded = rows.select(carried.alias("row"), items).select(
+def _exploded(rows: DataFrame, carried: Column, items: str, item: str) -> DataFrame:
+    """One row for each ``position`` of a list, and for position 0 of an empty one, with ``row``."""
+    # Generated code would compute the carried value anew for each item, unless it is volatile.
+    once = F.when(F.spark_partition_id() >= 0, carried)
+    exploded = rows.select(once.alias("row"), items).select(
         "row", F.posexplode_outer(items).alias("position", item)
     )
-    position = F.zeroifnull("position")
-    return exploded.select(
-        F.when(position == 0, F.col("row")).alias("row"), position.alias("position"), item
-    )
+    return exploded.fillna({"position": 0})
+
+
+def _one_row_each(rows: DataFrame, carried: Column, items: str, item: str) -> DataFrame:
+    """Like ``_exploded``, with ``row`` left null after the first position of each list."""
+    first = F.when(F.col("position") == 0, F.col("row"))
+    return _exploded(rows, carried, items, item).withColumn("row", first)
 
 
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
