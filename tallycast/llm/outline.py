@@ -30,9 +30,9 @@ _ENDS = {
     "li": {"li"},
     "dt": {"dt", "dd"},
     "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
+    "td": {"li", "td", "th"},
+    "th": {"li", "td", "th"},
+    "tr": {"li", "td", "th", "tr"},
 }
 
 # Words in a class, id or role that mark an element as something other than the article.
