@@ -41,13 +41,13 @@ class ModelRegistry:
             model.save(target)
 
     def has(self, version: int) -> bool:
-        return bool(self._version_folder(version).finished_writes())
+        return bool(self._version_folder(version).live_writes())
 
     def load(self, version: int | None = None) -> BoostedModel:
         """Loads a version from its files; by default the live one."""
         version = self.live_version() if version is None else version
         self._require(version)
-        return BoostedModel.load(self._version_folder(version).finished_writes()[-1])
+        return BoostedModel.load(self._version_folder(version).live_writes()[-1])
 
     def promote(self, version: int) -> None:
         """Makes scoring jobs load ``version``. Promoting an older version is a rollback."""
@@ -57,7 +57,7 @@ class ModelRegistry:
 
     def live_version(self) -> int:
         """The version promoted last, or 1 before any promotion."""
-        promotions = self._promotions.finished_writes()
+        promotions = self._promotions.live_writes()
         return promotions[-1].read_json(_PROMOTION)["version"] if promotions else 1
 
     def register(

@@ -2,13 +2,13 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_DONE = "_DONE"
+_COMMITS = "_commits"
 
 
 class Folder:
@@ -17,6 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._known_commit = 0
 
     @property
     def name(self) -> str:
@@ -88,21 +89,41 @@ class Folder:
             raise OSError(f"Could not create {self.path}/{name}")
 
     @contextmanager
-    def new_write(self, kind: str) -> Iterator["Folder"]:
-        """Yields the next numbered subfolder to write to, and marks it done afterwards.
+    def new_write(self, kind: str, keeping: Sequence["Folder"] = ()) -> Iterator["Folder"]:
+        """Yields a new subfolder to write to, which then supersedes all writes but ``keeping``.
 
-        Nothing is changed in place, so a write that stops midway is simply never seen, and a
-        reader keeps a consistent view while a writer is at work. There may be one writer at a time.
+        Nothing is changed in place. A write counts once a numbered commit record names it, so one
+        that stops midway is never seen, and a reader keeps a consistent view while a writer is at
+        work. There may be one writer at a time.
         """
-        numbers = [Folder(self.spark, path).write_number for path in self.glob("[0-9]*-*")]
-        name = f"{max(numbers, default=0) + 1:08d}-{kind}"
-        yield self.child(name)
-        self._fs.create(self._hadoop_path(name, _DONE), False).close()
+        number = self._last_commit() + 1
+        target = self.child(f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
+        yield target
+        live = [write.name for write in (*keeping, target)]
+        self.child(_COMMITS).write_json(f"{number}.json", {"live": live})
+
+    def live_writes(self) -> list["Folder"]:
+        """The completed writes that are not superseded, oldest first. No folder is listed."""
+        number = self._last_commit()
+        return self._live_after(number) if number else []
 
     def finished_writes(self) -> list["Folder"]:
-        """The subfolders that ``new_write`` has completed, oldest first."""
-        markers = self.glob(f"[0-9]*-*/{_DONE}")
-        return [self.child(marker.split("/")[-2]) for marker in markers]
+        """Every write that was ever completed, oldest first."""
+        return [self._live_after(number + 1)[-1] for number in range(self._last_commit())]
+
+    def _live_after(self, commit: int) -> list["Folder"]:
+        return list(map(self.child, self.read_json(f"{_COMMITS}/{commit}.json")["live"]))
+
+    def _last_commit(self) -> int:
+        """Commits are numbered without holes, so doubling and halving a step finds the last."""
+        last, step = self._known_commit, 1
+        while step:
+            if self.has(f"{_COMMITS}/{last + step}.json"):
+                last, step = last + step, 2 * step
+            else:
+                step //= 2
+        self._known_commit = last
+        return last
 
     @property
     def write_number(self) -> int:

@@ -100,7 +100,7 @@ class KeyedTable:
 
         A table whose rows never change can skip the ``reconcile`` step, if repeats do no harm.
         """
-        if not self._live_writes():
+        if not self.folder.live_writes():
             return self._read(None)
         day = self.spec.event_time
         months = rows.groupBy(F.trunc(day, "month")).agg(F.min(day), F.max(day)).collect()
@@ -122,7 +122,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Like ``upsert``, for rows with distinct keys: a first load need not look for repeats."""
-        if self._live_writes():
+        if self.folder.live_writes():
             return self.upsert(rows)
         self.replace(rows)
         return self.read()
@@ -133,13 +133,13 @@ class KeyedTable:
         Returns the upserted rows as written, so that callers need not compute them again.
         """
         batch = self._conform(rows).withColumn(_DELETED, F.lit(False))
-        writes = self._live_writes()
+        writes = self.folder.live_writes()
         if not writes:
             self.replace(self._newest(batch.withColumn(_ORDER, F.lit(0))))
             return self.read()
         if deleted is not None:
             batch = batch.unionByName(self._deletions(deleted), allowMissingColumns=True)
-        with self.folder.new_write(_BATCH) as target:
+        with self.folder.new_write(_BATCH, keeping=writes) as target:
             deletions_first = F.expr(f"{2 * target.write_number} - int({_DELETED})")
             batch.withColumn(_ORDER, deletions_first).write.parquet(target.path)
         if len(writes) >= self.spec.compact_after:
@@ -148,24 +148,21 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Folds the batches into a new base, after which a read is a plain scan again."""
-        if len(self._live_writes()) > 1:
+        if len(self.folder.live_writes()) > 1:
             self.replace(self.read())
 
     def superseded_paths(self) -> list[str]:
         """Folders that new reads no longer use. They are left to the store's retention policy."""
-        writes = self.folder.finished_writes()
-        live = _live(writes)
-        return [write.path for write in writes if write not in live]
-
-    def _live_writes(self) -> list[Folder]:
-        return _live(self.folder.finished_writes())
+        finished = self.folder.finished_writes()
+        live = {write.path for write in self.folder.live_writes()}
+        return [write.path for write in finished if write.path not in live]
 
     def _fold(self, base: Folder, batches: list[Folder]) -> None:
         """Merges the batches into one, so that a trickle of changes never rewrites a huge base."""
         if sum(batch.size() for batch in batches) >= _REWRITE_SHARE * base.size():
             self.compact()
             return
-        with self.folder.new_write(_MERGED) as target:
+        with self.folder.new_write(_MERGED, keeping=[base]) as target:
             self._last_versions(self._scan_batches(batches)).write.parquet(target.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -193,7 +190,7 @@ class KeyedTable:
     ) -> DataFrame:
         if spans and not self.spec.event_time:
             raise SchemaError(f"Table {self.spec.name} has no event time to read by")
-        writes = self._live_writes()
+        writes = self.folder.live_writes()
         if not writes:
             return small_frame(self.folder.spark, [], self.spec.columns)
 
@@ -216,12 +213,14 @@ class KeyedTable:
         return self._reconcile(rows, batches) if reconcile else rows.union(_not_deleted(batches))
 
     def _reconcile(self, base: DataFrame, batches: DataFrame) -> DataFrame:
+        """Only base rows whose key occurs in a batch can lose it, so only those compete."""
+        key = list(self.spec.key)
+        changed_keys, contenders = batches.select(*key), batches
         if self.spec.sequence:
-            contenders = base.withColumns({_DELETED: F.lit(False), _ORDER: F.lit(0)})
-            return self._newest(contenders.unionByName(batches))
-        changed_keys = batches.select(*self.spec.key)
-        untouched = base.join(changed_keys, list(self.spec.key), "left_anti")
-        return self._newest(batches).unionByName(untouched)
+            challenged = pick(base.join(changed_keys, key, "left_semi"), base.columns)
+            oldest = challenged.withColumns({_DELETED: F.lit(False), _ORDER: F.lit(0)})
+            contenders = oldest.unionByName(batches)
+        return self._newest(contenders).unionByName(base.join(changed_keys, key, "left_anti"))
 
     def _last_versions(self, versions: DataFrame) -> DataFrame:
         order = [self.spec.sequence, _ORDER] if self.spec.sequence else [_ORDER]
@@ -238,14 +237,3 @@ def _not_deleted(versions: DataFrame) -> DataFrame:
 def _within(column: str, spans: list[_Span]) -> str:
     ranges = (f"{column} BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in spans)
     return " OR ".join(ranges) or "false"
-
-
-def _from_last(kind: str, writes: list[Folder]) -> list[Folder]:
-    start = max((i for i, write in enumerate(writes) if write.name.endswith(kind)), default=0)
-    return writes[start:]
-
-
-def _live(writes: list[Folder]) -> list[Folder]:
-    """The newest base, followed by the batches that are not yet folded into anything."""
-    since_base = _from_last(_BASE, writes)
-    return since_base[:1] + _from_last(_MERGED, since_base[1:])

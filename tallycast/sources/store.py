@@ -87,7 +87,7 @@ class Store:
 
     def read_indicator_cache(self) -> DataFrame:
         """The cache as it was written: it has no column for a label without values."""
-        writes = self._cache.finished_writes()
+        writes = self._cache.live_writes()
         if not writes:
             raise NotFoundError(f"There is no indicator cache in {self.root.path}")
         schema = writes[-1].read_json(_CACHE_SCHEMA)["columns"]

@@ -16,6 +16,12 @@ from tallycast.streaming.runner import start
 
 MAX_DISTANCE = timedelta(days=7)
 
+# The most that one task pairs of a single shelter day, and how many days can be cut up for that.
+_PREDICTIONS_PER_TILE = 100
+_REPORTS_PER_TILE = 100_000
+_MAX_CROWDED_DAYS = 10_000
+_JOIN_KEY = [*SHELTER_DAY, "bucket"]
+
 MATCHES = TableSpec(
     name="matched_actuals",
     description="Each prediction with every report on its day that arrived within a week of it.",
@@ -44,6 +50,33 @@ def _time_bucket(moment: Column) -> Column:
     return F.floor(F.unix_date(moment.cast("date")) / (2 * MAX_DISTANCE.days))
 
 
+def _in_tiles(predictions: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Adds a ``row`` and a ``column``, such that each pair of a join key meets in exactly one tile.
+
+    Keys beyond the most crowded ones, whose number bounds the broadcast, are a single tile.
+    """
+    both = predictions.unionByName(reports, allowMissingColumns=True)
+    grids = both.groupBy(*_JOIN_KEY).agg(
+        F.ceil(F.count("prediction_id") / _PREDICTIONS_PER_TILE).alias("rows"),
+        F.ceil(F.count("report_id") / _REPORTS_PER_TILE).alias("columns"),
+    )
+    tiles = F.col("rows") * F.col("columns")
+    crowded = grids.where(tiles > 1).orderBy(tiles.desc(), *_JOIN_KEY).limit(_MAX_CROWDED_DAYS)
+
+    def deal(events: DataFrame, event_id: str, own: str, other: str) -> DataFrame:
+        sized = events.join(F.broadcast(crowded), _JOIN_KEY, "left").fillna(1, ["rows", "columns"])
+        return sized.select(
+            *events.columns,
+            F.pmod(F.xxhash64(event_id), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+        )
+
+    return (
+        deal(predictions, "prediction_id", "row", "column"),
+        deal(reports, "report_id", "column", "row"),
+    )
+
+
 def match(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     """The rows of ``MATCHES`` for distinct predictions and reports.
 
@@ -53,10 +86,12 @@ def match(predictions: DataFrame, reports: DataFrame) -> DataFrame:
     earliest = F.col("written_at") - F.lit(MAX_DISTANCE)
     latest = F.col("written_at") + F.lit(MAX_DISTANCE)
     reach = F.explode(F.array(_time_bucket(earliest), _time_bucket(latest)))
-    bucketed_reports = reports.withColumn("bucket", _time_bucket(F.col("received_at")))
+    tiled_predictions, tiled_reports = _in_tiles(
+        predictions.withColumn("bucket", reach),
+        reports.withColumn("bucket", _time_bucket(F.col("received_at"))),
+    )
     return (
-        predictions.withColumn("bucket", reach)
-        .join(bucketed_reports, [*SHELTER_DAY, "bucket"])
+        tiled_predictions.join(tiled_reports, [*_JOIN_KEY, "row", "column"])
         .where(F.col("received_at").between(earliest, latest))
         .select(*MATCHES.key, *SHELTER_DAY, "predicted", "actual")
         .withColumn("error", F.col("predicted") - F.col("actual"))
@@ -69,7 +104,7 @@ def follow_matches(
     """Keeps ``MATCHES``. A pair is written by the batch that brings the later of its two rows.
 
     A partner may arrive at any time, so a stream-stream join could never evict its state. Both
-    sides are kept in ledgers instead, where adaptive execution can also split a hot shelter day.
+    sides are kept in ledgers instead, where a crowded shelter day can also be split.
     """
     table = store.ensure_table(MATCHES)
     predicted, reported = store.ensure_table(_PREDICTION_LEDGER), store.ensure_table(_REPORT_LEDGER)

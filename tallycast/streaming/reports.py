@@ -73,12 +73,10 @@ def follow_spells(store: Store, reports: DataFrame, interval: str | None = None)
     table, ledger = store.ensure_table(SPELLS), store.ensure_table(_SPELL_LEDGER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read()
-        applied = stored.where(F.col(BATCH) == batch_id)
-        fresh = admit(ledger, batch, batch_id)
-        arrivals = _daily_arrivals(fresh).join(applied, SHELTER, "left_anti")
-        touched = arrivals.select(SHELTER).distinct()
-        reopened = materialize(stored.join(touched, SHELTER, "left_semi"))
+        arrivals = materialize(_daily_arrivals(admit(ledger, batch, batch_id)))
+        stored = materialize(table.read(among=arrivals.select(SHELTER)))
+        applied = stored.where(F.col(BATCH) == batch_id).select(SHELTER)
+        arrivals, reopened = (rows.join(applied, SHELTER, "anti") for rows in (arrivals, stored))
         spells = _merge_spells(arrivals.unionByName(reopened.drop(BATCH)))
         table.upsert(spells.withColumn(BATCH, F.lit(batch_id)), deleted=reopened)
 

@@ -17,12 +17,12 @@ FEW_TREES = BoostingSettings(n_trees=3)
 
 @contextmanager
 def stopped_while_writing(table: str) -> Iterator[None]:
-    """Expects the enclosed job to die with files written for ``table`` but not yet marked done."""
+    """Expects the enclosed job to die with files written for ``table`` but not yet committed."""
     new_write = Folder.new_write
 
     @contextmanager
-    def interrupted(folder: Folder, kind: str) -> Iterator[Folder]:
-        with new_write(folder, kind) as target:
+    def interrupted(folder: Folder, kind: str, **options) -> Iterator[Folder]:
+        with new_write(folder, kind, **options) as target:
             yield target
             if f"/{table}/" in target.path:
                 raise RuntimeError("simulated stop")

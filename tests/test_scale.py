@@ -12,7 +12,8 @@ from tallycast.functions.dates import wall_time
 from tallycast.operators.lookup import lookup
 from tallycast.queries.catalog import QUERIES
 from tallycast.reports.census_quality import revisions
-from tallycast.runtime import checkpoint
+from tallycast.runtime import checkpoint, materialize
+from tallycast.sources.keyed_table import TableSpec
 from tallycast.streaming.matching import match
 from tests.compare import assert_matches_sql
 
@@ -54,6 +55,17 @@ def test_features_reduce_reports_before_the_shuffle_and_use_one_window(spark, sm
     assert "received_at" not in detailed
 
 
+def test_only_base_rows_that_a_batch_names_are_aggregated(spark, store):
+    spec = TableSpec("counts", "Test counts.", "id bigint, n bigint", ("id",), sequence="n")
+    table = store.ensure_table(spec)
+    for size in (1_000, 2):
+        table.load(spark.range(size).withColumn("n", F.lit(size)))
+    plan = table.read()._jdf.queryExecution().optimizedPlan()
+    competing, untouched = (plan.children().apply(side).toString() for side in range(2))
+    assert re.search("Aggregate.*Join LeftSemi", competing, re.DOTALL)
+    assert "Join LeftAnti" in untouched and "Aggregate" not in untouched
+
+
 @pytest.mark.parametrize("name", ["worst_predictions", "head_rows"])
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, small_dir)))
@@ -98,6 +110,18 @@ class TestWithoutBroadcasts:
         assert len(pairs.toArrow()) == 50_000
         assert "skew=true" in plan_of(pairs)
 
+    def test_a_shelter_day_that_is_crowded_on_both_sides_is_paired_by_many_tasks(self, spark):
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1g")
+        day, moment = F.lit(date(2025, 3, 1)), wall_time(datetime(2025, 3, 2))
+        events = materialize(spark.range(3_000).select("id", F.lit(1), day, F.lit(7), moment))
+        pairs = match(
+            events.toDF("prediction_id", *SHELTER_DAY, "predicted", "written_at"),
+            events.toDF("report_id", *SHELTER_DAY, "actual", "received_at"),
+        )
+        by_task = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        sizes = [row["count"] for row in by_task.collect()]
+        assert sum(sizes) == 3_000**2 and max(sizes) < sum(sizes) / 3
+
     def test_splitting_the_features_takes_no_further_shuffle(self, spark, small_dir, plan_of):
         plans = (plan_of(QUERIES[n](spark, small_dir)) for n in ("build_features", "split_ordered"))
         assert len({plan.count("Exchange") for plan in plans}) == 1

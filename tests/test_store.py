@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from tallycast.columns import INDICATORS, MODEL_LABELS
 from tallycast.errors import NotFoundError, SchemaError
 from tallycast.plans.backfill import cache_indicators
 from tallycast.runtime import small_frame
+from tallycast.sources.files import Folder
 from tallycast.sources.forecasts import FORECAST_SCHEMA
 from tallycast.sources.keyed_table import TableSpec
 from tallycast.sources.store import Store
@@ -91,6 +93,19 @@ def test_small_batches_are_merged_without_rewriting_a_large_base(spark, store, b
     assert table.read().count() == 50_000 - 2
 
 
+def test_finding_the_live_writes_does_not_visit_the_superseded_ones(spark, tmp_path):
+    writer = Folder(spark, tmp_path)
+    for _ in range(100):
+        with writer.new_write("base") as last:
+            pass
+    with (
+        patch.object(Folder, "glob", side_effect=AssertionError),
+        patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as probes,
+    ):
+        assert [write.path for write in Folder(spark, tmp_path).live_writes()] == [last.path]
+    assert probes.call_count < 25
+
+
 def test_a_slice_opens_only_the_months_it_needs(store, batch):
     table = store.ensure_table(SPEC)
     table.replace(batch(*((1, day, 1) for day in DAYS)))
