@@ -3,7 +3,7 @@
 Forecasts arrive here with numeric values; ``sources.forecasts`` parses the raw ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +21,12 @@ from tallycast.columns import (
     PUBLISHED,
     SHELTER_DAY,
 )
-from tallycast.functions.labels import column_names
+from tallycast.functions.labels import column_names, quoted
 from tallycast.functions.numbers import finite_or_null
 from tallycast.operators.lookup import lookup
+from tallycast.operators.schema import pick
 
+_TOTALS = {"sum": "double", "count": "bigint"}
 _LAST_DAY_OF_YEAR = 366
 _DAYS_PER_BLOCK = 16
 
@@ -47,6 +49,30 @@ def yearly_means(forecasts: DataFrame, labels: Sequence[str] = MODEL_LABELS) ->
     )
 
 
+def total_columns(indicators: Iterable[str]) -> dict[str, str]:
+    """The names and types of the columns that ``yearly_totals`` has for these indicators."""
+    return {f"{name}_{part}": kind for name in indicators for part, kind in _TOTALS.items()}
+
+
+def yearly_totals(forecasts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Each label's sum and count for each city and year. Unlike means, these can be added to."""
+    totals = [
+        F.call_function(part, _value_of(label)).alias(f"{name}_{part}")
+        for label, name in column_names(labels).items()
+        for part in _TOTALS
+    ]
+    wanted = forecasts.where(F.col(FORECAST_LABEL).isin(*labels))
+    return wanted.groupBy(CITY, F.col(FORECAST_YEAR).alias(JOIN_YEAR)).agg(*totals)
+
+
+def means_of_totals(totals: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """Turns ``yearly_totals`` into what ``yearly_means`` gives for the same forecasts."""
+    sums, counts = ([F.col(quoted(f"{name}_{part}")) for name in indicators] for part in _TOTALS)
+    means = dict(zip(indicators, map(F.try_divide, sums, counts), strict=True))
+    wide = totals.withColumns(means | {"n_forecasts": sum(counts)}).where("n_forecasts > 0")
+    return pick(wide, [CITY, JOIN_YEAR, *indicators, "n_forecasts"])
+
+
 def without_empty_columns(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Drops the columns, other than ``keep``, that hold no value at all. Runs one Spark job."""
     candidates = [name for name in wide.columns if name not in keep]

@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import CITY, FEED_POSITION, FORECAST_LABEL, JOIN_YEAR, SCORE, SHELTER_DAY
+from tallycast.columns import FEED_POSITION, FORECAST_LABEL, SCORE, SHELTER_DAY
 from tallycast.errors import DataQualityError
 from tallycast.functions.labels import column_names
 from tallycast.operators.features import LagRule, build_features, row_lags
-from tallycast.operators.indicators import without_empty_columns, yearly_means
+from tallycast.operators.indicators import yearly_totals
 from tallycast.runtime import materialize, run_concurrently
 from tallycast.series import IndicatorChoice
 from tallycast.sources import export, forecasts
-from tallycast.sources.catalog import OBSERVATIONS, PREDICTIONS, feature_table
+from tallycast.sources.catalog import BATCH, OBSERVATIONS, PREDICTIONS, feature_table
 from tallycast.sources.export import Site
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.store import Store
@@ -70,10 +70,10 @@ def choose_indicators(store: Store, raw: DataFrame, labels: Sequence[str]) -> No
 
 def cache_indicators(store: Store, raw: DataFrame) -> DataFrame:
     """Replaces the cache with the yearly means of ``raw``; returns the model's indicators."""
-    means = yearly_means(forecasts.usable_forecasts(raw), store.indicator_choice().requested)
-    wide = materialize(means.drop("n_forecasts"))
-    store.write_indicator_cache(without_empty_columns(wide, keep=(CITY, JOIN_YEAR)))
-    return store.indicators()
+    totals = yearly_totals(forecasts.usable_forecasts(raw), store.indicator_choice().requested)
+    store.indicator_cache().replace(totals.withColumn(BATCH, F.lit(None)))
+    store.publish_indicator_cache()
+    return store.published_indicators()
 
 
 def prepare_observations(store: Store, lines: DataFrame, strict: bool = False) -> DataFrame:

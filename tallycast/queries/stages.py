@@ -116,7 +116,7 @@ def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_cache_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators as the daily job sees them, after the CSV cache is written and read again."""
+    """The model's indicators after the cache has been written as CSV and read again."""
     return backfill.cache_indicators(Store.temporary(spark), Dataset(spark, data_dir).forecasts())
 
 

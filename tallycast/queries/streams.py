@@ -7,11 +7,10 @@ from tallycast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from tallycast.queries.dataset import Dataset
 from tallycast.runtime import run_concurrently
 from tallycast.series import LAG_1, LAG_7
-from tallycast.sources.catalog import FEATURES, PREDICTIONS
+from tallycast.sources.catalog import BATCH, FEATURES, PREDICTIONS
 from tallycast.sources.landing import land_deliveries, land_in_arrival_order
 from tallycast.sources.store import Store
 from tallycast.streaming import feed, forecasts, matching, predictions, reports
-from tallycast.streaming.ledger import BATCH
 from tallycast.streaming.runner import read_files
 
 DELIVERIES = 3
@@ -77,7 +76,7 @@ def stream_indicator_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly indicator means, kept from a stream of all published forecasts."""
     store, stream = Store.temporary(spark), _replay(Dataset(spark, data_dir).forecasts())
     forecasts.follow_forecasts(store, stream).awaitTermination()
-    return store.table(forecasts.INDICATOR_MEANS).read()
+    return store.indicator_means()
 
 
 def stream_latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

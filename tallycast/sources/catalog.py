@@ -2,12 +2,18 @@
 
 from collections.abc import Iterable
 
-from tallycast.columns import CHILDREN, CITY, COUNTS, DAY, PREDICTED, SCORE, SHELTER
+from tallycast.columns import CHILDREN, CITY, COUNTS, DAY, JOIN_YEAR, PREDICTED, SCORE, SHELTER
 from tallycast.functions.dates import CALENDAR_FIELDS
-from tallycast.functions.labels import quoted
+from tallycast.functions.labels import column_names, quoted
+from tallycast.operators.indicators import total_columns
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 from tallycast.sources.keyed_table import TableSpec
 
+INDICATOR_CACHE = "indicator_cache"
+
+# The micro-batch of a stream that wrote a row.
+BATCH = "batch_id"
+
 
 def typed(names: Iterable[str], data_type: str) -> str:
     """DDL for several columns of one type."""
@@ -25,6 +31,18 @@ OBSERVATIONS = TableSpec(
 )
 
 
+def indicator_cache(labels: Iterable[str]) -> TableSpec:
+    """The table from which jobs take the yearly indicators with these labels."""
+    totals = total_columns(column_names(labels).values())
+    columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in totals.items())
+    return TableSpec(
+        name=INDICATOR_CACHE,
+        description="The sums and counts behind each city's yearly means, and their last batch.",
+        columns=f"{CITY} bigint, {JOIN_YEAR} int, {columns}, {BATCH} bigint",
+        key=(CITY, JOIN_YEAR),
+    )
+
+
 def feature_table(spec: SeriesSpec, version: int = 1) -> TableSpec:
     """The feature table of shelter series with the indicators and lags of ``spec``."""
     return TableSpec(

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallycast.columns import CITY, JOIN_YEAR
 from tallycast.errors import NotFoundError, SchemaError
+from tallycast.functions.labels import column_names
+from tallycast.operators.indicators import means_of_totals, without_empty_columns
 from tallycast.runtime import scratch_path
 from tallycast.series import IndicatorChoice, SeriesSpec
-from tallycast.sources.catalog import FEATURES
+from tallycast.sources.catalog import FEATURES, INDICATOR_CACHE, indicator_cache
 from tallycast.sources.csv_files import write_csv
 from tallycast.sources.files import Folder
 from tallycast.sources.keyed_table import KeyedTable, TableSpec
@@ -70,7 +72,8 @@ class Store:
     def choose_indicators(self, choice: IndicatorChoice) -> None:
         """Sets the store's labels. They decide the feature columns, so they cannot change later."""
         current = self.indicator_choice()
-        if not (self.root.has(_INDICATOR_CHOICE) or self.root.child("tables").has(FEATURES.name)):
+        decided = (_INDICATOR_CHOICE, f"tables/{FEATURES.name}", f"tables/{INDICATOR_CACHE}")
+        if not any(map(self.root.has, decided)):
             self.root.write_json(_INDICATOR_CHOICE, asdict(choice))
         elif choice.series() != current.series():
             raise SchemaError(f"The store uses the indicators {current.used}, not {choice.used}")
@@ -79,22 +82,37 @@ class Store:
         """The column roles in this store's tables."""
         return self.indicator_choice().series()
 
-    def write_indicator_cache(self, wide: DataFrame) -> None:
-        """Replaces the cache, a headed CSV that people can open too. Readers switch in one step."""
+    def indicator_cache(self) -> KeyedTable:
+        """The totals behind the yearly indicators, which loads replace and streams add to."""
+        return self.ensure_table(indicator_cache(self.indicator_choice().requested))
+
+    def indicator_means(self) -> DataFrame:
+        """The model's indicators and ``n_forecasts``, for each city and year that has any."""
+        return means_of_totals(self.table(INDICATOR_CACHE).read(), self.series().indicators)
+
+    def indicators(self) -> DataFrame:
+        """The model's indicators, for each cached city and year that has any of them."""
+        return self.indicator_means().drop("n_forecasts")
+
+    def publish_indicator_cache(self) -> None:
+        """Replaces the cache's copy as headed CSV, which people can open too, in one step."""
+        names = list(column_names(self.indicator_choice().requested).values())
+        means = means_of_totals(self.table(INDICATOR_CACHE).read(), names).drop("n_forecasts")
+        wide = without_empty_columns(means, keep=(CITY, JOIN_YEAR))
         with self._cache.new_write("csv") as target:
             write_csv(wide, target.path)
             target.write_json(_CACHE_SCHEMA, {"columns": wide.schema.toDDL()})
 
     def read_indicator_cache(self) -> DataFrame:
-        """The cache as it was written: it has no column for a label without values."""
+        """The CSV as it was last published: it has no column for a label without values."""
         writes = self._cache.live_writes()
         if not writes:
             raise NotFoundError(f"There is no indicator cache in {self.root.path}")
         schema = writes[-1].read_json(_CACHE_SCHEMA)["columns"]
         return self.spark.read.csv(writes[-1].path, schema, header=True, mode="FAILFAST")
 
-    def indicators(self) -> DataFrame:
-        """The model's indicators, for each cached city and year that has any of them."""
+    def published_indicators(self) -> DataFrame:
+        """Like ``indicators``, read back from the CSV."""
         cache, names = self.read_indicator_cache(), list(self.series().indicators)
         absent = {name: F.lit(None).cast("double") for name in names if name not in cache.columns}
         wide = cache.withColumns(absent).select(CITY, JOIN_YEAR, *names)

@@ -1,44 +1,38 @@
 """Keeps the indicator cache current as economic forecasts are published."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallycast.columns import CITY, JOIN_YEAR
-from tallycast.operators.indicators import yearly_means
-from tallycast.sources.catalog import typed
+from tallycast.functions.labels import quoted
+from tallycast.operators.indicators import yearly_totals
+from tallycast.runtime import materialize
+from tallycast.sources.catalog import BATCH, INDICATOR_CACHE
 from tallycast.sources.forecasts import usable_forecasts
-from tallycast.sources.keyed_table import TableSpec
 from tallycast.sources.store import Store
 from tallycast.streaming.runner import start
 
-INDICATOR_MEANS = "indicator_means"
-
-
-def _means_table(indicators: Sequence[str]) -> TableSpec:
-    means = typed(indicators, "double")
-    return TableSpec(
-        name=INDICATOR_MEANS,
-        description="The mean of all forecasts streamed so far, per city, year and indicator.",
-        columns=f"{CITY} bigint, {JOIN_YEAR} int, {means}, n_forecasts bigint",
-        key=(CITY, JOIN_YEAR),
-    )
-
 
 def follow_forecasts(
     store: Store, forecasts: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Updates the means that each batch touches, and republishes the cache that daily jobs read.
+    """Adds each batch to the cached sums and counts, and writes only the rows that it touches.
 
-    The state is a sum and a count per city, year and indicator. The cache then reflects this stream
-    alone, so its source has to hold the earlier forecasts too.
+    The stream goes on from whatever the cache holds, so its source should have only the forecasts
+    that no load has brought. Rows carry the batch that last wrote them, which keeps a replay from
+    adding twice.
     """
-    means = store.ensure_table(_means_table(store.series().indicators))
-    running = yearly_means(usable_forecasts(forecasts), store.indicator_choice().used)
-
-    def publish(changed: DataFrame, _batch_id: int) -> None:
-        means.load(changed)
-        store.write_indicator_cache(means.read())
-
-    return start(store, INDICATOR_MEANS, running, publish, interval)
+    cache, labels = store.indicator_cache(), store.indicator_choice().requested
+    key = list(cache.spec.key)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        added = materialize(yearly_totals(batch, labels)).alias("added")
+        stored = cache.read(among=added.select(*key)).alias("stored")
+        totals = (
+            sum(F.zeroifnull(f"{side}.{quoted(name)}") for side in ("added", "stored")).alias(name)
+            for name in added.drop(*key).columns
+        )
+        pending = added.join(stored, key, "left").where(~F.col(BATCH).eqNullSafe(batch_id))
+        cache.load(pending.select(*key, *totals, F.lit(batch_id).alias(BATCH)))
+
+    return start(store, INDICATOR_CACHE, usable_forecasts(forecasts), apply, interval)

@@ -8,10 +8,9 @@ reads only the days that it touches, and its copies are merged before the shuffl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.sources.catalog import BATCH
 from tallycast.sources.keyed_table import KeyedTable, TableSpec
 
-BATCH = "batch_id"
-
 
 def ledger_spec(name: str, columns: str, event_id: str, day: str) -> TableSpec:
     """The table for events with these ``columns``. Events that share an id must be copies."""

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallycast.columns import CHILDREN, DAY, PREDICTED, SHELTER, SHELTER_DAY
 from tallycast.operators.features import all_present
 from tallycast.runtime import run_concurrently
+from tallycast.sources.catalog import BATCH
 from tallycast.sources.keyed_table import TableSpec
 from tallycast.sources.store import Store
-from tallycast.streaming.ledger import BATCH, admit, ledger_spec
+from tallycast.streaming.ledger import admit, ledger_spec
 from tallycast.streaming.runner import start
 
 MAX_DISTANCE = timedelta(days=7)

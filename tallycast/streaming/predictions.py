@@ -8,10 +8,10 @@ from tallycast.columns import CHILDREN, DAY, PREDICTED, SHELTER, SHELTER_DAY
 from tallycast.functions.dates import format_day, format_seconds
 from tallycast.operators.latest import latest_per_key
 from tallycast.reports.accuracy import ERROR, with_errors
-from tallycast.sources.catalog import typed
+from tallycast.sources.catalog import BATCH, typed
 from tallycast.sources.keyed_table import TableSpec
 from tallycast.sources.store import Store
-from tallycast.streaming.ledger import BATCH, admit, ledger_spec
+from tallycast.streaming.ledger import admit, ledger_spec
 from tallycast.streaming.runner import start
 
 HEADLINES = TableSpec(

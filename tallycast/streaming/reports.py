@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallycast.columns import DAY, SHELTER, SHELTER_DAY
 from tallycast.operators.latest import latest_per_key
 from tallycast.runtime import materialize
-from tallycast.sources.catalog import OBSERVATION_DDL
+from tallycast.sources.catalog import BATCH, OBSERVATION_DDL
 from tallycast.sources.keyed_table import TableSpec
 from tallycast.sources.logs import has_shelter_day
 from tallycast.sources.store import Store
-from tallycast.streaming.ledger import BATCH, admit, ledger_spec
+from tallycast.streaming.ledger import admit, ledger_spec
 from tallycast.streaming.runner import start
 
 REPORT_SOURCE = "census_reports"

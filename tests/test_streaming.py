@@ -7,18 +7,20 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tallycast.columns import SHELTER_DAY
+from tallycast.columns import MODEL_LABELS, SHELTER_DAY
+from tallycast.operators.indicators import yearly_means
+from tallycast.plans.corrections import apply_corrections
 from tallycast.plans.daily import FEED_SOURCE
 from tallycast.plans.scoring import predict
-from tallycast.runtime import materialize, run_concurrently
+from tallycast.runtime import materialize, run_concurrently, small_frame
+from tallycast.sources.catalog import BATCH
 from tallycast.sources.feed import ANSWER_SCHEMA, feed_faults, parse_answers
-from tallycast.sources.forecasts import FORECAST_SCHEMA
+from tallycast.sources.forecasts import FORECAST_SCHEMA, usable_forecasts
 from tallycast.sources.logs import PREDICTION_LOG_SCHEMA, REPORT_SCHEMA, has_shelter_day
 from tallycast.streaming import feed, forecasts, matching, predictions, reports
-from tallycast.streaming.ledger import BATCH
 from tallycast.streaming.runner import await_all, read_files, start
 from tests import awkward
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, expected_records, rows_of
 from tests.helpers import FEW_TREES, stopped_after_the_batch, stopped_while_writing
 
 _SCHEMAS = {
@@ -113,10 +115,26 @@ def test_a_late_report_exactly_48_hours_from_two_spells_joins_them(store, source
 def test_indicator_means(data, store, source):
     stops = ["indicator_cache"]
     run_with_stops(store, forecasts.follow_forecasts, [source("economic_forecasts")], stops)
-    assert_matches_sql(store.read_indicator_cache(), data.data_dir, "stream_indicator_means")
+    assert_matches_sql(store.indicator_means(), data.data_dir, "stream_indicator_means")
     assert_matches_sql(store.indicators(), data.data_dir, "prepare_indicators")
 
 
+def test_one_streamed_forecast_changes_one_row_of_a_loaded_cache(spark, data, source):
+    store, arrivals = data.store_with_history(), source("economic_forecasts")
+    forecast = (2, 2025, MODEL_LABELS[0], "123", None)
+    arrivals.land([forecast])
+    await_all(forecasts.follow_forecasts(store, arrivals.stream))
+
+    everything = data.forecasts().union(small_frame(spark, [forecast], FORECAST_SCHEMA))
+    expected = yearly_means(usable_forecasts(everything))
+    assert_same_rows(rows_of(store.indicator_means()), rows_of(expected))
+    assert spark.read.parquet(store.indicator_cache().folder.live_writes()[-1].path).count() == 1
+    apply_corrections(store, materialize(data.feed_days()))
+    rebuilt = expected_records(data.data_dir, "stream_daily_update")
+    keys = rows_of(store.table("features").read().select(*SHELTER_DAY))
+    assert_same_rows(keys, [tuple(row[name] for name in SHELTER_DAY) for row in rebuilt])
+
+
 def test_headlines(data, store, source):
     name = predictions.HEADLINES.name
     run_with_stops(store, predictions.follow_headlines, [source("prediction_log")], [name])
