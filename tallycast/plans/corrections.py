@@ -13,7 +13,6 @@ from tallycast.columns import (
     FEED_POSITION,
     JOIN_YEAR,
     PUBLISHED,
-    SHELTER,
     SHELTER_DAY,
 )
 from tallycast.operators.changes import (
@@ -29,7 +28,6 @@ from tallycast.operators.changes import (
 from tallycast.operators.features import build_features, is_complete
 from tallycast.operators.indicators import yearly_means
 from tallycast.plans.backfill import cache_indicators
-from tallycast.plans.lookback import START, history_from
 from tallycast.runtime import materialize
 from tallycast.sources.catalog import FEATURES, OBSERVATIONS, PREDICTIONS
 from tallycast.sources.forecasts import usable_forecasts
@@ -47,8 +45,7 @@ class Revision:
         spec = store.series()
         self._observations = store.table(OBSERVATIONS.name)
         self.is_complete = is_complete(spec)
-        first_days = days.groupBy(SHELTER).agg(F.min(DAY).alias(START))
-        history = history_from(self._observations, first_days)
+        history = self._observations.read_around(days, spec.depth)
         self.rows = materialize(
             affected_rows(history, days, store.indicators(), spec, FEED_POSITION)
         )
@@ -97,16 +94,11 @@ def refresh_indicators(store: Store, forecasts: DataFrame, released_on: date) ->
     touched = yearly_means(release, store.indicator_choice().used)
     refreshed = cache_indicators(store, forecasts)
     indicators = materialize(refreshed.join(touched, city_year, "left_semi"))
-    first_days = (
-        observations.read()
-        .groupBy(SHELTER, CITY, F.year(DAY).alias(JOIN_YEAR))
-        .agg(F.min(DAY).alias(START))
-        .join(indicators, city_year, "left_semi")
-        .groupBy(SHELTER)
-        .agg(F.min(START).alias(START))
-    )
-    history = history_from(observations, materialize(first_days)).drop(*FEED_POSITION)
-    before = features.read().select(*SHELTER_DAY, F.lit(UPDATED).alias(CHANGE))
+    years = [year for (year,) in indicators.select(JOIN_YEAR).distinct().collect()]
+    days = observations.read_years(years).withColumn(JOIN_YEAR, F.year(DAY))
+    touched_days = days.join(indicators, city_year, "left_semi")
+    history = observations.read_around(touched_days, spec.depth).drop(*FEED_POSITION)
+    before = features.read_years(years).select(*SHELTER_DAY, F.lit(UPDATED).alias(CHANGE))
     # Days of untouched years find no indicators here, and so drop out after feeding the lags.
     rewritten = features.upsert(build_features(history, indicators, spec))
     return (

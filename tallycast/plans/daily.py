@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallycast.columns import DAY, FEED_POSITION, SHELTER, SHELTER_DAY
 from tallycast.operators.features import inputs_of_new_days, is_complete
-from tallycast.plans.lookback import START, history_from
 from tallycast.runtime import materialize, run_concurrently
+from tallycast.series import SHELTER_SERIES
 from tallycast.sources.catalog import FEATURES, OBSERVATIONS
 from tallycast.sources.feed import feed_days, feed_faults, parse_answers
 from tallycast.sources.keyed_table import KeyedTable
@@ -121,7 +121,8 @@ def run_daily_update(store: Store, answers: DataFrame, run_date: date) -> DataFr
 
 def missed_days(observations: KeyedTable, days: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The history needed for lags, and the ``days`` that follow their shelter's last stored one."""
-    history = history_from(observations, days.groupBy(SHELTER).agg(F.max(DAY).alias(START)))
+    last_days = days.groupBy(SHELTER).agg(F.max(DAY).alias(DAY))
+    history = observations.read_around(last_days, SHELTER_SERIES.depth)
     last_stored = history.groupBy(SHELTER).agg(F.max(DAY).alias("last_stored"))
     is_new = F.isnull("last_stored") | (F.col(DAY) > F.col("last_stored"))
     return history, days.join(last_stored, SHELTER, "left").where(is_new).drop("last_stored")

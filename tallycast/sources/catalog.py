@@ -28,6 +28,7 @@ OBSERVATIONS = TableSpec(
     columns=f"{OBSERVATION_DDL}, fetch_id bigint, record_no int",
     key=(SHELTER, DAY),
     event_time=DAY,
+    series=SHELTER,
 )
 
 

@@ -5,10 +5,11 @@ read reconciles them with an anti-join. An upsert therefore costs as much as its
 late corrections touch every month of a huge table.
 """
 
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ _BASE = "base"
 _BATCH = "batch"
 _MERGED = "merged"
 _MONTH = "_month"
+_SERIES_MONTHS = "_index/months"
 _ORDER = "_order"
 _DELETED = "_deleted"
 
@@ -43,6 +45,8 @@ class TableSpec:
         event_time: A date column of the key by which the table is partitioned and sliced.
         sequence: A non-null column whose greatest value wins a key. Without one, the last write
             wins.
+        series: An integer column of the key. Each base then lists the months of every series,
+            which ``read_around`` needs.
         compact_after: How many batches may pile up before they are folded together.
     """
 
@@ -52,6 +56,7 @@ class TableSpec:
     key: tuple[str, ...]
     event_time: str | None = None
     sequence: str | None = None
+    series: str | None = None
     version: int = 1
     compact_after: int = 64
 
@@ -107,6 +112,36 @@ class KeyedTable:
         spans = [(first, last) for month, first, last in months if month]
         return self._read(spans, reconcile=reconcile)
 
+    def read_years(self, years: Iterable[int]) -> DataFrame:
+        """The rows whose event time lies in one of the years."""
+        possible = (year for year in years if date.min.year <= year <= date.max.year)
+        return self._read([(date(year, 1, 1), date(year, 12, 31)) for year in possible])
+
+    def read_around(self, days: DataFrame, depth: int) -> DataFrame:
+        """For each series and day in ``days``: at least its month and ``depth`` rows on each side.
+
+        Those rows can lie any distance away. The base's list of months tells where they are, so
+        no other month is opened, and none at all for a series that is new.
+        """
+        series, writes = self.spec.series, self.folder.live_writes()
+        if not writes:
+            return self._read(None)
+        asked = days.groupBy(series).agg(
+            F.collect_set(F.trunc(self.spec.event_time, "month")).alias("asked")
+        )
+        listed = asked.join(self._series_months(writes[0]), series, "left")
+        wanted = materialize(listed.select(series, _months_near(depth).alias("months")))
+        by_month = wanted.select(series, F.explode("months").alias(_MONTH))
+        ranges = by_month.groupBy(_MONTH).agg(F.min(series), F.max(series)).collect()
+        needed = (f"{_MONTH} = DATE '{m}' AND {series} BETWEEN {a} AND {b}" for m, a, b in ranges)
+        base = self._scan_base(writes[0]).where(" OR ".join(needed) or "false")
+        rows = pick(base.join(by_month, [series, _MONTH], "left_semi"), self.schema.names)
+        if len(writes) == 1:
+            return rows
+        batches = self._scan_batches(writes[1:])
+        batches = pick(batches.join(wanted, series, "left_semi"), batches.columns)
+        return self._reconcile(rows, batches)
+
     def replace(self, rows: DataFrame) -> None:
         """Makes ``rows``, which must have distinct keys, the whole content of the table."""
         rows = self._conform(rows)
@@ -114,9 +149,12 @@ class KeyedTable:
             if self.spec.event_time:
                 # Rebalancing splits a large month over many tasks and gives a small one one file.
                 by_month = rows.withColumn(_MONTH, F.trunc(self.spec.event_time, "month"))
-                arranged = by_month.hint("rebalance", _MONTH)
-                arranged = arranged.sortWithinPartitions(_MONTH, self.spec.event_time)
+                # In this order, a file's statistics skip both other weeks and other series.
+                order = _MONTH, F.trunc(self.spec.event_time, "week"), *self.spec.key
+                arranged = by_month.hint("rebalance", _MONTH).sortWithinPartitions(*order)
                 arranged.write.partitionBy(_MONTH).parquet(target.path)
+                if self.spec.series:
+                    self._list_series_months(target)
             else:
                 rows.write.parquet(target.path)
 
@@ -181,6 +219,17 @@ class KeyedTable:
             self._listed_bases = {base.path: base.spark.read.schema(columns).parquet(base.path)}
         return self._listed_bases[base.path]
 
+    def _list_series_months(self, base: Folder) -> None:
+        sizes = self._scan_base(base).groupBy(self.spec.series, _MONTH).count()
+        months = F.collect_list(F.struct(F.col(_MONTH).alias("month"), "count")).alias("stored")
+        listing = sizes.groupBy(self.spec.series).agg(months)
+        listing.write.parquet(base.child(_SERIES_MONTHS).path)
+
+    def _series_months(self, base: Folder) -> DataFrame:
+        stored = StructType.fromDDL("stored array<struct<month: date, count: bigint>>")
+        schema = StructType([self.schema[self.spec.series], *stored])
+        return base.spark.read.schema(schema).parquet(base.child(_SERIES_MONTHS).path)
+
     def _scan_batches(self, batches: list[Folder]) -> DataFrame:
         columns = f"{self.spec.columns}, {_DELETED} boolean, {_ORDER} int"
         return self.folder.spark.read.schema(columns).parquet(*(batch.path for batch in batches))
@@ -234,6 +283,13 @@ def _not_deleted(versions: DataFrame) -> DataFrame:
     return versions.where(f"NOT {_DELETED}").drop(_DELETED, _ORDER)
 
 
+def _months_near(depth: int) -> Column:
+    """The ``stored`` months with fewer than ``depth`` rows between them and an ``asked`` month."""
+    between = "s.month > least(own, other) AND s.month < greatest(own, other)"
+    rows_between = f"aggregate(stored, 0L, (total, s) -> total + if({between}, s.count, 0))"
+    return F.expr(f"filter(stored.month, own -> exists(asked, other -> {rows_between} < {depth}))")
+
+
 def _within(column: str, spans: list[_Span]) -> str:
     ranges = (f"{column} BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in spans)
     return " OR ".join(ranges) or "false"
