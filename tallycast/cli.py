@@ -51,7 +51,7 @@ _OPTIONS = {
         "nargs": 2,
         "type": int,
         "metavar": ("SHELTER_ID", "CITY_ID"),
-        "help": "the downloads have no id columns and hold only this series",
+        "help": "the files name no ids and hold only this series",
     },
     "--features-only": {"action": "store_true", "help": "do not score the new rows"},
     "--calendar-lags": {"action": "store_true", "help": "count lags in days, not in observations"},
@@ -90,6 +90,10 @@ def _emit(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False)
 
 
+def _site(args: Namespace) -> Site | None:
+    return Site(*args.site) if args.site else None
+
+
 def _live_model(store: Store, args: Namespace) -> BoostedModel | None:
     return None if args.features_only else ModelRegistry(store).load()
 
@@ -105,7 +109,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         args.forecast_csv,
         strict=args.strict,
         labels=args.indicator,
-        site=Site(*args.site) if args.site else None,
+        site=_site(args),
     )
 
 
@@ -143,30 +147,31 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
     ModelRegistry(Store(spark, args.store)).promote(args.version)
 
 
-@_command("daily", "--store", "--answers", "--run-date", "--features-only")
+@_command("daily", "--store", "--answers", "--site", "--run-date", "--features-only")
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Store yesterday's features and their predictions."""
-    store, answers = Store(spark, args.store), read_answers(spark, args.answers)
+    store = Store(spark, args.store)
+    daily.receive_answers(store, feed.stream_answers(spark, args.answers, site=_site(args)))
     if model := _live_model(store, args):
-        stored = scoring.run_daily_job(store, answers, args.run_date, model)
+        stored = scoring.run_daily_job(store, args.run_date, model)
     else:
-        stored = daily.run_daily_update(store, answers, args.run_date)
+        stored = daily.run_daily_update(store, args.run_date)
     log.info("The feed has supplied %d rows for the day", stored.count())
 
 
-@_command("catch-up", "--store", "--answers")
+@_command("catch-up", "--store", "--answers", "--site")
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """After an outage, add all days since each shelter was last stored."""
     store = Store(spark, args.store)
-    days = daily.ingest_answers(store, read_answers(spark, args.answers))
+    days = daily.ingest_answers(store, read_answers(spark, args.answers, _site(args)))
     log.info("Stored %d feature rows", daily.catch_up(store, days).count())
 
 
-@_command("correct", "--store", "--answers")
+@_command("correct", "--store", "--answers", "--site")
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Apply late and corrected days to the observations and the feature rows that they affect."""
     store = Store(spark, args.store)
-    days = daily.ingest_answers(store, read_answers(spark, args.answers))
+    days = daily.ingest_answers(store, read_answers(spark, args.answers, _site(args)))
     log.info("Changed %d feature rows", corrections.apply_corrections(store, days).count())
 
 
@@ -228,11 +233,11 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
         _emit(rows, args.output and f"{args.output}/{name}")
 
 
-@_command("stream-feed", "--store", "--answers", "--features-only", *_STREAM_OPTIONS)
+@_command("stream-feed", "--store", "--answers", "--site", "--features-only", *_STREAM_OPTIONS)
 def _stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Keep features and predictions current as service answers land."""
     store = Store(spark, args.store)
-    answers = feed.stream_answers(spark, args.answers, args.files_per_batch)
+    answers = feed.stream_answers(spark, args.answers, args.files_per_batch, _site(args))
     await_all(feed.follow_feed(store, answers, _live_model(store, args), args.interval))
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tallycast.columns import DAY, FEED_POSITION, SHELTER, SHELTER_DAY
 from tallycast.operators.features import inputs_of_new_days, is_complete
+from tallycast.operators.latest import latest_per_key
 from tallycast.runtime import materialize, run_concurrently
 from tallycast.series import SHELTER_SERIES
-from tallycast.sources.catalog import FEATURES, OBSERVATIONS
-from tallycast.sources.feed import feed_days, feed_faults, parse_answers
+from tallycast.sources.catalog import FEATURES, FEED_RECORDS, OBSERVATIONS
+from tallycast.sources.feed import feed_days, feed_faults, good_records, parse_answers
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.store import Store
+from tallycast.streaming.runner import start
 
 FEED_SOURCE = "census_feed"
 
@@ -88,6 +90,25 @@ def ingest_answers(store: Store, answers: DataFrame) -> DataFrame:
     return days
 
 
+def receive_answers(store: Store, answers: DataFrame) -> None:
+    """Stores the records, and quarantines the faults, that are new in a stream of landed answers.
+
+    Each file is parsed once in its life. A run then finds a day's records whenever they were
+    fetched, and whichever day was asked for, without touching any others.
+    """
+    records = store.ensure_table(FEED_RECORDS)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        parsed = materialize(parse_answers(batch))
+        run_concurrently(
+            store.spark,
+            lambda: records.append(good_records(parsed)),
+            lambda: store.quarantine(FEED_SOURCE, feed_faults(parsed)),
+        )
+
+    start(store, FEED_RECORDS.name, answers, apply).awaitTermination()
+
+
 def _append_days(store: Store, history: DataFrame, new_days: DataFrame) -> DataFrame:
     """Stores days that follow all of their shelter's history; returns their feature rows."""
     features, spec = store.table(FEATURES.name), store.series()
@@ -100,18 +121,18 @@ def _append_days(store: Store, history: DataFrame, new_days: DataFrame) -> DataF
     return stored
 
 
-def run_daily_update(store: Store, answers: DataFrame, run_date: date) -> DataFrame:
-    """Adds yesterday for every shelter that lacks it, reading only the last days of history.
+def run_daily_update(store: Store, run_date: date) -> DataFrame:
+    """Adds yesterday, from the received answers, for every shelter that lacks it.
 
     Returns the feature rows that the feed has supplied for that day, read back from the store.
     They are the same after a restart, so scoring can always pick up from here.
     """
     bounds = RunBounds(run_date)
-    on_target_day = F.col(DAY) == bounds.target_day
     observations = store.table(OBSERVATIONS.name)
     history = observations.read(since=bounds.history_from)
     up_to_date = history.where(F.col(DAY) >= bounds.target_day)
-    records = ingest_answers(store, answers).where(on_target_day)
+    received = store.ensure_table(FEED_RECORDS).read(bounds.target_day, run_date)
+    records = latest_per_key(received, SHELTER_DAY, FEED_POSITION)
     _append_days(store, history, records.join(up_to_date, SHELTER, "left_anti"))
 
     fed = observations.read(bounds.target_day, run_date).where(F.isnotnull("fetch_id"))

@@ -33,16 +33,14 @@ def predict_missing(store: Store, features: DataFrame, model: BoostedModel) -> N
     _predict_all_but(store, features, store.ensure_table(PREDICTIONS).read(), model)
 
 
-def run_daily_job(
-    store: Store, answers: DataFrame, run_date: date, model: BoostedModel
-) -> DataFrame:
+def run_daily_job(store: Store, run_date: date, model: BoostedModel) -> DataFrame:
     """Stores yesterday's features and then their predictions, which it returns as read back.
 
     What to score is decided from the stored tables and not from what this run added, so a run that
     stopped after the features is completed by the next. Imported predictions are replaced.
     """
     day = RunBounds(run_date).target_day
-    features = materialize(run_daily_update(store, answers, run_date))
+    features = materialize(run_daily_update(store, run_date))
     predictions = store.ensure_table(PREDICTIONS)
     scored = predictions.read(day, run_date).where(F.isnotnull(SCORE))
     _predict_all_but(store, features, scored, model)

@@ -3,6 +3,7 @@
 import hashlib
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +13,15 @@ from tallycast.models.registry import MODEL_RUNS, ModelRegistry
 from tallycast.operators.features import build_features
 from tallycast.operators.indicators import yearly_means
 from tallycast.plans.backfill import import_history
+from tallycast.plans.daily import receive_answers
 from tallycast.plans.training import train_model
-from tallycast.runtime import checkpoint_folder
+from tallycast.runtime import checkpoint_folder, run_concurrently
 from tallycast.sources import feed, landing, logs
 from tallycast.sources.export import export_observations, parse_lines, read_export
 from tallycast.sources.files import Folder
 from tallycast.sources.forecasts import FORECAST_SCHEMA, read_forecasts, usable_forecasts
 from tallycast.sources.store import Store
+from tallycast.streaming.feed import stream_answers
 
 # The day on which the archive ends, and so the default date of the daily run.
 RUN_DATE = date(2025, 12, 28)
@@ -101,6 +104,18 @@ class Dataset:
         import_history(store, self.observations(), self.forecasts())
         return store
 
+    def store_with_answers(self) -> Store:
+        """``store_with_history`` after it has also received the landed answers."""
+        store = Store.temporary(self.spark)
+
+        def receive() -> None:
+            landed = landing.land_answers(self.answers())
+            receive_answers(store, stream_answers(self.spark, landed))
+
+        history = partial(import_history, store, self.observations(), self.forecasts())
+        run_concurrently(self.spark, history, receive)
+        return store
+
     def registry(self, settings: BoostingSettings = DEFAULT_SETTINGS) -> ModelRegistry:
         """Where this application keeps the model of these very input files and settings."""
         sources = [self._path(table) for table in ("census_reports", "economic_forecasts")]

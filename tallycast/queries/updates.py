@@ -35,9 +35,7 @@ def freshness_guard(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def daily_update(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The feature rows that the daily run stores for yesterday."""
-    data = Dataset(spark, data_dir)
-    store, answers = run_concurrently(spark, data.store_with_history, data.landed_answers)
-    return daily.run_daily_update(store, answers, run_date)
+    return daily.run_daily_update(Dataset(spark, data_dir).store_with_answers(), run_date)
 
 
 def catch_up_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,14 @@ OBSERVATIONS = TableSpec(
     series=SHELTER,
 )
 
+FEED_RECORDS = TableSpec(
+    name="feed_records",
+    description="Every good record that the daily service has delivered, by the day it counts.",
+    columns=OBSERVATIONS.columns,
+    key=(SHELTER, DAY, "fetch_id", "record_no"),
+    event_time=DAY,
+)
+
 
 def indicator_cache(labels: Iterable[str]) -> TableSpec:
     """The table from which jobs take the yearly indicators with these labels."""

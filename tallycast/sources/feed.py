@@ -1,7 +1,8 @@
 """Landed answers of the daily census service: one JSON line per request, with the raw payload."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallycast.columns import (
     CITY,
@@ -16,6 +17,7 @@ from tallycast.functions.dates import parse_instant, utc_day
 from tallycast.functions.numbers import is_junk, parse_count
 from tallycast.operators.latest import latest_per_key
 from tallycast.sources.catalog import typed
+from tallycast.sources.export import Site
 
 ANSWER_SCHEMA = (
     f"fetch_id bigint, {SHELTER} bigint, {CITY} bigint, requested_date date, "
@@ -41,13 +43,31 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BARE_NUMBER = r'(\w"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 
 
-def read_answers(spark: SparkSession, path: str) -> DataFrame:
-    """Reads landed answers from JSON files in and below ``path``."""
-    reader = spark.read.schema(LANDED_ANSWER_SCHEMA).option("recursiveFileLookup", True)
-    return keep_broken_lines(reader.json(str(path)))
+def read_answers(spark: SparkSession, path: str, site: Site | None = None) -> DataFrame:
+    """Reads landed answers from JSON files in and below ``path``; see ``load_answers``."""
+    return load_answers(spark.read.option("recursiveFileLookup", True), path, site)
 
 
-def keep_broken_lines(landed: DataFrame) -> DataFrame:
+def load_answers(
+    reader: DataFrameReader | DataStreamReader, path: str, site: Site | None
+) -> DataFrame:
+    """Answers in their envelopes, one to a line, or those of one ``site`` as the service gave them.
+
+    A site's file is one bare array of records. Of two files, the one written later wins a day.
+    """
+    if site is None:
+        return _keep_broken_lines(reader.json(str(path), LANDED_ANSWER_SCHEMA))
+    return reader.text(str(path), wholetext=True).select(
+        F.unix_micros("_metadata.file_modification_time").alias("fetch_id"),
+        F.lit(site.shelter_id).cast("bigint").alias(SHELTER),
+        F.lit(site.city_id).cast("bigint").alias(CITY),
+        F.lit(None).cast("date").alias("requested_date"),
+        F.lit(_HTTP_OK).alias("http_status"),
+        F.col("value").alias("payload"),
+    )
+
+
+def _keep_broken_lines(landed: DataFrame) -> DataFrame:
     """Turns a damaged line into an answer without a sender, so that it ends up in quarantine."""
     intact = F.isnull(_BROKEN_JSON)
     return landed.withColumns(
@@ -129,10 +149,14 @@ def loaded_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == LOADED).select(*columns).distinct()
 
 
+def good_records(parsed: DataFrame) -> DataFrame:
+    """The good records of ``parse_answers``, in the columns of the observations table."""
+    return parsed.where(F.col("outcome") == LOADED).select(*OBSERVATION_COLUMNS, *FEED_POSITION)
+
+
 def feed_days(parsed: DataFrame) -> DataFrame:
-    """The newest good record per shelter and day, in the columns of the observations table."""
-    records = parsed.where(F.col("outcome") == LOADED).select(*OBSERVATION_COLUMNS, *FEED_POSITION)
-    return latest_per_key(records, SHELTER_DAY, FEED_POSITION)
+    """The newest of the ``good_records`` for each shelter and day."""
+    return latest_per_key(good_records(parsed), SHELTER_DAY, FEED_POSITION)
 
 
 def feed_faults(parsed: DataFrame) -> DataFrame:

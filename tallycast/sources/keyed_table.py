@@ -165,6 +165,12 @@ class KeyedTable:
         self.replace(rows)
         return self.read()
 
+    def append(self, rows: DataFrame) -> None:
+        """Like ``upsert``, but even the first rows are written as a batch, without a shuffle."""
+        if not self.folder.live_writes():
+            self.replace(self.read())
+        self.upsert(rows)
+
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
         """Removes the keys in ``deleted`` and then adds or replaces ``rows`` by key, in one step.
 

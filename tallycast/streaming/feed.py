@@ -9,14 +9,17 @@ from tallycast.plans.corrections import Revision
 from tallycast.plans.daily import ingest_answers
 from tallycast.plans.scoring import predict
 from tallycast.sources.catalog import FEATURES, PREDICTIONS
-from tallycast.sources.feed import LANDED_ANSWER_SCHEMA, keep_broken_lines
+from tallycast.sources.export import Site
+from tallycast.sources.feed import load_answers
 from tallycast.sources.store import Store
-from tallycast.streaming.runner import read_files, start
+from tallycast.streaming.runner import file_reader, start
 
 
-def stream_answers(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_answers(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, site: Site | None = None
+) -> DataFrame:
     """A stream of the answers that land as JSON files in and below ``path``."""
-    return keep_broken_lines(read_files(spark, path, LANDED_ANSWER_SCHEMA, files_per_batch, "json"))
+    return load_answers(file_reader(spark, files_per_batch), path, site)
 
 
 def follow_feed(

@@ -23,18 +23,17 @@ _STATE_ON_DISK = {
 }
 
 
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that land in and below a folder."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_files(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    files_per_batch: int | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the files that land in and below ``path``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(path), file_format)
+    """A stream of the Parquet files that land in and below ``path``."""
+    return file_reader(spark, files_per_batch).schema(schema).parquet(str(path))
 
 
 @contextmanager

@@ -48,13 +48,13 @@ def test_a_stopped_backfill_is_finished_by_the_next(data, store):
 
 
 def test_the_daily_job_survives_a_stop_at_each_write_and_then_changes_nothing(data):
-    store, model = data.store_with_history(), data.saved_model(FEW_TREES)
+    store, model = data.store_with_answers(), data.saved_model(FEW_TREES)
     backfill.store_predictions(store, data.predictions())
     tables = ("features", "observations", "predictions")
     for table in tables:
         with stopped_while_writing(table):
-            scoring.run_daily_job(store, data.answers(), RUN_DATE, model)
-    written = scoring.run_daily_job(store, data.answers(), RUN_DATE, model)
+            scoring.run_daily_job(store, RUN_DATE, model)
+    written = scoring.run_daily_job(store, RUN_DATE, model)
 
     features = store.table("features").read()
     assert_same_rows(rows_of(features), expected_rows(data, "build_features", "daily_update"))
@@ -64,7 +64,7 @@ def test_the_daily_job_survives_a_stop_at_each_write_and_then_changes_nothing(da
     assert_same_rows(rows_of(written), scored)
 
     writes = writes_to(store, *tables)
-    assert_same_rows(rows_of(scoring.run_daily_job(store, data.answers(), RUN_DATE, model)), scored)
+    assert_same_rows(rows_of(scoring.run_daily_job(store, RUN_DATE, model)), scored)
     assert writes_to(store, *tables) == writes
 
 
