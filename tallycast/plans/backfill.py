@@ -42,15 +42,15 @@ def check_export(store: Store, parsed: DataFrame, strict: bool = False) -> None:
 def check_forecasts(
     store: Store, raw: DataFrame, labels: Sequence[str] | None = None, strict: bool = False
 ) -> None:
-    """Quarantines junk and keyless forecasts. With ``strict``, any junk stops the job.
+    """Quarantines faulty forecasts. With ``strict``, any junk or ragged line stops the job.
 
     Only ``labels`` are checked, by default those that the store requests.
     """
     rejected = forecasts.rejected_forecasts(raw, labels or store.indicator_choice().requested)
     store.quarantine(FORECAST_SOURCE, rejected)
     if strict:
-        junk = rejected.where(F.col("status") == forecasts.JUNK)
-        _refuse(junk, "junk among the requested forecasts")
+        unreadable = rejected.where(F.col("status") != forecasts.NO_KEY)
+        _refuse(unreadable, "junk or ragged lines among the forecasts")
 
 
 def choose_indicators(store: Store, raw: DataFrame, labels: Sequence[str]) -> None:
@@ -85,8 +85,15 @@ def prepare_observations(store: Store, lines: DataFrame, strict: bool = False) -
 
 def prepare_indicators(store: Store, raw: DataFrame, strict: bool = False) -> DataFrame:
     """Checks the forecast download and caches its yearly means, which it returns."""
-    check_forecasts(store, raw, strict=strict)
-    return cache_indicators(store, raw)
+    return cache_indicators(store, _checked_forecasts(store, raw, None, strict))
+
+
+def _checked_forecasts(
+    store: Store, raw: DataFrame, labels: Sequence[str] | None, strict: bool
+) -> DataFrame:
+    parsed = materialize(raw)
+    check_forecasts(store, parsed, labels, strict)
+    return parsed
 
 
 def run_backfill(
@@ -101,7 +108,7 @@ def run_backfill(
     """Loads both downloads by key into the observation and feature tables, which it may create.
 
     Lags come from the download alone, and stored rows under other keys stay as they are. Both
-    files are checked before either table is written. Returns the feature rows that were loaded.
+    files are checked before anything but quarantine is written. Returns the loaded feature rows.
 
     Args:
         strict: Fail on faulty input instead of only setting it aside.
@@ -111,18 +118,18 @@ def run_backfill(
     spark = store.spark
     lines = export.read_export(spark, census_csv, site)
     raw = forecasts.read_forecasts(spark, forecast_csv, site.city_id if site else None)
-    if labels:
-        choose_indicators(store, raw, labels)
-    observations, indicators = run_concurrently(
+    observations, checked = run_concurrently(
         spark,
-        lambda: prepare_observations(store, lines, strict),
-        lambda: prepare_indicators(store, raw, strict),
+        lambda: materialize(prepare_observations(store, lines, strict)),
+        lambda: _checked_forecasts(store, raw, labels, strict),
     )
+    if labels:
+        choose_indicators(store, checked, labels)
     spec = store.series()
     features = store.ensure_table(feature_table(spec))
     loaded, _ = run_concurrently(
         spark,
-        lambda: features.load(build_features(observations, indicators, spec)),
+        lambda: features.load(build_features(observations, cache_indicators(store, checked), spec)),
         lambda: load_observations(store, observations),
     )
     log.info(

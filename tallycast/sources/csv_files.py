@@ -11,6 +11,8 @@ from tallycast.errors import SourceError
 from tallycast.functions.labels import normalize_header
 from tallycast.operators.schema import require_columns
 
+RAGGED = "ragged_line"
+
 # A file whose cells may span lines cannot be split between tasks, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
 
@@ -30,22 +32,45 @@ def read_csv(
     path: str,
     columns: Mapping[str, str],
     fallbacks: Mapping[str, Column] | None = None,
+    keep_ragged: bool = False,
 ) -> DataFrame:
     """Reads ``columns``, a mapping of normalized header to type, wherever they stand in the files.
 
     Cells that are empty or not of their type become null. All files must have the same header.
     A column that the header lacks takes its value from ``fallbacks``.
 
+    No cell can be trusted in a line that has more or fewer of them than the header. Such a line
+    fails the read, or with ``keep_ragged`` has null cells and its text in the column ``RAGGED``.
+
     Raises:
         SourceError: The path is missing or cannot be read as CSV.
         SchemaError: A wanted column is not in the header and has no fallback.
     """
+    reader = spark.read.options(multiLine=True, enforceSchema=False, columnPruning=False)
     try:
-        cells = spark.read.csv(str(path), multiLine=True, enforceSchema=False, **_DIALECT)
+        header = reader.csv(str(path), **_DIALECT).schema
     except (PySparkException, Py4JJavaError) as error:
         raise SourceError(f"Cannot read CSV from {path}: {error}") from error
-    cells = cells.toDF(*map(normalize_header, cells.columns))
-    absent = {name: value for name, value in (fallbacks or {}).items() if name not in cells.columns}
-    cells = cells.withColumns(absent)
-    require_columns(cells, columns, f"The CSV at {path}")
-    return cells.select(*(F.col(name).try_cast(to).alias(name) for name, to in columns.items()))
+    names = list(map(normalize_header, header.names))
+    lines = reader.csv(
+        str(path),
+        header.add(RAGGED, "string"),
+        mode="PERMISSIVE" if keep_ragged else "FAILFAST",
+        columnNameOfCorruptRecord=RAGGED,
+        **_DIALECT,
+    ).toDF(*names, RAGGED)
+    absent = {name: value for name, value in (fallbacks or {}).items() if name not in names}
+    lines = lines.withColumns(absent)
+    require_columns(lines, columns, f"The CSV at {path}")
+    cells = lines.select(
+        *(F.when(F.isnull(RAGGED), F.col(c).try_cast(to)).alias(c) for c, to in columns.items()),
+        F.btrim(RAGGED, F.lit("\r\n")).alias(RAGGED),
+    )
+    return cells if keep_ragged else cells.drop(RAGGED)
+
+
+def with_ragged_column(lines: DataFrame) -> DataFrame:
+    """Lets lines that never were CSV pass for ones that ``read_csv`` found no fault with."""
+    if RAGGED in lines.columns:
+        return lines
+    return lines.withColumn(RAGGED, F.lit(None).cast("string"))

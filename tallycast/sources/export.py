@@ -9,7 +9,7 @@ from tallycast.columns import CITY, COUNTS, DAY, OBSERVATION_COLUMNS, SHELTER, S
 from tallycast.functions.dates import parse_day
 from tallycast.functions.numbers import is_junk, parse_count
 from tallycast.operators.latest import latest_per_key
-from tallycast.sources.csv_files import read_csv
+from tallycast.sources.csv_files import RAGGED, read_csv, with_ragged_column
 
 LINE = "line_id"
 EXPORT_COLUMNS = {
@@ -35,13 +35,14 @@ def read_export(spark: SparkSession, path: str, site: Site | None = None) -> Dat
         SHELTER: F.lit(site.shelter_id),
         CITY: F.lit(site.city_id),
     }
-    return read_csv(spark, path, EXPORT_COLUMNS, ids)
+    return read_csv(spark, path, EXPORT_COLUMNS, ids, keep_ragged=True)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with a typed date and counts. Only a faulty line keeps its text, in ``raw``."""
     values = {DAY: parse_day(DAY), **{count: parse_count(count) for count in COUNTS}}
-    typed = lines.withColumns({"raw": F.struct(*EXPORT_COLUMNS), **values})
+    as_written = F.struct(*EXPORT_COLUMNS, RAGGED)
+    typed = with_ragged_column(lines).withColumns({"raw": as_written, **values})
     has_junk = F.greatest(*(F.isnull(count) & is_junk(f"raw.{count}") for count in COUNTS))
     judged = typed.withColumn("is_faulty", F.isnull(SHELTER) | F.isnull(DAY) | has_junk)
     raw = F.when(F.col("is_faulty"), F.col("raw")).alias("raw")
@@ -62,6 +63,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
         DAY: F.when(no_date, "missing").when(parse_day(DAY).isNull(), "bad_date"),
         **{count: F.when(is_junk(count), "bad_number") for count in COUNTS},
     }
+    problems = {name: F.when(F.isnull(RAGGED), problem) for name, problem in problems.items()}
+    problems[RAGGED] = F.when(F.isnotnull(RAGGED), "wrong_cell_count")
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -14,7 +14,7 @@ from tallycast.columns import (
     REQUESTED_LABELS,
 )
 from tallycast.functions.numbers import is_blank, is_junk, parse_decimal
-from tallycast.sources.csv_files import read_csv
+from tallycast.sources.csv_files import RAGGED, read_csv, with_ragged_column
 
 FORECAST_COLUMNS = {
     CITY: "bigint",
@@ -34,7 +34,7 @@ def read_forecasts(spark: SparkSession, path: str, city_id: int | None = None) -
     With a ``city_id``, the download is that city's own and need not name a city or release dates.
     """
     own = None if city_id is None else {CITY: F.lit(city_id), PUBLISHED: F.lit(None)}
-    return read_csv(spark, path, FORECAST_COLUMNS, own)
+    return read_csv(spark, path, FORECAST_COLUMNS, own, keep_ragged=True)
 
 
 def usable_forecasts(raw: DataFrame) -> DataFrame:
@@ -60,5 +60,11 @@ def graded_forecasts(raw: DataFrame, labels: Sequence[str] = REQUESTED_LABELS) -
 
 
 def rejected_forecasts(raw: DataFrame, labels: Sequence[str] = REQUESTED_LABELS) -> DataFrame:
-    """The requested rows that are faulty. An empty value is not: it only means no forecast."""
-    return graded_forecasts(raw, labels).where(F.col("status").isin(NO_KEY, JUNK))
+    """The requested rows that are faulty, and all ragged lines, whose label cannot be told.
+
+    An empty value is no fault: it only means no forecast.
+    """
+    faulty = graded_forecasts(raw, labels).where(F.col("status").isin(NO_KEY, JUNK))
+    lines = with_ragged_column(raw).where(F.isnotnull(RAGGED))
+    ragged = lines.select(*FORECAST_COLUMNS, F.lit(RAGGED).alias("status"), RAGGED)
+    return faulty.unionByName(ragged, allowMissingColumns=True)

@@ -26,7 +26,7 @@ def test_a_strict_backfill_quarantines_and_fails_before_any_table_is_written(dat
         backfill.run_backfill(store, *files, strict=True)
     faulty = {row["line_id"] for row in expected_records(data.data_dir, "validate_census_export")}
     assert {row.line_id for row in store.quarantined(backfill.EXPORT_SOURCE).collect()} == faulty
-    for name in ("features", "observations"):
+    for name in ("features", "observations", "indicator_cache"):
         with pytest.raises(NotFoundError):
             store.table(name)
 
