@@ -1,12 +1,12 @@
 """Forecasts for days that have not been observed yet."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.columns import SCORE
 from tallycast.functions.metrics import error_measures
 from tallycast.models.boosting import BoostedModel
-from tallycast.operators.features import all_present, inputs_where
+from tallycast.operators.features import all_numbers, all_present, inputs_where
 from tallycast.runtime import materialize
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
@@ -32,7 +32,7 @@ def future_inputs(
     )
     return (
         inputs_where(F.col(STEP) > 0, extended, indicators, spec)
-        .withColumn("_unbroken", F.min(all_present(spec.inputs)).over(spec.in_day_order()))
+        .withColumn("_unbroken", F.min(all_numbers(spec.inputs)).over(spec.in_day_order()))
         .where("_unbroken")
         .select(*spec.keys, STEP, spec.day, *spec.inputs)
     )
@@ -74,6 +74,18 @@ def forecast(
     return series.select(*spec.keys, F.inline(F.slice(results, 1, n_steps)))
 
 
+def _in_last_days(days: int, spec: SeriesSpec) -> Column:
+    return F.datediff(F.max(spec.day).over(Window.partitionBy(*spec.keys)), spec.day) < days
+
+
+def without_last_days(
+    observations: DataFrame, days: int, spec: SeriesSpec = SHELTER_SERIES
+) -> DataFrame:
+    """What ``errors_by_step`` does not hide, and so all that its model may have learned from."""
+    marked = observations.withColumn("_hidden", _in_last_days(days, spec))
+    return marked.where(~F.col("_hidden")).drop("_hidden")
+
+
 def errors_by_step(
     observations: DataFrame,
     indicators: DataFrame,
@@ -87,9 +99,8 @@ def errors_by_step(
     fed back. ``naive_mae`` is the error of repeating the last count that was not hidden.
     """
     newest_first = Window.partitionBy(*spec.keys).orderBy(F.desc(spec.day))
-    days_to_end = F.datediff(F.first(spec.day).over(newest_first), spec.day)
     ranked = observations.withColumns(
-        {"_age": F.row_number().over(newest_first), "_hidden": days_to_end < horizon}
+        {"_age": F.row_number().over(newest_first), "_hidden": _in_last_days(horizon, spec)}
     )
     tail = materialize(ranked.where(F.col("_age") <= horizon + max(spec.depth, 1)).drop("_age"))
     known = tail.where(~F.col("_hidden"))

@@ -4,7 +4,7 @@ Backfills, daily updates, streams and forecasts all build their rows with these
 is why an incrementally kept table equals a rebuilt one.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +71,14 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def all_numbers(names: Sequence[str]) -> Column:
+    """True where none of the numeric columns is null or NaN."""
+    return all_present(names) & ~F.expr(" OR ".join(f"isnan({quoted(name)})" for name in names))
+
+
 def is_complete(spec: SeriesSpec = SHELTER_SERIES) -> Column:
     """True for a row of ``with_inputs`` that belongs in the feature table."""
-    return all_present((*spec.region, *spec.measures, *spec.inputs))
+    return all_present((*spec.region, spec.day)) & all_numbers((*spec.measures, *spec.inputs))
 
 
 def build_features(

@@ -56,6 +56,10 @@ class Dataset:
     def forecasts(self) -> DataFrame:
         return self._read("economic_forecasts", FORECAST_SCHEMA)
 
+    def forecast_download(self) -> DataFrame:
+        """The forecasts with all their columns, also those that no job uses."""
+        return self.spark.read.parquet(self._path("economic_forecasts"))
+
     def quarterly_forecasts(self) -> DataFrame:
         return self._read("quarterly_forecasts", _QUARTERLY_SCHEMA)
 

@@ -1 +1 @@
-SELECT * FROM $observations WHERE COLUMNS(*) IS NOT NULL
+SELECT * FROM $observations SEMI JOIN $build_features USING (shelter_id, date_of_census)

@@ -1,4 +1,5 @@
-SELECT
-    city_id, reference_year, nullif(economic_indicator, '') AS economic_indicator,
-    nullif(forecast_value, '') AS forecast_value, published_on
+SELECT * REPLACE (
+    nullif(economic_indicator, '') AS economic_indicator,
+    nullif(forecast_value, '') AS forecast_value
+)
 FROM economic_forecasts

@@ -39,9 +39,11 @@ from tallycast.queries.dataset import RUN_DATE, Dataset
 from tallycast.reports import accuracy, dashboard
 from tallycast.series import SHELTER_SERIES
 from tallycast.sources.catalog import FEATURES
+from tallycast.sources.csv_files import read_csv
 from tallycast.sources.export import EXPORT_COLUMNS, LINE
 from tallycast.sources.feed import loaded_records, parse_answers
 from tallycast.sources.forecasts import requested_forecasts, usable_forecasts
+from tallycast.sources.landing import land_forecasts
 from tallycast.sources.store import Store
 
 # The census download
@@ -87,7 +89,8 @@ def backfill_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast download read from CSV, with its upper-case headers turned into column names."""
-    return Dataset(spark, data_dir).landed_forecasts()
+    download = Dataset(spark, data_dir).forecast_download()
+    return read_csv(spark, land_forecasts(download), dict(download.dtypes))
 
 
 def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +134,8 @@ def run_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed record's instant and UTC day, beside the day that was asked for."""
-    parsed = parse_answers(Dataset(spark, data_dir).answers()).where(F.isnotnull("census_time"))
+    """Each feed record's instant and UTC day, null if unreadable, beside the day asked for."""
+    parsed = parse_answers(Dataset(spark, data_dir).answers()).where(F.isnotnull("record_no"))
     return parsed.select(*FEED_POSITION, "requested_date", "census_time", DAY).distinct()
 
 
@@ -219,8 +222,10 @@ def lag_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that have a city and all five counts."""
-    return Dataset(spark, data_dir).observations().where(features.all_present(OBSERVATION_COLUMNS))
+    """The observations that lack no city, count, indicator or lag, and so become feature rows."""
+    data = Dataset(spark, data_dir)
+    inputs = features.with_inputs(data.observations(), data.indicators())
+    return inputs.where(features.is_complete()).select(*OBSERVATION_COLUMNS)
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tallycast.operators.splits import is_test, is_train, split_latest
 from tallycast.plans import training
 from tallycast.queries.catalog import QUERIES
 from tallycast.queries.training import FOLD_STARTS, TRAINED_BEFORE
-from tallycast.runtime import materialize
+from tallycast.runtime import materialize, small_frame
 from tallycast.series import SHELTER_SERIES
 from tests.compare import assert_same_rows, expected_records, rows_of
 from tests.helpers import FEW_TREES
@@ -261,8 +261,13 @@ def histories(data) -> list[list[dict]]:
     return [list(rows) for _, rows in groupby(days, itemgetter(SHELTER))]
 
 
-def test_errors_by_step_equal_forecasting_each_last_week_by_hand(run, model, histories, indicators):
-    misses = defaultdict(list)
+def test_errors_by_step_come_from_a_model_that_never_saw_the_last_week(
+    run, spark, features, histories, indicators
+):
+    ends = [(history[-1][SHELTER], history[-1][DAY] - timedelta(days=7)) for history in histories]
+    last_seen = small_frame(spark, ends, f"{SHELTER} bigint, last_seen date")
+    seen = features.join(last_seen, SHELTER).where(F.col(DAY) <= F.col("last_seen"))
+    model, misses = fit(seen, settings=FEW_TREES), defaultdict(list)
     for history in histories:
         known = [row for row in history if (history[-1][DAY] - row[DAY]).days >= 7]
         actual = {row[DAY]: row[CHILDREN] for row in history}
