@@ -23,7 +23,8 @@ _ESTIMATOR = "estimator"
 
 # Every tree level is one pass over the rows. A partition must be worth its task, yet cache well.
 _MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MAX_ROWS_PER_TASK = 500_000
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -121,8 +122,9 @@ def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR).transform(rows)
 
 
-def _partitions_for(spark: SparkSession, n_rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(n_rows / _MIN_ROWS_PER_TASK))
+def _partitions_for(n_rows: int) -> int:
+    """The fit depends on its partitions, so these must not depend on the size of the cluster."""
+    worthwhile = min(_USUAL_TASKS, ceil(n_rows / _MIN_ROWS_PER_TASK))
     return max(worthwhile, ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
@@ -137,7 +139,7 @@ def fit(
         return BoostedModel(None, spec.inputs, spec.target, 0)
     # Hashing the row key evens out large series. With the sort, it also makes the fit independent
     # of how the rows happened to be laid out.
-    spread = rows.repartition(_partitions_for(rows.sparkSession, n_rows), *spec.row_key)
+    spread = rows.repartition(_partitions_for(n_rows), *spec.row_key)
     vectors = _with_vector(spread.sortWithinPartitions(*spec.row_key), spec.inputs)
     regressor = GBTRegressor(
         featuresCol=_VECTOR,

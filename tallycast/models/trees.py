@@ -64,71 +64,3 @@ class Trees(NamedTuple):
 def input_matrix(batch, names) -> np.ndarray:
     """The named columns of an Arrow table or record batch as a matrix of doubles."""
     return np.column_stack([np.asarray(batch[name], dtype=np.float64) for name in names])
-
-
-def _bin_edges(column: np.ndarray, max_bins: int) -> np.ndarray:
-    """Upper edges of bins with about equal numbers of rows, midway between distinct values."""
-    values, counts = np.unique(column, return_counts=True)
-    edges = np.append((values[:-1] + values[1:]) / 2, np.inf)
-    if len(edges) <= max_bins:
-        return edges
-    quantiles = np.linspace(0, len(column), max_bins + 1)[1:]
-    return edges[np.unique(np.searchsorted(np.cumsum(counts), quantiles))]
-
-
-class _Histograms:
-    """The bins of all inputs side by side, so that one ``bincount`` serves a whole tree level."""
-
-    def __init__(self, inputs: np.ndarray, max_bins: int):
-        edges = [_bin_edges(column, max_bins) for column in inputs.T]
-        sizes = [len(edge) for edge in edges]
-        self._edge = np.concatenate(edges)
-        self._input = np.repeat(np.arange(len(sizes)), sizes)
-        self._first_bins = np.cumsum(sizes) - sizes
-        self._bins = np.stack(list(map(np.searchsorted, edges, inputs.T)))
-        self._bins += self._first_bins[:, None]
-
-    def best_splits(
-        self, node: np.ndarray, node_sizes: np.ndarray, centred: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best input and threshold, given residuals that sum to zero in every node."""
-        width, n_bins = len(node_sizes), len(self._edge)
-        cells = (self._bins + node * n_bins).ravel()
-        weights = np.tile(centred, len(self._bins))
-        sums = np.bincount(cells, weights, width * n_bins).reshape(width, n_bins)
-        counts = np.bincount(cells, None, width * n_bins).reshape(width, n_bins)
-        # The running sum is back at zero after each input; the running count has to be set back.
-        counts[:, self._first_bins[1:]] -= node_sizes[:, None]
-        n_left = counts.cumsum(1)
-        balance = n_left * (node_sizes[:, None] - n_left)
-        best = (sums.cumsum(1) ** 2 / np.maximum(balance, 1)).argmax(1)
-        has_two_sides = balance[np.arange(width), best] > 0
-        return self._input[best], np.where(has_two_sides, self._edge[best], np.inf)
-
-
-def grow(
-    inputs: np.ndarray,
-    label: np.ndarray,
-    n_trees: int,
-    max_depth: int,
-    learning_rate: float,
-    max_bins: int,
-) -> Trees:
-    """Least-squares gradient boosting (Friedman, 2001), with splits chosen from histograms."""
-    histograms, trees = _Histograms(inputs, max_bins), Trees.unsplit(n_trees, max_depth)
-    residual = label - label.mean()
-    for tree in range(n_trees):
-        node = np.zeros(len(label), np.intp)
-        for depth in range(max_depth + 1):
-            level = slice(2**depth - 1, 2 ** (depth + 1) - 1)
-            in_level = node - level.start
-            sizes = np.bincount(in_level, minlength=2**depth)
-            means = np.bincount(in_level, residual, 2**depth) / np.maximum(sizes, 1)
-            trees.value[tree, level] = learning_rate * means
-            if depth < max_depth:
-                split = histograms.best_splits(in_level, sizes, residual - means[in_level])
-                trees.feature[tree, level], trees.threshold[tree, level] = split
-                node = trees.descend(tree, inputs, node)
-        residual = residual - trees.value[tree][node]
-    trees.value[0] += label.mean()
-    return trees

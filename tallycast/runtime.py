@@ -83,7 +83,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for steps that depend on the exact partitioning and row order."""
     checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Writing a checkpoint evaluates its rows a second time, unless they are cached meanwhile.
+    try:
+        return rows.persist().checkpoint()
+    finally:
+        rows.unpersist()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -222,15 +222,16 @@ def test_each_city_is_scored_by_its_own_model(run, data, matrix):
     assert {row[-1] for row in rows if row[2] == childless_city} == {0.0}
 
 
-def test_a_city_too_large_for_a_task_is_fitted_and_scored_in_parts(features):
-    in_large_city = F.col(CITY) == 1
-    models = materialize(per_city.fit_city_models(features, FEW_TREES, max_rows_per_task=100))
-    scored = per_city.score_by_city(features, models, max_rows_per_task=100)
-    assert scored.count() == features.count()
-    large = features.where(in_large_city)
-    expected = fit(large, settings=FEW_TREES).score(large)
-    found = scored.where(in_large_city).drop("city_train_rows")
-    assert_same_rows(rows_of(found), rows_of(expected))
+def test_a_citys_scores_depend_neither_on_slices_nor_on_other_cities(features):
+    def scores_of_first_city(rows, max_rows: int) -> list[tuple]:
+        models = per_city.fit_city_models(rows, replace(FEW_TREES, max_depth=3), max_rows)
+        scored = per_city.score_by_city(rows, models, max_rows)
+        return sorted(rows_of(scored.where(F.col(CITY) == 1)))
+
+    alone = features.where(F.col(CITY) == 1)
+    expected = scores_of_first_city(alone, per_city.MAX_ROWS_PER_TASK)
+    assert scores_of_first_city(features.repartition(5), 60) == expected
+    assert len(expected) == alone.count() > 3 * 60
 
 
 def forecast_by_hand(model, history: list[dict], indicators: dict) -> list[tuple]:

@@ -1,9 +1,31 @@
-"""The in-task booster against an exhaustive search."""
+"""The per-city booster against an exhaustive search."""
+
+from datetime import date
 
 import numpy as np
 import pytest
 
-from tallycast.models.trees import grow
+from tallycast.columns import CHILDREN, CITY, DAY, SHELTER
+from tallycast.models.boosting import BoostingSettings
+from tallycast.models.per_city import fit_city_models
+from tallycast.models.trees import Trees
+from tallycast.runtime import small_frame
+from tallycast.series import SHELTER_SERIES
+from tallycast.sources.catalog import typed
+
+NUMBERS = (CHILDREN, *SHELTER_SERIES.inputs)
+
+
+def grow(spark, cities: list[tuple], settings: BoostingSettings, **options) -> list[Trees]:
+    """Fits each pair of inputs and labels as a city whose further inputs are zero."""
+    rows = [
+        (city, shelter, date(2025, 1, 1), *np.pad(row, (0, len(NUMBERS) - len(row))))
+        for city, (inputs, label) in enumerate(cities)
+        for shelter, row in enumerate(np.column_stack([label, inputs]))
+    ]
+    schema = f"{CITY} bigint, {SHELTER} bigint, {DAY} date, {typed(NUMBERS, 'double')}"
+    models = fit_city_models(small_frame(spark, rows, schema), settings, 30, **options).collect()
+    return [Trees(*(np.array(model[part]) for part in Trees._fields)) for model in sorted(models)]
 
 
 def exhaustive_tree(inputs: np.ndarray, residual: np.ndarray, depth: int) -> np.ndarray:
@@ -17,38 +39,51 @@ def exhaustive_tree(inputs: np.ndarray, residual: np.ndarray, depth: int) -> np.
     return fitted
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def sample() -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(3)
     inputs = np.column_stack([rng.normal(size=80), rng.integers(0, 4, 80), np.ones(80)])
     return inputs, 10 * inputs[:, 0] + inputs[:, 1] ** 2 + rng.normal(size=80)
 
 
-def test_boosting_equals_an_exhaustive_search(sample):
+@pytest.fixture(scope="module")
+def coarse(spark, sample) -> list[Trees]:
+    """The sample in eight bins, and three cities whose rows have equal inputs."""
+    alike = [(np.ones((len(labels), 2)), labels) for labels in ([7.0], [7.0, 7.0], [6.0, 8.0])]
+    return grow(spark, [sample, *alike], BoostingSettings(7, 3, learning_rate=0.6, max_bins=8))
+
+
+def test_boosting_equals_an_exhaustive_search(spark, sample):
     inputs, label = sample
     expected = np.full(len(label), label.mean())
-    for _ in range(6):
+    for _ in range(3):
         expected += 0.1 * exhaustive_tree(inputs, label - expected, 3)
-    trees = grow(inputs, label, n_trees=6, max_depth=3, learning_rate=0.1, max_bins=256)
-    np.testing.assert_allclose(trees.predict(inputs), expected)
+    (trees,) = grow(spark, [sample], BoostingSettings(3, 3), overlap_trees=False)
+    np.testing.assert_allclose(trees.predict(inputs), expected, atol=1e-6)
 
 
-def test_few_bins_give_few_thresholds_and_still_learn(sample):
-    inputs, label = sample
-    trees = grow(inputs, label, n_trees=60, max_depth=3, learning_rate=0.1, max_bins=8)
+def test_few_bins_give_few_thresholds_and_still_learn(sample, coarse):
+    (inputs, label), trees = sample, coarse[0]
     assert len(np.unique(trees.threshold[trees.feature == 0])) <= 8
     assert np.abs(trees.predict(inputs) - label).mean() < label.std() / 4
 
 
-def test_contributions_add_up_and_leave_out_a_constant_input(sample):
-    inputs, label = sample
-    trees = grow(inputs, label, n_trees=10, max_depth=4, learning_rate=0.1, max_bins=256)
+def test_overlapping_trees_take_their_leaves_from_current_residuals(sample, coarse):
+    (inputs, label), trees = sample, coarse[0]
+    for tree in range(1, len(trees.value)):
+        residual = label - Trees(*(part[:tree] for part in trees)).predict(inputs)
+        leaves = trees.leaves(tree, inputs)
+        means = [residual[leaves == leaf].mean() for leaf in leaves]
+        np.testing.assert_allclose(trees.value[tree, leaves], 0.6 * np.array(means), atol=1e-6)
+
+
+def test_contributions_add_up_and_leave_out_a_constant_input(sample, coarse):
+    (inputs, _), trees = sample, coarse[0]
     parts = trees.contributions(inputs)
     np.testing.assert_allclose(trees.value[:, 0].sum() + parts.sum(1), trees.predict(inputs))
     assert not parts[:, 2].any()
 
 
-@pytest.mark.parametrize("labels", [[7.0], [7.0, 7.0], [6.0, 8.0]])
-def test_rows_that_cannot_be_told_apart_get_their_mean(labels):
-    trees = grow(np.ones((len(labels), 2)), np.array(labels), 5, 3, 0.1, 256)
-    np.testing.assert_allclose(trees.predict(np.array([[0.0, 9.0], [1.0, 1.0]])), 7.0)
+def test_rows_that_cannot_be_told_apart_get_their_mean(coarse):
+    for trees in coarse[1:]:
+        np.testing.assert_allclose(trees.predict(np.array([[0.0, 9.0], [1.0, 1.0]])), 7.0)
