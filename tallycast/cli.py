@@ -8,16 +8,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.columns import SHELTER
-from tallycast.errors import SchemaError, TallycastError
+from tallycast.errors import TallycastError
 from tallycast.models.boosting import DEFAULT_SETTINGS, BoostedModel, BoostingSettings
 from tallycast.models.forecast import forecast
 from tallycast.models.registry import ModelRegistry
-from tallycast.operators.features import calendar_lags, row_lags
+from tallycast.operators.splits import SPLIT_KINDS
+from tallycast.operators.versions import FeatureVersion
 from tallycast.plans import backfill, corrections, daily, scoring, training
 from tallycast.queries.catalog import QUERIES
 from tallycast.queries.dataset import Dataset
 from tallycast.reports import dashboard
 from tallycast.runtime import build_session
+from tallycast.series import LAG_1
 from tallycast.sources.catalog import FEATURES, OBSERVATIONS, PREDICTIONS
 from tallycast.sources.export import Site
 from tallycast.sources.feed import read_answers
@@ -55,6 +57,9 @@ _OPTIONS = {
     },
     "--features-only": {"action": "store_true", "help": "do not score the new rows"},
     "--calendar-lags": {"action": "store_true", "help": "count lags in days, not in observations"},
+    "--quarterly": {"metavar": "PARQUET", "help": "use these forecasts by quarter as indicators"},
+    "--split": {"choices": SPLIT_KINDS, "default": "latest", "help": "which fifth to hold out"},
+    "--change": {"action": "store_true", "help": "learn the daily change instead of the level"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "loads the day before"},
     "--released-on": {"required": True, "type": date.fromisoformat},
     "--trained-before": {"required": True, "type": date.fromisoformat},
@@ -122,13 +127,14 @@ def _import_archive(spark: SparkSession, args: Namespace) -> None:
     ModelRegistry(store).import_runs(data.model_runs())
 
 
-@_command("train", "--store", "--version", *_MODEL_OPTIONS)
+@_command("train", "--store", "--version", "--split", "--change", *_MODEL_OPTIONS)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model on the stored features, measure it, and save and register it."""
     store = Store(spark, args.store)
     features = store.table(FEATURES.name, args.feature_version).read()
     settings = BoostingSettings(args.trees, args.depth)
-    training.train_model(features, ModelRegistry(store), args.version, settings)
+    base = LAG_1 if args.change else None
+    training.train_model(features, ModelRegistry(store), args.version, settings, args.split, base)
 
 
 @_command("retrain", "--store", "--new-version", "--trained-before", *_MODEL_OPTIONS)
@@ -185,21 +191,31 @@ def _refresh_indicators(spark: SparkSession, args: Namespace) -> None:
     log.info("Rewrote %d feature rows", rewritten.count())
 
 
-@_command("rebuild-features", "--store", "--feature-version", "--calendar-lags")
+@_command("rebuild-features", "--store", "--feature-version", "--calendar-lags", "--quarterly")
 def _rebuild_features(spark: SparkSession, args: Namespace) -> None:
     """Build a version of the feature table afresh from the stored observations."""
-    if args.calendar_lags and args.feature_version == FEATURES.version:
-        raise SchemaError("The daily jobs add row lags to this feature version; choose another")
-    lags = calendar_lags if args.calendar_lags else row_lags
-    table = backfill.rebuild_features(Store(spark, args.store), args.feature_version, lags)
-    log.info("Stored %d feature rows", table.read().count())
+    store = Store(spark, args.store)
+    version = FeatureVersion(args.feature_version, args.calendar_lags, bool(args.quarterly))
+    if args.quarterly:
+        backfill.store_quarterly_indicators(store, spark.read.parquet(args.quarterly))
+    log.info("Stored %d feature rows", backfill.rebuild_features(store, version).read().count())
 
 
 @_command("predict", "--store")
 def _predict(spark: SparkSession, args: Namespace) -> None:
-    """Score every stored feature row that has no prediction yet."""
+    """Score every row of the live model's feature version that has no prediction yet."""
+    store = Store(spark, args.store)
+    model = ModelRegistry(store).load()
+    scoring.predict_missing(store, store.table(FEATURES.name, model.features.number).read(), model)
+
+
+@_command("score-new-days", "--store", "--answers", "--site", "--version")
+def _score_new_days(spark: SparkSession, args: Namespace) -> None:
+    """Score the days that are not stored yet with a model of any feature version."""
     store = Store(spark, args.store)
-    scoring.predict_missing(store, store.table(FEATURES.name).read(), ModelRegistry(store).load())
+    model = ModelRegistry(store).load(args.version)
+    days = daily.ingest_answers(store, read_answers(spark, args.answers, _site(args)))
+    log.info("Scored %d days", scoring.score_new_days(store, days, model).count())
 
 
 @_command("restate", "--store")
@@ -245,7 +261,9 @@ def _stream_feed(spark: SparkSession, args: Namespace) -> None:
 def _stream_forecasts(spark: SparkSession, args: Namespace) -> None:
     """Keep the indicator cache current as forecasts land."""
     stream = read_files(spark, args.forecasts, FORECAST_SCHEMA, args.files_per_batch)
-    await_all(forecasts.follow_forecasts(Store(spark, args.store), stream, args.interval))
+    store = Store(spark, args.store)
+    await_all(forecasts.follow_forecasts(store, stream, args.interval))
+    store.publish_indicator_cache()
 
 
 @_command("stream-monitors", "--store", "--reports", "--prediction-log", *_STREAM_OPTIONS)

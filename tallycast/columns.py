@@ -6,6 +6,7 @@ SHELTER = "shelter_id"
 CITY = "city_id"
 DAY = "date_of_census"
 JOIN_YEAR = "join_year"
+JOIN_QUARTER = "join_quarter"
 SHELTER_DAY = (SHELTER, DAY)
 
 # The five daily head counts. The last one is the forecast target.

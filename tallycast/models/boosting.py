@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees, fitted across the cluster by MLlib."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from math import ceil
 
 from pyspark.ml.feature import VectorAssembler
@@ -13,6 +13,7 @@ from tallycast.columns import SCORE
 from tallycast.functions.metrics import error_measures
 from tallycast.models.trees import Trees
 from tallycast.operators.schema import require_columns
+from tallycast.operators.versions import STANDARD_VERSION, FeatureVersion
 from tallycast.runtime import checkpoint, scratch_path
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 from tallycast.sources.files import Folder
@@ -45,24 +46,42 @@ class BoostedModel:
 
     A fit on no rows gives a model without an estimator, which scores no rows. Jobs on an empty
     table thus give empty results of the usual shape.
+
+    Attributes:
+        features: The feature version that the model was fitted on, and the only one it scores.
+        base: An input that the trees predict the change from. Scores have it added back.
+        split: The kind of hold-out that the training job kept from the model.
     """
 
     estimator: GBTRegressionModel | None
     inputs: tuple[str, ...]
     target: str
     train_rows: int
+    features: FeatureVersion = STANDARD_VERSION
+    base: str | None = None
+    split: str | None = None
 
     @property
     def is_fitted(self) -> bool:
         return self.estimator is not None
 
+    def require_features(self, version: FeatureVersion | None) -> None:
+        """Raises ``SchemaError`` if the model was fitted on another version."""
+        if version not in (None, self.features):
+            raise SchemaError(f"A model fitted on {self.features} cannot score rows of {version}")
+
     def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
-        """Appends each row's unrounded prediction. Raises ``SchemaError`` if an input is absent."""
+        """Appends each row's unrounded prediction.
+
+        Raises ``SchemaError`` if an input is absent, or the rows are of another feature version.
+        """
+        self.require_features(FeatureVersion.of(rows))
         vectors = _with_vector(rows, self.inputs)
         if not self.is_fitted:
             return rows.withColumn(output, F.lit(None).cast("double")).limit(0)
-        scored = self.estimator.transform(vectors)
-        return scored.select(*rows.columns, F.col(self.estimator.getPredictionCol()).alias(output))
+        fitted = F.col(self.estimator.getPredictionCol())
+        score = F.col(self.base) + fitted if self.base else fitted
+        return self.estimator.transform(vectors).select(*rows.columns, score.alias(output))
 
     def evaluate(self, rows: DataFrame) -> Row:
         """The ``n``, ``mse``, ``rmse`` and ``mae`` of the model on labelled rows."""
@@ -71,7 +90,8 @@ class BoostedModel:
 
     def staged_losses(self, rows: DataFrame, loss: str) -> list[float]:
         """The mean ``squared`` or ``absolute`` error after each tree, all from one pass."""
-        return list(self.estimator.evaluateEachIteration(_with_vector(rows, self.inputs), loss))
+        examples = _examples(rows, self.inputs, self.target, self.base)
+        return list(self.estimator.evaluateEachIteration(examples, loss))
 
     def importances(self) -> list[tuple[str, float]]:
         """Each input's share of the squared error that splits removed, greatest first."""
@@ -83,15 +103,15 @@ class BoostedModel:
     def save(self, folder: Folder) -> None:
         if self.is_fitted:
             self.estimator.save(folder.child(_ESTIMATOR).path)
-        description = {"inputs": self.inputs, "target": self.target, "train_rows": self.train_rows}
-        folder.write_json(_DESCRIPTION, description)
+        folder.write_json(_DESCRIPTION, asdict(replace(self, estimator=None)))
 
     @classmethod
     def load(cls, folder: Folder) -> "BoostedModel":
         saved = folder.read_json(_DESCRIPTION)
         path = folder.child(_ESTIMATOR).path
         estimator = GBTRegressionModel.load(path) if saved["train_rows"] else None
-        return cls(estimator, tuple(saved["inputs"]), saved["target"], saved["train_rows"])
+        inputs, features = tuple(saved["inputs"]), FeatureVersion(**saved["features"])
+        return cls(**saved | {"estimator": estimator, "inputs": inputs, "features": features})
 
     def to_trees(self, spark: SparkSession) -> Trees:
         """The fitted trees as arrays. MLlib shows Python its nodes only in their saved form."""
@@ -122,6 +142,11 @@ def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR).transform(rows)
 
 
+def _examples(rows: DataFrame, inputs: Sequence[str], target: str, base: str | None) -> DataFrame:
+    label = F.col(target) - F.col(base) if base else F.col(target)
+    return _with_vector(rows, inputs).select(_VECTOR, label.alias(target))
+
+
 def _partitions_for(n_rows: int) -> int:
     """The fit depends on its partitions, so these must not depend on the size of the cluster."""
     worthwhile = min(_USUAL_TASKS, ceil(n_rows / _MIN_ROWS_PER_TASK))
@@ -132,15 +157,20 @@ def fit(
     rows: DataFrame,
     spec: SeriesSpec = SHELTER_SERIES,
     settings: BoostingSettings = DEFAULT_SETTINGS,
+    base: str | None = None,
 ) -> BoostedModel:
-    """Fits one model on all ``rows``. They are read twice, so they should be materialized."""
-    n_rows = rows.count()
+    """Fits one model on all ``rows``. They are read twice, so they should be materialized.
+
+    Trees cannot follow a level that they have not seen. With ``base``, such as the last count, they
+    only have to learn the change from it.
+    """
+    n_rows, features = rows.count(), FeatureVersion.of(rows) or STANDARD_VERSION
     if n_rows == 0:
-        return BoostedModel(None, spec.inputs, spec.target, 0)
+        return BoostedModel(None, spec.inputs, spec.target, 0, features, base)
     # Hashing the row key evens out large series. With the sort, it also makes the fit independent
     # of how the rows happened to be laid out.
     spread = rows.repartition(_partitions_for(n_rows), *spec.row_key)
-    vectors = _with_vector(spread.sortWithinPartitions(*spec.row_key), spec.inputs)
+    examples = _examples(spread.sortWithinPartitions(*spec.row_key), spec.inputs, spec.target, base)
     regressor = GBTRegressor(
         featuresCol=_VECTOR,
         labelCol=spec.target,
@@ -152,5 +182,5 @@ def fit(
         stepSize=settings.learning_rate / 2,
         seed=settings.seed,
     )
-    estimator = regressor.fit(checkpoint(vectors.select(_VECTOR, spec.target)))
-    return BoostedModel(estimator, spec.inputs, spec.target, n_rows)
+    estimator = regressor.fit(checkpoint(examples))
+    return BoostedModel(estimator, spec.inputs, spec.target, n_rows, features, base)

@@ -12,6 +12,7 @@ from tallycast.functions.dates import CALENDAR_FIELDS
 from tallycast.models.boosting import BoostedModel
 from tallycast.models.trees import input_matrix
 from tallycast.operators.schema import require_columns
+from tallycast.operators.versions import FeatureVersion
 from tallycast.runtime import small_frame
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
@@ -51,15 +52,17 @@ def explain_scores(
     their size is fixed by the model's settings.
     """
     require_columns(features, model.inputs, "The model's input")
+    model.require_features(FeatureVersion.of(features))
     inputs, row_key = model.inputs, list(spec.row_key)
     parts = [f"from_{name}" for name in inputs]
-    trees = model.to_trees(features.sparkSession)
+    trees, is_base = model.to_trees(features.sparkSession), [name == model.base for name in inputs]
     if not model.is_fitted:
         features = features.limit(0)
 
     def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            credited = trees.contributions(input_matrix(batch, inputs))
+            values = input_matrix(batch, inputs)
+            credited = trees.contributions(values) + values * is_base
             columns = [*batch.select(row_key).columns, *credited.T]
             yield pa.record_batch(columns, names=[*row_key, *parts])
 

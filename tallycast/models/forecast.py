@@ -7,6 +7,7 @@ from tallycast.columns import SCORE
 from tallycast.functions.metrics import error_measures
 from tallycast.models.boosting import BoostedModel
 from tallycast.operators.features import all_numbers, all_present, inputs_where
+from tallycast.operators.versions import STANDARD_VERSION
 from tallycast.runtime import materialize
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
@@ -50,6 +51,7 @@ def forecast(
     A series' steps are gathered in one row, so the chain of predictions runs inside a single stage
     however long the horizon is. Returns one row per step, with the inputs that were used.
     """
+    model.require_features(STANDARD_VERSION)
     future = future_inputs(observations, indicators, horizon, spec)
     if horizon == 1:
         return model.score(future)

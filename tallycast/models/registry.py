@@ -1,5 +1,7 @@
 """Saved models by name and version, the table of their runs, and the version that is in use."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ MODEL_RUNS = TableSpec(
 
 _PROMOTION = "promotion.json"
 
+# Fits run side by side, but the runs table may have only one writer at a time.
+_REGISTERING = Lock()
+
 
 class ModelRegistry:
     """The versions of one named model in a store."""
@@ -66,7 +71,8 @@ class ModelRegistry:
         """Records a version in the runs table, in place of any earlier entry for it."""
         entry = (self.name, version, description, rmse, mae, input_example)
         rows = small_frame(self.store.spark, [entry], MODEL_RUNS.columns)
-        self.store.ensure_table(MODEL_RUNS).upsert(rows)
+        with _REGISTERING:
+            self.store.ensure_table(MODEL_RUNS).upsert(rows)
 
     def import_runs(self, run_log: DataFrame) -> None:
         """Adds the last registration of each name and version in an earlier registry's log."""

@@ -1,23 +1,22 @@
-"""Model inputs for daily series: lags, calendar fields and yearly indicators.
+"""Model inputs for daily series: lags, calendar fields and economic indicators.
 
 Backfills, daily updates, streams and forecasts all build their rows with these functions, which
 is why an incrementally kept table equals a rebuilt one.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import CITY, COUNTS, DAY, JOIN_YEAR
+from tallycast.columns import CITY, COUNTS, DAY, JOIN_QUARTER, JOIN_YEAR
 from tallycast.functions.dates import calendar_fields
 from tallycast.functions.labels import quoted
 from tallycast.operators.lookup import lookup
 from tallycast.operators.schema import pick
+from tallycast.operators.versions import STANDARD_VERSION, FeatureVersion
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
-LagRule = Callable[[SeriesSpec], dict[str, Column]]
-
 
 def row_lags(spec: SeriesSpec) -> dict[str, Column]:
     """Lags that count observations, and so reach further back across a gap."""
@@ -33,37 +32,50 @@ def calendar_lags(spec: SeriesSpec) -> dict[str, Column]:
     }
 
 
-def join_yearly(days: DataFrame, indicators: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Gives each day the indicators of its region and calendar year, or nulls."""
-    on = [*spec.region, JOIN_YEAR]
-    keyed = days.withColumn(JOIN_YEAR, F.year(spec.day))
-    yearly = indicators.select(*on, *spec.indicators)
-    return lookup(keyed, yearly, on, spread_by=spec.row_key).drop(JOIN_YEAR)
+def join_indicators(
+    days: DataFrame, indicators: DataFrame, spec: SeriesSpec, quarterly: bool = False
+) -> DataFrame:
+    """Gives each day the indicators of its region and calendar year, or quarter; else nulls."""
+    period = {JOIN_YEAR: F.year(spec.day)}
+    if quarterly:
+        period[JOIN_QUARTER] = F.quarter(spec.day)
+    on = [*spec.region, *period]
+    dimension = indicators.select(*on, *spec.indicators)
+    return lookup(days.withColumns(period), dimension, on, spread_by=spec.row_key).drop(*period)
+
+
+def _derived(spec: SeriesSpec, version: FeatureVersion) -> dict[str, Column]:
+    lags = calendar_lags if version.calendar_lags else row_lags
+    return lags(spec) | calendar_fields(spec.day)
 
 
 def with_inputs(
     observations: DataFrame,
     indicators: DataFrame,
     spec: SeriesSpec = SHELTER_SERIES,
-    lags: LagRule = row_lags,
+    version: FeatureVersion = STANDARD_VERSION,
 ) -> DataFrame:
     """Appends the model inputs to every observation, with nulls where one is unknown.
 
     The join comes first, while rows are still narrow. The lags then leave the rows partitioned
     and sorted by series, so that a split or a summary per series needs no further shuffle.
     """
-    joined = join_yearly(observations, indicators, spec)
-    derived = joined.withColumns(lags(spec) | calendar_fields(spec.day))
-    return pick(derived, [*observations.columns, *spec.inputs])
+    joined = join_indicators(observations, indicators, spec, version.quarterly)
+    derived = joined.withColumns(_derived(spec, version))
+    return version.mark(pick(derived, [*observations.columns, *spec.inputs]))
 
 
 def inputs_where(
-    wanted: Column, observations: DataFrame, indicators: DataFrame, spec: SeriesSpec
+    wanted: Column,
+    observations: DataFrame,
+    indicators: DataFrame,
+    spec: SeriesSpec,
+    version: FeatureVersion = STANDARD_VERSION,
 ) -> DataFrame:
     """``with_inputs`` for the ``wanted`` rows only. The others feed lags but are never joined."""
-    derived = row_lags(spec) | calendar_fields(spec.day) | {"_wanted": wanted}
-    chosen = observations.withColumns(derived).where("_wanted")
-    return pick(join_yearly(chosen, indicators, spec), [*observations.columns, *spec.inputs])
+    derived = observations.withColumns(_derived(spec, version) | {"_wanted": wanted})
+    joined = join_indicators(derived.where("_wanted"), indicators, spec, version.quarterly)
+    return version.mark(pick(joined, [*observations.columns, *spec.inputs]))
 
 
 def all_present(names: Iterable[str]) -> Column:
@@ -85,10 +97,10 @@ def build_features(
     observations: DataFrame,
     indicators: DataFrame,
     spec: SeriesSpec = SHELTER_SERIES,
-    lags: LagRule = row_lags,
+    version: FeatureVersion = STANDARD_VERSION,
 ) -> DataFrame:
     """The feature table. Incomplete rows are dropped last, so they still feed later lags."""
-    return with_inputs(observations, indicators, spec, lags).where(is_complete(spec))
+    return with_inputs(observations, indicators, spec, version).where(is_complete(spec))
 
 
 def inputs_of_new_days(
@@ -96,12 +108,13 @@ def inputs_of_new_days(
     new_days: DataFrame,
     indicators: DataFrame,
     spec: SeriesSpec = SHELTER_SERIES,
+    version: FeatureVersion = STANDARD_VERSION,
 ) -> DataFrame:
     """``with_inputs`` for ``new_days`` only, with lags from ``history`` and from each other."""
     days = history.withColumn("_is_new", F.lit(False)).unionByName(
         new_days.withColumn("_is_new", F.lit(True))
     )
-    return inputs_where(F.col("_is_new"), days, indicators, spec).drop("_is_new")
+    return inputs_where(F.col("_is_new"), days, indicators, spec, version).drop("_is_new")
 
 
 def city_totals(observations: DataFrame) -> DataFrame:

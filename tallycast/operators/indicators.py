@@ -16,15 +16,16 @@ from tallycast.columns import (
     FORECAST_YEAR,
     INDICATOR_OF_LABEL,
     INDICATORS,
+    JOIN_QUARTER,
     JOIN_YEAR,
     MODEL_LABELS,
     PUBLISHED,
-    SHELTER_DAY,
 )
 from tallycast.functions.labels import column_names, quoted
 from tallycast.functions.numbers import finite_or_null
-from tallycast.operators.lookup import lookup
+from tallycast.operators.features import join_indicators
 from tallycast.operators.schema import pick
+from tallycast.series import SHELTER_SERIES
 
 _TOTALS = {"sum": "double", "count": "bigint"}
 _LAST_DAY_OF_YEAR = 366
@@ -80,22 +81,21 @@ def without_empty_columns(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     return wide.drop(*(name for name in candidates if filled[name] == 0))
 
 
+def quarterly_means(forecasts: DataFrame, labels: Sequence[str] = MODEL_LABELS) -> DataFrame:
+    """One row per city, year and quarter, with each label's mean forecast."""
+    period = F.col(FORECAST_YEAR).alias(JOIN_YEAR), F.col("reference_quarter").alias(JOIN_QUARTER)
+    return (
+        forecasts.where(F.col(FORECAST_LABEL).isin(*labels))
+        .groupBy(CITY, *period)
+        .agg(*_label_means(labels))
+        .dropna(subset=[CITY, JOIN_YEAR, JOIN_QUARTER])
+    )
+
+
 def join_quarterly(days: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Gives each shelter day the mean forecasts of its city for its calendar quarter."""
-    on = [CITY, FORECAST_YEAR, "reference_quarter"]
-    quarterly = (
-        forecasts.where(F.col(FORECAST_LABEL).isin(*MODEL_LABELS))
-        .groupBy(*on)
-        .agg(*_label_means(MODEL_LABELS))
-    )
-    keyed = days.withColumns(
-        {
-            "quarter_start": F.trunc(DAY, "quarter"),
-            FORECAST_YEAR: F.year(DAY),
-            "reference_quarter": F.quarter(DAY),
-        }
-    )
-    return lookup(keyed, quarterly, on, SHELTER_DAY).drop(FORECAST_YEAR, "reference_quarter")
+    dated = days.withColumn("quarter_start", F.trunc(DAY, "quarter"))
+    return join_indicators(dated, quarterly_means(forecasts), SHELTER_SERIES, quarterly=True)
 
 
 def _means_between_releases(forecasts: DataFrame) -> DataFrame:

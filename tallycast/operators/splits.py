@@ -66,3 +66,6 @@ def split_random(
     """Holds out rows by a hash of their key, so a row keeps its side as the table changes."""
     draw = F.pmod(F.xxhash64(F.lit(seed), *spec.row_key), F.lit(share.denominator))
     return features.withColumn(SPLIT, _side(draw < share.numerator))
+
+
+SPLIT_KINDS = {"latest": split_latest, "pooled": split_pooled, "random": split_random}

@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.columns import FEED_POSITION, FORECAST_LABEL, SCORE, SHELTER_DAY
-from tallycast.errors import DataQualityError
+from tallycast.errors import DataQualityError, SchemaError
 from tallycast.functions.labels import column_names
-from tallycast.operators.features import LagRule, build_features, row_lags
-from tallycast.operators.indicators import yearly_totals
+from tallycast.operators.features import build_features
+from tallycast.operators.indicators import quarterly_means, yearly_totals
+from tallycast.operators.versions import STANDARD_VERSION, FeatureVersion
 from tallycast.runtime import materialize, run_concurrently
 from tallycast.series import IndicatorChoice
 from tallycast.sources import export, forecasts
-from tallycast.sources.catalog import BATCH, OBSERVATIONS, PREDICTIONS, feature_table
+from tallycast.sources.catalog import (
+    BATCH,
+    OBSERVATIONS,
+    PREDICTIONS,
+    feature_table,
+    quarterly_table,
+)
 from tallycast.sources.export import Site
 from tallycast.sources.keyed_table import KeyedTable
 from tallycast.sources.store import Store
@@ -159,24 +166,34 @@ def store_observations(store: Store, observations: DataFrame) -> KeyedTable:
     return table
 
 
+def store_quarterly_indicators(store: Store, quarterly_forecasts: DataFrame) -> None:
+    """Replaces the indicators by quarter. The yearly cache is left alone."""
+    means = quarterly_means(quarterly_forecasts, store.indicator_choice().used)
+    store.ensure_table(quarterly_table(store.series())).replace(means)
+
+
 def store_features(
     store: Store,
     observations: DataFrame,
     indicators: DataFrame,
-    version: int = 1,
-    lags: LagRule = row_lags,
+    version: FeatureVersion = STANDARD_VERSION,
 ) -> KeyedTable:
-    """Builds one version of the feature table from scratch. Other versions are left alone."""
+    """Builds one version of the feature table from scratch. Other versions are left alone.
+
+    Saved models rely on what a version means, so its number cannot be given to other rules.
+    """
     spec = store.series()
     table = store.ensure_table(feature_table(spec, version))
-    table.replace(build_features(observations, indicators, spec, lags))
+    if (stored := FeatureVersion.of(table.read())) != version:
+        raise SchemaError(f"The store already has {stored}; choose another number")
+    table.replace(build_features(observations, indicators, spec, version))
     return table
 
 
-def rebuild_features(store: Store, version: int = 1, lags: LagRule = row_lags) -> KeyedTable:
-    """``store_features`` from the store's own observations and indicator cache."""
+def rebuild_features(store: Store, version: FeatureVersion = STANDARD_VERSION) -> KeyedTable:
+    """``store_features`` from the store's own observations and indicators."""
     observations = store.table(OBSERVATIONS.name).read().drop(*FEED_POSITION)
-    return store_features(store, observations, store.indicators(), version, lags)
+    return store_features(store, observations, store.indicators(version), version)
 
 
 def store_predictions(store: Store, predictions: DataFrame) -> KeyedTable:

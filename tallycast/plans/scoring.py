@@ -1,5 +1,6 @@
 """Scores feature rows with a saved model and keeps the results in the prediction table."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from tallycast.columns import CHILDREN, CITY, PREDICTED, SCORE, SHELTER_DAY
 from tallycast.functions.numbers import round_to_count
 from tallycast.models.boosting import BoostedModel
-from tallycast.plans.daily import RunBounds, run_daily_update
+from tallycast.operators.features import inputs_of_new_days, is_complete
+from tallycast.operators.versions import STANDARD_VERSION
+from tallycast.plans.daily import RunBounds, missed_days, run_daily_update
 from tallycast.runtime import materialize
-from tallycast.sources.catalog import PREDICTIONS
+from tallycast.sources.catalog import OBSERVATIONS, PREDICTIONS
 from tallycast.sources.store import Store
 
 
@@ -39,9 +42,25 @@ def run_daily_job(store: Store, run_date: date, model: BoostedModel) -> DataFram
     What to score is decided from the stored tables and not from what this run added, so a run that
     stopped after the features is completed by the next. Imported predictions are replaced.
     """
+    model.require_features(STANDARD_VERSION)
     day = RunBounds(run_date).target_day
     features = materialize(run_daily_update(store, run_date))
     predictions = store.ensure_table(PREDICTIONS)
     scored = predictions.read(day, run_date).where(F.isnotnull(SCORE))
     _predict_all_but(store, features, scored, model)
     return predictions.read(day, run_date).join(features, list(SHELTER_DAY), "left_semi")
+
+
+def score_new_days(store: Store, days: DataFrame, model: BoostedModel) -> DataFrame:
+    """Scores the ``days`` after each shelter's last stored one, without storing those days.
+
+    The model alone decides which lags and indicators it gets. Its predictions go to the version of
+    the prediction table that has its feature version's number. Returns the scored feature rows.
+    """
+    spec, version = store.series(), model.features
+    history, new_days = missed_days(store.table(OBSERVATIONS.name), days)
+    inputs = inputs_of_new_days(history, new_days, store.indicators(version), spec, version)
+    features = materialize(inputs.where(is_complete(spec)))
+    table = store.ensure_table(replace(PREDICTIONS, version=version.number))
+    stored = table.load(predict(features, model)).select(*SHELTER_DAY, SCORE, PREDICTED)
+    return features.join(stored, list(SHELTER_DAY))

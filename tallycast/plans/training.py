@@ -1,7 +1,7 @@
 """Trains models on the feature table, and saves, registers and promotes them."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,8 @@ from tallycast.columns import DAY, SHELTER
 from tallycast.models.boosting import DEFAULT_SETTINGS, BoostedModel, BoostingSettings, fit
 from tallycast.models.explain import TOP_INPUTS
 from tallycast.models.registry import ModelRegistry, input_example
-from tallycast.operators.splits import is_test, is_train, split_latest
+from tallycast.operators.splits import SPLIT_KINDS, is_test, is_train
+from tallycast.operators.versions import FeatureVersion
 from tallycast.runtime import materialize, run_concurrently, small_frame
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
@@ -39,16 +40,22 @@ def _publish(
     """Saves first and registers after, so that no entry ever points to a missing model."""
     registry.save(model, version)
     description = (
-        f"Boosted trees that predict {model.target} from {len(model.inputs)} indicator, calendar "
-        f"and lag inputs, fitted on {model.train_rows} shelter days."
+        f"Boosted trees that predict {model.target} from {len(model.inputs)} inputs of "
+        f"{model.features}, fitted on {model.train_rows} shelter days."
     )
+    if model.base:
+        description += f" They learn the change from {model.base}."
+    if model.split:
+        description += f" Kind of split: {model.split}."
     example = input_example(train, model.inputs, order=(DAY, SHELTER))
     registry.register(version, description, errors.rmse, errors.mae, example)
 
 
-def training_rows(features: DataFrame, spec: SeriesSpec = SHELTER_SERIES) -> DataFrame:
-    """The key, label and inputs of every feature row, with each series' latest fifth held out."""
-    return materialize(split_latest(features.select(*spec.model_columns), spec))
+def training_rows(
+    features: DataFrame, spec: SeriesSpec = SHELTER_SERIES, split: str = "latest"
+) -> DataFrame:
+    """The key, label and inputs of every feature row, with a fifth held out by ``SPLIT_KINDS``."""
+    return materialize(SPLIT_KINDS[split](features.select(*spec.model_columns), spec))
 
 
 def register_model(
@@ -73,11 +80,20 @@ def train_model(
     registry: ModelRegistry,
     version: int = 1,
     settings: BoostingSettings = DEFAULT_SETTINGS,
+    split: str = "latest",
+    base: str | None = None,
 ) -> Training:
-    """The training job: fits one model on all shelters' earlier days and registers it."""
+    """The training job: fits one model for all shelters and registers it.
+
+    Args:
+        split: What to hold out: each shelter's ``latest`` fifth, the last fifth of the ``pooled``
+            table by date, or a ``random`` fifth.
+        base: An input whose change to learn in place of the target's level.
+    """
     spec = registry.store.series()
-    rows = training_rows(features, spec)
-    return register_model(fit(rows.where(is_train()), spec, settings), rows, registry, version)
+    rows = training_rows(features, spec, split)
+    model = replace(fit(rows.where(is_train()), spec, settings, base), split=split)
+    return register_model(model, rows, registry, version)
 
 
 def retrain_and_promote(
@@ -99,11 +115,12 @@ def retrain_and_promote(
     if any(side.isEmpty() for side in (test, *train.values())):
         return small_frame(spark, [], _CONTEST_SCHEMA)
 
-    fits = (partial(fit, side, spec, settings) for side in train.values())
-    models = dict(zip(train, run_concurrently(spark, *fits), strict=True))
-    incumbent = registry.live_version()
-    if incumbent not in models and registry.has(incumbent):
+    models, incumbent = {}, registry.live_version()
+    if incumbent not in train and registry.has(incumbent):
         models[incumbent] = registry.load(incumbent)
+        models[incumbent].require_features(FeatureVersion.of(rows))
+    fits = (partial(fit, side, spec, settings) for side in train.values())
+    models |= dict(zip(train, run_concurrently(spark, *fits), strict=True))
     errors = {version: model.evaluate(test) for version, model in sorted(models.items())}
     for version, side in train.items():
         _publish(registry, version, models[version], side, errors[version])

@@ -9,7 +9,8 @@ from tallycast.columns import CHILDREN, CITY, PUBLISHED, SHELTER_DAY
 from tallycast.functions.dates import wall_time
 from tallycast.operators import features, indicators, splits
 from tallycast.operators.splits import SPLIT
-from tallycast.plans.backfill import store_features
+from tallycast.operators.versions import CALENDAR_VERSION, QUARTERLY_VERSION, STANDARD_VERSION
+from tallycast.plans.backfill import store_features, store_quarterly_indicators
 from tallycast.queries.dataset import Dataset
 from tallycast.reports.coverage import version_differences
 from tallycast.runtime import run_concurrently
@@ -72,12 +73,21 @@ def rebuild_feature_version(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = (store, data.observations(), data.indicators())
     run_concurrently(
         spark,
-        lambda: store_features(*sources, version=1, lags=features.row_lags),
-        lambda: store_features(*sources, version=2, lags=features.calendar_lags),
+        lambda: store_features(*sources, STANDARD_VERSION),
+        lambda: store_features(*sources, CALENDAR_VERSION),
     )
     return version_differences(*(store.table(FEATURES.name, version).read() for version in (1, 2)))
 
 
+def build_quarterly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A third version of the feature table, whose indicators change by quarter, as stored."""
+    data, store = Dataset(spark, data_dir), Store.temporary(spark)
+    store_quarterly_indicators(store, data.quarterly_forecasts())
+    by_quarter = store.indicators(QUARTERLY_VERSION)
+    store_features(store, data.observations(), by_quarter, QUARTERLY_VERSION)
+    return store.table(FEATURES.name, QUARTERLY_VERSION.number).read()
+
+
 def _labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.col(CHILDREN).cast("double"))
 

@@ -182,7 +182,7 @@ def unpivot_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the indicators of its city and year; null where there are none."""
     data = Dataset(spark, data_dir)
-    return features.join_yearly(data.observations(), data.indicators(), SHELTER_SERIES)
+    return features.join_indicators(data.observations(), data.indicators(), SHELTER_SERIES)
 
 
 def _calendar(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

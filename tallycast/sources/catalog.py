@@ -2,14 +2,26 @@
 
 from collections.abc import Iterable
 
-from tallycast.columns import CHILDREN, CITY, COUNTS, DAY, JOIN_YEAR, PREDICTED, SCORE, SHELTER
+from tallycast.columns import (
+    CHILDREN,
+    CITY,
+    COUNTS,
+    DAY,
+    JOIN_QUARTER,
+    JOIN_YEAR,
+    PREDICTED,
+    SCORE,
+    SHELTER,
+)
 from tallycast.functions.dates import CALENDAR_FIELDS
 from tallycast.functions.labels import column_names, quoted
 from tallycast.operators.indicators import total_columns
+from tallycast.operators.versions import MARKED_COLUMN, STANDARD_VERSION, FeatureVersion
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 from tallycast.sources.keyed_table import TableSpec
 
 INDICATOR_CACHE = "indicator_cache"
+QUARTERLY_INDICATORS = "quarterly_indicators"
 
 # The micro-batch of a stream that wrote a row.
 BATCH = "batch_id"
@@ -52,18 +64,33 @@ def indicator_cache(labels: Iterable[str]) -> TableSpec:
     )
 
 
-def feature_table(spec: SeriesSpec, version: int = 1) -> TableSpec:
-    """The feature table of shelter series with the indicators and lags of ``spec``."""
+def quarterly_table(spec: SeriesSpec) -> TableSpec:
+    """The table of the indicators of ``spec`` by quarter."""
+    period = (JOIN_YEAR, JOIN_QUARTER)
+    return TableSpec(
+        name=QUARTERLY_INDICATORS,
+        description="The mean forecasts of each city and calendar quarter.",
+        columns=f"{CITY} bigint, {typed(period, 'int')}, {typed(spec.indicators, 'double')}",
+        key=(CITY, *period),
+    )
+
+
+def feature_table(spec: SeriesSpec, version: FeatureVersion = STANDARD_VERSION) -> TableSpec:
+    """A version of the feature table of shelter series with the indicators and lags of ``spec``."""
+    calendar = ", ".join(
+        f"{name} int" + (f" COMMENT '{version.comment}'" if name == MARKED_COLUMN else "")
+        for name in CALENDAR_FIELDS
+    )
     return TableSpec(
         name="features",
-        description="Complete shelter days with their indicators, calendar fields and lags.",
+        description=f"Complete shelter days with their model inputs, by {version}.",
         columns=(
-            f"{OBSERVATION_DDL}, {typed(spec.indicators, 'double')}, "
-            f"{typed(CALENDAR_FIELDS, 'int')}, {typed(spec.lag_names, 'double')}"
+            f"{OBSERVATION_DDL}, {typed(spec.indicators, 'double')}, {calendar}, "
+            f"{typed(spec.lag_names, 'double')}"
         ),
         key=(SHELTER, DAY),
         event_time=DAY,
-        version=version,
+        version=version.number,
     )
 
 

@@ -9,9 +9,15 @@ from tallycast.columns import CITY, JOIN_YEAR
 from tallycast.errors import NotFoundError, SchemaError
 from tallycast.functions.labels import column_names
 from tallycast.operators.indicators import means_of_totals, without_empty_columns
+from tallycast.operators.versions import STANDARD_VERSION, FeatureVersion
 from tallycast.runtime import scratch_path
 from tallycast.series import IndicatorChoice, SeriesSpec
-from tallycast.sources.catalog import FEATURES, INDICATOR_CACHE, indicator_cache
+from tallycast.sources.catalog import (
+    FEATURES,
+    INDICATOR_CACHE,
+    QUARTERLY_INDICATORS,
+    indicator_cache,
+)
 from tallycast.sources.csv_files import write_csv
 from tallycast.sources.files import Folder
 from tallycast.sources.keyed_table import KeyedTable, TableSpec
@@ -90,8 +96,10 @@ class Store:
         """The model's indicators and ``n_forecasts``, for each city and year that has any."""
         return means_of_totals(self.table(INDICATOR_CACHE).read(), self.series().indicators)
 
-    def indicators(self) -> DataFrame:
-        """The model's indicators, for each cached city and year that has any of them."""
+    def indicators(self, version: FeatureVersion = STANDARD_VERSION) -> DataFrame:
+        """The indicators of a feature version, for each city and year, or quarter, that has any."""
+        if version.quarterly:
+            return self.table(QUARTERLY_INDICATORS).read()
         return self.indicator_means().drop("n_forecasts")
 
     def publish_indicator_cache(self) -> None:

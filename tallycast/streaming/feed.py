@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycast.models.boosting import BoostedModel
+from tallycast.operators.versions import STANDARD_VERSION
 from tallycast.plans.corrections import Revision
 from tallycast.plans.daily import ingest_answers
 from tallycast.plans.scoring import predict
@@ -31,6 +32,8 @@ def follow_feed(
     With a ``model``, every affected day that came from the feed is scored again, and loses its
     prediction if its features have become incomplete.
     """
+    if model:
+        model.require_features(STANDARD_VERSION)
     features = store.table(FEATURES.name)
     predictions = store.ensure_table(PREDICTIONS) if model else None
 

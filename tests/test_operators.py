@@ -6,10 +6,11 @@ from itertools import accumulate
 
 import pytest
 
-from tallycast.operators.features import build_features, calendar_lags
+from tallycast.operators.features import build_features
 from tallycast.operators.latest import latest_per_key
 from tallycast.operators.ordering import running_totals
 from tallycast.operators.splits import is_test, split_latest
+from tallycast.operators.versions import CALENDAR_VERSION
 from tallycast.runtime import small_frame
 from tallycast.series import SHELTER_SERIES, Lag, SeriesSpec
 from tests.compare import assert_same_rows, rows_of
@@ -46,7 +47,7 @@ def test_dropped_days_still_feed_later_lags(spark, prices):
 def test_row_lags_reach_across_a_gap_and_calendar_lags_do_not(spark, prices):
     days = sales(spark, [0, 1, 2, 3, 4, 5, 6, 9, 10])
     by_row = build_features(days, prices, SALES).select("units", *SALES.lag_names)
-    by_day = build_features(days, prices, SALES, calendar_lags).select("units", *SALES.lag_names)
+    by_day = build_features(days, prices, SALES, CALENDAR_VERSION).select("units", *SALES.lag_names)
     assert_same_rows(rows_of(by_row), [(109, 106.0, 100.0), (110, 109.0, 101.0)])
     assert_same_rows(rows_of(by_day), [(110, 109.0, 103.0)])
 
