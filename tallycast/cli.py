@@ -123,7 +123,7 @@ def _import_archive(spark: SparkSession, args: Namespace) -> None:
     """Set up a store from archived reports, forecasts, predictions and model runs."""
     store, data = Store(spark, args.store), Dataset(spark, args.data_dir)
     backfill.import_history(store, data.observations(), data.forecasts())
-    backfill.store_predictions(store, data.predictions())
+    backfill.store_predictions(store, data.prediction_log())
     ModelRegistry(store).import_runs(data.model_runs())
 
 

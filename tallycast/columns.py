@@ -24,6 +24,9 @@ OBSERVATION_COLUMNS = (SHELTER, DAY, CITY, *COUNTS)
 # Where in the daily feed an observation came from; a greater pair is newer.
 FEED_POSITION = ("fetch_id", "record_no")
 
+# The log entry and the model run behind an imported prediction.
+PREDICTION_ORIGIN = ("prediction_id", "run_id")
+
 PREDICTED = "predicted_children_in_shelter"
 SCORE = "score"
 

@@ -24,6 +24,7 @@ from tallycast.sources.catalog import (
 )
 from tallycast.sources.export import Site
 from tallycast.sources.keyed_table import KeyedTable
+from tallycast.sources.logs import last_writes
 from tallycast.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -196,10 +197,10 @@ def rebuild_features(store: Store, version: FeatureVersion = STANDARD_VERSION) -
     return store_features(store, observations, store.indicators(version), version)
 
 
-def store_predictions(store: Store, predictions: DataFrame) -> KeyedTable:
-    """Makes earlier models' ``predictions``, one per shelter and day, the content of the table."""
+def store_predictions(store: Store, prediction_log: DataFrame) -> KeyedTable:
+    """Makes the last prediction that earlier models logged for each day the table's content."""
     table = store.ensure_table(PREDICTIONS)
-    table.replace(predictions.withColumn(SCORE, F.lit(None)))
+    table.replace(last_writes(prediction_log).withColumn(SCORE, F.lit(None)))
     return table
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import CHILDREN, CITY, PREDICTED, SCORE, SHELTER_DAY
+from tallycast.columns import CHILDREN, CITY, PREDICTED, PREDICTION_ORIGIN, SCORE, SHELTER_DAY
 from tallycast.functions.numbers import round_to_count
 from tallycast.models.boosting import BoostedModel
 from tallycast.operators.features import inputs_of_new_days, is_complete
@@ -20,7 +20,8 @@ from tallycast.sources.store import Store
 def predict(features: DataFrame, model: BoostedModel) -> DataFrame:
     """Scores every row from its own inputs, in the columns of the prediction table."""
     predicted = round_to_count(SCORE).alias(PREDICTED)
-    return model.score(features).select(*SHELTER_DAY, CITY, predicted, CHILDREN, SCORE)
+    unlogged = (F.lit(None).cast("bigint").alias(name) for name in PREDICTION_ORIGIN)
+    return model.score(features).select(*SHELTER_DAY, CITY, predicted, CHILDREN, SCORE, *unlogged)
 
 
 def _predict_all_but(

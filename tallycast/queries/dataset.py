@@ -26,6 +26,7 @@ from tallycast.streaming.feed import stream_answers
 # The day on which the archive ends, and so the default date of the daily run.
 RUN_DATE = date(2025, 12, 28)
 
+_SHELTER_SCHEMA = f"{SHELTER} bigint, {CITY} bigint, opened_on date, closed_on date"
 _QUARTERLY_SCHEMA = (
     f"{CITY} bigint, {FORECAST_YEAR} int, reference_quarter int, {FORECAST_LABEL} string, "
     f"{FORECAST_VALUE} double"
@@ -67,7 +68,7 @@ class Dataset:
         return self._read("prediction_log", logs.PREDICTION_LOG_SCHEMA)
 
     def shelters(self) -> DataFrame:
-        return self._read("shelters", f"{SHELTER} bigint")
+        return self._read("shelters", _SHELTER_SCHEMA)
 
     def model_runs(self) -> DataFrame:
         return self._read("model_runs", f"run_id bigint, {MODEL_RUNS.columns}")

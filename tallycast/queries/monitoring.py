@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.plans.backfill import store_predictions
 from tallycast.queries.dataset import RUN_DATE, Dataset
 from tallycast.reports import accuracy, dashboard
+from tallycast.reports.serving_skew import serving_skew
 from tallycast.sources.catalog import PREDICTIONS
 from tallycast.sources.logs import predictions_by_run
 from tallycast.sources.store import Store
@@ -17,7 +18,7 @@ REFRESH_TIME = datetime.combine(RUN_DATE, time(hour=22))
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shelter's predicted and actual counts from the stored table, numbered in date order."""
     store = Store.temporary(spark)
-    store_predictions(store, Dataset(spark, data_dir).predictions())
+    store_predictions(store, Dataset(spark, data_dir).prediction_log())
     return dashboard.history(store.table(PREDICTIONS.name, PREDICTIONS.version).read())
 
 
@@ -84,3 +85,9 @@ def accuracy_by_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models that ran side by side, compared on the shelter days that both predicted."""
     return accuracy.head_to_head(predictions_by_run(Dataset(spark, data_dir).prediction_log()))
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction's lags as known when it was written and as now, and why they differ."""
+    data = Dataset(spark, data_dir)
+    return serving_skew(data.prediction_log(), data.reports())

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.columns import CHILDREN, PREDICTED, PUBLISHED, SHELTER_DAY
+from tallycast.columns import CHILDREN, PREDICTED, PREDICTION_ORIGIN, PUBLISHED, SHELTER_DAY
 from tallycast.operators.changes import CHANGE, DELETED, INSERTED, UPDATED
 from tallycast.plans import corrections, daily
 from tallycast.plans.backfill import import_history, store_predictions
+from tallycast.plans.rollback import withdraw_run
 from tallycast.queries.dataset import RUN_DATE, Dataset
 from tallycast.runtime import materialize, run_concurrently
 from tallycast.sources.store import Store
@@ -62,7 +63,7 @@ def refresh_indicator_features(
 def restate_prediction_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction table after its actual counts are updated from late and corrected reports."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
-    table = store_predictions(store, data.predictions())
+    table = store_predictions(store, data.prediction_log())
     restated = corrections.restate_actuals(store, data.observations()).select(
         *SHELTER_DAY, "logged_actual", F.lit(True).alias("restated")
     )
@@ -73,3 +74,17 @@ def restate_prediction_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*SHELTER_DAY, PREDICTED, CHILDREN, logged_actual.alias("logged_actual"), "restated")
         .fillna({"restated": False})
     )
+
+
+def rollback_model_run(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """What becomes of every stored prediction when a run, by default the newest, is withdrawn."""
+    log, store = Dataset(spark, data_dir).prediction_log(), Store.temporary(spark)
+    table = store_predictions(store, log)
+    if run_id is None:
+        run_id = log.agg(F.max("run_id")).first()[0]
+    before = table.read().select(*SHELTER_DAY, (F.col("run_id") == F.lit(run_id)).alias("held"))
+    if run_id is not None:
+        withdraw_run(store, log, run_id)
+    action = F.when(F.isnull("prediction_id"), "deleted").when(F.col("held"), "restored")
+    outcome = action.otherwise("kept").alias("action"), *PREDICTION_ORIGIN, PREDICTED, CHILDREN
+    return before.join(table.read(), list(SHELTER_DAY), "left").select(*SHELTER_DAY, *outcome)

@@ -10,6 +10,7 @@ from tallycast.columns import (
     JOIN_QUARTER,
     JOIN_YEAR,
     PREDICTED,
+    PREDICTION_ORIGIN,
     SCORE,
     SHELTER,
 )
@@ -98,10 +99,10 @@ FEATURES = feature_table(SHELTER_SERIES)
 
 PREDICTIONS = TableSpec(
     name="predictions",
-    description="Predicted and actual child counts. Imported rows have no unrounded score.",
+    description="Predicted and actual child counts. Imported rows name a run, not a score.",
     columns=(
         f"{SHELTER} bigint, {DAY} date, {CITY} bigint, {PREDICTED} bigint, {CHILDREN} bigint, "
-        f"{SCORE} double"
+        f"{SCORE} double, {typed(PREDICTION_ORIGIN, 'bigint')}"
     ),
     key=(SHELTER, DAY),
     event_time=DAY,

@@ -10,6 +10,7 @@ from tallycast.columns import (
     DAY,
     OBSERVATION_COLUMNS,
     PREDICTED,
+    PREDICTION_ORIGIN,
     SHELTER,
     SHELTER_DAY,
 )
@@ -36,10 +37,15 @@ def current_observations(reports: DataFrame) -> DataFrame:
     return latest_per_key(placed, SHELTER_DAY, ["report_id"]).drop("report_id")
 
 
+def last_writes(log: DataFrame) -> DataFrame:
+    """The last prediction written for each shelter and day, with its id and its run."""
+    writes = log.select(*SHELTER_DAY, CITY, PREDICTED, CHILDREN, *PREDICTION_ORIGIN)
+    return latest_per_key(writes, SHELTER_DAY, ["prediction_id"])
+
+
 def current_predictions(log: DataFrame) -> DataFrame:
     """The last prediction written for each shelter and day."""
-    writes = log.select(*SHELTER_DAY, CITY, PREDICTED, CHILDREN, "prediction_id")
-    return latest_per_key(writes, SHELTER_DAY, ["prediction_id"]).drop("prediction_id")
+    return last_writes(log).drop(*PREDICTION_ORIGIN)
 
 
 def predictions_by_run(log: DataFrame) -> DataFrame:

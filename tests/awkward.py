@@ -58,7 +58,7 @@ SCHEMAS = {
         "run_id": _LONG,
         "written_at": _TIME,
     },
-    "shelters": {SHELTER: _LONG},
+    "shelters": {**_PLACE, "opened_on": _DATE, "closed_on": _DATE},
     "model_runs": {
         "run_id": _LONG,
         "model_name": _TEXT,
@@ -209,6 +209,12 @@ def _predictions(rng: random.Random) -> list[tuple]:
     return _with_copies(rng, rows)
 
 
+def _shelters() -> list[tuple]:
+    eve, today, morrow = _days(date(2025, 12, 27), date(2025, 12, 29))
+    counted = [(1, 1, None, None), (2, 1, today, today), (3, 2, eve, morrow), (50, 9, None, None)]
+    return [*counted, (5, 3, morrow, None), (6, 4, None, eve), (7, None, None, None)]
+
+
 def tables(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     return {
@@ -218,7 +224,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "economic_forecasts": _forecasts(rng),
         "quarterly_forecasts": _quarterly(rng),
         "prediction_log": _predictions(rng),
-        "shelters": [(1,), (2,), (50,)],
+        "shelters": _shelters(),
         "model_runs": [
             (1, "trial", 1, "first", 9.0, 5.0, "{}"),
             (2, "trial", 1, None, None, None, None),

@@ -49,7 +49,7 @@ def test_a_stopped_backfill_is_finished_by_the_next(data, store):
 
 def test_the_daily_job_survives_a_stop_at_each_write_and_then_changes_nothing(data):
     store, model = data.store_with_answers(), data.saved_model(FEW_TREES)
-    backfill.store_predictions(store, data.predictions())
+    backfill.store_predictions(store, data.prediction_log())
     tables = ("features", "observations", "predictions")
     for table in tables:
         with stopped_while_writing(table):
@@ -103,7 +103,7 @@ def test_refreshed_indicators_leave_the_table_of_a_full_rebuild(data, store):
 
 
 def test_restating_twice_changes_nothing_more(data, store):
-    backfill.store_predictions(store, data.predictions())
+    backfill.store_predictions(store, data.prediction_log())
     assert not corrections.restate_actuals(store, data.observations()).isEmpty()
     assert corrections.restate_actuals(store, data.observations()).isEmpty()
     assert writes_to(store, "predictions") == [2]
@@ -111,7 +111,7 @@ def test_restating_twice_changes_nothing_more(data, store):
 
 def test_only_rows_without_a_prediction_are_scored(data, store):
     model, features = data.saved_model(FEW_TREES), materialize(data.features())
-    table = backfill.store_predictions(store, data.predictions())
+    table = backfill.store_predictions(store, data.prediction_log())
     old = rows_of(table.read())
     for _ in range(2):
         scoring.predict_missing(store, features, model)
