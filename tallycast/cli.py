@@ -14,7 +14,7 @@ from tallycast.models.forecast import forecast
 from tallycast.models.registry import ModelRegistry
 from tallycast.operators.splits import SPLIT_KINDS
 from tallycast.operators.versions import FeatureVersion
-from tallycast.plans import backfill, corrections, daily, scoring, training
+from tallycast.plans import backfill, corrections, daily, rollback, scoring, training
 from tallycast.queries.catalog import QUERIES
 from tallycast.queries.dataset import Dataset
 from tallycast.reports import dashboard
@@ -64,6 +64,7 @@ _OPTIONS = {
     "--released-on": {"required": True, "type": date.fromisoformat},
     "--trained-before": {"required": True, "type": date.fromisoformat},
     "--version": {"type": int, "default": 1},
+    "--run-id": {"type": int, "required": True},
     "--new-version": {"type": int, "required": True},
     "--feature-version": {"type": int, "default": FEATURES.version},
     "--trees": {"type": int, "default": DEFAULT_SETTINGS.n_trees},
@@ -153,6 +154,13 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
     ModelRegistry(Store(spark, args.store)).promote(args.version)
 
 
+@_command("withdraw-run", "--store", "--prediction-log", "--run-id")
+def _withdraw_run(spark: SparkSession, args: Namespace) -> None:
+    """Take a run's logged predictions out of the table, and put back those that it overwrote."""
+    logged = spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(args.prediction_log)
+    rollback.withdraw_run(Store(spark, args.store), logged, args.run_id)
+
+
 @_command("daily", "--store", "--answers", "--site", "--run-date", "--features-only")
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Store yesterday's features and their predictions."""

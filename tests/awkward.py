@@ -6,7 +6,7 @@ Everything here, the junk values and corrupted payloads included, is made up for
 import json
 import random
 from datetime import date, datetime, time, timedelta
-from itertools import count, product
+from itertools import count, product, zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,6 +41,7 @@ SCHEMAS = {
         "economic_indicator": _TEXT,
         "forecast_value": _TEXT,
         "published_on": _DATE,
+        "forecaster": _TEXT,
     },
     "quarterly_forecasts": {
         CITY: _LONG,
@@ -235,8 +236,9 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 
 def to_table(name: str, rows: list[tuple]) -> pa.Table:
+    """Columns past the end of a row are null."""
     schema = pa.schema(SCHEMAS[name])
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return pa.Table.from_pylist([dict(zip_longest(schema.names, row)) for row in rows], schema)
 
 
 def write_tables(folder: Path, content: dict[str, list[tuple]]) -> str:

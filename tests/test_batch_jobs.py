@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tallycast.columns import CHILDREN, DAY, PREDICTED, PUBLISHED, SCORE, SHELTER_DAY
 from tallycast.errors import DataQualityError, NotFoundError
 from tallycast.plans import backfill, corrections, daily, scoring
+from tallycast.plans.rollback import withdraw_run
 from tallycast.queries.dataset import RUN_DATE
 from tallycast.queries.updates import RELEASE_DATE
 from tallycast.runtime import materialize
 from tallycast.sources.landing import land_export, land_forecasts
+from tallycast.sources.logs import last_writes
 from tests.compare import assert_matches_sql, assert_same_rows, expected_records, rows_of
 from tests.helpers import FEW_TREES, stopped_while_writing, writes_to
 
@@ -109,6 +111,18 @@ def test_restating_twice_changes_nothing_more(data, store):
     assert writes_to(store, "predictions") == [2]
 
 
+def test_withdrawing_survives_a_stop_and_never_restores_a_withdrawn_run(data, store):
+    log = data.prediction_log()
+    table = backfill.store_predictions(store, log)
+    with stopped_while_writing("predictions"):
+        withdraw_run(store, log, 9)
+    for run_id in (9, 9, 2):
+        withdraw_run(store, log, run_id)
+    assert writes_to(store, "predictions") == [3]
+    expected = last_writes(log.where("run_id IS NULL OR run_id = 1"))
+    assert_same_rows(rows_of(table.read().drop(SCORE)), rows_of(expected))
+
+
 def test_only_rows_without_a_prediction_are_scored(data, store):
     model, features = data.saved_model(FEW_TREES), materialize(data.features())
     table = backfill.store_predictions(store, data.prediction_log())

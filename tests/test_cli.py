@@ -18,6 +18,8 @@ def command(spark, store):
 def test_backfill_train_update_and_report(spark, data, store, command, tmp_path):
     census_csv, forecast_csv = land_export(data.export()), land_forecasts(data.forecasts())
     answers = land_answers(data.answers())
+    quarterly = f"{data.data_dir}/quarterly_forecasts.parquet"
+    log = f"{data.data_dir}/prediction_log.parquet"
     for step in [
         ("import-archive", "--data-dir", data.data_dir),
         ("backfill", "--census-csv", census_csv, "--forecast-csv", forecast_csv),
@@ -30,6 +32,10 @@ def test_backfill_train_update_and_report(spark, data, store, command, tmp_path)
         ("refresh-indicators", "--forecast-csv", forecast_csv, "--released-on", "2025-10-01"),
         ("compact", "features"),
         ("rebuild-features", "--feature-version", 2, "--calendar-lags"),
+        ("rebuild-features", "--feature-version", 3, "--quarterly", quarterly),
+        ("train", "--version", 3, "--feature-version", 3, "--change", "--trees", 2),
+        ("score-new-days", "--answers", answers, "--version", 3),
+        ("withdraw-run", "--prediction-log", log, "--run-id", 9),
         ("predict",),
         ("restate",),
         ("forecast", "--days", 9, "--output", tmp_path / "forecast"),

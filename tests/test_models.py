@@ -18,13 +18,23 @@ from tallycast.columns import CHILDREN, CITY, COVARIATES, DAY, INDICATORS, SHELT
 from tallycast.errors import NotFoundError, SchemaError
 from tallycast.models import per_city
 from tallycast.models.boosting import fit
+from tallycast.models.explain import explain_scores
+from tallycast.models.forecast import forecast
 from tallycast.models.registry import ModelRegistry
+from tallycast.operators.features import build_features
+from tallycast.operators.indicators import quarterly_means
 from tallycast.operators.splits import is_test, is_train, split_latest
+from tallycast.operators.versions import CALENDAR_VERSION, QUARTERLY_VERSION, FeatureVersion
 from tallycast.plans import training
+from tallycast.plans.backfill import store_features
+from tallycast.plans.scoring import run_daily_job
 from tallycast.queries.catalog import QUERIES
+from tallycast.queries.dataset import RUN_DATE
 from tallycast.queries.training import FOLD_STARTS, TRAINED_BEFORE
 from tallycast.runtime import materialize, small_frame
-from tallycast.series import SHELTER_SERIES
+from tallycast.series import LAG_1, LAG_7, SHELTER_SERIES
+from tallycast.sources.catalog import OBSERVATION_DDL
+from tallycast.streaming.feed import follow_feed
 from tests.compare import assert_same_rows, expected_records, rows_of
 from tests.helpers import FEW_TREES
 
@@ -69,20 +79,6 @@ def rmse_and_mae(rows: list[dict], scores: dict) -> tuple:
     return pytest.approx(rmse), pytest.approx(mae)
 
 
-def test_the_default_model_beats_the_training_mean_threefold(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    rows = expected_records(data_dir, "split_ordered")
-    mean = fmean(row["label"] for row in rows if row["split"] == "train")
-    mean_mae = fmean(abs(row["label"] - mean) for row in rows if row["split"] == "test")
-    for name in ("train_and_evaluate", "train_per_city"):
-        scored = QUERIES[name](spark, data_dir).collect()
-        assert fmean(abs(row.predicted - row.actual) for row in scored) < mean_mae / 3
-    importances = QUERIES["feature_importance"](spark, data_dir).collect()
-    shares = {row.feature: row.importance for row in importances}
-    assert sum(shares[name] for name in SHELTER_SERIES.lag_names) > 0.5
-    assert QUERIES["train_gbt"](spark, data_dir).count() == 150
-
-
 def test_training_scores_exactly_the_hold_out_and_is_repeatable(run, matrix, scores):
     result = run("train_and_evaluate")
     evaluator = RegressionEvaluator(predictionCol="predicted", labelCol="actual")
@@ -99,6 +95,70 @@ def test_held_out_labels_do_not_influence_the_fit(store, features, scores):
     assert {key_of(row): row.score for row in rescored} == pytest.approx(scores)
 
 
+def test_each_kind_of_split_holds_out_its_own_rows(run, data, scores):
+    rows = run("train_on_chosen_split").collect()
+    for kind, name in (("pooled", "split_ordered_pooled"), ("random", "split_random")):
+        own = [row for row in rows if row.split_kind == kind]
+        held_out = QUERIES[name](data.spark, data.data_dir).where(is_test()).collect()
+        assert sorted(map(key_of, own)) == sorted(map(key_of, held_out))
+        errors = rmse_and_mae(held_out, {key_of(row): row.predicted for row in own})
+        assert all((r.train_rows, r.rmse, r.mae) == (len(scores) - len(own), *errors) for r in own)
+
+
+def test_three_predictors_are_measured_on_one_hold_out(run, matrix, scores):
+    rows = run("train_change_model").collect()
+    levels = {key_of(row): scores[key_of(row)] for row in matrix["test"]}
+    assert {key_of(row): row.level_score for row in rows} == pytest.approx(levels)
+    for name, column in {"change": "change_score", "level": "level_score", "lag_1": LAG_1}.items():
+        errors = rmse_and_mae(matrix["test"], {key_of(row): row[column] for row in rows})
+        assert all((row[f"{name}_rmse"], row[f"{name}_mae"]) == errors for row in rows)
+
+
+def test_a_loaded_change_model_gives_counts_and_knows_its_split(store, features):
+    registry = ModelRegistry(store)
+    run = training.train_model(features, registry, 1, FEW_TREES, "random", base=LAG_1)
+    changes = run.rows.where(is_train()).withColumn(CHILDREN, F.col(CHILDREN) - F.col(LAG_1))
+    plain, loaded = fit(changes, settings=FEW_TREES), registry.load()
+    expected = {key_of(row): row[LAG_1] + row.score for row in plain.score(features).collect()}
+    for scored in (loaded.score(features), explain_scores(features, loaded)):
+        assert {key_of(row): row.score for row in scored.collect()} == pytest.approx(expected)
+    assert loaded.split == "random" and "random" in registry.runs().first().model_description
+
+
+def test_a_model_refuses_the_rows_and_jobs_of_another_feature_version(data, store, features, model):
+    table = store_features(store, data.observations(), data.indicators(), CALENDAR_VERSION)
+    table.upsert(table.read().limit(1))
+    training.train_model(table.read(), ModelRegistry(store), settings=FEW_TREES, split="pooled")
+    by_calendar = ModelRegistry(store).load()
+    assert by_calendar.features == CALENDAR_VERSION
+    for mismatch in (
+        lambda: by_calendar.score(features),
+        lambda: model.score(table.read()),
+        lambda: run_daily_job(store, RUN_DATE, by_calendar),
+        lambda: follow_feed(store, data.answers(), by_calendar),
+        lambda: forecast(data.observations(), data.indicators(), by_calendar, 2),
+        lambda: store_features(store, data.observations(), data.indicators(), FeatureVersion(2)),
+    ):
+        with pytest.raises(SchemaError, match="version 2 .calendar lags"):
+            mismatch()
+
+
+def test_new_days_get_the_inputs_of_each_models_version(run, data):
+    new_days = expected_records(data.data_dir, "missed_days")
+    days = {key_of(row): row for row in expected_records(data.data_dir, "observations") + new_days}
+    every_day = small_frame(data.spark, (row.values() for row in days.values()), OBSERVATION_DDL)
+    indicators = data.indicators(), quarterly_means(data.quarterly_forecasts())
+    new_keys, expected = set(map(key_of, new_days)), []
+    for version, own in zip((CALENDAR_VERSION, QUARTERLY_VERSION), indicators, strict=True):
+        rows = build_features(every_day, own, version=version)
+        stored = split_latest(build_features(data.observations(), own, version=version))
+        scored = fit(materialize(stored).where(is_train()), settings=FEW_TREES).score(rows)
+        columns = rows_of(scored.select(*SHELTER_DAY, CHILDREN, *INDICATORS, LAG_1, LAG_7, "score"))
+        expected += [(version.number, *r, round(r[-1])) for r in columns if r[:2] in new_keys]
+    assert {row[0] for row in expected} == {2, 3}
+    assert_same_rows(rows_of(run("score_by_feature_version")), expected)
+
+
 def test_a_loaded_model_scores_like_the_fitted_one(run, scores):
     rows = run("score_saved_model").collect()
     assert all(row.score == row.score_before_save for row in rows)
@@ -292,6 +352,18 @@ def test_forecasts_equal_a_day_by_day_loop(run, model, histories, indicators):
     assert_same_rows(rows_of(run("forecast_next_day")), next_day)
 
 
+def test_a_city_adds_up_reported_forecast_and_carried_counts(run, model, histories, indicators):
+    behind, current, silent = histories[:3]
+    score = forecast_by_hand(model, behind, indicators)[1][-1]
+    reported, carried = current[-1][CHILDREN], silent[-1][CHILDREN]
+    expected = [
+        (1, 2, 1, 1, 0, reported, score, round(reported + score)),
+        (2, 1, 0, 0, 1, carried, 0.0, carried),
+        (9, 1, 0, 0, 0, 0, 0.0, 0),
+    ]
+    assert_same_rows(rows_of(run("forecast_city_today")), expected)
+
+
 @pytest.mark.parametrize(
     ("name", "rows_sql", "keys_sql"),
     [

@@ -81,3 +81,12 @@ def test_running_totals_carry_across_blocks(spark):
     so_far = list(accumulate(amounts))
     expected = [(*row, so_far[row[1]], sum(amounts)) for row in rows]
     assert_same_rows(rows_of(running_totals(frame, ["name"], ["n"], ["amount"])), expected)
+
+
+def test_nan_counts_as_missing_in_labels_lags_and_indicators(spark, prices):
+    units = [float("nan") if offset == 8 else 1.0 for offset in range(17)]
+    rows = [(FIRST_DAY + timedelta(days=offset), sold) for offset, sold in enumerate(units)]
+    days = small_frame(spark, rows, "sold_on date, units double")
+    kept = [(row.sold_on - FIRST_DAY).days for row in build_features(days, prices, SALES).collect()]
+    assert sorted(kept) == [7, 10, 11, 12, 13, 14, 16]
+    assert build_features(days, prices.replace(2.5, float("nan"), "price"), SALES).isEmpty()

@@ -5,6 +5,7 @@ The files and the service's answers are made up for the tests.
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -12,11 +13,12 @@ from tallycast.cli import main
 from tallycast.columns import COUNTS, DAY
 from tallycast.errors import DataQualityError, SchemaError
 from tallycast.models.registry import ModelRegistry
-from tallycast.plans.backfill import run_backfill
+from tallycast.plans.backfill import EXPORT_SOURCE, FORECAST_SOURCE, run_backfill
 from tallycast.series import IndicatorChoice
 from tallycast.sources.catalog import FEATURES
 from tallycast.sources.export import Site
 from tests.compare import assert_same_rows, rows_of
+from tests.helpers import writes_to
 
 SITE = Site(shelter_id=7, city_id=3)
 LABELS = ("Town Rent (Mean)", "Fuel Price", "Never Published")
@@ -79,6 +81,55 @@ def test_every_job_uses_the_indicators_chosen_by_the_backfill(spark, store, down
     assert store.table("predictions").read().count() == 2
 
 
+def test_bare_answers_keep_the_series_current(spark, store, downloads, tmp_path):
+    def run(name: str, *args: object) -> None:
+        options = ("--store", store.root.path, "--answers", folder, "--site", *SITE, *args)
+        assert main([name, *map(str, options)], spark) == 0
+
+    def land(number: int) -> None:
+        counts = dict(zip(COUNTS, map(str, (1, 2, 3, 4, 1000 + number)), strict=True))
+        records = [{DAY: f"{day_of(number)}T00:00:00.000", **counts}]
+        (folder / f"{number}.json").write_text(json.dumps(records, indent=2))
+
+    run_backfill(store, *downloads, labels=LABELS, site=SITE)
+    folder = tmp_path / "bare"
+    folder.mkdir()
+    for number, useless in enumerate(["", "[]", "<html>", '[{"date_of_census":']):
+        (folder / f"useless-{number}.json").write_text(useless)
+    land(DOWNLOADED_DAYS)
+    run("daily", "--run-date", day_of(DOWNLOADED_DAYS + 1), "--features-only")
+    land(DOWNLOADED_DAYS + 1)
+    land(DOWNLOADED_DAYS + 2)
+    run("catch-up")
+    expected = [feature_row(number) for number in range(7, DOWNLOADED_DAYS + 3)]
+    assert_same_rows(rows_of(store.table("features").read()), expected)
+    writes = writes_to(store, "features", "observations")
+    run("catch-up")
+    run("stream-feed", "--features-only")
+    assert writes_to(store, "features", "observations") == writes
+
+
+@pytest.mark.parametrize(
+    ("file", "source", "lines"),
+    [
+        (0, EXPORT_SOURCE, ["3/9/2025,1,204,2,3,4,50", "3/10/2025,1,2"]),
+        (1, FORECAST_SOURCE, ["2025,Fuel Price,1,500", "2025,Fuel Price"]),
+    ],
+)
+def test_ragged_lines_are_quarantined_and_fail_a_strict_run(store, downloads, file, source, lines):
+    download = Path(downloads[file])
+    download.write_text("\n".join([download.read_text().strip(), *lines]))
+    run_backfill(store, *downloads, labels=LABELS, site=SITE)
+    expected = [feature_row(number) for number in range(7, DOWNLOADED_DAYS)]
+    assert_same_rows(rows_of(store.table("features").read()), expected)
+    assert {row.ragged_line for row in store.quarantined(source).collect()} == set(lines)
+
+    with pytest.raises(DataQualityError, match="ragged_line"):
+        run_backfill(store, *downloads, strict=True, site=SITE)
+    assert writes_to(store, "indicator_cache", "features", "observations") == [1, 1, 1]
+    assert len(store.root.child("indicator_cache").finished_writes()) == 1
+
+
 def test_a_release_refreshes_the_chosen_indicators(spark, store, downloads, tmp_path):
     run_backfill(store, *downloads, labels=LABELS, site=SITE)
     release = tmp_path / "release.csv"
