@@ -275,7 +275,11 @@ class KeyedTable:
             challenged = pick(base.join(changed_keys, key, "left_semi"), base.columns)
             oldest = challenged.withColumns({_DELETED: F.lit(False), _ORDER: F.lit(0)})
             contenders = oldest.unionByName(batches)
-        return self._newest(contenders).unionByName(base.join(changed_keys, key, "left_anti"))
+        rows = self._newest(contenders).unionByName(base.join(changed_keys, key, "left_anti"))
+        for field in self.schema:
+            if field.metadata:
+                rows = rows.withMetadata(field.name, field.metadata)
+        return rows
 
     def _last_versions(self, versions: DataFrame) -> DataFrame:
         order = [self.spec.sequence, _ORDER] if self.spec.sequence else [_ORDER]

@@ -212,8 +212,8 @@ def _predictions(rng: random.Random) -> list[tuple]:
 
 def _shelters() -> list[tuple]:
     eve, today, morrow = _days(date(2025, 12, 27), date(2025, 12, 29))
-    counted = [(1, 1, None, None), (2, 1, today, today), (3, 2, eve, morrow), (50, 9, None, None)]
-    return [*counted, (5, 3, morrow, None), (6, 4, None, eve), (7, None, None, None)]
+    counted = [(7, 1, None, None), (2, 1, today, today), (3, 2, eve, morrow), (50, 9, None, None)]
+    return [*counted, (5, 3, morrow, None), (6, 4, None, eve), (1, None, None, None)]
 
 
 def tables(seed: int = 7) -> dict[str, list[tuple]]:

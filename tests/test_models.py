@@ -353,7 +353,7 @@ def test_forecasts_equal_a_day_by_day_loop(run, model, histories, indicators):
 
 
 def test_a_city_adds_up_reported_forecast_and_carried_counts(run, model, histories, indicators):
-    behind, current, silent = histories[:3]
+    behind, current, silent = (histories[shelter - 1] for shelter in (7, 2, 3))
     score = forecast_by_hand(model, behind, indicators)[1][-1]
     reported, carried = current[-1][CHILDREN], silent[-1][CHILDREN]
     expected = [
