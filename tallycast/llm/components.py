@@ -14,36 +14,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     other links up to the parents of their ends (Liu and Tarjan, "Simple concurrent labeling
     algorithms for connected components"). Chains halve with every pass and links never multiply.
     """
-    edges = stage(_ordered(links, *links.columns).withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        edges = stage(_lift(edges.drop("moved")))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    edges = stage(_ordered(links, *links.columns))
+    while not (unsettled := stage(_unsettled(edges))).isEmpty():
+        edges = stage(_lift(edges, unsettled))
+    return stage(edges.toDF("node", "root").distinct())
 
 
-def _ordered(links: DataFrame, one: str, other: str, *carried: str) -> DataFrame:
+def _ordered(links: DataFrame, one: str, other: str) -> DataFrame:
     return links.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), *carried
+        F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
 
 
-def _lift(edges: DataFrame) -> DataFrame:
-    parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-    with_parents = salted_join(
-        salted_join(edges, parents, "high", spread_by="low"),
-        parents.toDF("low", "parent_of_low"),
-        "low",
-        spread_by="high",
-        how="left",
-        sizes=edges.groupBy("low").count(),
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that are neither a root nor the leaf of one star, with their parents."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lesser)")
+    nodes = ends.groupBy("node").agg(
+        F.min("lesser").alias("parent"),
+        F.count("*").alias("count"),
+        ((F.count("lesser") < F.count("*")) | (F.min("lesser") < F.max("lesser"))).alias("inner"),
     )
-    to_parent = F.col("low") == F.col("parent")
-    lifted = with_parents.select(
-        F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("one"),
-        F.coalesce("parent_of_low", "low").alias("other"),
-        (~to_parent | F.col("parent_of_low").isNotNull()).alias("moved"),
-    )
-    return (
-        _ordered(lifted, "one", "other", "moved")
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
+    return nodes.where(F.col("parent").isNotNull() & F.col("inner")).drop("inner")
+
+
+def _lift(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
+    for end, other_end in (("high", "low"), ("low", "high")):
+        parents = unsettled.toDF(end, f"above_{end}", "count")
+        edges = salted_join(edges, parents.drop("count"), end, other_end, "left", sizes=parents)
+    beside_parent = F.col("above_high") != F.col("low")
+    lifted = edges.select(
+        F.when(beside_parent, F.col("above_high")).otherwise(F.col("high")).alias("one"),
+        F.coalesce("above_low", "low").alias("other"),
     )
+    return _ordered(lifted, "one", "other")

@@ -26,10 +26,15 @@ def text_of(column: Column | str = TEXT) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def wide_hash(*columns: Column | str) -> Column:
+    """Sixteen bytes that stand for the values of the columns."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in range(2))
+    return F.unhex(F.concat(*halves))
+
+
 def row_key() -> Column:
-    """Sixteen bytes that stand for a row's id and text, also where ids are null or repeated."""
-    identifier = F.coalesce(F.col(DOC_ID).cast("string"), F.lit(""))
-    return F.unhex(F.md5(F.concat(identifier, F.lit(":"), text_of())))
+    """Stands for a row's id and text, also where ids are null or repeated."""
+    return wide_hash(DOC_ID, TEXT)
 
 
 def whole_row() -> Column:
@@ -107,7 +112,7 @@ def salted_join(
     how: str = "inner",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Joins to each row the ``lookup`` row of its key, dealing frequent keys over many tasks.
+    """Joins to each row the ``lookup`` rows of its key, dealing frequent keys over many tasks.
 
     Rows are dealt by ``spread_by``, and only the lookup rows of frequent keys are copied. At most
     ``MAX_SALTED_KEYS`` keys are salted, which bounds their broadcast and leaves no other key with
@@ -117,12 +122,11 @@ def salted_join(
         sizes = rows.groupBy(key).count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * partitions))
-    frequent = F.broadcast(
-        sizes.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_SALTED_KEYS)
-        .select(key, ways.alias("_ways"))
-    )
+    largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
+    salted_keys = largest.limit(MAX_SALTED_KEYS).select(key, ways.alias("_ways")).toArrow()
+    if len(salted_keys) == 0:
+        return rows.join(lookup, key, how)
+    frequent = F.broadcast(rows.sparkSession.createDataFrame(salted_keys))
     salts = F.coalesce("_ways", F.lit(1))
     dealt = rows.join(frequent, key, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(spread_by), salts)

@@ -3,54 +3,20 @@
 Copies of a text are one node. Nodes that agree in a band of their signatures share a bucket, but a
 bucket's pairs are never listed. Its members are first verified against its most central one, which
 settles even a huge family of near copies with linear work. Only the members that this leaves in
-another class are then screened against the rest of the bucket, in tiles of bounded size. The
-classes are therefore those that verifying every pair of every bucket would give.
+another class, and that could be similar to anything at all, then meet the rest of the bucket. So
+no link is lost that verifying every pair of every bucket would find.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays, frames
 from tallycast.llm.components import connected_components
 from tallycast.llm.frames import DOC_ID, TEXT, salted_join, stage, text_of
-from tallycast.llm.shingles import SLOT_TYPE, probability_jaccard, signatures, weighted_shingles
-
-_SCREEN_DEVIATIONS = 5
-_ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how candidates are found.
-
-    With these defaults, a pair right at the threshold is missed about once in 150,000.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 40
-    band_slots: int = 6
-    tile_rows: int = 256
-
-    @property
-    def slots(self) -> int:
-        return self.bands * self.band_slots
-
-    @property
-    def min_agreement(self) -> float:
-        """The number of equal slots below which a pair is not worth verifying."""
-        expected = self.slots * self.threshold
-        return expected - _SCREEN_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
-
+from tallycast.llm.shingles import SLOT_TYPE, Similarity, signatures, weighted_shingles
+from tallycast.llm.verification import unlinkable_nodes, verified_links
 
 DEFAULT_SIMILARITY = Similarity()
 
@@ -87,7 +53,7 @@ def drop_near_duplicates(
 
 
 def _content() -> Column:
-    return F.unhex(F.md5(text_of()))
+    return frames.wide_hash(TEXT)
 
 
 def _rank(identifier: str, content: Column) -> Column:
@@ -102,14 +68,16 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def build() -> DataFrame:
         texts = documents.select(DOC_ID, _content().alias("content"), TEXT)
         nodes = stage(_nodes(texts, similarity))
-        roots = _roots(nodes, texts, similarity)
-        placed = _with_root(nodes.drop("signature"), roots)
-        summary = placed.groupBy("root").agg(
-            F.min(_rank("least_id", F.col("content"))).alias("keeper"),
-            F.sum("copies").alias("class_size"),
+        placed = _with_root(nodes.drop("signature"), _roots(nodes, texts, similarity))
+        own = _rank("least_id", F.col("content"))
+        families = placed.groupBy("root").agg(F.min(own), F.sum("copies"), F.count("*"))
+        families = stage(families.toDF("root", "keeper", "rows", "count").where("count > 1"))
+        return salted_join(placed, families, "root", "node", "left", sizes=families).select(
+            "content",
+            "copies",
+            F.coalesce("keeper", own).alias("keeper"),
+            F.coalesce("rows", "copies").alias("class_size"),
         )
-        classes = salted_join(placed, summary, "root", "node", sizes=roots.groupBy("root").count())
-        return classes.select("content", "copies", "keeper", "class_size")
 
     return frames.stage_result(documents.sparkSession, build)
 
@@ -137,146 +105,79 @@ def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all verified links."""
-    members = stage(_shared_buckets(nodes, similarity))
-    candidates = nodes.join(members, "node", "semi").select(
-        "node", _rank("least_id", F.col("content")).alias("source")
-    )
-    bodies = stage(
-        texts.select(_rank(DOC_ID, F.col("content")).alias("source"), text_of().alias(TEXT))
-        .join(candidates, "source")
-        .dropDuplicates(["source"])
-        .select("node", TEXT)
-    )
-    roots = connected_components(_verified(stage(_spokes(members)), bodies, similarity))
-    tiles = _tiles(stage(_with_root(members, roots)), nodes, similarity.tile_rows)
-    leftovers = stage(tiles.mapInArrow(partial(_screen, similarity), "one long, other long"))
-    links = stage(_verified(leftovers, bodies, similarity))
+    candidates = stage(_candidates(nodes, texts, similarity))
+    bodies, centred = candidates.select("node", TEXT), stage(_with_centres(candidates))
+    spokes = centred.select(
+        F.explode("centres").alias("group"), "node", "size", F.col("node").alias("root")
+    ).withColumn("resident", F.col("group") == F.col("node"))
+    roots = connected_components(verified_links(spokes, bodies, similarity))
+
+    leftovers = _leftovers(_with_root(centred, roots), bodies, similarity)
+    links = stage(verified_links(leftovers, bodies, similarity))
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``band`` and ``bucket`` in which a ``node`` has company; ``centrality`` is how much."""
+def _candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that have company in some ``buckets``, with how much of it, and their texts."""
     width = similarity.band_slots * SLOT_TYPE.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    banded = nodes.select("node", "signature", band).select("node", "band", bucket.alias("bucket"))
+    banded = nodes.select("node", "signature", band).select("node", bucket.alias("bucket"))
     sizes = stage(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    sources = nodes.select("node", _rank("least_id", F.col("content")).alias("source"))
+    bodies = texts.select(_rank(DOC_ID, F.col("content")).alias("source"), TEXT)
     return (
         salted_join(banded, sizes, "bucket", "node", sizes=sizes)
         .groupBy("node")
-        .agg(
-            F.sum("count").alias("centrality"),
-            F.collect_list(F.struct("band", "bucket")).alias("buckets"),
-        )
-        .select("node", "centrality", F.inline("buckets"))
+        .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
+        .join(sources, "node")
+        .join(bodies, "source")
+        .dropDuplicates(["source"])
+        .select("node", "company", "buckets", text_of().alias(TEXT))
+        .withColumn("size", F.octet_length(TEXT))
     )
 
 
-def _of_centre(column: str) -> Column:
-    return F.max_by(column, F.struct("centrality", "node"))
-
-
-def _spokes(members: DataFrame) -> DataFrame:
-    """Pairs each member of a bucket with the bucket's most central member."""
-    centres = members.groupBy("bucket").agg(_of_centre("node").alias("other"))
+def _with_centres(candidates: DataFrame) -> DataFrame:
+    """Adds the ``centres`` of each node's buckets, and the most central of them as its ``home``."""
+    members = candidates.select("node", "size", "company", F.explode("buckets").alias("bucket"))
+    centre = F.max(F.struct("company", "node")).alias("centre")
+    centres = stage(members.groupBy("bucket").agg(centre, F.count("*").alias("count")))
     return (
-        salted_join(members, centres, "bucket", "node")
-        .select(F.col("node").alias("one"), "other")
-        .where(F.col("one") != F.col("other"))
-        .distinct()
+        salted_join(members, centres, "bucket", "node", sizes=centres)
+        .groupBy("node", "size")
+        .agg(
+            F.collect_list(F.when(F.col("count") > 2, F.col("bucket"))).alias("large_buckets"),
+            F.collect_set("centre.node").alias("centres"),
+            F.max("centre")["node"].alias("home"),
+        )
     )
 
 
-def _tiles(members: DataFrame, nodes: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles in which each stray of a bucket meets each of its members once.
+def _leftovers(nodes: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Meetings of each bucket's strays, the members outside its largest class, with all the others.
 
-    A stray is not in the class of the bucket's centre. A bucket of two is settled by its spoke.
+    Strays visit the homes of those others. Two texts that share many buckets thus meet only once.
     """
-    buckets = members.groupBy("bucket").agg(
-        _of_centre("root").alias("core"), F.count("*").alias("count")
+    described = ("node", "size", "root")
+    members = nodes.select(*described, "home", F.explode("large_buckets").alias("bucket"))
+    mixed = stage(
+        members.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("root", "count"), F.sum("count"), F.count("*"))
+        .toDF("bucket", "largest", "count", "classes")
+        .where(F.col("classes") > 1)
     )
-    classes = members.groupBy("bucket", "root").count().toDF("bucket", "core", "settled")
-    is_open = F.col("count") > F.greatest("settled", F.lit(2))
-    unsettled = stage(buckets.join(classes, ["bucket", "core"]).where(is_open))
-    signed = salted_join(members, unsettled, "bucket", "node", sizes=unsettled).join(
-        nodes.select("node", "signature"), "node"
+    members = stage(salted_join(members, mixed, "bucket", "node", sizes=mixed))
+    cleared = unlinkable_nodes(bodies.join(members, "node", "semi"), similarity)
+    members = stage(members.join(cleared, "node", "anti"))
+
+    strays = members.where(F.col("root") != F.col("largest")).select("bucket", *described)
+    homes = members.select("bucket", "home").distinct()
+    visits = salted_join(strays, homes, "bucket", "node", sizes=mixed)
+    visitors, residents = (
+        rows.select(F.col("home").alias("group"), *described, F.lit(resides).alias("resident"))
+        for rows, resides in ((visits, False), (members, True))
     )
-
-    rows = F.ceil((F.col("count") - F.col("settled")) / tile_rows)
-    columns = F.ceil(F.col("count") / tile_rows)
-    own_row = F.when(F.col("root") != F.col("core"), F.pmod(F.xxhash64("node"), rows))
-    own_column = F.pmod(F.xxhash64("node"), columns)
-
-    def tile(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"))
-
-    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: tile(row, own_column))
-    across = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: tile(own_row, column))
-    beside = F.array_remove(across, tile(own_row, own_column))
-    entry = F.struct(
-        "node",
-        "root",
-        "signature",
-        own_row.isNotNull().alias("stray"),
-        F.col("row").eqNullSafe(own_row).alias("in_row"),
-        (F.col("column") == own_column).alias("in_column"),
-    )
-    visited = F.when(own_row.isNull(), down).otherwise(F.concat(down, beside))
-    return (
-        signed.select("*", F.inline(visited))
-        .select("band", "bucket", "row", "column", entry.alias("entry"))
-        .repartition("bucket", "row", "column")
-        .groupBy("band", "bucket", "row", "column")
-        .agg(F.collect_list("entry").alias("entries"))
-        .select("band", "entries")
-    )
-
-
-def _screen(similarity: Similarity, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of different classes that look alike, each from the first band it agrees in."""
-    for batch in tiles:
-        entries, offsets = batch["entries"].flatten(), arrays.list_offsets(batch["entries"])
-        node, root, stray, in_row, in_column = (
-            entries.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "root", "stray", "in_row", "in_column")
-        )
-        slots = arrays.flat_bytes(entries.field("signature"))[0].view(SLOT_TYPE)
-        slots = slots.reshape(len(entries), similarity.slots)
-        found = []
-        for band, (start, end) in zip(batch["band"].to_pylist(), pairwise(offsets), strict=True):
-            rows = start + np.flatnonzero(in_row[start:end])
-            columns = start + np.flatnonzero(in_column[start:end])
-            equal = slots[rows, None] == slots[columns]
-            row, column = np.nonzero(
-                (equal.sum(axis=2, dtype=np.uint16) >= similarity.min_agreement)
-                & (root[rows, None] != root[columns])
-                & (~stray[columns] | (node[rows, None] < node[columns]))
-            )
-            by_band = equal[row, column].reshape(-1, similarity.bands, similarity.band_slots)
-            first = by_band.all(axis=2).argmax(axis=1) == band
-            found.append([node[rows[row[first]]], node[columns[column[first]]]])
-        yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["one", "other"])
-
-
-def _verified(pairs: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes ``one`` and ``other`` whose exact similarity reaches the threshold."""
-
-    @frames.evaluated_once
-    @F.arrow_udf("double")
-    def exact_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        values = []
-        sizes = pc.add(pc.binary_length(left), pc.binary_length(right)).to_numpy()
-        for rows in arrays.slices(sizes, arrays.CHUNK_BYTES):
-            texts = pa.concat_arrays([left[rows], right[rows]]).dictionary_encode()
-            shingles = weighted_shingles(texts.dictionary, similarity.shingle_words)
-            each = [shingles.of_texts(text, text + 1) for text in range(len(texts.dictionary))]
-            sides = texts.indices.to_numpy().reshape(2, -1).T
-            values += [probability_jaccard(each[one], each[other]) for one, other in sides]
-        return pa.array(values, pa.float64())
-
-    with_texts = pairs
-    for side, opposite in (("one", "other"), ("other", "one")):
-        own, sizes = bodies.toDF(side, f"{side}_text"), pairs.groupBy(side).count()
-        with_texts = salted_join(with_texts, own, side, opposite, sizes=sizes)
-    scored = with_texts.withColumn("exact", exact_similarity("one_text", "other_text"))
-    return scored.where(F.col("exact") >= similarity.threshold - _ROUNDING).select("one", "other")
+    return stage(visitors.union(residents).distinct())

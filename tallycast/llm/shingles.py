@@ -4,6 +4,7 @@ After Ertl, "ProbMinHash: a class of locality-sensitive hash algorithms for the
 Jaccard similarity". A shingle's weight is the number of times that it occurs in the text.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,24 @@ SLOT_TYPE = np.dtype("<u2")
 _ARRIVALS_AT_ONCE = 1 << 16
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are linked, how candidates are found, and how much one task verifies at once.
+
+    With these defaults, a pair right at the threshold shares no band about once in 190,000.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    bands: int = 40
+    band_slots: int = 6
+    tile_bytes: int = 1 << 20
+
+    @property
+    def slots(self) -> int:
+        return self.bands * self.band_slots
+
+
 class Shingles(NamedTuple):
     """The distinct shingles of some texts, as a ragged array. Every text has at least one."""
 
@@ -29,6 +48,11 @@ class Shingles(NamedTuple):
         offsets = self.offsets[first : end + 1] - own.start
         return Shingles(self.hashes[own], self.weights[own], offsets)
 
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each shingle: its text, and its share of that text's weight."""
+        text, _ = arrays.ragged_index(np.diff(self.offsets))
+        return text, self.weights / np.bincount(text, self.weights)[text]
+
 
 def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     """Runs of ``width`` words between white space. A shorter text, even an empty one, is one."""

@@ -12,8 +12,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallycast.llm import queries
-from tallycast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from tallycast.llm.shingles import probability_jaccard, signatures, weighted_shingles
+from tallycast.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tallycast.llm.shingles import Similarity, probability_jaccard, signatures, weighted_shingles
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm import corpus
 
@@ -82,7 +82,7 @@ def rows() -> list[tuple]:
 
 
 def test_classes_equal_comparing_all_pairs(spark, rows):
-    found = near_duplicate_classes(corpus.documents_of(spark, rows), Similarity(tile_rows=8))
+    found = near_duplicate_classes(corpus.documents_of(spark, rows), Similarity(tile_bytes=20_000))
     assert_same_rows(rows_of(found), classes_by_brute_force(rows))
 
 
