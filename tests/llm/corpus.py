@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 
 from tallycast.runtime import small_frame
 
+SYLLABLES = "ka lo mi ten dra us vel or"
+
 ODD_TEXTS = [
     None,
     "",
     " \t\r\n\x0b\x0c",
     "one",
     "12 345 !!!",
-    "no\xa0break and wide　space",
-    "nul\0byte, 床と枕, 🙂️ and Ünïcödé",
+    "no\xa0break and wide\u3000space",
+    "nul\0byte, 床と枕, 🙂\ufe0f and Ünïcödé",
 ]
 
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING_NAMES = ("row", "key", "host", "content", "cut", "position", "_salt", "a.b", "c d")
 
 
-def made_up_words(count: int, seed: int, syllables: str = "ka lo mi ten dra us vel or") -> list[str]:
+def made_up_words(count: int, seed: int, syllables: str = SYLLABLES) -> list[str]:
     rng, parts = random.Random(seed), syllables.split()
     return ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(count)]
 

@@ -87,7 +87,8 @@ def test_the_majority_tells_which_replica_is_damaged(forest_of):
 def test_losses_insertions_swaps_and_broken_framing(forest_of):
     few, extra = RECORDS[:4], record("extra", b"not in the original")
     twins = [record("x", b"1"), record("y", b"2")]
-    original = {"cut": few, "gap": few, "gone": few[:1], "grown": few, "framing": few, "swap": twins}
+    original = dict.fromkeys(("cut", "gap", "grown", "framing"), few)
+    original |= {"gone": few[:1], "swap": twins}
     copy = {
         "cut": [*few[:2], few[2][:-20]],
         "gap": [*few[:2], few[3]],

@@ -21,8 +21,9 @@ QUOTING = {n: f"{corpus.prose(80, n)} {n} {PASSAGE}" for n in (400, 401)}
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory) -> str:
-    folder, texts = tmp_path_factory.mktemp("planted"), CLEAN | TOXIC | LETTERLESS | COPIES | QUOTING
-    rows = [(n, t, "en" if n % 9 else None, None, t and len(t) or 0) for n, t in texts.items()]
+    folder = tmp_path_factory.mktemp("planted")
+    texts = CLEAN | TOXIC | LETTERLESS | COPIES | QUOTING
+    rows = [(n, t, "en" if n % 9 else None, None, len(t or "")) for n, t in texts.items()]
     documents = corpus.with_clashing_columns(small_frame(spark, [*rows, rows[5]], SCHEMA), "score")
     documents.write.parquet(str(folder / "documents.parquet"))
     labelled = [*range(40), *range(100, 120)]

@@ -1,7 +1,6 @@
 """The pivot-distance index against scoring every vector."""
 
 import numpy as np
-import pytest
 
 from tallycast.llm import queries
 from tallycast.llm.pivot_index import build_index, plan_search, quantize, search

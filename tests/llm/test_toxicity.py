@@ -80,7 +80,8 @@ def test_held_out_documents_are_flagged_as_labelled(spark, data_root):
         queries.read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels")
     )
     held_out = F.col("doc_id") % 4 == 0
-    model = toxicity.fit_severity_model(toxicity.graded_examples(documents, labels.where(~held_out)))
+    lessons = toxicity.graded_examples(documents, labels.where(~held_out))
+    model = toxicity.fit_severity_model(lessons)
     assert model.grades == (0, 1, 2)
     truth = labels.where(held_out).select("doc_id", F.col("toxic").alias("truth"))
     rated = toxicity.rate_severity(documents.join(truth, "doc_id"), model).collect()
