@@ -5,103 +5,143 @@ to the words' positions. Word frequencies are extremely skewed, so that join has
 bounded number of frequent words are broadcast, and only the occurrences of the others are shuffled.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycast.llm import arrays
-from tallycast.llm.frames import DOC_ID, TEXT, evaluated_once, row_key, stage, text_of, unwrap_rows
+from tallycast.llm import arrays, frames
+from tallycast.llm.frames import DOC_ID, TEXT, row_key, stage, text_of
 from tallycast.llm.vocabulary import Vocabulary
+from tallycast.llm.words import range_hashes
 
-BROADCAST_WORDS = 400_000
+BROADCAST_WORDS = 1_000_000
 
 _BROADCAST_WORD_BYTES = 32
+_IDS_PER_BLOCK = 1 << 20
 
-# The characters of Unicode's White_Space property.
-_SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
-# A word includes the white space before it. No token reaches across two such words.
-_WORD = rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
+class _FrequentWords(NamedTuple):
+    """The broadcast part of the word table, in order of the words' hashes."""
+
+    hashes: np.ndarray
+    words: pa.Array
+    ids: pa.Array
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, or null if it is not among these."""
+        places = np.searchsorted(self.hashes, _hashes(words))
+        places = pa.array(places, mask=places == len(self.hashes))
+        return self.ids.take(pc.if_else(pc.equal(self.words.take(places), words), places, None))
 
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every distinct ``word`` of the texts, with its ``count`` and its ``ids``."""
+    """Every distinct ``word`` of the texts, as bytes, with its ``count`` and its ``ids``."""
     shared = vocabulary.broadcast(documents.sparkSession)
 
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrays.text_slices(batch[TEXT], 4 * arrays.CHUNK_BYTES):
+                words, _ = shared().split_words(batch[TEXT][rows])
+                counts = np.bincount(words.indices.to_numpy())
+                yield pa.record_batch({"word": words.dictionary, "count": counts})
+
     @F.arrow_udf("array<int>")
     def encode_words(words: pa.Array) -> pa.Array:
         return shared().encode_words(words)
 
-    counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    return counts.withColumn("ids", encode_words("word"))
+    return (
+        documents.select(text_of().alias(TEXT))
+        .mapInArrow(count_words, "word binary, count long")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("ids", encode_words("word"))
+    )
 
 
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROADCAST_WORDS
 ) -> DataFrame:
-    """``doc_id`` and the ``ids`` that the tokenizer gives each row's whole ``text``.
+    """``doc_id``, the ``ids`` that the tokenizer gives each row's whole ``text``, and their hash.
 
-    No special token is added, but one that a text spells out is recognized. Null and empty texts
-    have no ids. Every row is returned, also with a null or repeated id; other columns are ignored.
-    ``broadcast_words`` changes the plan only, never the result.
+    ``ids_sha256`` is taken over the ids as little-endian 32-bit integers. No special token is
+    added, but one that a text spells out is recognized. Null and empty texts have no ids. Every row
+    is returned, also with a null or repeated id; other columns are ignored. ``broadcast_words``
+    changes the plan only, never the result.
     """
+    spark, shared = documents.sparkSession, vocabulary.broadcast(documents.sparkSession)
     table = stage(word_table(documents, vocabulary))
-    frequent = F.broadcast(_frequent_words(table, broadcast_words))
-    texts = documents.select(DOC_ID, row_key().alias("key"), _words().alias("words"))
-
-    rare = stage(
-        _exploded(texts, F.col("key"), "words", "word")
-        .withColumnRenamed("row", "key")
-        .join(frequent, "word", "anti")
-        .join(table, "word")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
-    )
-    placed = (
-        _one_row_each(texts, F.struct(DOC_ID, "key"), "words", "word")
-        .join(frequent, "word", "left")
-        .select("row", "position", "ids")
-    )
-    schema = StructType([placed.schema["row"]]).add("draft", "binary").add("size", "long")
-    drafts = placed.mapInArrow(_drafts, schema).select("row.*", "draft", "size")
-    fill_gaps = evaluated_once(F.arrow_udf(_fill_gaps, "array<int>"))
-    return drafts.join(rare, "key", "left").select(
-        DOC_ID, fill_gaps("draft", "size", "rare_ids").alias("ids")
-    )
+    frequent = _broadcast_frequent(table, broadcast_words)
+    texts = documents.select(DOC_ID, row_key().alias("key"), text_of().alias(TEXT))
+
+    def split(chunk: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, pa.Array, np.ndarray]:
+        words, offsets = shared().split_words(chunk)
+        known = frequent().ids_of(words.dictionary)
+        return words, offsets, known, np.flatnonzero(known.is_null().take(words.indices))
+
+    def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrays.text_slices(batch[TEXT]):
+                words, offsets, _, rare = split(batch[TEXT][rows])
+                text = np.searchsorted(offsets, rare, side="right") - 1
+                places = {"key": batch["key"][rows].take(text), "position": rare - offsets[text]}
+                yield pa.record_batch(places | {"word": words.take(rare).dictionary_decode()})
+
+    def join_rare_words() -> DataFrame:
+        asked = texts.mapInArrow(list_rare_words, "key binary, position long, word binary")
+        answers = stage(asked.join(table, "word").select("key", "position", "ids"))
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+        return answers.groupBy("key").agg(in_order["ids"].alias("rare_ids"))
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrays.text_slices(batch[TEXT]):
+                words, offsets, known, rare = split(batch[TEXT][rows])
+                sources = words.indices.to_numpy().copy()
+                sources[rare] = len(known) + np.arange(len(rare))
+                joined = batch["rare_ids"][rows].flatten().cast(known.type)
+                ids, by_word = arrays.flat_values(pa.concat_arrays([known, joined]).take(sources))
+                yield _encoded(batch[DOC_ID][rows], ids, by_word[offsets])
+
+    schema = StructType([texts.schema[0], *StructType.fromDDL("ids array<int>, ids_sha256 string")])
+    rare_ids = frames.stage_result(spark, join_rare_words)
+    return texts.join(rare_ids, "key", "left").mapInArrow(assemble, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replaces the column ``ids``, and any named ``text``, by the ``text`` that the ids spell.
 
-    The ids are joined to the broadcast vocabulary, so nothing is shuffled. Null and unknown ids
-    spell nothing, a null list is empty, and bytes that are not UTF-8 become U+FFFD.
+    The distinct ids of each block of rows are joined to the broadcast table of pieces, so nothing
+    is shuffled. Null and unknown ids spell nothing, a null list is empty, and bytes that are not
+    UTF-8 become U+FFFD.
     """
-    numbers = np.arange(len(vocabulary.pieces), dtype=np.int32)
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": numbers, "piece": vocabulary.pieces})
-    )
+    numbers = np.arange(len(vocabulary.pieces))
+    pieces = pa.table({"id": numbers, "piece": vocabulary.pieces})
     others = F.struct("*").withField(TEXT, F.lit(True)).dropFields("ids")
+    rows = encoded.select(others.alias("row"), "ids")
     spelled = (
-        _one_row_each(encoded, others, "ids", "id")
-        .join(F.broadcast(pieces), "id", "left")
-        .select("row", "position", "piece")
+        rows.mapInArrow(_distinct_ids, "block binary, slot long, id long")
+        .join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+        .mapInArrow(_spell, StructType([rows.schema["row"]]).add(TEXT, "string"))
     )
-    schema = StructType([spelled.schema["row"]]).add(TEXT, "string")
-    return unwrap_rows(spelled.mapInArrow(_concatenate, schema), text=F.col(TEXT))
+    return frames.unwrap_rows(spelled, text=F.col(TEXT))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(text_of(), F.lit(_WORD), 0)
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = arrays.flat_bytes(words)
+    return range_hashes(data, offsets[:-1], offsets[1:])
 
 
-def _frequent_words(table: DataFrame, limit: int) -> DataFrame:
-    """The short words above the lowest count that leaves at most ``limit`` of them."""
-    short = table.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
+def _broadcast_frequent(table: DataFrame, limit: int) -> Callable[[], _FrequentWords]:
+    """Broadcasts the short words above the lowest count that leaves at most ``limit`` of them."""
+    short = table.where(F.length("word") <= _BROADCAST_WORD_BYTES)
     levels = short.groupBy(F.col("count").alias("level")).count().orderBy(F.desc("level"))
     taken = 0
     for level, words in levels.limit(limit + 1).collect():
@@ -109,85 +149,56 @@ def _frequent_words(table: DataFrame, limit: int) -> DataFrame:
         if taken > limit:
             short = short.where(F.col("count") > level)
             break
-    return short.select("word", "ids")
+    words, ids = (column.combine_chunks() for column in short.select("word", "ids").toArrow())
+    parts = (_hashes(words[rows]) for rows in arrays.text_slices(words))
+    hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
+    order = np.argsort(hashes)
+    columns = hashes[order], words.take(order), ids.take(order)
+    shared = table.sparkSession.sparkContext.broadcast(columns)
+    return lambda: _FrequentWords(*shared.value)
 
 
-def _exploded(rows: DataFrame, carried: Column, items: str, item: str) -> DataFrame:
-    """One row for each ``position`` of a list, and for position 0 of an empty one, with ``row``."""
-    # Generated code would compute the carried value anew for each item, unless it is volatile.
-    once = F.when(F.spark_partition_id() >= 0, carried)
-    exploded = rows.select(once.alias("row"), items).select(
-        "row", F.posexplode_outer(items).alias("position", item)
-    )
-    return exploded.fillna({"position": 0})
-
-
-def _one_row_each(rows: DataFrame, carried: Column, items: str, item: str) -> DataFrame:
-    """Like ``_exploded``, with ``row`` left null after the first position of each list."""
-    first = F.when(F.col("position") == 0, F.col("row"))
-    return _exploded(rows, carried, items, item).withColumn("row", first)
-
+def _encoded(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    stored = ids.astype("<i4", copy=False)
+    hashes = [hashlib.sha256(stored[start:end]).hexdigest() for start, end in pairwise(offsets)]
+    lists = arrays.list_array(ids, offsets)
+    return pa.record_batch({DOC_ID: doc_ids, "ids": lists, "ids_sha256": hashes})
 
-def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Cuts exploded rows into batches of whole lists, each with the offsets of its lists.
 
-    A broadcast join leaves its streamed rows in order. That is checked rather than assumed.
-    """
-
-    def finish(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        rows = pa.concat_batches(parts)
-        positions = rows["position"].to_numpy()
-        if not np.all((positions == 0) | (np.diff(positions, prepend=-1) == 1)):
-            raise RuntimeError("A broadcast join changed the order of its rows")
-        return rows, np.append(np.flatnonzero(positions == 0), len(rows))
-
-    pending = []
+def _distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct id of a block, and then one with the block, its ids as slots."""
+    for batch in batches:
+        for rows in arrays.slices(np.diff(arrays.list_offsets(batch["ids"])), _IDS_PER_BLOCK):
+            lists = batch["ids"][rows]
+            ids = lists.flatten().fill_null(-1).dictionary_encode()
+            slots = arrays.list_array(ids.indices, arrays.list_offsets(lists))
+            block = pa.record_batch({"row": batch["row"][rows], "slots": slots})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, block.schema) as writer:
+                writer.write(block)
+            yield pa.record_batch(
+                {
+                    "block": [None] * len(ids.dictionary) + [sink.getvalue().to_pybytes()],
+                    "slot": np.arange(len(ids.dictionary) + 1),
+                    "id": np.append(ids.dictionary.to_numpy(), np.int64(-1)),
+                }
+            )
+
+
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A broadcast join leaves its streamed rows in order. That is checked rather than assumed."""
+    pieces = []
     for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(starts):
-            yield finish([*pending, batch[: starts[-1]]])
-            pending, batch = [], batch[starts[-1] :]
-        pending.append(batch)
-    if pending:
-        yield finish(pending)
-
-
-def _drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's ids with -1 for every rare word, compressed for the shuffle that follows."""
-    codec = pa.Codec("zstd", compression_level=3)
-    for rows, offsets in _whole_lists(batches):
-        ids, by_word = arrays.flat_values(rows["ids"])
-        is_gap = rows["ids"].is_null().to_numpy(zero_copy_only=False)
-        ids = np.insert(ids, by_word[:-1][is_gap], -1)
-        bounds = (by_word + arrays.offsets_of(is_gap))[offsets]
-        drafts = [codec.compress(ids[start:end], asbytes=True) for start, end in pairwise(bounds)]
-        yield pa.record_batch(
-            {
-                "row": rows["row"].take(offsets[:-1]),
-                "draft": pa.array(drafts, pa.binary()),
-                "size": np.diff(bounds) * ids.itemsize,
-            }
-        )
-
-
-def _fill_gaps(drafts: pa.Array, sizes: pa.Array, rare_ids: pa.Array) -> pa.Array:
-    """Puts each text's rare words, which come in order of position, into the gaps of its draft."""
-    codec = pa.Codec("zstd")
-    fillers, by_word = arrays.flat_values(rare_ids.flatten())
-    by_text = pairwise(arrays.list_offsets(rare_ids))
-    texts = []
-    for draft, size, (first, end) in zip(drafts, sizes.to_pylist(), by_text, strict=True):
-        ids = np.frombuffer(codec.decompress(draft.as_buffer(), size), np.int32)
-        if first < end:
-            gaps = np.repeat(np.flatnonzero(ids < 0), np.diff(by_word[first : end + 1]))
-            ids = np.insert(ids, gaps, fillers[by_word[first] : by_word[end]])
-        texts.append(ids[ids >= 0])
-    return pa.array(texts, pa.list_(pa.int32()))
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, offsets in _whole_lists(batches):
-        data, by_piece = arrays.flat_bytes(rows["piece"].fill_null(b""))
-        spelled = arrays.binary_array(data, by_piece[offsets]).to_pylist()
-        texts = pa.array([text.decode(errors="replace") for text in spelled], pa.string())
-        yield pa.record_batch({"row": rows["row"].take(offsets[:-1]), TEXT: texts})
+        columns = (batch[name].to_pylist() for name in ("slot", "piece", "block"))
+        for slot, piece, packed in zip(*columns, strict=True):
+            if slot != len(pieces):
+                raise RuntimeError("A broadcast join changed the order of its rows")
+            pieces.append(piece or b"")
+            if packed:
+                block = pa.ipc.open_stream(packed).read_next_batch()
+                slots, offsets = arrays.flat_values(block["slots"])
+                data, by_piece = arrays.flat_bytes(pa.array(pieces).take(slots))
+                spelled = arrays.binary_array(data, by_piece[offsets]).to_pylist()
+                texts = [text.decode(errors="replace") for text in spelled]
+                yield pa.record_batch({"row": block["row"], TEXT: texts})
+                pieces = []

@@ -1,14 +1,11 @@
 """The corpus operators applied, with production settings, to the tables of one data folder."""
 
-import hashlib
 from importlib.resources import files
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.llm import arrays, bpe, language, packing, pivot_index, toxicity
+from tallycast.llm import bpe, language, packing, pivot_index, toxicity
 from tallycast.llm.frames import DOC_ID, TEXT, text_of
 from tallycast.llm.near_duplicates import near_duplicate_classes
 from tallycast.llm.repeats import remove_repeats
@@ -83,17 +80,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with hashes of its ids and of the text they decode to."""
-
-    @F.arrow_udf("string")
-    def hash_ids(lists: pa.Array) -> pa.Array:
-        ids, offsets = arrays.flat_values(lists)
-        each = np.split(ids.astype("<i4", copy=False), offsets[1:-1])
-        return pa.array([hashlib.sha256(own).hexdigest() for own in each])
-
     vocabulary = Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": hash_ids("ids")}
-    )
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    encoded = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
     return bpe.decode(encoded, vocabulary).select(
         DOC_ID, "n_tokens", "ids_sha256", F.sha2(TEXT, 256).alias("decoded_sha256")
     )

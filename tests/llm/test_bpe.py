@@ -18,8 +18,12 @@ from tallycast.runtime import small_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 
-SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "​"]
-FRAGMENTS = [*SPACES, *" " * 15, *"a7.é€©床🙂\0", "\U00031350", "the", "'s", "'", "<|endoftext|>"]
+SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b"]
+FRAGMENTS = [*SPACES, *" \n" * 10, *"a7.é€©床🙂\0", "\U00031350", "the", "'s", "'", "<|endoftext|>"]
+
+
+def hash_of(ids: list[int]) -> str:
+    return hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
 
 
 @settings(deadline=None)
@@ -36,8 +40,9 @@ def test_ids_are_the_same_whichever_words_are_broadcast(spark, vocabulary, ids_o
     rows = corpus.with_odd_rows([corpus.prose(25_000, 1), "z" * 20_000, " " * 999, *jumbles])
     documents = corpus.with_clashing_columns(corpus.documents_of(spark, rows), "ids", "word")
     encoded = bpe.encode(documents, vocabulary, broadcast_words)
-    assert_same_rows(rows_of(encoded), [(doc_id, ids_of(text)) for doc_id, text in rows])
-    decoded = bpe.decode(encoded, vocabulary)
+    expected = [(doc_id, ids_of(text), hash_of(ids_of(text))) for doc_id, text in rows]
+    assert_same_rows(rows_of(encoded), expected)
+    decoded = bpe.decode(encoded.drop("ids_sha256"), vocabulary)
     assert_same_rows(rows_of(decoded), [(doc_id, text or "") for doc_id, text in rows])
 
 
@@ -46,9 +51,10 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
     lists = [list(range(50_257)), [], [99_999, 50_256]]
     lists += [rng.choices(range(256), k=9) for _ in range(300)]
     rows = [(ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in lists]
-    table = small_frame(spark, [*rows, (None, ""), ([None, 64], "a")], "ids array<int>, want string")
+    rows += [(None, ""), ([None, 64], "a")]
+    table = small_frame(spark, rows, "ids array<int>, want string")
     found = bpe.decode(corpus.with_clashing_columns(table, "text", "id"), vocabulary).collect()
-    assert len(found) == len(rows) + 2 and all(row.text == row.want for row in found)
+    assert len(found) == len(rows) and all(row.text == row.want for row in found)
     corpus.assert_extras_kept(found)
 
 
@@ -60,8 +66,6 @@ def test_a_tokenizer_that_changes_the_text_is_refused():
 def test_the_query_makes_an_exact_round_trip(spark, corpus_dir, table_of, ids_of):
     expected = []
     for row in table_of("documents"):
-        ids = ids_of(row["text"])
-        contents = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
-        hashes = (hashlib.sha256(content).hexdigest() for content in contents)
-        expected.append((row["doc_id"], len(ids), *hashes))
+        ids, text_hash = ids_of(row["text"]), hashlib.sha256(row["text"].encode()).hexdigest()
+        expected.append((row["doc_id"], len(ids), hash_of(ids), text_hash))
     assert_same_rows(rows_of(queries.token_round_trip(spark, corpus_dir)), expected)
