@@ -50,20 +50,23 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("split", "number")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    in_record = Window.partitionBy("file", "opened")
-    opens = F.col("start") >= F.zeroifnull(F.max("declared_end").over(before))
-    whole = F.max("end").over(in_record) == F.min_by("declared_end", "start").over(in_record)
+    place = F.when(F.col("is_claim"), F.col("declared_end")).otherwise(F.col("end"))
+    is_met = F.bool_or(~F.col("is_claim")).over(Window.partitionBy("file", place))
+    opens = F.col("start") >= F.zeroifnull(F.max("trusted_end").over(before))
 
-    # A payload may itself contain the marker; its fragments are put back together here.
+    # A payload may itself contain the marker. A declared length is trusted if some fragment ends
+    # just there, and the fragments within it are put back together.
     fragments = (
         _fragments(spark, folder)
         .withColumn("end", F.sum("size").over(so_far) - len(_MARKER))
         .withColumn("start", F.greatest(F.col("end") - F.col("size"), F.lit(0)))
         .where(F.col("end") > 0)
         .withColumn("declared_end", F.col("start") + F.col("declared_size"))
+        .withColumn("is_claim", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("trusted_end", F.when(is_met, F.col("declared_end")))
+        .where("is_claim")
         .withColumn("opens", opens)
-        .withColumn("opened", F.max(F.when(F.col("opens"), F.col("start"))).over(so_far))
-        .withColumn("offset", F.when(whole, F.col("opened")).otherwise(F.col("start")))
+        .withColumn("offset", F.max(F.when(F.col("opens"), F.col("start"))).over(so_far))
     )
     return fragments.groupBy("file", "offset").agg(
         (F.max("end") - F.min("start")).alias("length"),

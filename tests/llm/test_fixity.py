@@ -49,6 +49,7 @@ def findings_of(forest: fixity.MerkleForest) -> list[tuple]:
 
 def test_records_are_found_across_splits_in_gzip_and_around_odd_payloads(spark, tmp_path):
     payloads = [b"", bytes(range(256)), record("inner", b"x"), b"WARC/1.WARC/1.", b"y" * 300_000]
+    payloads.insert(1, record("overlong", b"x" * 99)[:-50])
     records = RECORDS + [record(200 + n, payload) for n, payload in enumerate(payloads)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
