@@ -34,7 +34,7 @@ _SWITCH_RATE = 0.04
 _WEIGHT_RATE, _TRANSITION_RATE = 0.1, 1.0
 _LEAST_SCORE = -30.0
 
-_VERDICT = (
+_LABELS = (
     "lang_pred string, score double, lang_spans array<struct<start:long,end:long,lang:string>>"
 )
 
@@ -88,9 +88,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     half-open ranges of code points in which the likeliest language stays the same. A text that is
     null or has no letter gets ``und``, 0 and no spans, as do all if the model knows no language.
     """
-    verdict = _verdict(model)
+    labels = _labels(model)
     names = ("lang_pred", "score", "lang_spans")
-    return documents.withColumns({name: verdict[name] for name in names})
+    return documents.withColumns({name: labels[name] for name in names})
 
 
 def keep_identified(
@@ -102,16 +102,16 @@ def keep_identified(
     """
     if not model.languages:
         return documents.where(_has_letter())
-    return documents.where(_verdict(model)["score"] > min_score)
+    return documents.where(_labels(model)["score"] > min_score)
 
 
 def _has_letter() -> Column:
     return text_of().rlike(r"\p{L}")
 
 
-def _verdict(model: LanguageModel) -> Column:
+def _labels(model: LanguageModel) -> Column:
     chunk_bytes = 16 * arrays.CHUNK_BYTES // max(len(model.languages), 8)
-    return text_function(partial(_identify, model=model), _VERDICT, chunk_bytes)(TEXT)
+    return text_function(partial(_identify, model=model), _LABELS, chunk_bytes)(TEXT)
 
 
 def _sample(documents: DataFrame, per_language: int, chars: int) -> pa.Table:
