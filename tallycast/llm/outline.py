@@ -14,13 +14,13 @@ from xxhash import xxh3_64_intdigest
 OPENS, CLOSES, IS_TEXT, KINDS = 0, 1, 2, 4
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-LAYOUT_TAGS = frozenset("body main article section div center table tbody tr td".split())
+LAYOUT_TAGS = frozenset("body main article section div center form table tbody tr td".split())
 
 _FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu button select svg".split())
 _BLOCK_TAGS = (
     HEADINGS
     | LAYOUT_TAGS
-    | set("nav header footer aside form dialog menu figure figcaption details summary".split())
+    | set("nav header footer aside dialog menu figure figcaption details summary".split())
     | set("p pre blockquote address ul ol li dl dt dd thead tfoot th caption fieldset".split())
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -227,7 +227,7 @@ def _spread_furniture(outline: Outline) -> None:
     """
     prose, titles = outline.totals(prose_by_element(outline.blocks)), outline.titled(outline.blocks)
     for token, element in outline.elements.items():
-        if titles[token] and 2 * prose[token] > prose[0] and element.tag in {*LAYOUT_TAGS, "form"}:
+        if titles[token] and 2 * prose[token] > prose[0] and element.tag in LAYOUT_TAGS:
             element.furniture = False
         if element.parent and element.parent.furniture:
             element.furniture = True
