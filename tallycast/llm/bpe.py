@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,20 +27,22 @@ BROADCAST_WORDS = 1_000_000
 
 _BROADCAST_WORD_BYTES = 32
 _IDS_PER_BLOCK = 1 << 20
+_BLOCKS = "block binary, slot long, id long"
 
 
 class _FrequentWords(NamedTuple):
     """The broadcast part of the word table, in order of the words' hashes."""
 
-    hashes: np.ndarray
+    hashes: pa.Array
     words: pa.Array
     ids: pa.Array
 
-    def ids_of(self, words: pa.Array) -> pa.Array:
-        """Each word's ids, or null if it is not among these."""
-        places = np.searchsorted(self.hashes, _hashes(words))
-        places = pa.array(places, mask=places == len(self.hashes))
-        return self.ids.take(pc.if_else(pc.equal(self.words.take(places), words), places, None))
+    def rows_of(self, words: pa.DictionaryArray) -> np.ndarray:
+        """Each word's row in this table, or -1."""
+        rows = np.searchsorted(self.hashes.to_numpy(), _hashes(words.dictionary)).astype(np.int32)
+        listed = self.words.take(pa.array(rows, mask=rows == len(self.words)))
+        found = pc.equal(listed, words.dictionary).fill_null(False)
+        return np.where(found, rows, -1)[words.indices.to_numpy()]
 
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -69,74 +72,105 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int = BROADCAST_WORDS
 ) -> DataFrame:
-    """``doc_id``, the ``ids`` that the tokenizer gives each row's whole ``text``, and their hash.
+    """``doc_id``, the ``ids`` that the tokenizer gives each row's whole ``text``, and ``n_tokens``.
 
     ``ids_sha256`` is taken over the ids as little-endian 32-bit integers. No special token is
     added, but one that a text spells out is recognized. Null and empty texts have no ids. Every row
     is returned, also with a null or repeated id; other columns are ignored. ``broadcast_words``
     changes the plan only, never the result.
     """
+    drafts, assemble = _drafts(documents, vocabulary, broadcast_words)
+    columns = StructType.fromDDL("ids array<int>, n_tokens long, ids_sha256 string")
+    return drafts.mapInArrow(assemble, StructType([drafts.schema[DOC_ID], *columns]))
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replaces the column ``ids``, and any named ``text``, by the ``text`` that the ids spell.
+
+    The distinct ids of each block of rows are joined to the broadcast table of pieces, so nothing
+    is shuffled. Null and unknown ids spell nothing, a null list is empty, and bytes that are not
+    UTF-8 become U+FFFD.
+    """
+    others = F.struct("*").withField(TEXT, F.lit(True)).dropFields("ids")
+    rows = encoded.select(others.alias("row"), "ids")
+    blocks = rows.mapInArrow(_distinct_ids, _BLOCKS)
+    return _spelled(blocks, rows.schema["row"].dataType, vocabulary)
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What ``decode`` makes of ``encode``, with one Python process fewer in each task."""
+    drafts, assemble = _drafts(documents, vocabulary, BROADCAST_WORDS)
+
+    def encode_to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _distinct_ids(
+            pa.record_batch({"row": rows.drop_columns("ids").to_struct_array(), "ids": rows["ids"]})
+            for rows in assemble(batches)
+        )
+
+    row = StructType([drafts.schema[DOC_ID]]).add("n_tokens", "long").add("ids_sha256", "string")
+    return _spelled(drafts.mapInArrow(encode_to_blocks, _BLOCKS), row, vocabulary)
+
+
+def _drafts(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[DataFrame, Callable]:
+    """Each text's words as rows of the frequent table, beside the ids of those that have none.
+
+    Also returns the function that assembles batches of these into the rows of ``encode``.
+    """
     spark, shared = documents.sparkSession, vocabulary.broadcast(documents.sparkSession)
-    table = stage(word_table(documents, vocabulary))
-    frequent = _broadcast_frequent(table, broadcast_words)
     texts = documents.select(DOC_ID, row_key().alias("key"), text_of().alias(TEXT))
+    frequent = None
 
-    def split(chunk: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, pa.Array, np.ndarray]:
-        words, offsets = shared().split_words(chunk)
-        known = frequent().ids_of(words.dictionary)
-        return words, offsets, known, np.flatnonzero(known.is_null().take(words.indices))
-
-    def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for rows in arrays.text_slices(batch[TEXT]):
-                words, offsets, _, rare = split(batch[TEXT][rows])
-                text = np.searchsorted(offsets, rare, side="right") - 1
-                places = {"key": batch["key"][rows].take(text), "position": rare - offsets[text]}
-                yield pa.record_batch(places | {"word": words.take(rare).dictionary_decode()})
+                words, offsets = shared().split_words(batch[TEXT][rows])
+                yield batch[rows], words, frequent().rows_of(words), offsets
+
+    def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, words, rows, offsets in split(batches):
+            rare = np.flatnonzero(rows < 0)
+            text = np.searchsorted(offsets, rare, side="right") - 1
+            places = {"key": chunk["key"].take(text), "position": rare - offsets[text]}
+            yield pa.record_batch(places | {"word": words.take(rare).dictionary_decode()})
 
     def join_rare_words() -> DataFrame:
+        nonlocal frequent
+        table = stage(word_table(documents, vocabulary))
+        frequent = _broadcast_frequent(table, limit)
         asked = texts.mapInArrow(list_rare_words, "key binary, position long, word binary")
         answers = stage(asked.join(table, "word").select("key", "position", "ids"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
         return answers.groupBy("key").agg(in_order["ids"].alias("rare_ids"))
 
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for chunk, _, rows, offsets in split(batches):
+            packed = [codec.compress(own, asbytes=True) for own in np.split(rows, offsets[1:-1])]
+            sizes = np.diff(offsets) * rows.itemsize
+            yield pa.record_batch([chunk[DOC_ID], chunk["key"], packed, sizes], names=schema.names)
+
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, known = pa.Codec("zstd"), frequent().ids
         for batch in batches:
-            for rows in arrays.text_slices(batch[TEXT]):
-                words, offsets, known, rare = split(batch[TEXT][rows])
-                sources = words.indices.to_numpy().copy()
-                sources[rare] = len(known) + np.arange(len(rare))
-                joined = batch["rare_ids"][rows].flatten().cast(known.type)
-                ids, by_word = arrays.flat_values(pa.concat_arrays([known, joined]).take(sources))
-                yield _encoded(batch[DOC_ID][rows], ids, by_word[offsets])
-
-    schema = StructType([texts.schema[0], *StructType.fromDDL("ids array<int>, ids_sha256 string")])
-    rare_ids = frames.stage_result(spark, join_rare_words)
-    return texts.join(rare_ids, "key", "left").mapInArrow(assemble, schema)
-
+            for part in arrays.slices(batch["size"].to_numpy(), arrays.CHUNK_BYTES // 2):
+                chunk, sizes = batch[part], batch["size"][part].to_numpy()
+                unpacked = map(codec.decompress, chunk["draft"].to_pylist(), sizes)
+                rows = np.frombuffer(b"".join(unpacked), np.int32)
+                rare = chunk["rare_ids"].flatten().cast(known.type)
+                lists = pa.concat_arrays([rare, known.take(rows[rows >= 0])])
+                order = np.where(rows < 0, np.cumsum(rows < 0), len(rare) + np.cumsum(rows >= 0))
+                ids, by_word = arrays.flat_values(lists.take(order - 1))
+                by_text = by_word[arrays.offsets_of(sizes // rows.itemsize)]
+                yield _encoded(chunk[DOC_ID], ids, by_text)
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replaces the column ``ids``, and any named ``text``, by the ``text`` that the ids spell.
-
-    The distinct ids of each block of rows are joined to the broadcast table of pieces, so nothing
-    is shuffled. Null and unknown ids spell nothing, a null list is empty, and bytes that are not
-    UTF-8 become U+FFFD.
-    """
-    numbers = np.arange(len(vocabulary.pieces))
-    pieces = pa.table({"id": numbers, "piece": vocabulary.pieces})
-    others = F.struct("*").withField(TEXT, F.lit(True)).dropFields("ids")
-    rows = encoded.select(others.alias("row"), "ids")
-    spelled = (
-        rows.mapInArrow(_distinct_ids, "block binary, slot long, id long")
-        .join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-        .mapInArrow(_spell, StructType([rows.schema["row"]]).add(TEXT, "string"))
-    )
-    return frames.unwrap_rows(spelled, text=F.col(TEXT))
+    rare_ids = frames.stage_result(spark, join_rare_words)
+    schema = StructType(texts.schema.fields[:2]).add("draft", "binary").add("size", "long")
+    return texts.mapInArrow(draft, schema).join(rare_ids, "key", "left"), assemble
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
     data, offsets = arrays.flat_bytes(words)
-    return range_hashes(data, offsets[:-1], offsets[1:])
+    return range_hashes(data, offsets[:-1], offsets[1:]).astype(np.uint32)
 
 
 def _broadcast_frequent(table: DataFrame, limit: int) -> Callable[[], _FrequentWords]:
@@ -151,18 +185,34 @@ def _broadcast_frequent(table: DataFrame, limit: int) -> Callable[[], _FrequentW
             break
     words, ids = (column.combine_chunks() for column in short.select("word", "ids").toArrow())
     parts = (_hashes(words[rows]) for rows in arrays.text_slices(words))
-    hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
-    order = np.argsort(hashes)
-    columns = hashes[order], words.take(order), ids.take(order)
-    shared = table.sparkSession.sparkContext.broadcast(columns)
-    return lambda: _FrequentWords(*shared.value)
+    hashes = np.concatenate([np.zeros(0, np.uint32), *parts])
+    packed = pa.BufferOutputStream()
+    columns = pa.table([hashes, words, ids], names=_FrequentWords._fields).sort_by("hashes")
+    pq.write_table(columns, packed, compression="zstd")
+    shared = table.sparkSession.sparkContext.broadcast({"packed": packed.getvalue()})
+
+    def unpacked() -> _FrequentWords:
+        """A process keeps a broadcast's value between tasks, so it unpacks the table only once."""
+        if "packed" in shared.value:
+            read = pq.ParquetFile(shared.value.pop("packed")).read(use_threads=False)
+            shared.value["columns"] = [column.combine_chunks() for column in read]
+        return _FrequentWords(*shared.value["columns"])
+
+    return unpacked
 
 
 def _encoded(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
     stored = ids.astype("<i4", copy=False)
     hashes = [hashlib.sha256(stored[start:end]).hexdigest() for start, end in pairwise(offsets)]
-    lists = arrays.list_array(ids, offsets)
-    return pa.record_batch({DOC_ID: doc_ids, "ids": lists, "ids_sha256": hashes})
+    lists, sizes = arrays.list_array(ids, offsets), np.diff(offsets)
+    return pa.record_batch({DOC_ID: doc_ids, "ids": lists, "n_tokens": sizes, "ids_sha256": hashes})
+
+
+def _spelled(blocks: DataFrame, row: StructType, vocabulary: Vocabulary) -> DataFrame:
+    table = pa.table({"id": np.arange(len(vocabulary.pieces)), "piece": vocabulary.pieces})
+    joined = blocks.join(F.broadcast(blocks.sparkSession.createDataFrame(table)), "id", "left")
+    texts = joined.mapInArrow(_spell, StructType().add("row", row).add(TEXT, "string"))
+    return frames.unwrap_rows(texts, text=F.col(TEXT))
 
 
 def _distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,9 +80,6 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with hashes of its ids and of the text they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    encoded = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), Vocabulary.load()).select(
         DOC_ID, "n_tokens", "ids_sha256", F.sha2(TEXT, 256).alias("decoded_sha256")
     )

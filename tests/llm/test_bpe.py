@@ -40,9 +40,9 @@ def test_ids_are_the_same_whichever_words_are_broadcast(spark, vocabulary, ids_o
     rows = corpus.with_odd_rows([corpus.prose(25_000, 1), "z" * 20_000, " " * 999, *jumbles])
     documents = corpus.with_clashing_columns(corpus.documents_of(spark, rows), "ids", "word")
     encoded = bpe.encode(documents, vocabulary, broadcast_words)
-    expected = [(doc_id, ids_of(text), hash_of(ids_of(text))) for doc_id, text in rows]
-    assert_same_rows(rows_of(encoded), expected)
-    decoded = bpe.decode(encoded.drop("ids_sha256"), vocabulary)
+    expected = [(doc_id, ids_of(text)) for doc_id, text in rows]
+    assert_same_rows(rows_of(encoded), [(n, ids, len(ids), hash_of(ids)) for n, ids in expected])
+    decoded = bpe.decode(encoded.select("doc_id", "ids"), vocabulary)
     assert_same_rows(rows_of(decoded), [(doc_id, text or "") for doc_id, text in rows])
 
 
