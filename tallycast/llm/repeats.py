@@ -153,19 +153,19 @@ def _match(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = []
         for batch in batches:
-            yield _hits(batch.filter(batch["hashes"].is_null()))
+            yield batch.filter(batch["hashes"].is_null())
             parcels.append(batch.drop_null())
         if parcels:
             shard = pa.concat_batches(parcels)
             parcels.clear()
-            yield _hits(shard, _probe(shard, stride, hash_type))
+            yield _pack_hits(*_locate(shard, _probe(shard, stride, hash_type)), shards)
 
     return (
         texts.mapInArrow(send, _PARCEL)
         .repartitionById(shards, "shard")
-        .mapInArrow(look_up, "key binary, positions array<int>")
-        .groupBy("key")
-        .agg(F.array_distinct(F.flatten(F.collect_set("positions"))).alias("positions"))
+        .mapInArrow(look_up, _PARCEL)
+        .repartitionById(shards, "shard")
+        .mapInArrow(_hits_by_text, "key binary, positions array<int>")
     )
 
 
@@ -181,30 +181,40 @@ def _parcels(
     indexed = np.flatnonzero(entries.positions % stride == 0)
     sent[codes[indexed]] = indexed
     sent.sort()
-    yield _pack(keys, entries, sent, (entries.routes[sent] >> 32) % shards, with_hashes=True)
+    texts, positions, routes, hashes = (column[sent] for column in entries)
+    yield _pack(keys, texts, positions, (routes >> 32) % shards, hashes)
+
+    repeated = np.bincount(codes)[codes] > 1
+    yield _pack_hits(keys, entries.texts[repeated], entries.positions[repeated], shards)
 
-    repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    shard_of_text = keys.view(np.uint64)[::2] % shards
-    yield _pack(keys, entries, repeated, shard_of_text[entries.texts[repeated]], with_hashes=False)
+
+def _pack_hits(
+    keys: np.ndarray, texts: np.ndarray, positions: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    """Hits go to the shard of their text, where they meet that text's other hits."""
+    return _pack(keys, texts, positions, keys.view(np.uint64)[2 * texts] % shards)
 
 
 def _pack(
-    keys: np.ndarray, entries: _Entries, chosen: np.ndarray, shard: np.ndarray, with_hashes: bool
+    keys: np.ndarray,
+    texts: np.ndarray,
+    positions: np.ndarray,
+    shard: np.ndarray,
+    hashes: np.ndarray | None = None,
 ) -> pa.RecordBatch:
     shard = shard.astype(np.min_scalar_type(shard.max(initial=0)))
     order = np.argsort(shard, kind="stable")
-    chosen, shard = chosen[order], shard[order]
-    texts = entries.texts[chosen]
+    texts, shard = texts[order], shard[order]
     by_shard, by_text = arrays.run_offsets(shard), arrays.run_offsets(shard, texts)
     texts_by_shard = np.searchsorted(by_text, by_shard)
-    hashes = arrays.binary_array(entries.hashes[chosen], by_shard)
+    no_hashes = pa.nulls(len(by_shard) - 1, pa.binary())
     return pa.record_batch(
         {
             "shard": shard[by_shard[:-1]].astype(np.int32),
             "keys": arrays.binary_array(keys[texts[by_text[:-1]]], texts_by_shard),
             "sizes": arrays.binary_array(np.diff(by_text).astype(np.int32), texts_by_shard),
-            "positions": arrays.binary_array(entries.positions[chosen].astype(np.int32), by_shard),
-            "hashes": hashes if with_hashes else pa.nulls(len(hashes), pa.binary()),
+            "positions": arrays.binary_array(positions[order].astype(np.int32), by_shard),
+            "hashes": no_hashes if hashes is None else arrays.binary_array(hashes[order], by_shard),
         }
     )
 
@@ -222,20 +232,21 @@ def _probe(parcels: pa.RecordBatch, stride: int, hash_type: type) -> np.ndarray:
     return found[np.bincount(slots[found])[slots[found]] > 1]
 
 
-def _hits(parcels: pa.RecordBatch, chosen: np.ndarray | None = None) -> pa.RecordBatch:
-    """The positions of the chosen entries, or of all, by row key."""
-    positions = _unpack(parcels, "positions", np.int32)
-    if chosen is None:
-        chosen = np.arange(len(positions))
-    texts = np.searchsorted(np.cumsum(_unpack(parcels, "sizes", np.int32)), chosen, side="right")
-    by_text = arrays.run_offsets(texts)
-    keys = _unpack(parcels, "keys", _ROW_KEY)[texts[by_text[:-1]]]
-    return pa.record_batch(
-        {
-            "key": arrays.binary_array(keys, np.arange(len(keys) + 1)),
-            "positions": arrays.list_array(positions[chosen], by_text),
-        }
-    )
+def _locate(parcels: pa.RecordBatch, chosen: np.ndarray | slice) -> tuple[np.ndarray, ...]:
+    """The parcels' row keys, and for each chosen entry its key's number and its position."""
+    keys, sizes = _unpack(parcels, "keys", _ROW_KEY), _unpack(parcels, "sizes", np.int32)
+    texts = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+    return keys, texts[chosen], _unpack(parcels, "positions", np.int32)[chosen]
+
+
+def _hits_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parcels := list(batches):
+        keys, texts, positions = _locate(pa.concat_batches(parcels), slice(None))
+        keys = arrays.binary_array(keys, np.arange(len(keys) + 1)).dictionary_encode()
+        hits = np.sort(keys.indices.to_numpy().astype(np.int64)[texts] << 32 | positions)
+        hits = hits[arrays.run_offsets(hits)[:-1]]
+        by_text = arrays.list_array(hits.astype(np.int32), arrays.run_offsets(hits >> 32))
+        yield pa.record_batch({"key": keys.dictionary, "positions": by_text})
 
 
 def _cut(texts: pa.Array, window_starts: pa.Array, window: int) -> pa.Array:
