@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm import arrays
@@ -118,11 +118,11 @@ def _sample(documents: DataFrame, per_language: int, chars: int) -> pa.Table:
     usable = documents.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), text_of().alias(TEXT), F.xxhash64(TEXT).alias("lot")
     )
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = usable.select("lang", "lot").distinct().withColumn("draw", draw)
+    # The least lot wins each of a language's places, so no language is ever gathered in one task.
+    winners = usable.groupBy("lang", F.pmod("lot", F.lit(per_language))).agg(F.min("lot"))
     start = F.pmod("lot", F.greatest(F.length(TEXT) - chars + 1, F.lit(1))).cast("int") + 1
     return (
-        usable.join(F.broadcast(lots.where(F.col("draw") <= per_language)), ["lang", "lot"], "semi")
+        usable.join(F.broadcast(winners.toDF("lang", "place", "lot")), ["lang", "lot"], "semi")
         .groupBy("lang", "lot")
         .agg(F.min(F.substring(TEXT, start, chars)).alias(TEXT))
         .toArrow()
