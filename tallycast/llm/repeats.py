@@ -14,8 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tallycast.llm import arrays, frames
 from tallycast.llm.frames import TEXT, row_key, stage, text_of
@@ -24,12 +26,13 @@ from tallycast.llm.words import Words, mix, rolling_hashes
 WINDOW_WORDS = 35
 SHARD_BYTES = 16 << 20
 
-_ROW_KEY = np.dtype("V16")
+_KEY = np.dtype("V16")
 _BYTES_PER_WORD = 8
 
-# What one chunk of texts sends to one shard: row keys, the number of entries of each, and the
-# entries' word positions and hashes. A parcel without hashes holds hits that need no lookup.
-_PARCEL = "shard int, keys binary, sizes binary, positions binary, hashes binary"
+# What one chunk of texts sends to one shard. ``places`` number the words of the whole chunk. With
+# ``hashes`` they are to be looked up, with ``keys`` they tell where each text begins, and with
+# neither they are hits. Row keys thus travel once, however many shards there are.
+_PARCEL = "shard int, chunk binary, places binary, hashes binary, keys binary"
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start:long,end:long>>"
 
 
@@ -142,111 +145,139 @@ def _match(
     hash_type: type,
     shards: int,
 ) -> DataFrame:
-    """Indexes the entries at every ``stride``-th position, probes with all, and lists the hits."""
+    """Indexes the entries at every ``stride``-th position, probes with all, and lists the hits.
+
+    Sorting makes a task that is run again after a loss form the same chunks as before. A row that
+    is repeated whole hits at all its indexed entries in every chunk, so any of its lists serves.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in arrays.text_slices(batch[TEXT]):
-                keys = arrays.flat_bytes(batch["key"][rows])[0].view(_ROW_KEY)
-                yield from _parcels(keys, entries_of(batch[rows]), stride, shards)
+        chunks = (batch[rows] for batch in batches for rows in arrays.text_slices(batch[TEXT]))
+        for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
+            keys, _ = _unpack(chunk["key"], _KEY)
+            yield from _parcels(number, keys, entries_of(chunk), stride, shards)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = []
         for batch in batches:
             yield batch.filter(batch["hashes"].is_null())
-            parcels.append(batch.drop_null())
+            parcels.append(batch.filter(batch["hashes"].is_valid()))
         if parcels:
             shard = pa.concat_batches(parcels)
             parcels.clear()
-            yield _pack_hits(*_locate(shard, _probe(shard, stride, hash_type)), shards)
+            yield _probe(shard, stride, hash_type, shards)
 
     return (
-        texts.mapInArrow(send, _PARCEL)
+        texts.sortWithinPartitions("key")
+        .mapInArrow(send, _PARCEL)
         .repartitionById(shards, "shard")
         .mapInArrow(look_up, _PARCEL)
         .repartitionById(shards, "shard")
         .mapInArrow(_hits_by_text, "key binary, positions array<int>")
+        .dropDuplicates(["key"])
     )
 
 
 def _parcels(
-    keys: np.ndarray, entries: _Entries, stride: int, shards: int
+    number: int, keys: np.ndarray, entries: _Entries, stride: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Packs a chunk's entries by shard, sending each distinct run of words once.
 
     A run that repeats within the chunk is a hit already. One occurrence, an indexed one if there
     is any, goes on to meet the other chunks. That keeps frequent passages from flooding a shard.
+    Each text begins at a multiple of ``stride``, so a place alone tells whether it is indexed.
     """
+    chunk = np.frombuffer(xxh3_128_digest(keys.tobytes(), number), _KEY)
+    home = _home(chunk, shards)
+    by_text = arrays.run_offsets(entries.texts)
+    last = by_text[1:] - 1
+    origins = arrays.offsets_of((entries.positions[last] // stride + 1) * stride)[:-1]
+    yield _pack(home, chunk, origins, np.array([0, len(last)]), keys=keys[entries.texts[last]])
+
+    places = np.repeat(origins, np.diff(by_text)) + entries.positions
     codes, sent = arrays.distinct(entries.routes)
-    indexed = np.flatnonzero(entries.positions % stride == 0)
+    repeated = places[np.bincount(codes)[codes] > 1]
+    yield _pack(home, chunk, repeated, np.array([0, len(repeated)]))
+
+    indexed = np.flatnonzero(places % stride == 0)
     sent[codes[indexed]] = indexed
-    sent.sort()
-    texts, positions, routes, hashes = (column[sent] for column in entries)
-    yield _pack(keys, texts, positions, (routes >> 32) % shards, hashes)
+    shard = ((entries.routes[sent] >> 32) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    sent, by_shard = sent[order], arrays.run_offsets(shard[order])
+    targets = shard[order[by_shard[:-1]]]
+    yield _pack(targets, chunk.repeat(len(targets)), places[sent], by_shard, entries.hashes[sent])
 
-    repeated = np.bincount(codes)[codes] > 1
-    yield _pack_hits(keys, entries.texts[repeated], entries.positions[repeated], shards)
 
-
-def _pack_hits(
-    keys: np.ndarray, texts: np.ndarray, positions: np.ndarray, shards: int
-) -> pa.RecordBatch:
-    """Hits go to the shard of their text, where they meet that text's other hits."""
-    return _pack(keys, texts, positions, keys.view(np.uint64)[2 * texts] % shards)
+def _home(chunks: np.ndarray, shards: int) -> np.ndarray:
+    """The shard in which each chunk's hits meet its row keys."""
+    return chunks.view(np.uint64)[::2] % shards
 
 
 def _pack(
-    keys: np.ndarray,
-    texts: np.ndarray,
-    positions: np.ndarray,
     shard: np.ndarray,
+    chunks: np.ndarray,
+    places: np.ndarray,
+    offsets: np.ndarray,
     hashes: np.ndarray | None = None,
+    keys: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    shard = shard.astype(np.min_scalar_type(shard.max(initial=0)))
-    order = np.argsort(shard, kind="stable")
-    texts, shard = texts[order], shard[order]
-    by_shard, by_text = arrays.run_offsets(shard), arrays.run_offsets(shard, texts)
-    texts_by_shard = np.searchsorted(by_text, by_shard)
-    no_hashes = pa.nulls(len(by_shard) - 1, pa.binary())
+    def divided(values: np.ndarray | None) -> pa.Array:
+        if values is None:
+            return pa.nulls(len(shard), pa.binary())
+        return arrays.binary_array(values, offsets)
+
     return pa.record_batch(
         {
-            "shard": shard[by_shard[:-1]].astype(np.int32),
-            "keys": arrays.binary_array(keys[texts[by_text[:-1]]], texts_by_shard),
-            "sizes": arrays.binary_array(np.diff(by_text).astype(np.int32), texts_by_shard),
-            "positions": arrays.binary_array(positions[order].astype(np.int32), by_shard),
-            "hashes": no_hashes if hashes is None else arrays.binary_array(hashes[order], by_shard),
+            "shard": shard.astype(np.int32),
+            "chunk": _key_array(chunks),
+            "places": divided(places.astype(np.int32)),
+            "hashes": divided(hashes),
+            "keys": divided(keys),
         }
     )
 
 
-def _unpack(parcels: pa.RecordBatch, column: str, dtype: type | np.dtype) -> np.ndarray:
-    return arrays.flat_bytes(parcels[column])[0].view(dtype)
+def _key_array(keys: np.ndarray) -> pa.Array:
+    return arrays.binary_array(keys, np.arange(len(keys) + 1))
 
 
-def _probe(parcels: pa.RecordBatch, stride: int, hash_type: type) -> np.ndarray:
-    """The entries that meet another one at an indexed hash."""
-    hashes = _unpack(parcels, "hashes", hash_type)
-    index = pd.Index(hashes[_unpack(parcels, "positions", np.int32) % stride == 0]).unique()
-    slots = index.get_indexer(hashes)
-    found = np.flatnonzero(slots >= 0)
-    return found[np.bincount(slots[found])[slots[found]] > 1]
+def _unpack(column: pa.Array, dtype: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """A column of packed values as a ragged array."""
+    data, offsets = arrays.flat_bytes(column)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
 
-def _locate(parcels: pa.RecordBatch, chosen: np.ndarray | slice) -> tuple[np.ndarray, ...]:
-    """The parcels' row keys, and for each chosen entry its key's number and its position."""
-    keys, sizes = _unpack(parcels, "keys", _ROW_KEY), _unpack(parcels, "sizes", np.int32)
-    texts = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
-    return keys, texts[chosen], _unpack(parcels, "positions", np.int32)[chosen]
+def _probe(parcels: pa.RecordBatch, stride: int, hash_type: type, shards: int) -> pa.RecordBatch:
+    """The entries that meet another one at an indexed hash, addressed to their chunks' homes."""
+    hashes, offsets = _unpack(parcels["hashes"], hash_type)
+    places, _ = _unpack(parcels["places"], np.int32)
+    slots = pd.Index(hashes[places % stride == 0]).unique().get_indexer(hashes)
+    found = np.flatnonzero(slots >= 0)
+    hits = found[np.bincount(slots[found])[slots[found]] > 1]
+    parcel = np.searchsorted(offsets, hits, side="right") - 1
+    by_parcel = arrays.run_offsets(parcel)
+    chunks = _unpack(parcels["chunk"], _KEY)[0][parcel[by_parcel[:-1]]]
+    return _pack(_home(chunks, shards), chunks, places[hits], by_parcel)
 
 
 def _hits_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if parcels := list(batches):
-        keys, texts, positions = _locate(pa.concat_batches(parcels), slice(None))
-        keys = arrays.binary_array(keys, np.arange(len(keys) + 1)).dictionary_encode()
-        hits = np.sort(keys.indices.to_numpy().astype(np.int64)[texts] << 32 | positions)
-        hits = hits[arrays.run_offsets(hits)[:-1]]
-        by_text = arrays.list_array(hits.astype(np.int32), arrays.run_offsets(hits >> 32))
-        yield pa.record_batch({"key": keys.dictionary, "positions": by_text})
+    """Turns the places of each chunk's hits back into row keys and positions in their texts."""
+    if not (parcels := list(batches)):
+        return
+    parcels = pa.concat_batches(parcels)
+    chunk = parcels["chunk"].dictionary_encode().indices.to_numpy().astype(np.int64)
+    places, offsets = _unpack(parcels["places"], np.int32)
+    places = np.repeat(chunk << 32, np.diff(offsets)) | places
+    is_origin = np.repeat(np.asarray(parcels["keys"].is_valid()), np.diff(offsets))
+    order = np.argsort(places[is_origin])
+    origins, keys = places[is_origin][order], _unpack(parcels["keys"].drop_null(), _KEY)[0][order]
+
+    hits = np.sort(places[~is_origin])
+    hits = hits[arrays.run_offsets(hits)[:-1]]
+    by_text = np.append(np.searchsorted(hits, origins), len(hits))
+    positions = (hits - np.repeat(origins, np.diff(by_text))).astype(np.int32)
+    texts = {"key": _key_array(keys), "positions": arrays.list_array(positions, by_text)}
+    yield pa.record_batch(texts).filter(np.diff(by_text) > 0)
 
 
 def _cut(texts: pa.Array, window_starts: pa.Array, window: int) -> pa.Array:

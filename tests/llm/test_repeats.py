@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallycast.llm import queries
+from tallycast.llm import queries, repeats
 from tallycast.llm.repeats import remove_repeats, without_repeats
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm import corpus
@@ -65,6 +67,23 @@ def test_texts_full_of_overlapping_repeats(spark, window):
     assert_like_brute_force(found, rows, window)
 
 
+def test_a_row_repeated_whole_in_every_partition_is_returned_once_for_each_copy(spark):
+    common = corpus.prose(200, seed=5)
+    quoting = [(n, " ".join(["as", *common.split()[n : n + 40], "said"])) for n in range(2, 22)]
+    rows = [*[(1, common)] * 30, *quoting, (30, corpus.prose(90, seed=6))]
+    assert_like_brute_force(remove_repeats(corpus.documents_of(spark, rows, 8)).collect(), rows, 35)
+
+
+def test_the_bytes_sent_for_each_word_hardly_grow_with_the_number_of_shards():
+    chunk = pa.record_batch({"text": [corpus.prose(300, seed) for seed in range(1000)]})
+    keys, probes = np.arange(2 * len(chunk), dtype=np.int64).view("V16"), repeats._probes(chunk, 18)
+    few, many = (
+        sum(parcels.nbytes for parcels in repeats._parcels(0, keys, probes, 18, shards))
+        for shards in (8, 2000)
+    )
+    assert many < 1.1 * few
+
+
 def test_cutting_keeps_the_layout_and_drops_emptied_rows(spark):
     rows = [(1, "Title\n\na b c\nEnd  here"), (2, "a b c"), (3, None), (4, "x\ty")]
     found = without_repeats(corpus.documents_of(spark, rows), window=3)
