@@ -38,14 +38,17 @@ class MerkleForest:
     levels: tuple[DataFrame, ...]
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, salvage: bool = False) -> DataFrame:
     """Lists the records of all WARC files below a folder, plain or gzipped.
 
     Returns ``file`` (relative to the folder), ``offset`` and ``length`` in the uncompressed bytes,
     ``target_uri`` and ``digest``. Files are streamed, plain ones in parallel splits. The rows cover
     a file without gaps however damaged it is: where a record's declared length does not lead to
-    the next record, reading picks up again at the next version line. An empty file has no rows,
-    and a gzip stream that cannot be inflated fails the read with its name.
+    the next record, reading picks up again at the next version line. An empty file has no rows.
+
+    A file that cannot be read to its end, such as a damaged gzip stream, fails the read with its
+    name. With ``salvage`` its listing stops shortly before the fault instead, and the audit reports
+    the rest as missing from that replica. What no replica can read is then not reported at all.
     """
     in_file = Window.partitionBy("file").orderBy("split", "number")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
@@ -57,7 +60,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     # A payload may itself contain the marker. A declared length is trusted if some fragment ends
     # just there, and the fragments within it are put back together.
     fragments = (
-        _fragments(spark, folder)
+        _fragments(spark, folder, salvage)
         .withColumn("end", F.sum("size").over(so_far) - len(_MARKER))
         .withColumn("start", F.greatest(F.col("end") - F.col("size"), F.lit(0)))
         .where(F.col("end") > 0)
@@ -77,7 +80,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fragments(spark: SparkSession, folder: str) -> DataFrame:
+def _fragments(spark: SparkSession, folder: str, salvage: bool) -> DataFrame:
     """What lies between the markers of each file, with the marker before it counted in."""
     found = Folder(spark, folder).glob("")
     if len(found) != 1:
@@ -89,7 +92,8 @@ def _fragments(spark: SparkSession, folder: str) -> DataFrame:
         return F.nullif(F.regexp_extract(header, rf"(?i)\n{name}:[ \t]*(\S*)", 1), F.lit(""))
 
     frame_size = len(_MARKER) + F.octet_length(header) + 2 * len(_BLANK_LINE)
-    return spark.read.text(folder, lineSep=_MARKER, recursiveFileLookup=True).select(
+    reader = spark.read.option("ignoreCorruptFiles", salvage)
+    return reader.text(folder, lineSep=_MARKER, recursiveFileLookup=True).select(
         F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("number"),

@@ -5,6 +5,7 @@ import hashlib
 from itertools import accumulate
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tallycast.errors import SourceError
 from tallycast.llm import fixity
@@ -113,6 +114,25 @@ def test_losses_insertions_swaps_and_broken_framing(forest_of):
     assert_same_rows(found, [("copy", *finding) for finding in expected])
 
 
+@pytest.mark.parametrize("cut_off", [False, True])
+def test_a_broken_gzip_stream_fails_the_read_or_is_salvaged(spark, tmp_path, cut_off):
+    members = [gzip.compress(content) for content in RECORDS]
+    broken = [*members[:120], members[120][:40], *([] if cut_off else members[121:])]
+    replicas = {"whole": members, "broken": broken}
+    for name, first in replicas.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.warc.gz").write_bytes(b"".join(first))
+        (tmp_path / name / "b.warc.gz").write_bytes(b"".join(members))
+    with pytest.raises(Py4JJavaError, match="broken/a.warc.gz"):
+        fixity.read_records(spark, str(tmp_path / "broken")).collect()
+
+    listed = {n: fixity.read_records(spark, str(tmp_path / n), salvage=True) for n in replicas}
+    found = sorted(findings_of(fixity.build_forest(listed, RANGES)))
+    lost = range(len(RECORDS) - len(found), len(RECORDS))
+    assert lost.start in (119, 120)
+    assert found == [("broken", "a.warc.gz", OFFSETS[n], f"urn:{n}", "missing") for n in lost]
+
+
 def test_listings_with_nulls_repeats_and_extra_columns(spark):
     schema = "file string, offset long, length long, target_uri string, digest binary"
     rows = [("a", 0, 9, "urn:0", b"1"), ("a", 9, None, None, None)]
