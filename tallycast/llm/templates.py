@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,8 @@ _ARTICLE_SHARE = 0.25
 # How much more it counts what usually fills a slot than what fills it on the page at hand.
 _HOST_WEIGHT = 3
 
+_MAX_BYLINE_CHARS = 80
+
 _PAGE_TOKENS = "sequence array<long>, tokens array<struct<token:long,times:int,prose:long>>"
 _NESTING = "array<struct<vector:long,tokens:array<long>,parent:long>>"
 
@@ -58,8 +61,9 @@ def deduce_templates(pages: DataFrame, evidence: Evidence = DEFAULT_EVIDENCE) ->
     """Deduces templates from ``url`` and ``html`` of all pages; one row for each valid class.
 
     Returns ``host``, ``vector`` (a hash of the occurrence vector), ``support`` (pages), ``tokens``
-    in page order, ``parent`` (the class that it nests in) and ``slots``: the mean characters of
-    prose in each of its elements. Copies of a page count once; pages without a host, not at all.
+    in page order, ``parent`` (the class that it nests in) and ``slots``: for each of its elements,
+    the mean characters of ``prose`` in it and whether it ``repeats`` within a page. Copies of a
+    page count once; pages without a host, not at all.
     """
 
     def build() -> DataFrame:
@@ -127,9 +131,11 @@ def _frequent_classes(outlines: DataFrame, evidence: Evidence) -> DataFrame:
             F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
             F.count("*").alias("support"),
             (F.sum("prose") / F.count("*")).alias("prose"),
+            (F.max("times") > 1).alias("repeats"),
         )
     )
-    slot = F.when(F.col("token") % outline.KINDS == outline.OPENS, F.struct("token", "prose"))
+    opens = F.col("token") % outline.KINDS == outline.OPENS
+    slot = F.when(opens, F.struct("token", "prose", "repeats"))
     return (
         vectors.where(F.col("support") >= evidence.min_pages)
         .groupBy("host", "vector", "support")
@@ -217,17 +223,21 @@ def _per_page(apply: Callable, prepare: Callable, returns: str) -> Callable[...,
 class _Template:
     tokens: frozenset[int]
     usual_prose: dict[int, float]
+    repeating: frozenset[int]
 
     @classmethod
     def of(cls, classes: list[dict]) -> "_Template":
+        slots = [slot for group in classes for slot in group["slots"]]
         return cls(
             frozenset(token for group in classes for token in group["tokens"]),
-            {slot["token"]: slot["prose"] for group in classes for slot in group["slots"]},
+            {slot["token"]: slot["prose"] for slot in slots},
+            frozenset(slot["token"] for slot in slots if slot["repeats"]),
         )
 
 
 def _main_text(source: str, template: _Template) -> str:
     page = outline.parse(source)
+    _mark_comments(page, template)
     filling = [block for block in page.content if block.token not in template.tokens]
     # Where a host's pages differ only in their furniture, what they share is the article.
     if not filling and not _usually_filled(page, template):
@@ -243,6 +253,46 @@ def _main_text(source: str, template: _Template) -> str:
     return " ".join(b.text for b in filling if b.element.token in inside and not _is_menu_item(b))
 
 
+def _mark_comments(page: Outline, template: _Template) -> None:
+    """Marks as furniture the reader comments that no class name gives away.
+
+    The story is the first run of paragraphs after the title. A comment is a record that repeats,
+    here or elsewhere on the host, follows the story's element, and opens with a byline.
+    """
+    repeating = template.repeating.union(t for t, n in Counter(page.tokens).items() if n > 1)
+    blocks = dropwhile(lambda block: block.element.tag != "h1", page.content)
+    paragraphs = (block.element for block in blocks if block.element.tag == "p")
+    story = next((element.parent for element in paragraphs if element.token in repeating), None)
+    if story is None:
+        return
+
+    around_story, owners = page.totals(Counter([story.token])), {story.token: story.token}
+    for token, element in page.elements.items():
+        if token in around_story:
+            continue
+        if element.parent.token in owners:
+            owners[token] = owners[element.parent.token]
+        elif token in repeating and element.named and element.tag in ("div", "li", "article"):
+            owners[token] = token
+    records = defaultdict(list)
+    for block in blocks:
+        if (owner := owners.get(block.element.token, story.token)) != story.token:
+            records[owner].append(block)
+    comments = {owner for owner, fields in records.items() if _is_comment(fields)}
+    for token, owner in owners.items():
+        page.elements[token].furniture |= owner in comments
+
+
+def _is_comment(fields: list[Block]) -> bool:
+    """Whether the first of several slots is always short, and none heads a post or a section."""
+    bylines = [block.text for block in fields if block.element is fields[0].element]
+    return (
+        len(bylines) < len(fields)
+        and max(map(len, bylines)) <= _MAX_BYLINE_CHARS
+        and not any(block.element.tag in ("h1", "h2", "h3") for block in fields)
+    )
+
+
 def _usually_filled(page: Outline, template: _Template) -> bool:
     prose = outline.prose_by_element(page.content)
     return any(template.usual_prose.get(token, 0) > prose[token] for token in page.elements)
@@ -261,7 +311,9 @@ def _article(page: Outline, filling: list[Block], template: _Template) -> Elemen
     """
     filled, total = map(outline.prose_by_element, (filling, page.content))
     expected = Counter()
-    for token in page.elements:
+    for token, element in page.elements.items():
+        if element.furniture:
+            continue
         boilerplate = total[token] - filled[token]
         usual = template.usual_prose.get(token, total[token]) - boilerplate
         expected[token] = filled[token] + _HOST_WEIGHT * max(usual, 0)

@@ -71,6 +71,32 @@ def test_a_template_serves_new_pages_whose_markup_alone_would_mislead(spark, sit
     assert_extracted(new_page, templates=templates.deduce_templates(sites))
 
 
+def discussed_page(number: int, record: str, inside: bool, belongs: bool) -> tuple[str, str, str]:
+    """A short story, and after it ``number % 4`` records that are each far longer."""
+    story = [corpus.prose(size, 10 * number + n) for n, size in enumerate((4, 30, 30))]
+    fields = [(f"by {number}-{n}", corpus.prose(200, 99 * number + n)) for n in range(number % 4)]
+    records = "".join(record.format(*texts) for texts in fields)
+    rest = f"{records}</div>" if inside else f"</div><div class=w>{records}</div>"
+    source = "<div class=k><div class=m><h1>{}</h1><p>{}<p>{}</p>{}</div>".format(*story, rest)
+    expected = " ".join([*story, *(text for texts in fields * belongs for text in texts)])
+    return f"https://talk.example/{number}", source, expected
+
+
+@pytest.mark.parametrize(
+    ("record", "inside", "belongs"),
+    [
+        ("<div class=r><div class=u>{}</div><p>{}</p></div>", False, False),
+        ("<li class=r><b>{}</b><p>{}</p></li>", False, False),
+        ("<div class=r><h4>{}</h4><div class=t>{}</div></div>", False, False),
+        ("<div class=r><h2>{}</h2><p>{}</p></div>", True, True),
+        ("<div class=r><div class=u>{}</div><p>{}</p></div>", True, True),
+    ],
+)
+def test_unlabelled_comments_go_and_parts_of_the_story_stay(spark, record, inside, belongs):
+    rows = [discussed_page(number, record, inside, belongs) for number in range(1, 13)]
+    assert_extracted(small_frame(spark, rows, SCHEMA))
+
+
 def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
     rows = [page("unnamed", number) for number in range(1, 9)]
     outlines = [outline.parse(source) for _, source, _ in rows]
