@@ -29,11 +29,13 @@ _STEM_BYTES = (4, 5, 6, 7)
 _UNIT_WORDS = 100
 
 # A term is a candidate if offensive texts have it this many times as often as clean ones, with a
-# log-likelihood ratio that chance reaches once in a thousand.
+# log-likelihood ratio that chance reaches once in a hundred.
 _MIN_LIFT = 4.0
-_MIN_LIKELIHOOD_RATIO = 10.83
+_MIN_LIKELIHOOD_RATIO = 6.63
 
-_L1, _L2 = 0.5, 0.002
+# The lasso penalty grows with the sample. A fixed one would leave a small sample only the few
+# insults that suffice to tell its own texts apart.
+_L1_PER_EXAMPLE, _L2 = 3e-5, 0.002
 _STEPS, _LEARNING_RATE = 400, 0.3
 
 _FEATURES = "array<struct<term:long,value:double>>"
@@ -232,7 +234,8 @@ def _maximize_likelihood(
     for step in range(_STEPS):
         scores = np.bincount(example, value * weights[term], len(levels))
         by_score, by_threshold = loss_gradients(scores, levels, thresholds)
-        by_weight = np.bincount(term, value * by_score[example], len(terms)) + _L1 + _L2 * weights
+        penalty = _L1_PER_EXAMPLE * len(levels) + _L2 * weights
+        by_weight = np.bincount(term, value * by_score[example], len(terms)) + penalty
         gradient = np.concatenate([by_weight, by_threshold])
         mean += 0.1 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)

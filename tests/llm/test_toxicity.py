@@ -87,3 +87,13 @@ def test_held_out_documents_are_flagged_as_labelled(spark, data_root):
     rated = toxicity.rate_severity(documents.join(truth, "doc_id"), model).collect()
     assert fmean(row.toxic for row in rated if row.truth) > 0.95
     assert fmean(row.toxic for row in rated if not row.truth) < 0.005
+
+
+def test_a_few_hundred_labels_catch_most_toxic_documents_of_a_larger_corpus(spark, data_root):
+    few, many = data_root / "sf0.01", data_root / "sf0.1"
+    seen, documents = (queries.read_table(spark, folder, "documents") for folder in (few, many))
+    truth = queries.read_table(spark, many, "labels").selectExpr("doc_id", "toxic AS truth")
+    unseen = documents.join(seen, "text", "anti").join(truth, "doc_id")
+    rated = toxicity.rate_severity(unseen, queries.severity_model(spark, few)).collect()
+    assert fmean(row.toxic for row in rated if row.truth) > 0.8
+    assert fmean(row.toxic for row in rated if not row.truth) < 0.005
