@@ -239,7 +239,8 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast the days after each shelter's last observation."""
     store = Store(spark, args.store)
     observations, model = store.table(OBSERVATIONS.name).read(), ModelRegistry(store).load()
-    _emit(forecast(observations, store.indicators(), model, args.days, store.series()), args.output)
+    indicators = store.indicators(model.features)
+    _emit(forecast(observations, indicators, model, args.days, store.series()), args.output)
 
 
 @_command("dashboard", "--store", "--output")

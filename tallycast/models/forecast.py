@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.columns import SCORE
+from tallycast.columns import JOIN_QUARTER, SCORE
+from tallycast.errors import SchemaError
 from tallycast.functions.metrics import error_measures
 from tallycast.models.boosting import BoostedModel
 from tallycast.operators.features import all_numbers, all_present, inputs_where
-from tallycast.operators.versions import STANDARD_VERSION
+from tallycast.operators.versions import STANDARD_VERSION, FeatureVersion
 from tallycast.runtime import materialize
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
@@ -15,13 +16,19 @@ STEP = "step"
 
 
 def future_inputs(
-    observations: DataFrame, indicators: DataFrame, horizon: int, spec: SeriesSpec = SHELTER_SERIES
+    observations: DataFrame,
+    indicators: DataFrame,
+    horizon: int,
+    spec: SeriesSpec = SHELTER_SERIES,
+    version: FeatureVersion = STANDARD_VERSION,
 ) -> DataFrame:
     """Model inputs for steps 1 to ``horizon``, the days after each series' last observation.
 
     The last observation is repeated on those days, so a lag that reaches into the future holds
     its value. A series' steps end before the first one that lacks an input.
     """
+    if (JOIN_QUARTER in indicators.columns) != version.quarterly:
+        raise SchemaError(f"These are not the indicators of {version}")
     newest_first = Window.partitionBy(*spec.keys).orderBy(F.desc(spec.day))
     age = F.col("_age")
     tail = observations.withColumn("_age", F.row_number().over(newest_first)).where(
@@ -32,7 +39,7 @@ def future_inputs(
         spec.day, F.date_add(spec.day, F.col(STEP))
     )
     return (
-        inputs_where(F.col(STEP) > 0, extended, indicators, spec)
+        inputs_where(F.col(STEP) > 0, extended, indicators, spec, version)
         .withColumn("_unbroken", F.min(all_numbers(spec.inputs)).over(spec.in_day_order()))
         .where("_unbroken")
         .select(*spec.keys, STEP, spec.day, *spec.inputs)
@@ -49,10 +56,10 @@ def forecast(
     """Scores the next ``horizon`` days of each series, feeding scores back as the target's lags.
 
     A series' steps are gathered in one row, so the chain of predictions runs inside a single stage
-    however long the horizon is. Returns one row per step, with the inputs that were used.
+    however long the horizon is. Returns one row per step, with the inputs that were used. Those
+    follow the model's feature version, so ``indicators`` must be by year or by quarter as it says.
     """
-    model.require_features(STANDARD_VERSION)
-    future = future_inputs(observations, indicators, horizon, spec)
+    future = future_inputs(observations, indicators, horizon, spec, model.features)
     if horizon == 1:
         return model.score(future)
     step_columns = (STEP, spec.day, *spec.inputs)

@@ -14,7 +14,17 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tallycast.columns import CHILDREN, CITY, COVARIATES, DAY, INDICATORS, SHELTER, SHELTER_DAY
+from tallycast.columns import (
+    CHILDREN,
+    CITY,
+    COVARIATES,
+    DAY,
+    INDICATORS,
+    JOIN_QUARTER,
+    JOIN_YEAR,
+    SHELTER,
+    SHELTER_DAY,
+)
 from tallycast.errors import NotFoundError, SchemaError
 from tallycast.models import per_city
 from tallycast.models.boosting import fit
@@ -131,18 +141,43 @@ def test_a_model_refuses_the_rows_and_jobs_of_another_feature_version(data, stor
     training.train_model(table.read(), ModelRegistry(store), settings=FEW_TREES, split="pooled")
     by_calendar = ModelRegistry(store).load()
     assert by_calendar.features == CALENDAR_VERSION
+    by_quarter = quarterly_means(data.quarterly_forecasts())
     for mismatch in (
         lambda: by_calendar.score(features),
         lambda: model.score(table.read()),
         lambda: run_daily_job(store, RUN_DATE, by_calendar),
         lambda: follow_feed(store, data.answers(), by_calendar),
-        lambda: forecast(data.observations(), data.indicators(), by_calendar, 2),
+        lambda: forecast(data.observations(), by_quarter, by_calendar, 2),
         lambda: store_features(store, data.observations(), data.indicators(), FeatureVersion(2)),
     ):
         with pytest.raises(SchemaError, match="version 2 .calendar lags"):
             mismatch()
 
 
+@pytest.mark.parametrize(
+    ("version", "expected"),
+    [
+        (CALENDAR_VERSION, [(date(2025, 3, 31), 24, 9), (date(2025, 4, 1), 25, 9)]),
+        (
+            QUARTERLY_VERSION,
+            [(date(2025, 3, 31), 23, 1), (date(2025, 4, 1), 24, 2), (date(2025, 4, 2), 25, 2)],
+        ),
+    ],
+)
+def test_forecasts_get_the_inputs_of_the_models_version(spark, model, version, expected):
+    days = [(1, date(2025, 3, day), 1, *[day] * 5) for day in range(1, 31) if day != 26]
+    periods = small_frame(
+        spark,
+        [(1, 2025, 1, 1.0), (1, 2025, 2, 2.0)] if version.quarterly else [(1, 2025, None, 9.0)],
+        f"{CITY} long, {JOIN_YEAR} int, {JOIN_QUARTER} int, value double",
+    ).withColumns(dict.fromkeys(INDICATORS, F.col("value")))
+    indicators = periods if version.quarterly else periods.drop(JOIN_QUARTER)
+    observations, own = small_frame(spark, days, OBSERVATION_DDL), replace(model, features=version)
+    steps = sorted(forecast(observations, indicators, own, 3).collect())
+    assert [(row[DAY], row[LAG_7], row[INDICATORS[0]]) for row in steps] == expected
+    assert [row[LAG_1] for row in steps] == [30, *(row.score for row in steps[:-1])]
+
+
 def test_new_days_get_the_inputs_of_each_models_version(run, data):
     new_days = expected_records(data.data_dir, "missed_days")
     days = {key_of(row): row for row in expected_records(data.data_dir, "observations") + new_days}
