@@ -23,6 +23,9 @@ from tallycast.llm.outline import Block, Element, Outline
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+# A template of more tokens is joined to its pages layout by layout, with the same results.
+MAX_HOST_TOKENS = 1_000
+
 _ROW_OVERHEAD_BYTES = 64
 
 # Shares of an element's prose: what makes one child the article, what keeps the article from being
@@ -36,17 +39,21 @@ _HOST_WEIGHT = 3
 
 _MAX_BYLINE_CHARS = 80
 
-_PAGE_TOKENS = "sequence array<long>, tokens array<struct<token:long,times:int,prose:long>>"
-_NESTING = "array<struct<vector:long,tokens:array<long>,parent:long>>"
+_PAGE_TOKENS = (
+    "sequence array<long>, tokens array<struct<token:long,times:int,prose:long>>, "
+    "headings array<long>, passages array<long>"
+)
+_PLACES = "array<struct<vector:long,tokens:array<long>,parent:long,parent_pages:long,holds:long>>"
 
 
 @dataclass(frozen=True)
 class Evidence:
     """What makes an equivalence class part of a template.
 
-    It has to occur on ``min_pages`` distinct pages and ``min_share`` of its host's, and be in the
-    same order and properly nested on ``min_valid`` of those. The share also bounds a template: it
-    has at most ``1 / min_share`` times the tokens of an average page.
+    It has to occur on ``min_pages`` distinct pages, and be in the same order and properly nested in
+    its layout on ``min_valid`` of those, however many other pages its host has. Only a class that
+    comes with the same story on all its pages, and so may be a copied article, also has to occur
+    on ``min_share`` of the pages of the class around it.
     """
 
     min_pages: int = 3
@@ -84,8 +91,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     if templates is None:
         templates = deduce_templates(pages)
-    rows = pages.select(frames.whole_row(), _host().alias("host"))
-    matched = _with_classes(rows, templates.select("host", "tokens", "slots"), "row.url")
+    rows = pages.select(frames.whole_row(), _host().alias("host"), F.xxhash64("html").alias("page"))
+    classes = templates.select("host", "vector", "tokens", "slots")
+    sequence = frames.text_function(_sequences, "array<long>")("row.html")
+    matched = _with_classes(rows, classes, sequence, "row.url")
     main_text = _per_page(_main_text, _Template.of, "string")
     return frames.unwrap_rows(matched, text=main_text(text_of("row.html"), "classes"))
 
@@ -95,14 +104,30 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(text_of("url"), authority, 1))
 
 
+def _sequences(sources: pa.Array) -> pa.Array:
+    sequences = [outline.parse(source).tokens for source in sources.to_pylist()]
+    return pa.array(sequences, pa.list_(pa.int64()))
+
+
 def _outlines(pages: DataFrame) -> DataFrame:
-    """For each distinct page: its ``sequence`` of tokens, and those ``tokens`` counted."""
+    """For each distinct page: its ``sequence`` of tokens, and those ``tokens`` counted.
+
+    Its ``headings`` and ``passages`` tell its story from others. Under a title, a line as short as
+    a date or a counter is no passage.
+    """
     result_type = frames.arrow_type(_PAGE_TOKENS)
 
-    def tokens_of(source: str) -> tuple[list, list]:
+    def tokens_of(source: str) -> tuple[list, list, list, list]:
         page = outline.parse(source)
-        prose = outline.prose_by_element(page.content)
-        return page.tokens, [(token, n, prose[token]) for token, n in Counter(page.tokens).items()]
+        content = page.content
+        prose = outline.prose_by_element(content)
+        untitled = all(block.element.tag != "h1" for block in content)
+        return (
+            page.tokens,
+            [(token, n, prose[token]) for token, n in Counter(page.tokens).items()],
+            [block.token for block in content if block.element.tag in outline.HEADINGS],
+            [block.token for block in content if untitled or block.prose > _MAX_BYLINE_CHARS],
+        )
 
     def tokenize(sources: pa.Array) -> pa.Array:
         return pa.array(map(tokens_of, sources.to_pylist()), result_type)
@@ -141,30 +166,99 @@ def _frequent_classes(outlines: DataFrame, evidence: Evidence) -> DataFrame:
         .groupBy("host", "vector", "support")
         .agg(F.collect_list("token").alias("tokens"), F.collect_list(slot).alias("slots"))
         .where(F.size("slots") > 0)
-        .join(outlines.groupBy("host").count(), "host")
-        .where(F.col("support") >= evidence.min_share * F.col("count"))
         .select("host", "vector", "support", "tokens", F.sort_array("slots").alias("slots"))
     )
 
 
 def _valid_classes(outlines: DataFrame, classes: DataFrame, evidence: Evidence) -> DataFrame:
-    def class_by_token(found: list[dict]) -> dict[int, int]:
-        return {token: group["vector"] for group in found for token in group["tokens"]}
-
-    nest = _per_page(nest_classes, class_by_token, _NESTING)
-    pages = outlines.select("host", "page", "sequence")
+    place = _per_page(_place_classes, _Candidates.of, _PLACES)
+    places = place(F.struct("sequence", "headings", "passages"), "classes")
+    story = F.xxhash64("headings", "holds")
+    enough = evidence.min_valid * F.col("support")
+    usual = F.col("support") >= evidence.min_share * F.col("parent_pages")
     return (
-        _with_classes(pages, classes.select("host", "vector", "tokens"), "page")
-        .select("host", F.inline_outer(nest("sequence", "classes")))
+        _with_classes(outlines.drop("tokens"), classes.drop("slots"), "sequence", "page")
+        .select("host", F.xxhash64("headings").alias("headings"), F.inline_outer(places))
         .groupBy("host", "vector", "tokens")
-        .agg(F.count("*").alias("valid"), F.min("parent").alias("parent"))
+        .agg(
+            F.count("*").alias("valid"),
+            F.count("parent_pages").alias("nested"),
+            F.min("parent").alias("parent"),
+            F.min("parent_pages").alias("parent_pages"),
+            (F.min(story) != F.max(story)).alias("stories_differ"),
+        )
         .where(F.col("valid") >= evidence.min_valid * evidence.min_pages)
         .join(classes.drop("tokens"), ["host", "vector"])
-        .where(F.col("valid") >= evidence.min_valid * F.col("support"))
+        .where(F.col("valid") >= enough)
+        .where(F.col("stories_differ") | (usual & (F.col("nested") >= enough)))
         .select("host", "vector", "support", "parent", "tokens", "slots")
     )
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    class_of: dict[int, int]
+    support: dict[int, int]
+
+    @classmethod
+    def of(cls, classes: list[dict]) -> "_Candidates":
+        return cls(
+            {token: group["vector"] for group in classes for token in group["tokens"]},
+            {group["vector"]: group["support"] for group in classes},
+        )
+
+
+def _place_classes(page: dict, candidates: _Candidates) -> list[tuple]:
+    """The classes valid on one page, with their parent's pages and a hash of the passages inside.
+
+    The parent's pages are zero for an outermost class, and null for an interleaved one.
+    """
+    sequence, passages = page["sequence"], set(page["passages"])
+    places = {
+        group: (order, parent, candidates.support.get(parent, 0))
+        for group, order, parent in nest_classes(sequence, candidates.class_of)
+    }
+    for group, order in _layout_classes(page, candidates).items():
+        places.setdefault(group, (order, None, None))
+
+    passed, before = 0, defaultdict(int)
+    for token in sequence:
+        before[token] += passed
+        if token in passages:
+            passed += token
+    return [
+        (group, order, parent, pages, (before[order[-1]] - before[order[0]]) % (1 << 63))
+        for group, (order, parent, pages) in places.items()
+    ]
+
+
+def _layout_classes(page: dict, candidates: _Candidates) -> dict[int, list[int]]:
+    """The classes that may interleave with others, each with its tokens in order.
+
+    Where layouts share elements, the tokens that occur once in each fall into several classes that
+    cross, though on that layout's pages alone they would be one. A class whose text fills the title
+    or a repeated element of a more frequent class is an article rather than such a part.
+    """
+    sequence, title = page["sequence"], page["headings"][:1]
+    class_of, support, times = candidates.class_of, candidates.support, Counter(sequence)
+    orders, quoted, path = defaultdict(list), set(), [None]
+    for token in sequence:
+        group = class_of.get(token) if times[token] == 1 else None
+        if group is not None:
+            orders[group].append(token)
+        if token % outline.KINDS == outline.OPENS:
+            path.append(token)
+        elif token % outline.KINDS == outline.CLOSES:
+            path.pop()
+        elif (
+            group is not None
+            and (token in title or times[path[-1]] > 1)
+            and support.get(class_of.get(path[-1]), 0) > support[group]
+        ):
+            quoted.add(group)
+    return {group: order for group, order in orders.items() if group not in quoted}
+
+
 def nest_classes(sequence: list[int], class_of: dict[int, int]) -> list[tuple]:
     """The classes that are valid on one page, each with its tokens in order and its parent.
 
@@ -195,18 +289,70 @@ def nest_classes(sequence: list[int], class_of: dict[int, int]) -> list[tuple]:
     return [(group, order, parents[group]) for group, order in orders.items()]
 
 
-def _with_classes(pages: DataFrame, classes: DataFrame, spread_by: str) -> DataFrame:
-    """Gives each page its host's ``classes`` as JSON: broadcast if measured small, else salted."""
-    details = F.to_json(F.collect_list(F.struct(*classes.drop("host").columns)))
-    by_host = stage(classes.groupBy("host").agg(details.alias("classes")))
-    row_bytes = F.octet_length("host") + F.octet_length("classes") + _ROW_OVERHEAD_BYTES
-    if (by_host.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return pages.join(F.broadcast(by_host), "host", "left")
-    return frames.salted_join(pages, by_host, "host", spread_by, how="left")
+def _with_classes(
+    pages: DataFrame, classes: DataFrame, sequence: Column | str, spread_by: str
+) -> DataFrame:
+    """Gives each ``page`` of a ``host`` the ``classes`` of its layout as JSON.
+
+    A host with a small template counts as one layout. On the others, a page gets the classes that
+    occur in its ``sequence``, so its row does not grow with the host's number of layouts.
+    """
+    details = F.struct(*classes.drop("host").columns).alias("class")
+    sizes = classes.groupBy("host").agg(F.sum(F.size("tokens")).alias("size"))
+    large = stage(sizes.where(F.col("size") > MAX_HOST_TOKENS))
+    whole_host = F.col("host").cast("binary")
+    if large.isEmpty():
+        pages = pages.withColumn("layout", whole_host)
+        members = classes.withColumn("layout", whole_host)
+    else:
+        classes = _look_up(classes, large, "host", "vector", "left")
+        divided = F.col("size").isNotNull()
+        pages = pages.withColumn("page", frames.wide_hash("host", "page"))
+        on_large = _look_up(pages, large, "host", spread_by, "inner")
+        sequences = on_large.select("host", "page", F.array_distinct(sequence).alias("tokens"))
+        layouts = stage(_layouts(stage(sequences), classes.where(divided)))
+        pages = _look_up(pages, layouts.select("page", "layout"), "page", spread_by, "left")
+        pages = pages.withColumn("layout", F.coalesce("layout", whole_host))
+        members = _layout_members(layouts, classes.where(divided)).unionByName(
+            classes.where(~divided).withColumn("layout", whole_host)
+        )
+    by_layout = members.groupBy("layout").agg(F.to_json(F.collect_list(details)).alias("classes"))
+    return _look_up(pages, stage(by_layout), "layout", spread_by, "left")
+
+
+def _layouts(pages: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each ``page``: the classes among its ``tokens`` as ``members``, hashed as ``layout``."""
+
+    def by_token(rows: DataFrame, owner: Column | str) -> DataFrame:
+        tokens = rows.withColumn("token", F.explode("tokens"))
+        return tokens.select(F.xxhash64("host", "token").alias("token"), owner)
+
+    owners = stage(by_token(classes, F.xxhash64("host", "vector").alias("member")))
+    return (
+        _look_up(by_token(pages, "page"), owners, "token", "page", "inner")
+        .groupBy("page")
+        .agg(F.sort_array(F.collect_set("member")).alias("members"))
+        .withColumn("layout", frames.wide_hash("members"))
+    )
+
+
+def _layout_members(layouts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each class once for every ``layout`` that has it."""
+    members = layouts.dropDuplicates(["layout"]).select("layout", F.explode("members").alias("key"))
+    keyed = stage(classes.withColumn("key", F.xxhash64("host", "vector")))
+    return _look_up(members, keyed, "key", "layout", "inner").drop("key")
+
+
+def _look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str) -> DataFrame:
+    """Joins a staged ``lookup`` to the rows: broadcast if measured small, else salted."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    if (lookup.select(row_bytes.alias("n")).agg(F.sum("n")).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return frames.salted_join(rows, lookup, key, spread_by, how=how)
 
 
 def _per_page(apply: Callable, prepare: Callable, returns: str) -> Callable[..., Column]:
-    """A column function of a page and its classes, which are prepared once for each host."""
+    """A column function of a page and its classes, which are prepared once for each layout."""
     result_type = frames.arrow_type(returns)
 
     @F.arrow_udf(returns)

@@ -1,7 +1,9 @@
 """Template deduction and extraction. The sites and their pages are made up."""
 
 import html
+import json
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -71,6 +73,98 @@ def test_a_template_serves_new_pages_whose_markup_alone_would_mislead(spark, sit
     assert_extracted(new_page, templates=templates.deduce_templates(sites))
 
 
+def on_one_host(rows: list[tuple]) -> list[tuple]:
+    return [(f"https://large.example/{n}", *row[1:]) for n, row in enumerate(rows)]
+
+
+@pytest.fixture(scope="module")
+def mixed_host(spark):
+    rows = [page("unnamed", number) for number in range(1, 13)]
+    rows += [page("opaque", number) for number in range(1, 4)]
+    rows += [page("semantic", number) for number in range(1, 401)]
+    return small_frame(spark, on_one_host(rows), SCHEMA).repartition(3)
+
+
+def test_rare_layouts_of_a_large_host_have_their_templates(mixed_host):
+    assert_extracted(mixed_host)
+
+
+@pytest.mark.parametrize("heading", ["", "<h1>The Archive</h1>"])
+def test_a_rare_layout_needs_no_titles_of_its_own(spark, heading):
+    rows = [page("semantic", number) for number in range(1, 230)]
+    for url, source, expected in (page("unnamed", number) for number in range(1, 13)):
+        title = re.search("<h1>(.*)</h1>", source)
+        rows.append((url, source.replace(title[0], heading), expected[len(title[1]) + 1 :]))
+    assert_extracted(small_frame(spark, on_one_host(rows), SCHEMA))
+
+
+def test_layouts_that_share_elements_keep_their_templates(spark):
+    rows = [page("unnamed", number) for number in range(1, 13)]
+    for url, source, expected in (page("unnamed", number) for number in range(13, 242)):
+        rows.append((url, source.replace(f"<p>{TERMS}</p>", ""), expected))
+    closing = "<address>The archive desk.</address></div></div></body>"
+    rows[:12] = [(u, s.replace("</div></div></body>", closing), e) for u, s, e in rows[:12]]
+    assert_extracted(small_frame(spark, on_one_host(rows), SCHEMA))
+
+
+def test_a_rare_box_beside_different_articles_is_boilerplate(spark):
+    rows = [page("semantic", number) for number in range(1, 101)]
+    box = f"<div class=t>{TERMS}</div><section"
+    rows[:4] = [(url, source.replace("<section", box), text) for url, source, text in rows[:4]]
+    assert_extracted(small_frame(spark, rows, SCHEMA))
+
+
+def test_copies_of_an_article_with_markup_of_its_own_are_no_layout(spark):
+    story = [corpus.prose(size, 7_000 + n) for n, size in enumerate((4, 60, 60))]
+    source = "<body><div class=s><h1>{}</h1><p>{}<p>{}<p>{}</div><div class=z>{}</div></body>"
+    rows = [page("opaque", number) for number in range(1, 101)]
+    for number in range(3):
+        texts = [*story, f"Read {number} times."]
+        rows.append((None, source.format(*texts, corpus.prose(15, number)), " ".join(texts)))
+    assert_extracted(small_frame(spark, on_one_host(rows), SCHEMA))
+
+
+def test_edited_copies_of_an_article_in_a_shared_layout_keep_their_text(spark):
+    stories = [[corpus.prose(30, 10 * number + n) for n in range(3)] for number in range(8)]
+    stories += [[corpus.prose(30, seed) for seed in (90, 91, 94 + n, 93)] for n in range(3)]
+    rows = []
+    for tag, (title, *paragraphs) in product(("p", "div"), stories):
+        body = "".join(f"<{tag}>{paragraph}</{tag}>" for paragraph in paragraphs)
+        figure = "<figure></figure>" * (len(paragraphs) == 3)
+        source = f"<article><h1>{title}</h1>{body}{figure}</article>"
+        rows.append((f"//{tag}.example", source, " ".join([title, *paragraphs])))
+    assert_extracted(small_frame(spark, rows, SCHEMA))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, templates.MAX_BROADCAST_BYTES])
+def test_large_templates_serve_known_and_new_pages(spark, mixed_host, monkeypatch, broadcast_bytes):
+    small_host = small_frame(spark, [page("unnamed", number) for number in range(1, 13)], SCHEMA)
+    known = mixed_host.union(small_host)
+    whole = sorted(templates.deduce_templates(known).collect())
+    monkeypatch.setattr(templates, "MAX_HOST_TOKENS", 50)
+    monkeypatch.setattr(templates, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    found = templates.deduce_templates(known)
+    assert sorted(found.collect()) == whole
+    new = on_one_host([*[page("unnamed", 40)] * 2, (None, "plain", "plain"), (None, None, "")])
+    assert_extracted(known.union(small_frame(spark, new, SCHEMA)), templates=found)
+
+
+def test_a_page_carries_only_its_own_of_many_layouts(spark):
+    rows = []
+    for name in map("".join, product("klmnopqr", repeat=2)):
+        for url, source, expected in (page("unnamed", number) for number in range(1, 5)):
+            rows.append((url, source.replace("<div>", f"<div class={name}>", 1), expected))
+    pages = small_frame(spark, on_one_host(rows), SCHEMA)
+    found = templates.deduce_templates(pages)
+    assert sum(len(row.tokens) for row in found.collect()) > templates.MAX_HOST_TOKENS
+    extended = corpus.with_clashing_columns(pages, "page", "layout")
+    corpus.assert_extras_kept(assert_extracted(extended, templates=found))
+    joined = templates._with_classes(templates._outlines(pages), found, "sequence", "page")
+    for row in joined.collect():
+        carried = {token for group in json.loads(row.classes) for token in group["tokens"]}
+        assert carried <= set(row.sequence)
+
+
 def discussed_page(number: int, record: str, inside: bool, belongs: bool) -> tuple[str, str, str]:
     """A short story, and after it ``number % 4`` records that are each far longer."""
     story = [corpus.prose(size, 10 * number + n) for n, size in enumerate((4, 30, 30))]
