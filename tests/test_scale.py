@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tallycast.columns import SHELTER_DAY
 from tallycast.functions.dates import wall_time
+from tallycast.operators.features import with_inputs
 from tallycast.operators.lookup import lookup
 from tallycast.queries.catalog import QUERIES
 from tallycast.reports.census_quality import revisions
-from tallycast.runtime import checkpoint, materialize
+from tallycast.runtime import checkpoint, materialize, small_frame
+from tallycast.series import SeriesSpec
 from tallycast.sources.keyed_table import TableSpec
 from tallycast.streaming.matching import match
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -55,6 +57,30 @@ def test_features_reduce_reports_before_the_shuffle_and_use_one_window(spark, sm
     assert "received_at" not in detailed
 
 
+def test_the_salted_copies_of_a_small_file_are_not_broadcast(spark, plan_of):
+    cities = materialize(spark.range(50_000).selectExpr("id AS city", "0.5 AS value"))
+    facts = spark.range(10).selectExpr("id", "id AS city")
+    assert "Broadcast" not in plan_of(lookup(facts, cities, ["city"], ["id"]))
+
+
+@pytest.mark.parametrize("ward", [1, None])
+def test_each_day_of_a_series_gets_the_indicators_of_its_own_region_and_year(spark, ward):
+    spec = SeriesSpec(("ward",), "day", "beds", (), ("town",), ("wage",))
+    wages = [(1, 2024, 1.0), (1, 2025, 2.0), (2, 2025, 3.0), (None, 2025, 4.0)]
+    expected = [
+        (ward, date(2024, 12, 31), 1, 1.0),
+        (ward, date(2025, 1, 1), 1, 2.0),
+        (ward, date(2025, 1, 2), 2, 3.0),
+        (ward, date(2025, 1, 3), None, None),
+        (ward, date(2026, 1, 1), 2, None),
+        (ward, None, 2, None),
+    ]
+    days = small_frame(spark, [row[:3] for row in expected], "ward int, day date, town int")
+    yearly = small_frame(spark, wages, "town int, join_year int, wage double")
+    found = with_inputs(days, yearly, spec).select(*days.columns, "wage")
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_only_base_rows_that_a_batch_names_are_aggregated(spark, store):
     spec = TableSpec("counts", "Test counts.", "id bigint, n bigint", ("id",), sequence="n")
     table = store.ensure_table(spec)
