@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from tallycast.queries.catalog import QUERIES
 from tallycast.reports.census_quality import revisions
 from tallycast.runtime import checkpoint, materialize, small_frame
 from tallycast.series import SeriesSpec
+from tallycast.sources import logs
 from tallycast.sources.keyed_table import TableSpec
 from tallycast.streaming.matching import match
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -81,6 +83,21 @@ def test_each_day_of_a_series_gets_the_indicators_of_its_own_region_and_year(spa
     assert_same_rows(rows_of(found), expected)
 
 
+def test_ordinary_reports_are_reduced_in_partitions_of_bounded_size(data, plan_of):
+    n_reports = data.reports().where(logs.has_shelter_day()).count()
+    with patch.object(logs, "_MAX_REPORTS_PER_TASK", n_reports // 20):
+        observations = data.observations()
+    _, before_the_shuffle = plan_of(observations).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
+    assert observations.rdd.getNumPartitions() >= 20
+
+
+def test_crowded_shelters_are_reduced_before_any_shuffle(data, plan_of):
+    observations = logs.current_observations(data.reports(), crowded_from=30)
+    assert "partial_max_by" in plan_of(observations).split("Exchange")[-1]
+    assert_same_rows(rows_of(observations), rows_of(data.observations()))
+
+
 def test_only_base_rows_that_a_batch_names_are_aggregated(spark, store):
     spec = TableSpec("counts", "Test counts.", "id bigint, n bigint", ("id",), sequence="n")
     table = store.ensure_table(spec)
