@@ -1,11 +1,13 @@
 """The per-city booster against an exhaustive search."""
 
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tallycast.columns import CHILDREN, CITY, DAY, SHELTER
+from tallycast.models import per_city
 from tallycast.models.boosting import BoostingSettings
 from tallycast.models.per_city import fit_city_models
 from tallycast.models.trees import Trees
@@ -62,6 +64,16 @@ def test_boosting_equals_an_exhaustive_search(spark, sample):
     np.testing.assert_allclose(trees.predict(inputs), expected, atol=1e-6)
 
 
+def test_a_city_of_one_slice_is_fitted_without_a_job_for_each_pass(spark, sample):
+    inputs, label = city = tuple(part[:30] for part in sample)
+    expected = np.full(len(label), label.mean())
+    for _ in range(3):
+        expected += 0.1 * exhaustive_tree(inputs, label - expected, 3)
+    with patch.object(per_city, "_next_slices", side_effect=AssertionError):
+        (trees,) = grow(spark, [city], BoostingSettings(3, 3), overlap_trees=False)
+    np.testing.assert_allclose(trees.predict(inputs), expected, atol=1e-6)
+
+
 def test_few_bins_give_few_thresholds_and_still_learn(sample, coarse):
     (inputs, label), trees = sample, coarse[0]
     assert len(np.unique(trees.threshold[trees.feature == 0])) <= 8
