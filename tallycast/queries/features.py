@@ -13,11 +13,11 @@ from tallycast.operators.versions import CALENDAR_VERSION, QUARTERLY_VERSION, ST
 from tallycast.plans.backfill import store_features, store_quarterly_indicators
 from tallycast.queries.dataset import Dataset
 from tallycast.reports.coverage import version_differences
-from tallycast.runtime import run_concurrently
+from tallycast.runtime import materialize, run_concurrently
 from tallycast.series import CITY_SERIES, SHELTER_SERIES
 from tallycast.sources.catalog import FEATURES
 from tallycast.sources.forecasts import usable_forecasts
-from tallycast.sources.logs import current_observations
+from tallycast.sources.logs import current_observations, with_known_shelter
 from tallycast.sources.store import Store
 
 AUDIT_MOMENT = datetime(2025, 7, 1)
@@ -70,7 +70,7 @@ def point_in_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_feature_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a second feature table version, with lags by calendar day, differs from the first."""
     data, store = Dataset(spark, data_dir), Store.temporary(spark)
-    sources = (store, data.observations(), data.indicators())
+    sources = (store, with_known_shelter(materialize(data.observations())), data.indicators())
     run_concurrently(
         spark,
         lambda: store_features(*sources, STANDARD_VERSION),

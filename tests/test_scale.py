@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import SHELTER_DAY
+from tallycast.columns import CHILDREN, SHELTER_DAY
 from tallycast.functions.dates import wall_time
 from tallycast.operators.features import with_inputs
 from tallycast.operators.lookup import lookup
@@ -165,6 +165,11 @@ class TestWithoutBroadcasts:
         sizes = [row["count"] for row in by_task.collect()]
         assert sum(sizes) == 3_000**2 and max(sizes) < sum(sizes) / 3
 
+    def test_the_counts_are_shuffled_once_on_their_way_to_features(self, spark, small_dir, plan_of):
+        plan = plan_of(QUERIES["build_features"](spark, small_dir), "formatted")
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+        assert sum(CHILDREN in columns for columns in shuffled) == 1
+
     def test_splitting_the_features_takes_no_further_shuffle(self, spark, small_dir, plan_of):
         plans = (plan_of(QUERIES[n](spark, small_dir)) for n in ("build_features", "split_ordered"))
         assert len({plan.count("Exchange") for plan in plans}) == 1
