@@ -79,9 +79,9 @@ def backfill_into_existing_table(spark: SparkSession, data_dir: str) -> DataFram
     loaded = backfill.run_backfill(store, *downloads)
     changes = materialize(batch_changes(before, loaded, SHELTER_DAY, compared=SHELTER_DAY))
     origin = F.when(F.isnull(CHANGE), "kept").when(F.col(CHANGE) == INSERTED, "added")
-    after = store.table(FEATURES.name, FEATURES.version).read()
-    marked = after.join(changes, list(SHELTER_DAY), "left")
-    return marked.select(*after.columns, origin.otherwise("replaced").alias("origin"))
+    table = store.table(FEATURES.name, FEATURES.version)
+    marked = table.read_with(changes)
+    return marked.select(*table.schema.names, origin.otherwise("replaced").alias("origin"))
 
 
 def scan_table_since(

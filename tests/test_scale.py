@@ -170,6 +170,16 @@ class TestWithoutBroadcasts:
         shuffled = re.findall(r"\) Exchange\nInput.*", plan)
         assert sum(CHILDREN in columns for columns in shuffled) == 1
 
+    def test_details_are_joined_in_the_shuffle_that_reconciles_a_base(self, spark, store, plan_of):
+        spec = TableSpec("counts", "Test counts.", "id bigint, n bigint", ("id",))
+        table = store.ensure_table(spec)
+        for rows in ([(1, 1), (2, 1), (3, 1)], [(3, 2), (4, 2)]):
+            table.load(small_frame(spark, rows, spec.columns))
+        notes = small_frame(spark, [(2, "a"), (3, "b"), (9, "c")], "id bigint, note string")
+        joined, afterwards = table.read_with(notes), table.read().join(notes, "id", "left")
+        assert "Exchange" not in plan_of(joined).partition("Union")[0]
+        assert_same_rows(rows_of(joined), rows_of(afterwards))
+
     def test_splitting_the_features_takes_no_further_shuffle(self, spark, small_dir, plan_of):
         plans = (plan_of(QUERIES[n](spark, small_dir)) for n in ("build_features", "split_ordered"))
         assert len({plan.count("Exchange") for plan in plans}) == 1
