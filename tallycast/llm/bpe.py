@@ -47,25 +47,33 @@ class _FrequentWords(NamedTuple):
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every distinct ``word`` of the texts, as bytes, with its ``count`` and its ``ids``."""
-    shared = vocabulary.broadcast(documents.sparkSession)
+    shared, splitter = vocabulary.broadcast(documents.sparkSession), vocabulary.splitter()
+
+    def counted(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.text_slices(texts):
+            words, _ = splitter.split(texts[rows])
+            counts = np.bincount(words.indices.to_numpy())
+            yield pa.record_batch({"word": words.dictionary, "count": counts})
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _returning_memory(batches):
             for rows in arrays.text_slices(batch[TEXT], 4 * arrays.CHUNK_BYTES):
-                words, _ = shared().split_words(batch[TEXT][rows])
-                counts = np.bincount(words.indices.to_numpy())
-                yield pa.record_batch({"word": words.dictionary, "count": counts})
+                parts = pa.concat_batches(list(counted(batch[TEXT][rows])))
+                words = parts["word"].dictionary_encode()
+                counts = np.bincount(words.indices.to_numpy(), parts["count"].to_numpy())
+                yield pa.record_batch({"word": words.dictionary, "count": counts.astype(np.int64)})
 
-    @F.arrow_udf("array<int>")
-    def encode_words(words: pa.Array) -> pa.Array:
-        return shared().encode_words(words)
+    # A column function would start a second set of Python processes, which then stay in memory.
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("ids", shared().encode_words(batch["word"]))
 
     return (
         documents.select(text_of().alias(TEXT))
         .mapInArrow(count_words, "word binary, count long")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
-        .withColumn("ids", encode_words("word"))
+        .mapInArrow(encode_words, "word binary, count long, ids array<int>")
     )
 
 
@@ -116,14 +124,14 @@ def _drafts(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[D
 
     Also returns the function that assembles batches of these into the rows of ``encode``.
     """
-    spark, shared = documents.sparkSession, vocabulary.broadcast(documents.sparkSession)
+    spark, splitter = documents.sparkSession, vocabulary.splitter()
     texts = documents.select(DOC_ID, row_key().alias("key"), text_of().alias(TEXT))
     frequent = None
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
+        for batch in _returning_memory(batches):
             for rows in arrays.text_slices(batch[TEXT]):
-                words, offsets = shared().split_words(batch[TEXT][rows])
+                words, offsets = splitter.split(batch[TEXT][rows])
                 yield batch[rows], words, frequent().rows_of(words), offsets
 
     def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +159,7 @@ def _drafts(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[D
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, known = pa.Codec("zstd"), frequent().ids
-        for batch in batches:
+        for batch in _returning_memory(batches):
             for part in arrays.slices(batch["size"].to_numpy(), arrays.CHUNK_BYTES // 2):
                 chunk, sizes = batch[part], batch["size"][part].to_numpy()
                 unpacked = map(codec.decompress, chunk["draft"].to_pylist(), sizes)
@@ -168,6 +176,13 @@ def _drafts(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[D
     return texts.mapInArrow(draft, schema).join(rare_ids, "key", "left"), assemble
 
 
+def _returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow keeps freed memory for itself, so every process would stay as large as it ever was."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     data, offsets = arrays.flat_bytes(words)
     return range_hashes(data, offsets[:-1], offsets[1:]).astype(np.uint32)
@@ -238,7 +253,7 @@ def _distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A broadcast join leaves its streamed rows in order. That is checked rather than assumed."""
     pieces = []
-    for batch in batches:
+    for batch in _returning_memory(batches):
         columns = (batch[name].to_pylist() for name in ("slot", "piece", "block"))
         for slot, piece, packed in zip(*columns, strict=True):
             if slot != len(pieces):

@@ -21,6 +21,35 @@ _WORDS_PER_CALL = 256
 _BEGINS_NO_SPACE = np.array([b > 0x20 and b not in b"\xc2\xe1\xe2\xe3" for b in range(256)])
 
 
+@dataclass(frozen=True)
+class WordSplitter:
+    """Cuts texts into words. Tasks that do no more than that need not load the tokenizer.
+
+    Attributes:
+        is_plain: For each byte, whether it begins neither white space nor a special token.
+    """
+
+    is_plain: np.ndarray
+
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words, each with the space before it, as a ragged array. No token spans two."""
+        data, offsets = arrays.flat_bytes(texts)
+        is_cut = self.sure_cuts(data, offsets)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return arrays.binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+    def sure_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Marks each space or line feed that plain text of the same row follows.
+
+        A token begins there. Before a special token, it could instead end a run of white space.
+        """
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & self.is_plain[data[1:]]
+        cuts[offsets - 1] = False
+        return cuts
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The tokenizer and the bytes of each of its ids. Its size is that of the tokenizer's file."""
@@ -58,40 +87,25 @@ class Vocabulary:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, offsets = arrays.flat_bytes(words)
-        begins_run = ~self._sure_cuts(data, offsets)[offsets]
+        begins_run = ~self.splitter().sure_cuts(data, offsets)[offsets]
         begins_run[::_WORDS_PER_CALL] = True
         runs = arrays.binary_array(data, offsets[begins_run]).cast(pa.string())
         ids = np.concatenate([np.zeros(0, np.int32), *map(self._encode, runs.to_pylist())])
         piece_sizes = np.diff(arrays.flat_bytes(self.pieces)[1])
         return arrays.list_array(ids, np.searchsorted(arrays.offsets_of(piece_sizes[ids]), offsets))
 
-    def split_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words, each with the space before it, as a ragged array. No token spans two."""
-        data, offsets = arrays.flat_bytes(texts)
-        is_cut = self._sure_cuts(data, offsets)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return arrays.binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    def splitter(self) -> WordSplitter:
+        is_plain = _BEGINS_NO_SPACE.copy()
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            is_plain[token.content.encode()[0]] = False
+        return WordSplitter(is_plain)
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts as a ragged array, encoding each of their distinct words once."""
-        words, offsets = self.split_words(texts)
+        words, offsets = self.splitter().split(texts)
         ids, by_word = arrays.flat_values(self.encode_words(words.dictionary).take(words.indices))
         return ids, by_word[offsets]
 
-    def _sure_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Marks each space or line feed that plain text of the same row follows.
-
-        A token begins there. Before a special token, it could instead end a run of white space.
-        """
-        is_plain = _BEGINS_NO_SPACE.copy()
-        for token in self.tokenizer.get_added_tokens_decoder().values():
-            is_plain[token.content.encode()[0]] = False
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & is_plain[data[1:]]
-        cuts[offsets - 1] = False
-        return cuts
-
     def _encode(self, text: str) -> np.ndarray:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)

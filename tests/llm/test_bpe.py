@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 import struct
 from itertools import pairwise
@@ -58,6 +59,22 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
     corpus.assert_extras_kept(found)
 
 
+def test_words_are_split_without_the_tokenizer(vocabulary):
+    sent = pickle.dumps(vocabulary.splitter())
+    words, offsets = pickle.loads(sent).split(pa.array(["a b <|endoftext|>", "", "b\na"]))
+    assert len(sent) < 1_000 and offsets.tolist() == [0, 2, 2, 4]
+    assert words.to_pylist() == [b"a", b" b <|endoftext|>", b"b", b"\na"]
+
+
+def test_one_kind_of_python_process_counts_and_encodes_words(spark, vocabulary, ids_of, capsys):
+    rows = [(n, "one" + " two" * 300_000) for n in range(4)]
+    table = bpe.word_table(corpus.documents_of(spark, rows), vocabulary)
+    table.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+    expected = [(b"one", 4, ids_of("one")), (b" two", 1_200_000, ids_of(" two"))]
+    assert sorted(map(tuple, table.collect())) == sorted(expected)
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
