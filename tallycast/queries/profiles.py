@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.columns import SHELTER_DAY
 from tallycast.models import baselines
 from tallycast.operators.features import with_inputs
 from tallycast.queries.dataset import Dataset
@@ -10,7 +11,7 @@ from tallycast.reports import profiles, seasonality
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five observations of every shelter."""
-    return profiles.first_days(Dataset(spark, data_dir).observations())
+    return profiles.first_days(Dataset(spark, data_dir).observations(deal_by=SHELTER_DAY))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
