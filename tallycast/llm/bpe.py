@@ -5,7 +5,9 @@ to the words' positions. Word frequencies are extremely skewed, so that join has
 bounded number of frequent words are broadcast, and only the occurrences of the others are shuffled.
 """
 
+import ctypes
 import hashlib
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,8 +29,12 @@ BROADCAST_WORDS = 1_000_000
 
 _BROADCAST_WORD_BYTES = 32
 _IDS_PER_BLOCK = 1 << 20
+_SPLIT_BYTES = arrays.CHUNK_BYTES // 2
+_COUNT_BYTES = 4 * arrays.CHUNK_BYTES
 _BLOCKS = "block binary, slot long, id long"
 
+_Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class _FrequentWords(NamedTuple):
     """The broadcast part of the word table, in order of the words' hashes."""
@@ -50,20 +56,22 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared, splitter = vocabulary.broadcast(documents.sparkSession), vocabulary.splitter()
 
     def counted(texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.text_slices(texts):
+        for rows in arrays.text_slices(texts, _SPLIT_BYTES):
             words, _ = splitter.split(texts[rows])
             counts = np.bincount(words.indices.to_numpy())
             yield pa.record_batch({"word": words.dictionary, "count": counts})
 
+    @_returning_memory
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _returning_memory(batches):
-            for rows in arrays.text_slices(batch[TEXT], 4 * arrays.CHUNK_BYTES):
+        for batch in batches:
+            for rows in arrays.text_slices(batch[TEXT], _COUNT_BYTES):
                 parts = pa.concat_batches(list(counted(batch[TEXT][rows])))
                 words = parts["word"].dictionary_encode()
                 counts = np.bincount(words.indices.to_numpy(), parts["count"].to_numpy())
                 yield pa.record_batch({"word": words.dictionary, "count": counts.astype(np.int64)})
 
     # A column function would start a second set of Python processes, which then stay in memory.
+    @_returning_memory
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("ids", shared().encode_words(batch["word"]))
@@ -129,11 +137,12 @@ def _drafts(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[D
     frequent = None
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in _returning_memory(batches):
-            for rows in arrays.text_slices(batch[TEXT]):
+        for batch in batches:
+            for rows in arrays.text_slices(batch[TEXT], _SPLIT_BYTES):
                 words, offsets = splitter.split(batch[TEXT][rows])
                 yield batch[rows], words, frequent().rows_of(words), offsets
 
+    @_returning_memory
     def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, words, rows, offsets in split(batches):
             rare = np.flatnonzero(rows < 0)
@@ -150,6 +159,7 @@ def _drafts(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[D
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
         return answers.groupBy("key").agg(in_order["ids"].alias("rare_ids"))
 
+    @_returning_memory
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
         for chunk, _, rows, offsets in split(batches):
@@ -157,9 +167,10 @@ def _drafts(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[D
             sizes = np.diff(offsets) * rows.itemsize
             yield pa.record_batch([chunk[DOC_ID], chunk["key"], packed, sizes], names=schema.names)
 
+    @_returning_memory
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, known = pa.Codec("zstd"), frequent().ids
-        for batch in _returning_memory(batches):
+        for batch in batches:
             for part in arrays.slices(batch["size"].to_numpy(), arrays.CHUNK_BYTES // 2):
                 chunk, sizes = batch[part], batch["size"][part].to_numpy()
                 unpacked = map(codec.decompress, chunk["draft"].to_pylist(), sizes)
@@ -171,16 +182,35 @@ def _drafts(documents: DataFrame, vocabulary: Vocabulary, limit: int) -> tuple[D
                 by_text = by_word[arrays.offsets_of(sizes // rows.itemsize)]
                 yield _encoded(chunk[DOC_ID], ids, by_text)
 
-    rare_ids = frames.stage_result(spark, join_rare_words)
+    with frames.bounded_batches(spark, _COUNT_BYTES):
+        rare_ids = frames.stage_result(spark, join_rare_words)
     schema = StructType(texts.schema.fields[:2]).add("draft", "binary").add("size", "long")
     return texts.mapInArrow(draft, schema).join(rare_ids, "key", "left"), assemble
 
 
-def _returning_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow keeps freed memory for itself, so every process would stay as large as it ever was."""
-    for batch in batches:
-        yield batch
-        pa.default_memory_pool().release_unused()
+def _returning_memory(task: _Task) -> _Task:
+    """Makes a task give back freed memory before each batch, and once more when it has ended.
+
+    Python processes outlive their tasks, and would each stay as large as they ever were.
+    """
+
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _release_memory()
+            yield batch
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(released(batches))
+        _release_memory()
+
+    return run
+
+
+def _release_memory() -> None:
+    """Arrow has a pool of its own. What NumPy and the tokenizer free is kept by the C library."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(ctypes.c_size_t(0))
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -226,7 +256,8 @@ def _encoded(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Reco
 def _spelled(blocks: DataFrame, row: StructType, vocabulary: Vocabulary) -> DataFrame:
     table = pa.table({"id": np.arange(len(vocabulary.pieces)), "piece": vocabulary.pieces})
     joined = blocks.join(F.broadcast(blocks.sparkSession.createDataFrame(table)), "id", "left")
-    texts = joined.mapInArrow(_spell, StructType().add("row", row).add(TEXT, "string"))
+    columns = StructType().add("row", row).add(TEXT, "string")
+    texts = joined.mapInArrow(_returning_memory(_spell), columns)
     return frames.unwrap_rows(texts, text=F.col(TEXT))
 
 
@@ -253,7 +284,7 @@ def _distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A broadcast join leaves its streamed rows in order. That is checked rather than assumed."""
     pieces = []
-    for batch in _returning_memory(batches):
+    for batch in batches:
         columns = (batch[name].to_pylist() for name in ("slot", "piece", "block"))
         for slot, piece, packed in zip(*columns, strict=True):
             if slot != len(pieces):

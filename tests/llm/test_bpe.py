@@ -7,13 +7,14 @@ import random
 import struct
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallycast.llm import bpe, queries
+from tallycast.llm import bpe, frames, queries
 from tallycast.llm.vocabulary import Vocabulary
 from tallycast.runtime import small_frame
 from tests.compare import assert_same_rows, rows_of
@@ -86,3 +87,31 @@ def test_the_query_makes_an_exact_round_trip(spark, corpus_dir, table_of, ids_of
         ids, text_hash = ids_of(row["text"]), hashlib.sha256(row["text"].encode()).hexdigest()
         expected.append((row["doc_id"], len(ids), hash_of(ids), text_hash))
     assert_same_rows(rows_of(queries.token_round_trip(spark, corpus_dir)), expected)
+
+
+def test_memory_is_given_back_after_a_task_has_dropped_its_last_batch():
+    held = []
+
+    def task(batches):
+        for batch in batches:
+            held.append(batch)
+            yield batch
+        held.clear()
+
+    held_at_release = []
+    with patch.object(bpe, "_release_memory", lambda: held_at_release.append(len(held))):
+        assert list(bpe._returning_memory(task)(iter("ab"))) == ["a", "b"]
+    assert held_at_release == [0, 1, 0]
+
+
+def test_long_texts_reach_a_task_in_batches_of_bounded_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch() -> int:
+        texts = spark.range(0, 400, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+        return max(size for (size,) in texts.mapInArrow(sizes, "size long").collect())
+
+    with frames.bounded_batches(spark, 100_000):
+        assert largest_batch() < 120_000
+    assert largest_batch() > 4_000_000
