@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallycast.columns import CHILDREN, DAY, SHELTER
 from tallycast.models import growing
 from tallycast.models.boosting import BoostingSettings, fit
-from tallycast.models.histograms import Binning
+from tallycast.models.histograms import BinnedTree, Binning, compact, sum_by_bin
 from tallycast.runtime import small_frame
 from tallycast.series import LAG_1, SHELTER_SERIES
 from tallycast.sources.catalog import typed
@@ -72,3 +72,48 @@ def test_a_missing_input_stops_the_fit(rows):
     with_gap = rows.withColumn(LAG_1, F.when(F.col(SHELTER) > 0, F.col(LAG_1)))
     with pytest.raises(Exception, match="must be finite"):
         fit(with_gap, settings=SETTINGS)
+
+
+@pytest.fixture(scope="module")
+def block():
+    """Four inputs that follow the city, two calendar fields, and two that vary freely."""
+    rng = np.random.default_rng(3)
+    of_city = rng.integers(0, 256, (4, 400))[:, rng.integers(0, 400, 20_000)]
+    others = [rng.integers(0, width, 20_000) for width in (12, 7, 256, 256)]
+    residuals = rng.integers(-(2**36), 2**36, 20_000).astype(float)
+    return np.vstack([of_city, *others]).astype(np.uint8), residuals
+
+
+def test_inputs_that_move_together_are_cached_as_one_code(block):
+    bundles, halves = compact(block)
+    assert [inputs for inputs, *_ in bundles] == [[0, 1, 2, 3], [4, 5], [6], [7]]
+    assert sum(codes.itemsize for *_, codes in bundles) == 5
+    assert sum(half.itemsize for half in halves) == 5
+
+
+@pytest.mark.parametrize("wanted", [[0, 1, 2, 3], [1, 2], [0], [3]])
+def test_a_compact_block_gives_the_exact_sums_of_its_rows(block, wanted):
+    bins, residuals = block
+    tree = BinnedTree([[(0, 6, 2)], [(0, 1, 99)]])
+    earlier = BinnedTree([[(0, 4, 5)]], np.array([-7.0, 2.0**33]))
+    nodes = np.where(bins[6] > 2, 2, bins[1] > 99)
+    remaining = (residuals - np.where(bins[4] > 5, 2**33, -7)).astype(np.int64)
+    expected = np.zeros((2, 8, 4, 256), np.int64)
+    for column, counts, sums in zip(bins, *expected, strict=True):
+        np.add.at(counts, (nodes, column), 1)
+        np.add.at(sums, (nodes, column), remaining)
+    (found,) = sum_by_bin([earlier], tree, wanted, (8, 256), iter([compact(block)]))
+    np.testing.assert_array_equal(found, expected[:, :, wanted])
+
+
+def test_a_foreseen_first_split_saves_a_pass_and_changes_no_score(rows):
+    def passes_and_scores() -> tuple[int, list[float]]:
+        summing = growing._Residuals._sum
+        with patch.object(growing._Residuals, "_sum", autospec=True, side_effect=summing) as passes:
+            scores = scores_of(fit(rows, settings=SETTINGS).score(rows))
+        return passes.call_count, scores
+
+    passes, scores = passes_and_scores()
+    with patch.object(growing, "_expected_root", return_value=np.zeros((2, 1, 1, 1))):
+        assert passes_and_scores() == (SETTINGS.n_trees * SETTINGS.max_depth, scores)
+    assert passes < SETTINGS.n_trees * SETTINGS.max_depth

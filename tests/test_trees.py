@@ -99,3 +99,13 @@ def test_contributions_add_up_and_leave_out_a_constant_input(sample, coarse):
 def test_rows_that_cannot_be_told_apart_get_their_mean(coarse):
     for trees in coarse[1:]:
         np.testing.assert_allclose(trees.predict(np.array([[0.0, 9.0], [1.0, 1.0]])), 7.0)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 8])
+def test_ranked_inputs_reach_the_same_leaves(depth):
+    rng, trees = np.random.default_rng(depth), Trees.unsplit(12, depth)
+    trees.feature[:] = rng.integers(0, 3, trees.feature.shape)
+    trees.threshold[:] = rng.choice([*range(-5, 6), np.inf], trees.threshold.shape)
+    inputs = rng.choice([*np.arange(-6, 6.5, 0.5), np.inf, -np.inf, np.nan], (500, 4))
+    expected = [trees.leaves(tree, inputs) for tree in range(12)]
+    np.testing.assert_array_equal(list(trees.leaves_by_tree(inputs)), expected)
