@@ -54,3 +54,14 @@ def test_delivered_text_files_are_compressed(spark):
     files = list(Path(path.removeprefix("file:")).glob("*/part-*"))
     assert len(files) == 3 * files_per_batch and sum(f.stat().st_size for f in files) < 20_000
     assert_same_rows(rows_of(spark.read.json(path).select(*rows.columns)), rows_of(rows))
+
+
+@pytest.mark.usefixtures("cluster_sized_plans")
+def test_keys_are_looked_up_among_the_rows_that_pass_a_screen(spark, store, capsys):
+    table = changed_table(spark, store)
+    asked = small_frame(spark, [(n, MARCH) for n in (1, 3, 4, 4, -7, None)], "id int, day date")
+    with patch.object(keyed_table, "_SCREENED_BYTES", 0):
+        found = table.read_keys_of(asked)
+    found.explain()
+    assert "bit_or" in capsys.readouterr().out
+    assert_same_rows(rows_of(found), [(1, MARCH, 9), (4, MARCH, 5)])
