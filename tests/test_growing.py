@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tallycast.columns import CHILDREN, DAY, SHELTER
-from tallycast.models import growing
+from tallycast.models import growing, histograms
 from tallycast.models.boosting import BoostingSettings, fit
 from tallycast.models.histograms import BinnedTree, Binning, compact, sum_by_bin
 from tallycast.runtime import small_frame
@@ -117,3 +117,51 @@ def test_a_foreseen_first_split_saves_a_pass_and_changes_no_score(rows):
     with patch.object(growing, "_expected_root", return_value=np.zeros((2, 1, 1, 1))):
         assert passes_and_scores() == (SETTINGS.n_trees * SETTINGS.max_depth, scores)
     assert passes < SETTINGS.n_trees * SETTINGS.max_depth
+
+
+def test_only_the_first_pass_of_a_fit_sums_every_row(rows):
+    summing, largest = growing._Residuals._sum, []
+
+    def counted(*arguments) -> np.ndarray:
+        found = summing(*arguments)
+        largest.append(found[0, 0].sum(axis=-1).max())
+        return found
+
+    with patch.object(growing._Residuals, "_sum", counted):
+        n_rows = fit(rows, settings=SETTINGS).train_rows
+    assert largest[0] == n_rows
+    assert max(largest[1:]) <= n_rows / 2
+
+
+@pytest.mark.parametrize(
+    "label",
+    [CHILDREN, f"if({INPUTS[1]} > 1, 1000, 0)", f"if({INPUTS[1]} > 1, 1000, {CHILDREN})"],
+    ids=["full", "all_branches_end_early", "one_branch_ends_early"],
+)
+def test_derived_histograms_of_all_rows_equal_summed_ones(rows, label):
+    of_root, are_equal = growing._Residuals.of_root, []
+
+    def checked(residuals: growing._Residuals) -> np.ndarray:
+        derived = of_root(residuals)
+        are_equal.append(np.array_equal(derived, residuals._sum(BinnedTree([]), [0])))
+        return derived
+
+    with patch.object(growing._Residuals, "of_root", checked):
+        fit(rows.withColumn(CHILDREN, F.expr(label)), settings=SETTINGS)
+    assert are_equal == [True] * SETTINGS.n_trees
+
+
+def test_few_rows_of_several_blocks_are_summed_together_and_exactly(block):
+    bins, residuals = block
+    # The second block has other codes and narrower residuals, and the third other bundles.
+    blocks = list(map(compact, [block, (bins // 2, residuals % 9), (bins[::-1], residuals)]))
+    tree = BinnedTree([[(0, 6, 9)], [(0, 1, 99), (1, 7, 250)]])
+    surplus = BinnedTree(tree.levels, np.array([0.0, -3.0, 0.0, 5.0]))
+
+    def sums_of(*some: tuple) -> np.ndarray:
+        return next(sum_by_bin([surplus], tree, [0, 3], (8, 256), iter(some), surplus))
+
+    with patch.object(histograms, "_add_rows", side_effect=histograms._add_rows) as adding:
+        together = sums_of(*blocks)
+    assert adding.call_count == 4, "the nodes and the surplus, once for each kind of bundles"
+    np.testing.assert_array_equal(together, sum(map(sums_of, blocks)))
