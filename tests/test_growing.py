@@ -165,3 +165,11 @@ def test_few_rows_of_several_blocks_are_summed_together_and_exactly(block):
         together = sums_of(*blocks)
     assert adding.call_count == 4, "the nodes and the surplus, once for each kind of bundles"
     np.testing.assert_array_equal(together, sum(map(sums_of, blocks)))
+
+
+def test_rows_that_come_as_arrays_are_packed_like_columns():
+    binning = Binning([np.arange(255) + 0.5] * 2, unit=0.5)
+    columns = pa.record_batch({"a": [255, 7], "b": [-1.0, 0.5], "label": [2.0, -3.5]})
+    arrays = pa.record_batch({"numbers": [[0, 900.0, 1.0], [255, -1.0, 2.0], [7, 0.5, -3.5]]})
+    packed = binning.pack_arrays(iter([arrays[:0], arrays[1:]]))
+    assert list(packed) == list(binning.pack(iter([columns])))
