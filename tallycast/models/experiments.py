@@ -13,23 +13,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.models.boosting import DEFAULT_SETTINGS, BoostedModel, BoostingSettings, fit
-from tallycast.operators.splits import is_test, is_train, split_latest
+from tallycast.operators.splits import SPLIT, is_test, is_train, split_latest
 from tallycast.runtime import materialize, run_concurrently, small_frame
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
 
 def _train_and_test(features: DataFrame, spec: SeriesSpec) -> tuple[DataFrame, DataFrame]:
-    rows = materialize(split_latest(features.select(*spec.model_columns), spec))
+    return _sides(materialize(split_latest(features.select(*spec.model_columns), spec)))
+
+
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(is_train()), rows.where(is_test())
 
 
 def learning_curve(
     features: DataFrame, model: BoostedModel, spec: SeriesSpec = SHELTER_SERIES
 ) -> DataFrame:
-    """The model's error on training and held-out rows after each of its trees."""
+    """The model's error on training and held-out rows after each of its trees.
+
+    The latest rows are held out, unless ``features`` are materialized rows with a ``split``.
+    """
     points = []
     if model.is_fitted:
-        sides = _train_and_test(features, spec)
+        sides = _sides(features) if SPLIT in features.columns else _train_and_test(features, spec)
         sizes = [side.count() for side in sides]
         curves = [map(sqrt, model.staged_losses(side, "squared")) for side in sides]
         points = [(n, *sizes, *rmse) for n, rmse in enumerate(zip(*curves, strict=True), start=1)]

@@ -38,6 +38,7 @@ def builds_of(spark, untrained_dir):
     "name",
     [
         "predict_and_store",
+        "boosting_learning_curve",
     ],
 )
 def test_training_and_scoring_share_one_feature_build(builds_of, name):
