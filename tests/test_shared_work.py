@@ -39,6 +39,7 @@ def builds_of(spark, untrained_dir):
     [
         "predict_and_store",
         "boosting_learning_curve",
+        "log_model_run",
     ],
 )
 def test_training_and_scoring_share_one_feature_build(builds_of, name):
