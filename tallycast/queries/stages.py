@@ -272,7 +272,7 @@ def predict_batch(
 ) -> DataFrame:
     """Every feature row as scored by the saved model, without storing anything."""
     data = Dataset(spark, data_dir)
-    return scoring.predict(data.features(), data.saved_model(settings)).drop(*PREDICTION_ORIGIN)
+    return scoring.predict(*data.features_and_model(settings)).drop(*PREDICTION_ORIGIN)
 
 
 def round_half_even(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tallycast.operators import features
 from tallycast.queries.catalog import QUERIES
 from tallycast.sources import logs
 from tests import awkward
+from tests.compare import assert_same_rows, rows_of
 from tests.helpers import FEW_TREES
 
 _STEPS = {"features": (features, "with_inputs"), "observations": (logs, "current_observations")}
@@ -41,7 +42,14 @@ def builds_of(spark, untrained_dir):
         "boosting_learning_curve",
         "log_model_run",
         "train_change_model",
+        "predict_batch",
     ],
 )
 def test_training_and_scoring_share_one_feature_build(builds_of, name):
     assert builds_of(name)["features"] == 1
+
+
+def test_predictions_are_the_same_whether_or_not_the_model_was_trained_before(spark, untrained_dir):
+    first, second = (QUERIES["predict_batch"](spark, untrained_dir, FEW_TREES) for _ in range(2))
+    assert first.dtypes == second.dtypes
+    assert_same_rows(rows_of(first), rows_of(second))
