@@ -53,3 +53,8 @@ def test_predictions_are_the_same_whether_or_not_the_model_was_trained_before(sp
     first, second = (QUERIES["predict_batch"](spark, untrained_dir, FEW_TREES) for _ in range(2))
     assert first.dtypes == second.dtypes
     assert_same_rows(rows_of(first), rows_of(second))
+
+
+@pytest.mark.parametrize("name", ["forecast_city_today"])
+def test_training_starts_from_the_observations_that_the_query_has_stored(builds_of, name):
+    assert builds_of(name)["observations"] == 1
