@@ -55,6 +55,6 @@ def test_predictions_are_the_same_whether_or_not_the_model_was_trained_before(sp
     assert_same_rows(rows_of(first), rows_of(second))
 
 
-@pytest.mark.parametrize("name", ["forecast_city_today"])
+@pytest.mark.parametrize("name", ["forecast_city_today", "stream_daily_predictions"])
 def test_training_starts_from_the_observations_that_the_query_has_stored(builds_of, name):
     assert builds_of(name)["observations"] == 1
