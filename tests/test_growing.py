@@ -1,5 +1,6 @@
 """The booster that is shared by all series, against MLlib's own fit."""
 
+from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
 
@@ -173,3 +174,20 @@ def test_rows_that_come_as_arrays_are_packed_like_columns():
     arrays = pa.record_batch({"numbers": [[0, 900.0, 1.0], [255, -1.0, 2.0], [7, 0.5, -3.5]]})
     packed = binning.pack_arrays(iter([arrays[:0], arrays[1:]]))
     assert list(packed) == list(binning.pack(iter([columns])))
+
+
+def test_rows_are_scored_in_batches_as_mllib_scores_them_singly(rows, model, capsys):
+    scored = model.score(rows)
+    scored.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+    assembler = VectorAssembler(inputCols=list(INPUTS), outputCol=model.estimator.getFeaturesCol())
+    singly = model.estimator.transform(assembler.transform(rows))
+    expected = scores_of(singly.withColumnRenamed(model.estimator.getPredictionCol(), "score"))
+    np.testing.assert_allclose(scores_of(scored), expected, rtol=0, atol=1e-12)
+    assert scores_of(replace(model, trees=None).score(rows)) == scores_of(scored)
+
+
+@pytest.mark.parametrize("gap", [None, float("nan")])
+def test_a_missing_input_stops_scoring(rows, model, gap):
+    with pytest.raises(Exception, match="must not be null or NaN"):
+        model.score(rows.withColumn(LAG_1, F.lit(gap).cast("double"))).collect()
