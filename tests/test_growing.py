@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from tallycast.columns import CHILDREN, DAY, SHELTER
@@ -191,3 +192,16 @@ def test_rows_are_scored_in_batches_as_mllib_scores_them_singly(rows, model, cap
 def test_a_missing_input_stops_scoring(rows, model, gap):
     with pytest.raises(Exception, match="must not be null or NaN"):
         model.score(rows.withColumn(LAG_1, F.lit(gap).cast("double"))).collect()
+
+
+def test_a_pass_sends_its_trees_but_not_the_code_that_sums(rows):
+    dumps, sent = CloudPickleSerializer.dumps, []
+
+    def recorded(*arguments) -> bytes:
+        sent.append(dumps(*arguments))
+        return sent[-1]
+
+    with patch.object(CloudPickleSerializer, "dumps", recorded):
+        fit(rows, settings=SETTINGS)
+    assert len(sent) > SETTINGS.n_trees
+    assert not any(b"_add_rows" in command for command in sent)
