@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallycast.columns import CHILDREN, DAY, SHELTER
 from tallycast.models import growing, histograms
-from tallycast.models.boosting import BoostingSettings, fit
+from tallycast.models.boosting import BoostingSettings, Variant, fit, fit_together
 from tallycast.models.histograms import BinnedTree, Binning, compact, sum_by_bin
 from tallycast.runtime import small_frame
 from tallycast.series import LAG_1, SHELTER_SERIES
@@ -205,3 +205,18 @@ def test_a_pass_sends_its_trees_but_not_the_code_that_sums(rows):
         fit(rows, settings=SETTINGS)
     assert len(sent) > SETTINGS.n_trees
     assert not any(b"_add_rows" in command for command in sent)
+
+
+def test_models_fitted_together_equal_those_fitted_alone(rows):
+    few, number = replace(SETTINGS, n_trees=2), F.col(SHELTER)
+    with_gap = rows.withColumn(LAG_1, F.when(number > 0, F.col(LAG_1)))
+    variants = [
+        Variant(settings=few, where=number.between(1, 200)),
+        Variant(settings=few, where=number < 0),
+        Variant(settings=replace(few, max_bins=8), base=LAG_1, where=F.col(LAG_1) > 0),
+        Variant(replace(SHELTER_SERIES, lags=()), replace(few, max_depth=2)),
+    ]
+    for variant, together in zip(variants, fit_together(with_gap, variants), strict=True):
+        alone = fit(with_gap.where(variant.is_example), *variant[:3])
+        assert replace(together, estimator=None) == replace(alone, estimator=None)
+        np.testing.assert_equal(together.trees, alone.trees)

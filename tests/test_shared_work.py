@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from tallycast.models import growing
 from tallycast.operators import features
 from tallycast.queries.catalog import QUERIES
 from tallycast.sources import logs
@@ -13,7 +14,11 @@ from tests import awkward
 from tests.compare import assert_same_rows, rows_of
 from tests.helpers import FEW_TREES
 
-_STEPS = {"features": (features, "with_inputs"), "observations": (logs, "current_observations")}
+_STEPS = {
+    "features": (features, "with_inputs"),
+    "observations": (logs, "current_observations"),
+    "bins": (growing, "binned_blocks"),
+}
 
 
 @pytest.fixture
@@ -58,3 +63,7 @@ def test_predictions_are_the_same_whether_or_not_the_model_was_trained_before(sp
 @pytest.mark.parametrize("name", ["forecast_city_today", "stream_daily_predictions"])
 def test_training_starts_from_the_observations_that_the_query_has_stored(builds_of, name):
     assert builds_of(name)["observations"] == 1
+
+
+def test_retrained_versions_are_binned_in_one_reading(builds_of):
+    assert builds_of("retrain_and_promote")["bins"] == 1
