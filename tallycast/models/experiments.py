@@ -12,7 +12,14 @@ from math import sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.models.boosting import DEFAULT_SETTINGS, BoostedModel, BoostingSettings, fit
+from tallycast.models.boosting import (
+    DEFAULT_SETTINGS,
+    BoostedModel,
+    BoostingSettings,
+    Variant,
+    fit,
+    fit_together,
+)
 from tallycast.operators.splits import SPLIT, is_test, is_train, split_latest
 from tallycast.runtime import materialize, run_concurrently, small_frame
 from tallycast.series import SHELTER_SERIES, SeriesSpec
@@ -92,15 +99,15 @@ def ablate(
         "no_indicators": replace(spec, indicators=()),
         "no_lags": replace(spec, lags=()),
     }
+    models = fit_together(train, [Variant(own, settings) for own in variants.values()])
 
-    def outcome_of(name: str) -> tuple | None:
-        model = fit(train, variants[name], settings)
+    def outcome_of(name: str, model: BoostedModel) -> tuple | None:
         if not model.is_fitted:
             return None
         errors = model.evaluate(test)
         return name, len(model.inputs), model.train_rows, errors.n, errors.rmse, errors.mae
 
-    outcomes = run_concurrently(spark, *(partial(outcome_of, name) for name in variants))
+    outcomes = map(outcome_of, variants, models)
     schema = (
         "variant string, n_inputs int, train_rows bigint, test_rows bigint, rmse double, mae double"
     )

@@ -67,3 +67,7 @@ def test_training_starts_from_the_observations_that_the_query_has_stored(builds_
 
 def test_retrained_versions_are_binned_in_one_reading(builds_of):
     assert builds_of("retrain_and_promote")["bins"] == 1
+
+
+def test_all_choices_of_inputs_are_binned_in_one_reading(builds_of):
+    assert builds_of("indicator_ablation")["bins"] == 1
