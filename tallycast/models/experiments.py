@@ -123,9 +123,9 @@ def walk_forward(
     """Replays monthly retraining: scores each start's month with a fit on all days before it."""
     rows = materialize(features.select(*spec.model_columns))
     day = F.col(spec.day)
+    variants = [Variant(spec, settings, where=day < start) for start in fold_starts]
 
-    def fold(start: date) -> DataFrame:
-        model = fit(rows.where(day < start), spec, settings)
+    def fold(start: date, model: BoostedModel) -> DataFrame:
         month = rows.where((day >= start) & (day < F.add_months(F.lit(start), 1)))
         return model.score(month, "predicted").select(
             *spec.row_key,
@@ -135,5 +135,4 @@ def walk_forward(
             "predicted",
         )
 
-    folds = run_concurrently(rows.sparkSession, *(partial(fold, start) for start in fold_starts))
-    return reduce(DataFrame.unionByName, folds)
+    return reduce(DataFrame.unionByName, map(fold, fold_starts, fit_together(rows, variants)))

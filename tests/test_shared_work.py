@@ -71,3 +71,7 @@ def test_retrained_versions_are_binned_in_one_reading(builds_of):
 
 def test_all_choices_of_inputs_are_binned_in_one_reading(builds_of):
     assert builds_of("indicator_ablation")["bins"] == 1
+
+
+def test_all_folds_are_binned_in_one_reading(builds_of):
+    assert builds_of("walk_forward_backtest")["bins"] == 1
