@@ -6,7 +6,7 @@ A boosted fit is a long chain of short jobs, so the fits of one study run side b
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from math import sqrt
 
 from pyspark.sql import DataFrame
@@ -17,11 +17,10 @@ from tallycast.models.boosting import (
     BoostedModel,
     BoostingSettings,
     Variant,
-    fit,
     fit_together,
 )
 from tallycast.operators.splits import SPLIT, is_test, is_train, split_latest
-from tallycast.runtime import materialize, run_concurrently, small_frame
+from tallycast.runtime import materialize, small_frame
 from tallycast.series import SHELTER_SERIES, SeriesSpec
 
 
@@ -65,15 +64,17 @@ def tune(
     spark = features.sparkSession
     fitting, validation = _train_and_test(split_latest(features, spec).where(is_train()), spec)
     sizes = (fitting.count(), validation.count())
+    longest = replace(settings, n_trees=max(tree_counts))
+    variants = [Variant(spec, replace(longest, max_depth=depth)) for depth in depths]
 
-    def candidates_of(depth: int) -> list[tuple]:
-        model = fit(fitting, spec, replace(settings, max_depth=depth, n_trees=max(tree_counts)))
+    def candidates_of(depth: int, model: BoostedModel) -> list[tuple]:
         if not model.is_fitted:
             return []
-        mse, mae = (model.staged_losses(validation, loss) for loss in ("squared", "absolute"))
+        errors = model.staged_errors(validation)
+        mse, mae = errors["squared"], errors["absolute"]
         return [(sqrt(mse[n - 1]), depth, n, mae[n - 1]) for n in tree_counts]
 
-    by_depth = run_concurrently(spark, *(partial(candidates_of, depth) for depth in depths))
+    by_depth = map(candidates_of, depths, fit_together(fitting, variants))
     best_first = sorted(candidate for candidates in by_depth for candidate in candidates)
     rows = [
         (depth, n_trees, *sizes, rmse, mae, place == 0)

@@ -220,3 +220,12 @@ def test_models_fitted_together_equal_those_fitted_alone(rows):
         alone = fit(with_gap.where(variant.is_example), *variant[:3])
         assert replace(together, estimator=None) == replace(alone, estimator=None)
         np.testing.assert_equal(together.trees, alone.trees)
+
+
+def test_both_errors_after_each_tree_equal_those_of_mllib(rows, model):
+    assembler = VectorAssembler(inputCols=list(INPUTS), outputCol=model.estimator.getFeaturesCol())
+    errors = model.staged_errors(rows)
+    for loss in ("squared", "absolute"):
+        expected = model.estimator.evaluateEachIteration(assembler.transform(rows), loss)
+        np.testing.assert_allclose(errors[loss], expected, rtol=1e-12)
+    assert np.isnan(model.staged_losses(rows.limit(0), "squared")).sum() == SETTINGS.n_trees

@@ -75,3 +75,7 @@ def test_all_choices_of_inputs_are_binned_in_one_reading(builds_of):
 
 def test_all_folds_are_binned_in_one_reading(builds_of):
     assert builds_of("walk_forward_backtest")["bins"] == 1
+
+
+def test_all_depths_are_binned_in_one_reading(builds_of):
+    assert builds_of("tune_boosted_trees")["bins"] == 1
