@@ -79,3 +79,7 @@ def test_all_folds_are_binned_in_one_reading(builds_of):
 
 def test_all_depths_are_binned_in_one_reading(builds_of):
     assert builds_of("tune_boosted_trees")["bins"] == 1
+
+
+def test_both_kinds_of_split_are_binned_in_one_reading(builds_of):
+    assert builds_of("train_on_chosen_split")["bins"] == 1
