@@ -83,3 +83,7 @@ def test_all_depths_are_binned_in_one_reading(builds_of):
 
 def test_both_kinds_of_split_are_binned_in_one_reading(builds_of):
     assert builds_of("train_on_chosen_split")["bins"] == 1
+
+
+def test_the_next_day_is_forecast_from_the_observations_that_trained_the_model(builds_of):
+    assert builds_of("forecast_next_day")["observations"] == 1
