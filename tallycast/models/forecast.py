@@ -1,5 +1,9 @@
 """Forecasts for days that have not been observed yet."""
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +11,9 @@ from tallycast.columns import JOIN_QUARTER, SCORE
 from tallycast.errors import SchemaError
 from tallycast.functions.metrics import error_measures
 from tallycast.models.boosting import BoostedModel
+from tallycast.models.trees import Trees, matrix_of_arrays
 from tallycast.operators.features import all_numbers, all_present, inputs_where
+from tallycast.operators.schema import require_columns
 from tallycast.operators.versions import STANDARD_VERSION, FeatureVersion
 from tallycast.runtime import materialize
 from tallycast.series import SHELTER_SERIES, SeriesSpec
@@ -55,32 +61,58 @@ def forecast(
 ) -> DataFrame:
     """Scores the next ``horizon`` days of each series, feeding scores back as the target's lags.
 
-    A series' steps are gathered in one row, so the chain of predictions runs inside a single stage
+    A series' steps are gathered in one row, so the chain of predictions takes one call per batch
     however long the horizon is. Returns one row per step, with the inputs that were used. Those
     follow the model's feature version, so ``indicators`` must be by year or by quarter as it says.
     """
     future = future_inputs(observations, indicators, horizon, spec, model.features)
-    if horizon == 1:
+    if horizon == 1 or not model.is_fitted:
         return model.score(future)
+    require_columns(future, model.inputs, "The model's input")
     step_columns = (STEP, spec.day, *spec.inputs)
     series = future.groupBy(*spec.keys).agg(
         F.sort_array(F.collect_list(F.struct(*step_columns))).alias("_steps")
     )
-    n_steps = F.size("_steps")
-    series = series.where(n_steps > 0)
-    for step in range(1, horizon + 1):
-        fed_back = {
-            lag.name: F.col(f"_step_{step - lag.steps}.{SCORE}")
-            for lag in spec.lags
-            if lag.source == spec.target and lag.steps < step
-        }
-        # A series with fewer steps repeats its last one; the surplus is sliced off below.
-        current = F.element_at("_steps", F.least(F.lit(step), n_steps))
-        rows = series.withColumn("_current", current).select("*", "_current.*")
-        result = F.struct(*step_columns, SCORE).alias(f"_step_{step}")
-        series = model.score(rows.withColumns(fed_back)).select(*series.columns, result)
-    results = F.array(*(f"_step_{step}" for step in range(1, horizon + 1)))
-    return series.select(*spec.keys, F.inline(F.slice(results, 1, n_steps)))
+    numbers = F.transform(
+        "_steps", lambda step: F.array(*(step[name].cast("double") for name in spec.inputs))
+    )
+    lags = {lag.name: lag.steps for lag in spec.lags if lag.source == spec.target}
+    chain = _score_chain(model, model.to_trees(future.sparkSession), spec.inputs, lags)
+    steps = (
+        series.where(F.size("_steps") > 0)
+        .withColumn("_scores", chain(numbers))
+        .select(*spec.keys, "_scores", F.posexplode("_steps").alias("_place", "_step"))
+        .select("*", "_step.*")
+    )
+    place = F.col("_place")
+    fed_back = {name: F.coalesce(F.get("_scores", place - n), name) for name, n in lags.items()}
+    score = F.get("_scores", place).alias(SCORE)
+    return steps.withColumns(fed_back).select(*spec.keys, *step_columns, score)
+
+
+def _score_chain(
+    model: BoostedModel, trees: Trees, names: Sequence[str], lags: dict[str, int]
+) -> Callable[[Column], Column]:
+    """Scores the steps of each series, given as arrays of ``names``, and feeds its ``lags``."""
+    used = [names.index(name) for name in model.inputs]
+    base = names.index(model.base) if model.base else None
+
+    @F.arrow_udf("array<double>")
+    def chained_scores(series: pa.Array) -> pa.Array:
+        lengths = series.value_lengths().to_numpy()
+        starts = np.concatenate([[0], lengths.cumsum()])
+        inputs, scores = matrix_of_arrays(series.flatten()).copy(), np.zeros(starts[-1])
+        for place in range(lengths.max(initial=0)):
+            rows = starts[:-1][lengths > place] + place
+            for name, steps in lags.items():
+                if steps <= place:
+                    inputs[rows, names.index(name)] = scores[rows - steps]
+            scores[rows] = sum(trees.steps_by_tree(inputs[np.ix_(rows, used)]))
+            if base is not None:
+                scores[rows] += inputs[rows, base]
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(scores))
+
+    return chained_scores
 
 
 def _in_last_days(days: int, spec: SeriesSpec) -> Column:

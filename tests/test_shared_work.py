@@ -87,3 +87,8 @@ def test_both_kinds_of_split_are_binned_in_one_reading(builds_of):
 
 def test_the_next_day_is_forecast_from_the_observations_that_trained_the_model(builds_of):
     assert builds_of("forecast_next_day")["observations"] == 1
+
+
+def test_all_steps_of_a_week_are_scored_in_one_call(spark, untrained_dir, capsys):
+    QUERIES["forecast_week_ahead"](spark, untrained_dir, FEW_TREES).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
