@@ -8,6 +8,7 @@ import pytest
 
 from tallycast.models import growing
 from tallycast.operators import features
+from tallycast.plans import scoring
 from tallycast.queries.catalog import QUERIES
 from tallycast.sources import logs
 from tests import awkward
@@ -18,6 +19,7 @@ _STEPS = {
     "features": (features, "with_inputs"),
     "observations": (logs, "current_observations"),
     "bins": (growing, "binned_blocks"),
+    "missed_days": (scoring, "missed_days"),
 }
 
 
@@ -92,3 +94,7 @@ def test_the_next_day_is_forecast_from_the_observations_that_trained_the_model(b
 def test_all_steps_of_a_week_are_scored_in_one_call(spark, untrained_dir, capsys):
     QUERIES["forecast_week_ahead"](spark, untrained_dir, FEW_TREES).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_new_days_are_found_once_for_all_feature_versions(builds_of):
+    assert builds_of("score_by_feature_version")["missed_days"] == 1
