@@ -229,3 +229,24 @@ def test_both_errors_after_each_tree_equal_those_of_mllib(rows, model):
         expected = model.estimator.evaluateEachIteration(assembler.transform(rows), loss)
         np.testing.assert_allclose(errors[loss], expected, rtol=1e-12)
     assert np.isnan(model.staged_losses(rows.limit(0), "squared")).sum() == SETTINGS.n_trees
+
+
+@pytest.mark.parametrize("n_marked", [0, 1, 40, 9_000])
+def test_sparse_masks_are_searched_in_eights_and_give_the_same_rows(n_marked):
+    mask = np.zeros(10_003, bool)
+    mask[-1 - np.random.default_rng(1).integers(0, len(mask), n_marked) * (n_marked > 1)] = True
+    with patch.object(np, "unpackbits", side_effect=np.unpackbits) as unpacking:
+        np.testing.assert_array_equal(histograms._row_numbers(mask), np.flatnonzero(mask))
+    assert unpacking.called == (n_marked < 9_000)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 9])
+def test_rows_reach_the_same_leaves_from_the_bottom_up_as_from_the_top(block, depth):
+    bins, _ = block
+    rng, levels, expected = np.random.default_rng(depth), [], np.zeros(bins.shape[1], int)
+    for level in range(depth):
+        nodes = [node for node in range(2**level) if node % 3 != 1]
+        levels.append([(node, int(rng.integers(8)), int(rng.integers(255))) for node in nodes])
+        expected = 2 * expected + sum((expected == n) & (bins[f] > cut) for n, f, cut in levels[-1])
+    columns = histograms._Columns(compact(block)[0])
+    np.testing.assert_array_equal(BinnedTree(levels).nodes_of(columns), expected)
